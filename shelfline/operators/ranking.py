@@ -1,11 +1,6 @@
-"""Row numbers and running totals that never put a whole group into one task.
+"""Ranking that never puts a whole table or group into one task."""
 
-A window sorts each of its groups in a single task, which fails for a global order or for a group that holds a
-large share of the table. Here the rows are range-partitioned into even slices that cut through groups. Each
-slice is worked on alone and then shifted by what the slices before it hold.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,42 +16,23 @@ def top_k(frame: DataFrame, k: int, order_by: Order) -> DataFrame:
 
 
 def number_rows(frame: DataFrame, name: str, order_by: Order, within: Sequence[str] = ()) -> DataFrame:
-    """Add a gap-free bigint number from 1, counted in each group of the non-null columns `within`."""
-    rows = _sorted_slices(frame, [*within, *order_by])
+    """Add a gap-free bigint number from 1, counted in each group of the non-null columns `within`.
+
+    `row_number` sorts each group in a single task, which fails for a global order or for a group that holds a
+    large share of the table. Here the sorted rows are cut into even slices regardless of groups. Each slice
+    counts its own rows, and is then shifted by what the slices before it hold of the same group.
+    """
+    marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    # The slice boundaries come from a sample. The checkpoint fixes them, so that the slice totals and the rows
+    # agree even when tasks are run again.
+    rows = checkpointed(frame.orderBy(*within, *order_by).withColumns(marks))
+    earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1 - F.col("_first")
     shifts = (
         rows.groupBy(*within, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(*within, "_slice", (_in_earlier_slices("_rows", within) + 1 - F.col("_first")).alias("_shift"))
+        .select(*within, "_slice", shift.alias("_shift"))
     )
     return rows.join(shifts, [*within, "_slice"], "left").select(
         *frame.columns, (F.col("_serial") + F.col("_shift")).alias(name)
     )
-
-
-def running_totals(
-    frame: DataFrame, totals: Mapping[str, str], order_by: Order, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add running sums up to and including each row. `totals` maps new names to non-null columns."""
-    rows = _sorted_slices(frame, [*within, *order_by])
-    carried = (
-        rows.groupBy(*within, "_slice")
-        .agg(*[F.sum(source).alias(name) for name, source in totals.items()])
-        .select(*within, "_slice", *[_in_earlier_slices(name, within).alias(name) for name in totals])
-    )
-    so_far = Window.partitionBy(*within, "_slice").orderBy("_serial")
-    return rows.join(carried, [*within, "_slice"], "left").select(
-        *frame.columns,
-        *[(F.col(name) + F.sum(source).over(so_far)).alias(name) for name, source in totals.items()],
-    )
-
-
-def _sorted_slices(frame: DataFrame, order_by: Order) -> DataFrame:
-    # Range boundaries come from a sample. The checkpoint fixes them, so that the slice totals and the rows
-    # agree even when tasks are run again.
-    marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return checkpointed(frame.orderBy(*order_by).withColumns(marks))
-
-
-def _in_earlier_slices(amount: str, within: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))

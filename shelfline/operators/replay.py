@@ -5,16 +5,15 @@ Positions do not affect each other, so each day is one vector step over a whole
 the start of the period. `shelfline.operators.backtest` prepares the input and prices the output.
 """
 
-import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-# The code travels with the tasks, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelfline.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 # Position-days held in memory at once, whatever the size of Spark's batches.
 _BLOCK_CELLS = 1_000_000

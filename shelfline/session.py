@@ -1,7 +1,9 @@
 """A Spark session with settings that suit the library. Any other session works too."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -23,3 +25,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Have a module's functions travel with the tasks that call them, so executors do not need this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
