@@ -71,10 +71,10 @@ def change_pct(new: Column | str, old: Column | str) -> Column:
 def decimal_ratio(dividend: Column | str, divisor: Column | str, whole_digits: int = 22) -> Column:
     """Divide as decimals, for results that are then rounded or ranked and must not lose a tie.
 
-    Spark gives a quotient 38 digits and takes the fraction from what the dividend's whole part leaves over,
-    so the dividend (a count or an amount of money) is first narrowed to `whole_digits`.
+    Both sides are counts or amounts of money. Spark gives a quotient 38 digits and takes its fraction from what
+    the whole part leaves over, so the fewer `whole_digits` the dividend needs, the finer the result.
     """
-    return F.try_divide(column(dividend).cast(f"decimal({whole_digits + 2},2)"), column(divisor))
+    return F.try_divide(column(dividend).cast(f"decimal({whole_digits + 2},2)"), column(divisor).cast("decimal(22,2)"))
 
 
 def trend_slope(step: Column | str, amount: Column | str) -> Column:

@@ -8,8 +8,8 @@ position takes its cheapest option, within three constraints that tie positions
 - Capacity. A warehouse's limits are shared out as ceilings on each position's stock, and an option must fit
   under its position's ceiling on arrival.
 - Supplier minimums. A line has at least the minimum units, and the lines of one supplier and day ship as one
-  order that must reach the minimum value. Supplier-days that fall short are closed and their positions choose
-  again; the other orders only grow by that, so one repeat is enough.
+  order that must reach the minimum value. Positions whose order falls short choose again, among the orders that
+  reached it and the lines that reach it alone. Those orders only grow by that, so one repeat is enough.
 - Punctuality. A price is put on each expected late delivery (a Lagrange multiplier). The plan is worked out for
   a ladder of prices at once, and the lowest that reaches the on-time target is used.
 
@@ -192,6 +192,7 @@ def order_options(needs: DataFrame, offers: DataFrame, today: date, settings: Pl
             F.date_add(F.lit(today), "order_day").alias("order_date"),
             F.date_add(F.lit(today), arrival).alias("arrival_date"),
             units,
+            (units + F.col("left_on_arrival")).alias("stock_on_arrival"),
             *[price.alias(name) for name, price in prices.items()],
             saving.alias("saving"),
             "on_time_chance",
@@ -224,7 +225,9 @@ def choose_orders(options: DataFrame, on_time_target: float) -> DataFrame:
         .agg((F.sum("total_cost") >= F.max("moq_value")).alias("is_large_enough"))
         .where("is_large_enough")
     )
-    allowed = priced.join(large_enough, merged_order, "left_semi")
+    allowed = priced.join(large_enough, merged_order, "left").where(
+        F.col("is_large_enough") | (F.col("total_cost") >= F.col("moq_value"))
+    )
     best = (
         _cheapest(allowed, "on_time_chance")
         .groupBy("lateness_price")

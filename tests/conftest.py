@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from shelfline import build_session
+from tests.builders import data_folder, frame
+from tests.odd_data import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -22,3 +24,54 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a frame with a table's schema: `table("products", {"tier": None}, {"product_id": "P2"})`."""
+    return lambda name, *rows: frame(spark, name, rows)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    previous = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_on_a_cluster(configure):
+    """Make small data take the paths of large data: shuffled joins over many partitions, in a far time zone."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.session.timeZone": "Pacific/Kiritimati",
+        }
+    )
