@@ -33,6 +33,16 @@ def to_cents(amount: Column) -> Column:
     return money(F.bround(amount, 2))
 
 
+def hundredths(amount: Column | str) -> Column:
+    """An amount with two decimals as a bigint, for arithmetic on every fact row, where wide decimals are slow."""
+    return (column(amount) * 100).cast("bigint")
+
+
+def from_hundredths(count: Column | str) -> Column:
+    """The inverse of `hundredths`."""
+    return money(column(count) * exact(0.01))
+
+
 def total(values: Column | str) -> Column:
     """Aggregate: the sum of the non-null values, 0 without any."""
     return F.coalesce(F.sum(values), F.lit(0))

@@ -22,7 +22,11 @@ from shelfline.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 # The columns whose sums serve as control totals.
-_UNIT_COLUMNS = {"daily_sales": "units_sold", "inventory_snapshots": "units_on_hand", "purchase_orders": "units_ordered"}
+_UNIT_COLUMNS = {
+    "daily_sales": "units_sold",
+    "inventory_snapshots": "units_on_hand",
+    "purchase_orders": "units_ordered",
+}
 _AMOUNT_COLUMNS = {"daily_sales": "revenue", "purchase_orders": "total_cost"}
 
 

@@ -37,7 +37,9 @@ def score_late_deliveries(workspace: Workspace, cutoff: date = date(2024, 7, 1))
     return stored | workspace.report(late_delivery_risk_quality=quality)
 
 
-def plan_orders(workspace: Workspace, today: date | None = None, weeks: int = 2, on_time_target: float = 0.92) -> Outputs:
+def plan_orders(
+    workspace: Workspace, today: date | None = None, weeks: int = 2, on_time_target: float = 0.92
+) -> Outputs:
     """Plan suppliers, days and quantities for the coming weeks, and report the plan's cost and service."""
     settings = order_plan.PlanSettings(weeks, on_time_target)
     stored = workspace.store(order_plan=order_plan.coordinated_order_plan(workspace.inputs, today, settings))

@@ -11,7 +11,7 @@ from shelfline.operators import backtest, catalog, demand, inventory, kpis, orde
 
 def build_catalog(workspace: Workspace) -> Outputs:
     """Price, code, name and source the drafts, and publish them as a products table."""
-    products = workspace.publish("products", catalog.catalog_from_drafts(workspace.inputs.drafts))["parquet"]
+    products = workspace.publish("products", catalog.catalog_from_drafts(workspace.inputs.drafts))
     return {"products": products} | workspace.report(catalog_summary=catalog.catalog_summary(products))
 
 
@@ -19,7 +19,7 @@ def publish_demand_plan(workspace: Workspace, period: Period = HISTORY) -> DataF
     """Publish the demand plan as a sales table in date order."""
     tables = workspace.inputs
     plan = demand.planned_sales(tables.products, tables.events, tables.positions, period)
-    return workspace.publish("daily_sales", sales.chronological_sales(plan))["parquet"]
+    return workspace.publish_in_order("daily_sales", plan)["parquet"]
 
 
 def plan_demand(workspace: Workspace, period: Period = HISTORY) -> Outputs:
@@ -29,7 +29,7 @@ def plan_demand(workspace: Workspace, period: Period = HISTORY) -> Outputs:
         workspace.spark,
         {
             "daily_sales": lambda: publish_demand_plan(workspace, period),
-            "external_events": lambda: workspace.publish("external_events", tables.events)["parquet"],
+            "external_events": lambda: workspace.publish("external_events", tables.events),
         },
     )
     plan = published["daily_sales"]
@@ -44,7 +44,7 @@ def backtest_stock(workspace: Workspace, period: Period = HISTORY) -> Outputs:
     """Publish the daily stock that the catalog's policy would have kept, and report its stockouts."""
     tables = workspace.inputs
     policy = backtest.current_policy(tables.positions, tables.products, tables.suppliers)
-    stock = workspace.publish("inventory_snapshots", backtest.backtest_stock(policy, tables.sales, period))["parquet"]
+    stock = workspace.publish("inventory_snapshots", backtest.backtest_stock(policy, tables.sales, period))
     return {"inventory_snapshots": stock} | workspace.report(
         stockout_kpi=kpis.stockout_kpi(stock),
         top_stockout_products=inventory.top_stockout_products(stock, tables.products),
@@ -55,7 +55,7 @@ def backtest_orders(workspace: Workspace, period: Period = HISTORY) -> Outputs:
     """Publish the orders that the catalog's policy would have placed, and report their cost."""
     tables = workspace.inputs
     policy = backtest.current_policy(tables.positions, tables.products, tables.suppliers)
-    orders = workspace.publish("purchase_orders", backtest.backtest_orders(policy, tables.sales, period))["parquet"]
+    orders = workspace.publish("purchase_orders", backtest.backtest_orders(policy, tables.sales, period))
     per_supplier = procurement.supplier_scorecard(orders, tables.suppliers)
     return {"purchase_orders": orders} | workspace.report(
         supplier_orders=per_supplier.select("supplier_id", "num_orders", "total_spend", "discount_pct"),

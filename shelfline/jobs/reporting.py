@@ -58,13 +58,13 @@ def explore(workspace: Workspace, period: Period = HISTORY) -> Outputs:
         supplier_scorecard=procurement.supplier_scorecard(orders, tables.suppliers),
     )
     # The rest builds on the saved daily series instead of scanning the sales again.
-    daily = reports["daily_revenue_trend"]
+    daily, categories = reports["daily_revenue_trend"], reports["category_revenue"]
     return reports | workspace.report(
         yoy_growth=trends.yoy_growth(daily),
         monthly_profile=trends.monthly_profile(daily),
         seasonality_summary=trends.seasonality_summary(daily),
         event_impact=events.event_impact(daily, tables.events),
-        key_findings=kpis.key_findings(daily, reports["category_revenue"], snapshots, products, metrics, period.end.year),
+        key_findings=kpis.key_findings(daily, categories, snapshots, products, metrics, period.end.year),
     )
 
 

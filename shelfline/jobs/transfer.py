@@ -59,7 +59,9 @@ def load_landing_folder(
     return workspace.report(loaded_tables=stack([empty_frame(spark, _LISTING), *listings.values()]))
 
 
-def profile_csv_files(workspace: Workspace, tables: Sequence[str] = DATASET_TABLES, line_breaks: bool = True) -> Outputs:
+def profile_csv_files(
+    workspace: Workspace, tables: Sequence[str] = DATASET_TABLES, line_breaks: bool = True
+) -> Outputs:
     """Report the columns of the files `<table>.csv` in the input folder, with the kind of values found in each."""
 
     def profile(name: str) -> DataFrame:
@@ -99,7 +101,7 @@ def export_sales(workspace: Workspace) -> Outputs:
     sales = workspace.inputs.sales
     # A row's place in its file tells even exact repeats apart, so no flood of them lands in a single task.
     place_in_file = sales.metadataColumn("_metadata").getField("row_index")
-    copies = workspace.publish("daily_sales", chronological_sales(sales, [place_in_file]))
+    copies = workspace.publish_in_order("daily_sales", chronological_sales(sales, [place_in_file]))
     totals = (
         stack(rows.withColumn("file_format", F.lit(file_format)) for file_format, rows in copies.items())
         .groupBy("file_format", month_of("sale_date").alias("sale_month"))

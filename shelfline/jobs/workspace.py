@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.concurrency import run_together
 from shelfline.sources.files import table_path, write_csv, write_parquet, write_report
-from shelfline.sources.storage import join, new_run_folder, persisted, qualified
+from shelfline.sources.storage import join, new_run_folder, qualified
 from shelfline.sources.tables import Tables
 
 Outputs = dict[str, DataFrame]
@@ -57,19 +57,20 @@ class Workspace:
         writes = {name: partial(write_parquet, rows, self.table_path(name)) for name, rows in tables.items()}
         return run_together(self.spark, writes)
 
-    def publish(self, name: str, rows: DataFrame) -> Outputs:
-        """Write a table as Parquet and as CSV, and return the two copies by format.
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table as Parquet, copy that to CSV, and return a scan of the Parquet."""
+        stored = write_parquet(rows, self.table_path(name))
+        write_csv(stored, self.table_path(name, "csv"))
+        return stored
 
-        The rows are computed once and both copies keep their order.
+    def publish_in_order(self, name: str, rows: DataFrame) -> Outputs:
+        """Write sorted rows as Parquet and as CSV, and return scans of the two copies by format.
+
+        A scan does not keep the order of files, so neither copy can be made from the other.
         """
-        with persisted(rows):
-            return run_together(
-                self.spark,
-                {
-                    "parquet": partial(write_parquet, rows, self.table_path(name)),
-                    "csv": partial(write_csv, rows, self.table_path(name, "csv")),
-                },
-            )
+        writers = {"parquet": write_parquet, "csv": write_csv}
+        writes = {kind: partial(write, rows, self.table_path(name, kind)) for kind, write in writers.items()}
+        return run_together(self.spark, writes)
 
     def report(self, **reports: DataFrame) -> Outputs:
         """Write reports as JSON."""

@@ -17,7 +17,7 @@ from shelfline.functions.demand_factors import DAYS_PER_YEAR
 from shelfline.functions.measures import percent_of_rows, ratio, total
 from shelfline.operators.demand import event_factors
 from shelfline.operators.frames import enrich
-from shelfline.operators.sales import sales_totals
+from shelfline.operators.sales import daily_units
 from shelfline.session import send_with_tasks
 from shelfline.sources.storage import checkpointed
 
@@ -121,8 +121,8 @@ def forecast_demand(
     naive_units is the mean of the last four weeks, for comparison. Sales after the cutoff are not read.
     """
     horizon = Period.after(cutoff, days)
-    known = sales.where(F.col("sale_date") <= cutoff).withColumnRenamed("sale_date", "plan_date")
-    history = enrich(sales_totals(known, "product_id", "plan_date"), products, "product_id", "category").withColumn(
+    sold = daily_units(sales.where(F.col("sale_date") <= cutoff), "product_id")
+    history = enrich(sold.withColumnRenamed("sale_date", "plan_date"), products, "product_id", "category").withColumn(
         "demand", F.greatest(F.col("units").cast("double"), F.lit(0.0))
     )
     shapes = _category_shapes(history, events, cutoff, horizon)
@@ -149,8 +149,8 @@ def forecast_demand(
 def with_actuals(forecast: DataFrame, sales: DataFrame, horizon: Period) -> DataFrame:
     """Add the units that were really sold on the forecast's days, 0 on days without sales."""
     key = ["product_id", "forecast_date"]
-    sold = sales_totals(sales.where(horizon.covers("sale_date")).withColumnRenamed("sale_date", "forecast_date"), *key)
-    return forecast.join(sold, key, "left").select(
+    sold = daily_units(sales.where(horizon.covers("sale_date")), "product_id")
+    return forecast.join(sold.withColumnRenamed("sale_date", "forecast_date"), key, "left").select(
         *key, F.coalesce("units", F.lit(0)).alias("actual_units"), *forecast.drop(*key).columns
     )
 

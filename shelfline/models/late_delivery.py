@@ -16,6 +16,8 @@ CLAIM_WEIGHT = 20
 # The reliability assumed of a supplier that has made no claim.
 _UNKNOWN_RELIABILITY = 0.9
 
+_KNOWN_WHEN_PLACED = ["order_date", "product_id", "supplier_id", "units_ordered", "volume_discount_applied"]
+
 
 def delivered_before(orders: DataFrame, cutoff: date) -> DataFrame:
     """The orders whose punctuality was on record before the cutoff."""
@@ -60,7 +62,7 @@ def late_delivery_risk(orders: DataFrame, suppliers: DataFrame, products: DataFr
     records = delivery_records(delivered_before(orders, cutoff))
 
     def described(rows: DataFrame) -> DataFrame:
-        once = distinct_orders(rows, "order_date", "product_id", "supplier_id", "units_ordered", "volume_discount_applied", "on_time")
+        once = distinct_orders(rows, *_KNOWN_WHEN_PLACED, "on_time")
         with_terms = annotate(once, suppliers, "supplier_id", "reliability_score", "volume_discount_threshold_units")
         return (
             annotate(with_terms, products, "product_id", "weight_kg")
@@ -77,4 +79,5 @@ def late_delivery_risk(orders: DataFrame, suppliers: DataFrame, products: DataFr
     )
     features = _features()
     risk = fit_logistic(examples, "was_late", features).probability(features)
-    return described(orders.where(F.col("order_date") >= cutoff)).select("order_id", "was_late", risk.alias("late_risk"))
+    scored = described(orders.where(F.col("order_date") >= cutoff))
+    return scored.select("order_id", "was_late", risk.alias("late_risk"))

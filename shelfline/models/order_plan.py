@@ -22,12 +22,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import Period
-from shelfline.functions.measures import money_total, ratio, total
-from shelfline.models.forecast import forecast_demand
+from shelfline.functions.measures import money_total, total
 from shelfline.models.late_delivery import delivered_before, delivery_records, supplier_late_rate
-from shelfline.operators.frames import annotate, spread, stack
-from shelfline.operators.inventory import latest_snapshots
+from shelfline.models.needs import demand_until, freight_per_unit, replenishment_needs
+from shelfline.operators.frames import enrich, spread, stack
 from shelfline.operators.ordering import PRICE_TERMS, landed_cost, net_unit_cost
 from shelfline.sources.schemas import POSITION
 from shelfline.sources.storage import checkpointed
@@ -38,9 +36,6 @@ LATENESS_PRICES = (0.0, 1e2, 3e2, 1e3, 3e3, 1e4, 1e5, 1e9)
 
 _DAYS_PER_MONTH = 30
 
-# Each warehouse limit, and the product column that says how much of it one unit takes.
-_LIMITS = {"max_units": None, "max_value_usd": "unit_cost", "max_weight_kg": "weight_kg"}
-
 
 @dataclass(frozen=True)
 class PlanSettings:
@@ -49,93 +44,6 @@ class PlanSettings:
     weeks: int = 2
     on_time_target: float = 0.92
     late_days: int = 5
-    demand_share_days: int = 91
-
-
-def _demand_until(day: Column) -> Column:
-    """A position's expected demand from the plan's first day to `day`, which counts from 1."""
-    return F.col("share") * F.get("cumulative", F.least(day, F.array_size("cumulative") - 1).cast("int"))
-
-
-def _outlook(tables: Tables, today: date, days: int, settings: PlanSettings) -> DataFrame:
-    """For each position that still sells: its share of the product's cumulative forecast, and the dispersion."""
-    daily = F.sort_array(F.collect_list(F.struct("forecast_date", "forecast_units")))["forecast_units"]
-    running = F.aggregate(daily, F.array(F.lit(0.0)), lambda sums, units: F.array_append(sums, F.element_at(sums, -1) + units))
-    forecasts = (
-        forecast_demand(tables.sales, tables.products, tables.events, today, days)
-        .groupBy("product_id")
-        .agg(running.alias("cumulative"), ratio(F.sum(F.pow("forecast_std", 2)), F.sum("forecast_units")).alias("dispersion"))
-    )
-    recent = (
-        tables.sales.where(Period.ending(today, settings.demand_share_days).covers("sale_date"))
-        .groupBy(*POSITION)
-        .agg(F.sum("units_sold").alias("sold"))
-        .where(F.col("sold") > 0)
-    )
-    products = recent.groupBy("product_id").agg(F.sum("sold").alias("product_sold")).join(forecasts, "product_id")
-    return recent.join(products.dropna(subset="dispersion"), "product_id").select(
-        *POSITION, ratio("sold", "product_sold").alias("share"), "cumulative", "dispersion"
-    )
-
-
-def _with_ceilings(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Add the most stock each position may hold, so that together they stay within every limit of the warehouse.
-
-    A position keeps the room of its supply, and free room is shared in proportion to the units wanted. In a
-    warehouse that is already over a limit there is none to share: orders only replace what has been sold.
-    """
-
-    def load(units: str, size: str | None) -> Column:
-        return total(F.col(units) * (F.col(size).cast("double") if size else F.lit(1.0)))
-
-    loads = positions.groupBy("warehouse_id").agg(
-        *[F.struct(load("supply", size).alias("held"), load("wanted", size).alias("wanted")).alias(f"{limit}_load") for limit, size in _LIMITS.items()]
-    )
-    free_per_wanted = [ratio(F.col(limit) - F.col(f"{limit}_load.held"), f"{limit}_load.wanted") for limit in _LIMITS]
-    room = loads.join(warehouses, "warehouse_id").select(
-        "warehouse_id", "cost_per_unit_per_month", F.greatest(F.least(*free_per_wanted), F.lit(0.0)).alias("room")
-    )
-    return positions.join(room, "warehouse_id").withColumn("ceiling", F.col("supply") + F.col("wanted") * F.col("room"))
-
-
-def replenishment_needs(tables: Tables, today: date, settings: PlanSettings = PlanSettings()) -> DataFrame:
-    """The positions that would run out if they waited for the next plan, with the units wanted and their ceiling.
-
-    `supply` is the latest count plus what is on order. `wanted` is the forecast demand of the product's supply
-    target. Only known products in known warehouses are planned, but all stock takes up room.
-    """
-    longest_lead = max(tables.suppliers.agg(F.max("lead_time_days")).first()[0] or 1, 1)
-    plan_days = 7 * settings.weeks
-    forecast_days = plan_days + longest_lead + settings.late_days
-    counted = tables.snapshots.where(F.col("snapshot_date") <= today).dropna(subset="units_on_hand")
-    supply = F.greatest("units_on_hand", F.lit(0)) + F.greatest("units_on_order", F.lit(0))
-    usual_terms = annotate(tables.products, tables.suppliers, "supplier_id", "lead_time_days", "shipping_cost_per_kg")
-    next_delivery = plan_days + F.greatest(F.coalesce("lead_time_days", F.lit(longest_lead)), F.lit(1)) + settings.late_days
-    rate = _demand_until(F.lit(forecast_days)) / forecast_days
-    standard_units = F.ceil(rate * F.greatest("supply_days_target", F.lit(1)))
-    positions = (
-        latest_snapshots(counted)
-        .join(usual_terms, "product_id", "left")
-        .join(_outlook(tables, today, forecast_days, settings), POSITION, "left")
-        .select(
-            *POSITION,
-            "share",
-            "cumulative",
-            "dispersion",
-            "unit_price",
-            "unit_cost",
-            "weight_kg",
-            (F.col("unit_cost") + _freight_per_unit()).alias("usual_cost"),
-            supply.alias("supply"),
-            rate.alias("daily_demand"),
-            F.when(_demand_until(next_delivery) > supply, standard_units).otherwise(0).alias("wanted"),
-        )
-    )
-    return _with_ceilings(checkpointed(positions), tables.warehouses).where(F.col("wanted") > 0).drop("unit_cost")
-
-
-def _freight_per_unit() -> Column:
-    return F.coalesce((F.col("weight_kg") * F.col("shipping_cost_per_kg")).cast("double"), F.lit(0.0))
 
 
 def product_offers(tables: Tables, today: date) -> DataFrame:
@@ -144,37 +52,37 @@ def product_offers(tables: Tables, today: date) -> DataFrame:
     The usual supplier offers the catalog cost even without a quote.
     """
     quoted = tables.quotes.withColumnRenamed("alt_unit_cost", "unit_cost").dropna()
-    records = delivery_records(delivered_before(tables.orders, today + timedelta(days=1)))
-    suppliers = tables.suppliers.join(records, "supplier_id", "left").select(
-        "supplier_id", "lead_time_days", "moq_units", "moq_value", *PRICE_TERMS, (1 - supplier_late_rate()).alias("on_time_chance")
-    )
-    return (
+    prices = (
         stack([quoted, tables.products.select(quoted.columns)])
         .groupBy("product_id", "supplier_id")
         .agg(F.min("unit_cost").alias("unit_cost"))
-        .join(suppliers, "supplier_id")
     )
+    records = delivery_records(delivered_before(tables.orders, today + timedelta(days=1)))
+    on_time_chance = (1 - supplier_late_rate()).alias("on_time_chance")
+    terms = ["lead_time_days", "moq_units", "moq_value", *PRICE_TERMS, on_time_chance]
+    return enrich(prices, tables.suppliers.join(records, "supplier_id", "left"), "supplier_id", *terms)
 
 
 def _expected_shortfall(day: Column) -> Column:
     """The units by which demand until `day` is expected to exceed supply, taking its error to be logistic."""
-    demand = _demand_until(day)
+    demand = demand_until(day)
     excess, scale = demand - F.col("supply"), F.sqrt(3 * F.col("dispersion") * demand) / F.pi() + 1e-9
     return F.greatest(excess, F.lit(0.0)) + scale * F.log1p(F.exp(-F.abs(excess) / scale))
 
 
-def order_options(needs: DataFrame, offers: DataFrame, today: date, settings: PlanSettings = PlanSettings()) -> DataFrame:
+def order_options(needs: DataFrame, offers: DataFrame, today: date, settings: PlanSettings) -> DataFrame:
     """Every priced order line that a position could place and that fits under its ceiling, with its `cost`."""
     arrival = F.col("order_day") + F.greatest("lead_time_days", F.lit(1))
-    left_on_arrival = F.greatest(F.col("supply") - _demand_until(arrival - 1), F.lit(0.0))
+    left_on_arrival = F.greatest(F.col("supply") - demand_until(arrival - 1), F.lit(0.0))
     fitting = F.floor(F.col("ceiling") - left_on_arrival)
     standard = F.greatest(F.least("wanted", "fitting"), "moq_units", F.lit(1))
     quantities = F.array_distinct(F.array(standard, F.greatest(standard, "volume_discount_threshold_units")))
 
     units, punctual = F.col("units_ordered"), F.col("on_time_chance")
-    lost = punctual * _expected_shortfall(arrival - 1) + (1 - punctual) * _expected_shortfall(arrival - 1 + settings.late_days)
+    lost_if_punctual, lost_if_late = (_expected_shortfall(arrival - 1 + delay) for delay in (0, settings.late_days))
+    lost = punctual * lost_if_punctual + (1 - punctual) * lost_if_late
     margin = F.greatest(F.col("unit_price") - F.col("usual_cost"), F.lit(0.0))
-    saving = units * (F.col("usual_cost") - net_unit_cost(units).cast("double") - _freight_per_unit())
+    saving = units * (F.col("usual_cost") - net_unit_cost(units).cast("double") - freight_per_unit())
     # The new units wait until the older ones are sold, and then leave at an even pace.
     unit_days = units * (F.col("left_on_arrival") + units / 2) / F.col("daily_demand")
     holding = unit_days * F.col("cost_per_unit_per_month") / _DAYS_PER_MONTH
@@ -239,14 +147,16 @@ def choose_orders(options: DataFrame, on_time_target: float) -> DataFrame:
     return _cheapest(at_best_price, *options.drop(*POSITION, "moq_value", "cost").columns).drop("lateness_price")
 
 
-def coordinated_order_plan(tables: Tables, today: date | None = None, settings: PlanSettings = PlanSettings()) -> DataFrame:
+def coordinated_order_plan(
+    tables: Tables, today: date | None = None, settings: PlanSettings = PlanSettings()
+) -> DataFrame:
     """One row per position that needs stock, planned from `today` on, by default the newest snapshot date.
 
     `saving` is against the catalog cost and usual freight. A position for which nothing fits the warehouse and
     the suppliers' minimums stays in the plan with `is_planned` false, for a buyer to look at.
     """
     today = today or tables.snapshots.agg(F.max("snapshot_date")).first()[0] or date.today()
-    needs = replenishment_needs(tables, today, settings)
+    needs = replenishment_needs(tables, today, wait_days=7 * settings.weeks + settings.late_days)
     lines = choose_orders(order_options(needs, product_offers(tables, today), today, settings), settings.on_time_target)
     return (
         needs.select(*POSITION, F.col("supply").alias("units_available"), "daily_demand")

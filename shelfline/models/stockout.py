@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import Period, week_of
 from shelfline.functions.measures import total
 from shelfline.models.logistic import Features, fit_logistic
-from shelfline.operators.frames import annotate, enrich, spread, stack
+from shelfline.operators.frames import annotate, spread, stack
 from shelfline.operators.inventory import is_stockout
 from shelfline.sources.schemas import POSITION
 from shelfline.sources.storage import checkpointed
@@ -106,8 +106,8 @@ def stockout_risk(
 
     The model learns from Mondays whose whole following week lies before the cutoff.
     """
-    sourced = enrich(products, suppliers, "supplier_id", "lead_time_days")
-    mondays = checkpointed(annotate(_mondays(snapshots, sales), sourced, "product_id", "lead_time_days"))
+    sourced = annotate(_mondays(snapshots, sales), products, "product_id", "supplier_id")
+    mondays = checkpointed(annotate(sourced, suppliers, "supplier_id", "lead_time_days"))
     features = _features()
     model = fit_logistic(mondays.where(F.date_add("snapshot_date", _WEEK) < cutoff), "ran_out", features)
     return mondays.where(Period(cutoff, last_day).covers("snapshot_date")).select(

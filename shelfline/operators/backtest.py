@@ -21,6 +21,7 @@ from shelfline.functions.dates import Period
 from shelfline.functions.measures import exact, money, money_total, percent, ratio, total
 from shelfline.operators import replay
 from shelfline.operators.catalog import reorder_point
+from shelfline.operators.day_blocks import pack_days
 from shelfline.operators.frames import spread
 from shelfline.operators.ordering import (
     PRICE_TERMS,
@@ -67,7 +68,8 @@ VARIANTS = {
 
 def current_policy(positions: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The catalog's policy for each position whose product and supplier are known, with the columns of both."""
-    return positions.join(products.join(suppliers, "supplier_id"), "product_id").withColumns(
+    sourced = positions.join(products, "product_id").join(suppliers, "supplier_id")
+    return sourced.withColumns(
         {
             "opening_units": F.coalesce("opening_units", OPENING_COVER_DAYS * F.col("base_demand_daily")),
             "reorder_point": F.col("reorder_point_units"),
@@ -76,20 +78,12 @@ def current_policy(positions: DataFrame, products: DataFrame, suppliers: DataFra
     )
 
 
-def _daily_lists(rows: DataFrame, day: str, values: str, series: str, period: Period) -> DataFrame:
-    """One row per position with its days and their sums. Summing first keeps the lists within the period's length."""
-    sums = (
-        rows.where(period.covers(day))
-        .groupBy(*POSITION, period.offset_of(day).alias("day"))
-        .agg(total(values).alias("value"))
-    )
-    # The lists are as large as the history, so they are joined where they lie and never broadcast.
-    return (
-        spread(sums, *POSITION)
-        .groupBy(*POSITION)
-        .agg(F.collect_list("day").alias(f"{series}_days"), F.collect_list("value").alias(f"{series}_values"))
-        .hint("merge")
-    )
+def _daily_lists(rows: DataFrame, day: str, values: str, period: Period) -> DataFrame:
+    """One row per position with its blocks of daily sums. Summing first bounds the list by the period's length."""
+    blocks = pack_days(rows.where(period.covers(day)), POSITION, day, **{values: F.sum})
+    block = F.struct(period.offset_of("block_start").alias("first_day"), F.col(values).alias("sums"))
+    # Together the lists are as large as the history, so they are joined where they lie and never broadcast.
+    return spread(blocks, *POSITION).groupBy(*POSITION).agg(F.collect_list(block).alias(values)).hint("merge")
 
 
 def _replay(
@@ -110,11 +104,10 @@ def _replay(
         halt_day("halt_start").alias("halt_first"),
         halt_day("halt_end").alias("halt_last"),
     )
-    inputs = spread(settings, *POSITION).join(
-        _daily_lists(sales, "sale_date", "units_sold", "demand", period), POSITION, "left"
-    )
+    runs = spread(settings, *POSITION).groupBy(*POSITION).agg(F.collect_list(F.struct(*settings.columns)).alias("runs"))
+    inputs = runs.join(_daily_lists(sales, "sale_date", "units_sold", period), POSITION, "left")
     if delays is not None:
-        inputs = inputs.join(_daily_lists(delays, "order_date", "delay_days", "delay", period), POSITION, "left")
+        inputs = inputs.join(_daily_lists(delays, "order_date", "delay_days", period), POSITION, "left")
     result = StructType([*settings.select(carried).schema, *StructType.fromDDL(view.schema)])
     return inputs.mapInArrow(partial(replay.replay, days=period.days, carried=carried, view=view), result)
 

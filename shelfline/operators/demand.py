@@ -14,10 +14,11 @@ from shelfline.functions.demand_factors import (
     weekday_factor,
 )
 from shelfline.functions.measures import change_pct, percent
+from shelfline.operators.day_blocks import per_day
 from shelfline.operators.events import EVERY_CATEGORY, listed_categories
-from shelfline.operators.frames import annotate, spread
+from shelfline.operators.frames import annotate, spread, stack
 from shelfline.operators.ranking import number_rows
-from shelfline.operators.sales import SALES_KEY, period_slice, sales_financials, sales_totals, weighted_segments
+from shelfline.operators.sales import SALES_KEY, chronological_sales, period_slice, sales_financials, weighted_segments
 from shelfline.sources.schemas import POSITION, SCHEMAS
 
 
@@ -150,23 +151,23 @@ def allocate_demand(demand: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def planned_sales(products: DataFrame, events: DataFrame, positions: DataFrame, period: Period = HISTORY) -> DataFrame:
-    """The demand plan per position as rows of the sales table, at catalog prices and with customer cohorts."""
+    """The demand plan per position as sales rows in date order, at catalog prices and with customer cohorts."""
     priced = annotate(positions.select(*POSITION, "demand_weight"), products, "product_id", "unit_price", "unit_cost")
     plan = allocate_demand(expected_demand(products, events, period), priced)
-    sales = sales_financials(plan.withColumnsRenamed({"plan_date": "sale_date", "units": "units_sold"}))
-    return weighted_segments(sales, SALES_KEY, name="customer_type").select(SCHEMAS["daily_sales"].names)
+    sales = chronological_sales(plan.withColumnsRenamed({"plan_date": "sale_date", "units": "units_sold"}))
+    segmented = weighted_segments(sales_financials(sales), SALES_KEY, name="customer_type")
+    return segmented.select(SCHEMAS["daily_sales"].names)
 
 
 def plan_vs_actual(products: DataFrame, events: DataFrame, sales: DataFrame, period: Period = HISTORY) -> DataFrame:
     """Planned against sold units per product and month, as a bias and as the sum of daily errors."""
-    sold = sales_totals(period_slice(sales, "sale_date", period), "product_id", "sale_date").select(
-        "product_id", F.col("sale_date").alias("plan_date"), F.col("units").alias("sold")
-    )
-    planned, actual = F.col("units"), F.coalesce("sold", F.lit(0))
+    plan = _demand_on_every_day(products, events, period)
+    sold = period_slice(sales, "sale_date", period).withColumnRenamed("sale_date", "plan_date")
+    planned, actual = F.col("units"), F.coalesce("units_sold", F.lit(0))
     has_demand = F.col("actual_units") > 0
     return (
-        _demand_on_every_day(products, events, period)
-        .join(sold, ["product_id", "plan_date"], "left")
+        per_day(stack([plan, sold]), ["product_id"], "plan_date", units=F.sum, units_sold=F.sum)
+        .where(planned.isNotNull())
         .groupBy("product_id", month_of("plan_date").alias("plan_month"))
         .agg(
             F.sum(planned).alias("planned_units"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.measures import change_pct, mean, ratio
 from shelfline.operators.frames import enrich
-from shelfline.operators.sales import sales_totals
+from shelfline.operators.sales import daily_units
 
 EVENT_KEY = ["start_date", "event_type"]
 
@@ -68,7 +68,7 @@ def event_impact(daily: DataFrame, events: DataFrame, lookback: int = 14) -> Dat
 
 def event_product_lift(sales: DataFrame, products: DataFrame, events: DataFrame, lookback: int = 14) -> DataFrame:
     """Mean daily units during an event over those before it, for each targeted product that sold in both."""
-    product_days = enrich(sales_totals(sales, "product_id", "sale_date"), products, "product_id", "category")
+    product_days = enrich(daily_units(sales, "product_id"), products, "product_id", "category")
     scope = F.col("category")
     targets = events.select(
         *EVENT_KEY,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.csv_fields import parse_date, parse_price, parse_units, split_record, unquote
 from shelfline.functions.dates import utc_date
 from shelfline.functions.measures import MONEY, money_total
-from shelfline.operators.sales import SALES_KEY, sales_financials, sales_totals
+from shelfline.operators.sales import SALES_KEY, position_day_sales, sales_financials
 from shelfline.sources.schemas import BIGINT, DAY, FLAG, INSTANT, SCHEMAS, TEXT, schema
 
 LINE_FIELDS = ["sale_date", "product_id", "warehouse_id", "units_sold", "unit_price", "unit_cost", "customer_type"]
@@ -99,7 +99,7 @@ def file_audit(judged: DataFrame, grace_days: int = 1) -> DataFrame:
 
 def booked_totals(sales: DataFrame) -> DataFrame:
     """The sales history as daily totals that no line has changed yet."""
-    return sales_totals(sales, *SALES_KEY).select(
+    return position_day_sales(sales).select(
         *SALES_KEY,
         F.col("units").alias("units_sold"),
         "revenue",

@@ -7,10 +7,10 @@ position-days: a product that is out in three warehouses has three on one date.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.measures import decimal_ratio, mean, money, money_total, percent, ratio, total
-from shelfline.operators.frames import annotate, enrich
+from shelfline.functions.measures import decimal_ratio, from_hundredths, hundredths, mean, money, percent, ratio, total
+from shelfline.operators.day_blocks import pack_days, per_day, unpack_days
+from shelfline.operators.frames import annotate, enrich, stack
 from shelfline.operators.ranking import number_rows, top_k
-from shelfline.operators.sales import sales_totals
 from shelfline.sources.schemas import POSITION
 
 SNAPSHOT_KEY = ["snapshot_date", *POSITION]
@@ -35,8 +35,8 @@ def shortage_units() -> Column:
 
 
 def stock_counts(snapshots: DataFrame) -> DataFrame:
-    """units_on_hand once for each position and day."""
-    return snapshots.groupBy(*SNAPSHOT_KEY).agg(F.max("units_on_hand").alias("units_on_hand"))
+    """units_on_hand once for each position and day that has a count."""
+    return per_day(snapshots, POSITION, "snapshot_date", units_on_hand=F.max)
 
 
 def stockout_dates(snapshots: DataFrame) -> DataFrame:
@@ -145,11 +145,14 @@ def stockout_spells(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
 
     A missing day or a null flag ends a run.
     """
-    days = stockout_dates(snapshots)
-    demand = sales_totals(sales.withColumnRenamed("sale_date", "snapshot_date"), *SNAPSHOT_KEY)
+    stockouts = snapshots.where(is_stockout()).select(*SNAPSHOT_KEY, "stockout")
+    demand = sales.select(
+        F.col("sale_date").alias("snapshot_date"), *POSITION, "units_sold", hundredths("revenue").alias("cents")
+    )
     days_so_far = F.row_number().over(Window.partitionBy(*POSITION).orderBy("snapshot_date"))
     return (
-        days.join(demand.join(days, SNAPSHOT_KEY, "left_semi"), SNAPSHOT_KEY, "left")
+        per_day(stack([stockouts, demand]), POSITION, "snapshot_date", stockout=F.max, units_sold=F.sum, cents=F.sum)
+        .where(is_stockout())
         # Within a run, the date and the count of stockout days rise together.
         .withColumn("run", F.date_sub("snapshot_date", days_so_far))
         .groupBy(*POSITION, "run")
@@ -157,8 +160,8 @@ def stockout_spells(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
             F.min("snapshot_date").alias("spell_start"),
             F.max("snapshot_date").alias("spell_end"),
             F.count("*").cast("int").alias("spell_days"),
-            total("units").alias("demand_units"),
-            money_total("revenue").alias("demand_revenue"),
+            total("units_sold").alias("demand_units"),
+            from_hundredths(total("cents")).alias("demand_revenue"),
         )
         .drop("run")
     )
@@ -167,9 +170,9 @@ def stockout_spells(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
 def inventory_turnover(snapshots: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and year: mean stock over all warehouses, the capital in it, and how often it turned."""
     stock = (
-        stock_counts(snapshots.where(F.col("units_on_hand").isNotNull()))
+        per_day(stock_counts(snapshots), ["product_id"], "snapshot_date", units_on_hand=F.sum)
         .groupBy("product_id", F.year("snapshot_date").alias("stock_year"))
-        .agg(ratio(F.sum("units_on_hand"), F.count_distinct("snapshot_date")).alias("avg_stock_units"))
+        .agg(mean("units_on_hand").alias("avg_stock_units"))
     )
     sold = sales.groupBy("product_id", F.year("sale_date").alias("stock_year")).agg(
         F.sum("cost_of_goods").alias("cost_of_goods")
@@ -195,15 +198,13 @@ def warehouse_utilization(snapshots: DataFrame, products: DataFrame, warehouses:
 
     Null and negative counts are taken as 0. Unknown products take up units but have no value or weight.
     """
-    held = F.greatest("units_on_hand", F.lit(0))
-    load = (
-        annotate(stock_counts(snapshots), products, "product_id", "unit_cost", "weight_kg")
-        .groupBy("warehouse_id", "snapshot_date")
-        .agg(
-            F.sum(held).alias("units"),
-            money_total(held * F.col("unit_cost")).alias("stock_value"),
-            total(held * F.col("weight_kg")).cast("decimal(18,2)").alias("stock_weight_kg"),
-        )
+    counts = snapshots.withColumn("units", F.greatest("units_on_hand", F.lit(0)))
+    sizes = [hundredths(name).alias(name) for name in ("unit_cost", "weight_kg")]
+    blocks = annotate(pack_days(counts, POSITION, "snapshot_date", units=F.max), products, "product_id", *sizes)
+    loads = {"stock_value": F.col("units") * F.col("unit_cost"), "stock_weight_kg": F.col("units") * F.col("weight_kg")}
+    stock = unpack_days(blocks.fillna(0), "snapshot_date", "units").withColumns(loads)
+    load = per_day(stock, ["warehouse_id"], "snapshot_date", units=F.sum, **dict.fromkeys(loads, F.sum)).select(
+        "warehouse_id", "snapshot_date", "units", *[from_hundredths(name).alias(name) for name in loads]
     )
     units, max_units = F.col("units"), F.col("max_units")
     over_a_limit = (

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfline.defaults import HISTORY
 from shelfline.functions.dates import Period, each_day
-from shelfline.functions.measures import money, ratio, total
+from shelfline.functions.measures import money, ratio
+from shelfline.operators.day_blocks import BLOCK_DAYS, pack_days, unpack_days
 from shelfline.operators.frames import spread, stack
 from shelfline.operators.procurement import distinct_orders
 from shelfline.sources.schemas import POSITION
@@ -19,8 +20,8 @@ def _by_day() -> WindowSpec:
     return Window.partitionBy(*POSITION).orderBy("day")
 
 
-def _so_far() -> WindowSpec:
-    return _by_day().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _so_far(rows_back: int = 0) -> WindowSpec:
+    return _by_day().rowsBetween(Window.unboundedPreceding, -rows_back)
 
 
 def _fill_quiet_days(changes: DataFrame, name: str, period: Period) -> DataFrame:
@@ -39,10 +40,6 @@ def _movements(orders: DataFrame, sales: DataFrame) -> DataFrame:
     return stack([receipts, demand])
 
 
-def _daily_flows() -> list[Column]:
-    return [total(name).alias(name) for name in ("received_units", "demand_units")]
-
-
 def _stock_changes(positions: DataFrame, orders: DataFrame, sales: DataFrame, period: Period) -> DataFrame:
     """Closing stock and lost units on each position's first day and on its days with movements.
 
@@ -50,24 +47,16 @@ def _stock_changes(positions: DataFrame, orders: DataFrame, sales: DataFrame, pe
     the balance as if it could go negative: the units lost so far are the deepest it has been below zero, and
     the stock is the balance plus those units.
     """
-    openings = positions.select(
-        *POSITION, F.lit(period.start).alias("day"), F.coalesce("opening_units", F.lit(0)).alias("opening")
-    )
-    days = (
-        stack([openings, _movements(orders, sales).where(period.covers("day"))])
-        .groupBy(*POSITION, "day")
-        .agg(F.max("opening").alias("opening"), *_daily_flows())
-    )
+    first_days = positions.select(*POSITION, F.lit(period.start).alias("day"), F.lit(0).alias("demand_units"))
+    movements = stack([first_days, _movements(orders, sales).where(period.covers("day"))])
+    blocks = spread(pack_days(movements, POSITION, "day", received_units=F.sum, demand_units=F.sum), *POSITION)
+    days = unpack_days(blocks.join(positions, POSITION), "day", "received_units", "demand_units")
     net_flow = F.sum(F.col("received_units") - F.col("demand_units")).over(_so_far())
-    lost_so_far = F.col("lost_so_far")
+    lost_so_far, lost_before = (F.greatest(-F.min("balance").over(_so_far(back)), F.lit(0)) for back in (0, 1))
     return (
-        spread(days, *POSITION)
-        .withColumn("balance", F.max("opening").over(_so_far()) + net_flow)
-        # Movements of an unknown position have no opening row and so no balance.
-        .where(F.col("balance").isNotNull())
-        .withColumn("lost_so_far", F.greatest(-F.min("balance").over(_so_far()), F.lit(0)))
-        .withColumn("units_on_hand", F.col("balance") + lost_so_far)
-        .withColumn("lost_units", lost_so_far - F.lag(lost_so_far, 1, 0).over(_by_day()))
+        days.fillna(0, ["opening_units", "received_units", "demand_units"])
+        .withColumn("balance", F.col("opening_units") + net_flow)
+        .withColumns({"units_on_hand": F.col("balance") + lost_so_far, "lost_units": lost_so_far - lost_before})
     )
 
 
@@ -144,30 +133,23 @@ def open_order_position(orders: DataFrame, period: Period = HISTORY) -> DataFram
 
 
 def stock_reconciliation(snapshots: DataFrame, orders: DataFrame, sales: DataFrame) -> DataFrame:
-    """Days on which a count differs from what the previous day's count, receipts and demand imply.
-
-    Each count is also filed under the following day, so one aggregation brings all four figures together.
-    """
-    is_previous = F.col("days_ago") == 1
-    counts = (
-        snapshots.where(F.col("units_on_hand").isNotNull())
-        .withColumn("days_ago", F.explode(F.lit([0, 1])))
-        .select(
-            *POSITION,
-            F.date_add("snapshot_date", "days_ago").alias("day"),
-            F.when(~is_previous, F.col("units_on_hand")).alias("counted"),
-            F.when(is_previous, F.col("units_on_hand")).alias("previous"),
-        )
+    """Days on which a count differs from what the previous day's count, receipts and demand imply."""
+    counts = snapshots.select(*POSITION, F.col("snapshot_date").alias("day"), F.col("units_on_hand").alias("counted"))
+    flows = _movements(orders, sales).withColumn("flow", F.coalesce("received_units", -F.col("demand_units")))
+    block_before = (
+        Window.partitionBy(*POSITION).orderBy(F.unix_date("block_start")).rangeBetween(-BLOCK_DAYS, -BLOCK_DAYS)
+    )
+    carried_in = F.max(F.get("counted", BLOCK_DAYS - 1)).over(block_before)
+    blocks = pack_days(stack([counts, flows]), POSITION, "day", counted=F.max, flow=F.sum).withColumn(
+        "previous", F.array_prepend("counted", carried_in)
     )
     counted, previous = F.col("counted"), F.col("previous")
-    expected = F.greatest(previous + F.col("received_units") - F.col("demand_units"), F.lit(0))
+    expected = F.greatest(previous + F.coalesce("flow", F.lit(0)), F.lit(0))
     return (
-        stack([counts, _movements(orders, sales)])
-        .groupBy(*POSITION, "day")
-        .agg(F.max(counted).alias("counted"), F.max(previous).alias("previous"), *_daily_flows())
+        unpack_days(blocks, "snapshot_date", "counted", "previous", "flow")
         .where(previous.isNotNull() & (counted != expected))
         .select(
-            F.col("day").alias("snapshot_date"),
+            "snapshot_date",
             *POSITION,
             expected.alias("expected_units"),
             counted.alias("counted_units"),

@@ -17,7 +17,7 @@ from shelfline.operators.frames import enrich
 from shelfline.operators.inventory import reorder_signals
 from shelfline.operators.procurement import same_day_orders
 from shelfline.operators.ranking import number_rows
-from shelfline.operators.sales import SALES_KEY, period_slice, sales_totals
+from shelfline.operators.sales import daily_units, period_slice
 from shelfline.sources.schemas import POSITION
 
 PRICE_TERMS = ["volume_discount_threshold_units", "volume_discount_pct", "shipping_cost_per_kg"]
@@ -149,7 +149,7 @@ def dynamic_reorder_points(
     months_ahead = F.lit(list(range(1, lookback // _SHORTEST_MONTH + 2)))
     units = F.col("units").cast("double")
     recent = (
-        sales_totals(period_slice(sales, "sale_date", reviews.with_lookback(lookback)), *SALES_KEY)
+        daily_units(period_slice(sales, "sale_date", reviews.with_lookback(lookback)), *POSITION)
         .withColumn("months_ahead", F.explode(months_ahead))
         .withColumn("review_date", F.add_months(month_of("sale_date"), "months_ahead"))
         .where(F.datediff("review_date", "sale_date") <= lookback)
@@ -157,12 +157,12 @@ def dynamic_reorder_points(
         .agg(F.sum(units).alias("units"), F.sum(units * units).alias("squares"))
     )
     review_dates = F.sequence(F.lit(reviews.start), F.lit(reviews.end), F.expr("interval 1 month"))
-    sourced = enrich(products, suppliers, "supplier_id", "lead_time_days")
+    stocked = enrich(positions, products, "product_id", "supplier_id", "reorder_point_units")
     mean_demand = units / lookback
     variance = (F.col("squares") * lookback - units * units) / (lookback * (lookback - 1))
     std_demand = F.sqrt(F.greatest(variance, F.lit(0.0)))
     return (
-        enrich(positions, sourced, "product_id", "lead_time_days", "reorder_point_units")
+        enrich(stocked, suppliers, "supplier_id", "lead_time_days")
         .withColumn("review_date", F.explode(review_dates))
         .join(recent, [*POSITION, "review_date"], "left")
         .fillna(0.0, ["units", "squares"])

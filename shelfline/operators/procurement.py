@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.dates import month_of
 from shelfline.functions.measures import exact, mean, money, money_total, percent, percent_of_rows, ratio
+from shelfline.operators.day_blocks import per_day
 from shelfline.operators.frames import annotate, enrich
 from shelfline.operators.inventory import planned_loss, stock_counts, stockout_dates
 from shelfline.sources.schemas import POSITION
@@ -149,20 +150,15 @@ def discount_top_up(
     candidates = distinct_orders(
         _short_of_discount(orders, suppliers, floor), *warehouse_day, "units_ordered", "threshold", "saving"
     )
-    stock = (
-        stock_counts(snapshots)
-        .withColumnRenamed("snapshot_date", "order_date")
-        .join(candidates.select(warehouse_day).distinct(), warehouse_day, "left_semi")
-        .groupBy(*warehouse_day)
-        .agg(F.sum("units_on_hand").alias("units_held"))
-    )
+    counts = stock_counts(snapshots).withColumnRenamed("snapshot_date", "order_date")
+    stock = per_day(counts, ["warehouse_id"], "order_date", units_on_hand=F.sum)
     extra = F.col("threshold") - F.col("units_ordered")
     holding_cost = money(extra * F.col("cost_per_unit_per_month"))
-    free = F.col("max_units") - F.col("units_held")
+    free = F.col("max_units") - F.col("units_on_hand")
     top_up = F.coalesce((extra <= free) & (holding_cost < F.col("saving")), F.lit(False))
     return (
         enrich(candidates, warehouses, "warehouse_id", "max_units", "cost_per_unit_per_month")
-        .join(stock, warehouse_day, "left")
+        .join(stock.join(candidates, warehouse_day, "left_semi"), warehouse_day, "left")
         .select(
             "order_id",
             extra.alias("extra_units"),

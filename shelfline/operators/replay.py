@@ -1,8 +1,9 @@
-"""The day-by-day recurrence of a reorder-point policy, run inside tasks on blocks of positions.
+"""The day-by-day recurrence of a reorder-point policy, run inside tasks on chunks of positions.
 
 Whether an order arrives depends on earlier stock, and stock on earlier arrivals, so no window can state this.
-Positions do not affect each other, so each day is one vector step over a whole block. Days are offsets from
-the start of the period. `shelfline.operators.backtest` prepares the input and prices the output.
+A *run* is one position under one policy. Runs do not affect each other, so each day is one vector step over all
+runs of a chunk. Days are offsets from the start of the period. `shelfline.operators.backtest` prepares the input
+and prices the output.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,16 +12,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from shelfline.operators.day_blocks import BLOCK_DAYS
 from shelfline.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# Position-days held in memory at once, whatever the size of Spark's batches.
-_BLOCK_CELLS = 1_000_000
+# Days times runs held in memory at once, whatever the size of Spark's batches.
+_CHUNK_CELLS = 1_000_000
 
 
 class Trace(NamedTuple):
-    """End-of-day figures with one row per day and one column per position."""
+    """End-of-day figures with one row per day and one column per run."""
 
     on_hand: np.ndarray
     lost: np.ndarray
@@ -38,39 +40,49 @@ class View(NamedTuple):
 def replay(
     batches: Iterable[pa.RecordBatch], days: int, carried: Sequence[str], view: View
 ) -> Iterator[pa.RecordBatch]:
-    """Yield one row for each input row: its carried columns and the view of its trace."""
-    block_rows = max(1, _BLOCK_CELLS // days)
+    """From one row per position with its `runs`, one row per run with its carried columns and the view's."""
     for batch in batches:
-        for first in range(0, batch.num_rows, block_rows):
-            block = batch.slice(first, block_rows)
-            columns = {name: block[name] for name in carried} | view.columns(block, _trace(block, days))
+        runs_per_position = batch["runs"].value_lengths().to_numpy().max(initial=1)
+        chunk_rows = max(1, _CHUNK_CELLS // (days * runs_per_position))
+        for first in range(0, batch.num_rows, chunk_rows):
+            chunk = batch.slice(first, chunk_rows)
+            runs, position = pa.RecordBatch.from_struct_array(chunk["runs"].flatten()), _owners(chunk["runs"])
+            demand = _by_day(chunk["units_sold"], days).take(position, axis=1)
+            has_delays = "delay_days" in chunk.schema.names
+            delay = _by_day(chunk["delay_days"], days).take(position, axis=1) if has_delays else 0
+            columns = {name: runs[name] for name in carried} | view.columns(runs, _trace(runs, demand, delay))
             yield pa.RecordBatch.from_pydict(columns)
 
 
-def _by_day(block: pa.RecordBatch, series: str, days: int) -> np.ndarray:
-    """Lay out the sparse lists <series>_days and <series>_values as days by positions, with 0 elsewhere."""
-    dense = np.zeros((days, block.num_rows), dtype=np.int64)
-    if f"{series}_days" in block.schema.names:
-        listed = block[f"{series}_days"]
-        owners = np.repeat(np.arange(block.num_rows), listed.value_lengths().fill_null(0).to_numpy())
-        dense[listed.flatten().to_numpy(), owners] = block[f"{series}_values"].flatten().to_numpy()
+def _owners(lists: pa.ListArray) -> np.ndarray:
+    """For each element of the flattened lists, the index of its list."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+
+
+def _by_day(lists: pa.ListArray, days: int) -> np.ndarray:
+    """Lay out lists of (first_day, sums of consecutive days) as days by positions, with 0 where there is no sum."""
+    blocks = lists.flatten()
+    sums = blocks.field("sums").flatten().fill_null(0).to_numpy().reshape(-1, BLOCK_DAYS)
+    block, slot = np.nonzero(sums)
+    dense = np.zeros((days, len(lists)), dtype=np.int64)
+    dense[blocks.field("first_day").to_numpy()[block] + slot, _owners(lists)[block]] = sums[block, slot]
     return dense
 
 
-def _trace(block: pa.RecordBatch, days: int) -> Trace:
+def _trace(runs: pa.RecordBatch, demand: np.ndarray, delay: np.ndarray | int) -> Trace:
     stock, point, order_units, lead_days, halt_first, halt_last = (
-        block[name].to_numpy().astype(np.int64)
+        runs[name].to_numpy().astype(np.int64)
         for name in ("opening_units", "reorder_point", "order_units", "lead_days", "halt_first", "halt_last")
     )
-    demand = _by_day(block, "demand", days)
+    days = len(demand)
 
     # When an order would arrive if it were placed on each day.
-    arrival = np.arange(days)[:, None] + np.maximum(lead_days + _by_day(block, "delay", days), 1)
+    arrival = np.arange(days)[:, None] + np.maximum(lead_days + delay, 1)
     arrival = np.where((arrival >= halt_first) & (arrival <= halt_last), halt_last + 1, arrival)
 
     balance, due_by_day = np.empty_like(demand), np.empty_like(demand)
     placed = np.empty(demand.shape, dtype=bool)
-    due = np.full(block.num_rows, -1)
+    due = np.full(runs.num_rows, -1)
     for day in range(days):
         balance[day] = stock + order_units * (due == day) - demand[day]
         stock = np.maximum(balance[day], 0)
@@ -84,23 +96,23 @@ def _lists(lengths: np.ndarray, **fields: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
-def _days(block: pa.RecordBatch, trace: Trace) -> dict[str, pa.Array]:
-    days, order_units = len(trace.due), block["order_units"].to_numpy()
+def _days(runs: pa.RecordBatch, trace: Trace) -> dict[str, pa.Array]:
+    days, order_units = len(trace.due), runs["order_units"].to_numpy()
     figures = {
         "units_on_hand": trace.on_hand,
         "units_on_order": order_units * (trace.due > np.arange(days)[:, None]),
         "units_ordered": order_units * trace.placed,
         "lost_units": trace.lost,
     }
-    return {"days": _lists(np.full(block.num_rows, days), **{name: cells.T.ravel() for name, cells in figures.items()})}
+    return {"days": _lists(np.full(runs.num_rows, days), **{name: cells.T.ravel() for name, cells in figures.items()})}
 
 
-def _orders(block: pa.RecordBatch, trace: Trace) -> dict[str, pa.Array]:
-    position, day = np.nonzero(trace.placed.T)
-    return {"orders": _lists(trace.placed.sum(axis=0), order_day=day, due_day=trace.due[day, position])}
+def _orders(runs: pa.RecordBatch, trace: Trace) -> dict[str, pa.Array]:
+    run, day = np.nonzero(trace.placed.T)
+    return {"orders": _lists(trace.placed.sum(axis=0), order_day=day, due_day=trace.due[day, run])}
 
 
-def _totals(block: pa.RecordBatch, trace: Trace) -> dict[str, pa.Array]:
+def _totals(runs: pa.RecordBatch, trace: Trace) -> dict[str, pa.Array]:
     figures = {
         "stockout_days": trace.on_hand == 0,
         "lost_units": trace.lost,

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.choice import weighted_choice
 from shelfline.functions.dates import Period, month_of
-from shelfline.functions.measures import mean, money, money_total, trend_slope
+from shelfline.functions.measures import from_hundredths, hundredths, mean, money, money_total, trend_slope
+from shelfline.operators.day_blocks import per_day
 from shelfline.operators.frames import enrich
 from shelfline.operators.ranking import number_rows, top_k
 from shelfline.sources.schemas import POSITION
@@ -34,6 +35,18 @@ def sales_totals(sales: DataFrame, *keys: Column | str) -> DataFrame:
     return sales.groupBy(*keys).agg(F.sum("units_sold").alias("units"), money_total("revenue").alias("revenue"))
 
 
+def daily_units(sales: DataFrame, *keys: str) -> DataFrame:
+    """`units` for each sale_date and value of the keys that has sales."""
+    return per_day(sales.withColumnRenamed("units_sold", "units"), keys, "sale_date", units=F.sum)
+
+
+def position_day_sales(sales: DataFrame) -> DataFrame:
+    """`units` and `revenue` for each sale_date and position that has sales."""
+    rows = sales.select(*SALES_KEY, F.col("units_sold").alias("units"), hundredths("revenue").alias("revenue"))
+    sums = per_day(rows, POSITION, "sale_date", units=F.sum, revenue=F.sum)
+    return sums.withColumn("revenue", from_hundredths("revenue"))
+
+
 def period_slice(facts: DataFrame, day: str, period: Period, products: DataFrame | None = None) -> DataFrame:
     """The rows whose `day` lies in the period and, if products are given, that belong to one of them."""
     rows = facts.where(period.covers(day))
@@ -44,10 +57,10 @@ def sales_period_extract(
     sales: DataFrame, products: DataFrame, suppliers: DataFrame, category: str, period: Period
 ) -> DataFrame:
     """A category's sales rows in a period with product and supplier details, for known suppliers only."""
-    details = enrich(products.where(F.col("category") == category), suppliers, "supplier_id", "supplier_name")
-    detail_columns = ["product_name", "tier", "supplier_id", "supplier_name"]
-    return enrich(period_slice(sales, "sale_date", period), details, "product_id", *detail_columns).select(
-        *SALES_KEY, "units_sold", "revenue", "profit", *detail_columns
+    in_category, details = products.where(F.col("category") == category), ["product_name", "tier", "supplier_id"]
+    rows = enrich(period_slice(sales, "sale_date", period), in_category, "product_id", *details)
+    return enrich(rows, suppliers, "supplier_id", "supplier_name").select(
+        *SALES_KEY, "units_sold", "revenue", "profit", *details, "supplier_name"
     )
 
 

@@ -11,7 +11,8 @@ from shelfline.functions.measures import total
 from shelfline.operators.frames import stack
 from shelfline.operators.inventory import is_stockout
 from shelfline.operators.procurement import distinct_orders
-from shelfline.operators.sales import SALES_KEY, sales_totals
+from shelfline.operators.sales import daily_units
+from shelfline.sources.schemas import POSITION
 
 # 2^14 entries per distinct-count sketch: exact up to that many values, then a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -66,7 +67,7 @@ def approx_lead_time_quantiles(orders: DataFrame, percentiles: Sequence[int] = (
 def approx_demand_quantiles(sales: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Each product's usual and peak demand on a day with sales at one warehouse, for sizing safety stock."""
     return (
-        sales_totals(sales, *SALES_KEY)
+        daily_units(sales, *POSITION)
         .groupBy("product_id")
         .agg(F.count("*").alias("position_days"), *_quantiles("units", percentiles, "units"))
     )

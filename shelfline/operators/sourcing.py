@@ -41,16 +41,15 @@ def supplier_alternatives(
     return stack(map(with_share, range(passes))).where(F.col("alt_supplier_id") != F.col("supplier_id"))
 
 
-def quoted_offers(quotes: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """One row per product and known supplier: its lowest_price and highest_price, and the supplier's terms.
+def quoted_prices(quotes: DataFrame) -> DataFrame:
+    """The lowest_price and highest_price of each product from each supplier.
 
-    However often a product is quoted, it has no more offers than there are suppliers.
+    However often a product is quoted, this leaves it no more rows than there are suppliers.
     """
     return (
         quotes.where(F.col("alt_unit_cost").isNotNull())
         .groupBy("product_id", "supplier_id")
         .agg(F.min("alt_unit_cost").alias("lowest_price"), F.max("alt_unit_cost").alias("highest_price"))
-        .join(suppliers, "supplier_id")
     )
 
 
@@ -62,9 +61,8 @@ def supplier_switch_savings(
     A quote qualifies if it saves more than `min_saving` of the order's cost and its supplier's lead time is
     within `max_gap` days, either way, of how long the order really took.
     """
-    offers = quoted_offers(quotes, suppliers).select(
-        "product_id", F.col("supplier_id").alias("alt_supplier_id"), "lowest_price", "highest_price", "lead_time_days"
-    )
+    offers = quoted_prices(quotes).join(suppliers, "supplier_id", "left_semi")
+    lead_times = suppliers.select(F.col("supplier_id").alias("alt_supplier_id"), "lead_time_days")
     units, cost = F.col("units_ordered"), F.col("total_cost")
     # For goods sent back, the best price is the highest.
     price = F.when(units < 0, F.col("highest_price")).otherwise(F.col("lowest_price"))
@@ -76,7 +74,8 @@ def supplier_switch_savings(
     )
     offer = F.struct("alt_supplier_id", price.alias("alt_unit_cost"), saving.alias("potential_savings"))
     return (
-        orders.join(offers, "product_id")
+        orders.join(offers.withColumnRenamed("supplier_id", "alt_supplier_id"), "product_id")
+        .join(lead_times, "alt_supplier_id")
         .where(qualifies)
         .groupBy("order_id")
         .agg(F.min_by(offer, F.struct(-saving, "alt_supplier_id")).alias("best"))
@@ -103,7 +102,8 @@ def supplier_selection(quotes: DataFrame, suppliers: DataFrame, products: DataFr
     )
     offer = F.struct("supplier_id", F.col("lowest_price").alias("alt_unit_cost"), score.cast("double").alias("score"))
     winners = (
-        quoted_offers(quotes, suppliers)
+        quoted_prices(quotes)
+        .join(suppliers, "supplier_id")
         .join(urgent, "product_id", "left")
         .fillna({"urgency": 0})
         .groupBy("product_id", "urgency")

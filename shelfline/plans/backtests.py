@@ -8,7 +8,7 @@ from shelfline.operators import backtest
 from shelfline.operators.inventory import SNAPSHOT_KEY
 from shelfline.plans.demand import DEMAND_PLAN_BUILD_SQL
 from shelfline.plans.inventory import DAILY_DEMAND_SQL
-from shelfline.plans.sql_fragments import half_even_sql, landed_cost_sql
+from shelfline.plans.sql_fragments import landed_cost_sql, reorder_point_sql
 from shelfline.sources.tables import Tables
 
 CURRENT_POLICY_SQL = """
@@ -87,7 +87,8 @@ def dataset_build(spark: SparkSession, data_dir: str) -> DataFrame:
 _PLANNED_DEMAND_SQL = "SELECT product_id, warehouse_id, plan_date AS day, units AS demand FROM plan"
 
 DATASET_BUILD_SQL = f"""
-WITH plan AS MATERIALIZED ({DEMAND_PLAN_BUILD_SQL}), replayed AS MATERIALIZED ({_replay_sql(demand=_PLANNED_DEMAND_SQL)})
+WITH plan AS MATERIALIZED ({DEMAND_PLAN_BUILD_SQL}),
+replayed AS MATERIALIZED ({_replay_sql(demand=_PLANNED_DEMAND_SQL)})
 SELECT 'daily_sales' AS table_name, count(*) AS row_count, coalesce(sum(units), 0)::BIGINT AS total_units,
        coalesce(sum(revenue), 0) AS total_amount FROM plan
 UNION ALL SELECT 'inventory_snapshots', count(*), coalesce(sum(stock), 0)::BIGINT, NULL FROM replayed
@@ -121,7 +122,8 @@ POLICY_COMPARISON_SQL = f"""
 SELECT policy, category, 100 * avg((stock = 0)::INT) AS stockout_pct, avg(stock) AS avg_units_on_hand,
        sum(lost)::BIGINT AS lost_units, sum(lost * unit_price) AS lost_revenue, count(*) FILTER (placed) AS num_orders,
        count(*) FILTER (placed AND discounted) AS discounted_orders,
-       sum(placed::INT * size * unit_cost::DECIMAL(38, 2) * (1 - discounted::INT * volume_discount_pct))::DOUBLE AS spend
+       sum(placed::INT * size * unit_cost::DECIMAL(38, 2) * (1 - discounted::INT * volume_discount_pct))::DOUBLE
+           AS spend
 FROM (SELECT *, size >= volume_discount_threshold_units AS discounted FROM ({_replay_sql(_POLICY_VARIANTS_SQL)}))
 GROUP BY 1, 2
 """
@@ -152,8 +154,7 @@ def reorder_point_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _COVER_CANDIDATES_SQL = f"""
-SELECT * REPLACE (
-    {half_even_sql("reorder_point_multiplier::DECIMAL(38, 6) * 1000000 * base_demand_daily * cover", "1000000")} AS point)
+SELECT * REPLACE ({reorder_point_sql("cover")} AS point)
 FROM (SELECT *, unnest(range(0, 61, 5)) AS cover FROM ({CURRENT_POLICY_SQL}))
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.jobs.planning import build_catalog
 from shelfline.jobs.workspace import Workspace
 from shelfline.operators import catalog
-from shelfline.plans.sql_fragments import cents_sql, half_even_sql
+from shelfline.plans.sql_fragments import cents_sql, half_even_sql, reorder_point_sql
 from shelfline.sources.tables import Tables
 
 
@@ -43,8 +43,7 @@ SELECT draft_id, upper(category[1:3]) || printf('-%03d', catalog_number) AS prod
        replace(category, '-', ' ') || ' ' || tier || ' Model-' || letters AS product_name, unit_price, unit_cost,
        {half_even_sql("(unit_price - unit_cost) * 100000", "nullif(unit_price, 0) * 100")} * 0.1 AS margin_pct,
        {half_even_sql("supply_days_target", "2")}::INT AS safety_stock_days,
-       {half_even_sql("reorder_point_multiplier::DECIMAL(38, 6) * 1000000 * base_demand_daily * 15", "1000000")}
-           AS reorder_point_units
+       {reorder_point_sql("15")} AS reorder_point_units
 FROM priced
 """
 

@@ -116,7 +116,9 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STOCKOUT_SPELLS_SQL = """
-WITH outs AS (SELECT DISTINCT product_id, warehouse_id, snapshot_date AS day FROM inventory_snapshots WHERE stockout = 1),
+WITH outs AS (
+    SELECT DISTINCT product_id, warehouse_id, snapshot_date AS day FROM inventory_snapshots WHERE stockout = 1
+),
 starts AS (SELECT * FROM outs EXCEPT SELECT product_id, warehouse_id, day + 1 FROM outs),
 ends AS (SELECT * FROM outs EXCEPT SELECT product_id, warehouse_id, day - 1 FROM outs),
 spells AS (

@@ -71,7 +71,8 @@ WITH months AS (SELECT *, row_number() OVER (ORDER BY sale_month) AS step FROM (
 checks(check_name, on_miss, observed, holds) AS (
     SELECT 'non_negative_stock', 'FAIL', count(*) AS x, x = 0
         FROM inventory_snapshots WHERE units_on_hand < 0 OR units_on_hand IS NULL
-    UNION ALL SELECT 'date_range', 'FAIL', count(*) AS x, x = 0 FROM daily_sales WHERE year(sale_date) NOT IN (2023, 2024)
+    UNION ALL SELECT 'date_range', 'FAIL', count(*) AS x, x = 0
+        FROM daily_sales WHERE year(sale_date) NOT IN (2023, 2024)
     UNION ALL SELECT 'seasonality', 'WARN', avg(pooled) FILTER (m >= 11) / nullif(avg(pooled), 0) AS x, x > 1.3
         FROM (SELECT month(sale_month) AS m, sum(revenue) AS pooled FROM months GROUP BY 1)
     UNION ALL SELECT 'stockout_rate', 'WARN', avg((stockout IS NOT DISTINCT FROM 1)::INT) AS x, x > 0.02 AND x < 0.2

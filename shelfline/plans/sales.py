@@ -245,5 +245,5 @@ GROUP BY category, customer_type HAVING sum(s.revenue) > 0
 
 def weighted_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's daily revenue, assigned to a customer cohort in the planned proportions."""
-    position_days = sales.sales_totals(Tables(spark, data_dir).sales, *sales.SALES_KEY).drop("units")
+    position_days = sales.position_day_sales(Tables(spark, data_dir).sales).drop("units")
     return sales.weighted_segments(position_days, sales.SALES_KEY)

@@ -15,6 +15,12 @@ def cents_sql(amount: str) -> str:
     return f"({half_even_sql(f'({amount})::DECIMAL(38, 8) * 100000000', '1000000')} * 0.01)::DECIMAL(18, 2)"
 
 
+def reorder_point_sql(cover_days: str) -> str:
+    """A product's reorder point for so many days of cover."""
+    millionths = f"reorder_point_multiplier::DECIMAL(38, 6) * 1000000 * base_demand_daily * {cover_days}"
+    return half_even_sql(millionths, "1000000")
+
+
 def landed_cost_sql(lines: str) -> str:
     """Add the price columns to order lines that have the columns of their product and supplier."""
     return f"""

@@ -14,7 +14,8 @@ def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SALES_INGEST_SQL = f"""
-SELECT file_name, count(*) FILTER (status = 'skipped') AS skipped_lines, count(*) FILTER (status = 'ok') AS accepted_lines,
+SELECT file_name, count(*) FILTER (status = 'skipped') AS skipped_lines,
+       count(*) FILTER (status = 'ok') AS accepted_lines,
        count(*) FILTER (status LIKE 'bad%') AS rejected_lines,
        count(*) FILTER (sale_date + 1 < make_timestamp(epoch_us(received_at))::DATE) AS late_lines,
        coalesce(sum(revenue), 0) AS revenue

@@ -54,7 +54,8 @@ WITH booked AS (
     FROM daily_sales GROUP BY ALL
 ), sent AS (
     SELECT * FROM ({JUDGED_LINES_SQL}) WHERE status = 'ok'
-    QUALIFY row_number() OVER (PARTITION BY sale_date, product_id, warehouse_id ORDER BY received_at DESC, line_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY sale_date, product_id, warehouse_id ORDER BY received_at DESC, line_id DESC) = 1
 )
 SELECT sale_date, product_id, warehouse_id, coalesce(sent.units_sold, booked.units_sold) AS units_sold,
        coalesce(sent.revenue, booked.revenue) AS revenue,

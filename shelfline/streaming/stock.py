@@ -1,9 +1,12 @@
 """Streams of stock snapshots."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.measures import money_total, total
+from shelfline.concurrency import run_together
+from shelfline.functions.measures import money_total
 from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.operators.frames import annotate, stack
 from shelfline.operators.inventory import SNAPSHOT_KEY, is_stockout, latest_snapshots, shortage_units
@@ -36,45 +39,44 @@ def track_current_stock(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
     return {"current_stock": stock.read()}
 
 
-def _position_days(evidence: DataFrame) -> DataFrame:
-    """All that is known about each position and day. The result is evidence again, so it can be merged with more."""
-    return evidence.groupBy(*SALES_KEY).agg(
-        total("sales_rows").alias("sales_rows"),
-        total("units_at_risk").alias("units_at_risk"),
-        money_total("revenue_at_risk").alias("revenue_at_risk"),
-        F.bool_or("ran_out").alias("ran_out"),
+def demand_at_risk(sales: DataFrame, stockouts: DataFrame) -> DataFrame:
+    """The sales rows, units and revenue of each position on the sale_dates on which it has a stockout."""
+    return (
+        sales.groupBy(*SALES_KEY)
+        .agg(
+            F.count("*").alias("sales_rows"),
+            F.sum("units_sold").alias("units_at_risk"),
+            money_total("revenue").alias("revenue_at_risk"),
+        )
+        .join(stockouts, SALES_KEY, "left_semi")
     )
 
 
-def _at_risk(position_days: DataFrame) -> DataFrame:
-    return position_days.where(F.col("ran_out") & (F.col("sales_rows") > 0)).drop("ran_out")
-
-
 def track_demand_at_risk(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
     """Keep the demand booked on days that ended out of stock. Sales or snapshot may come first, by any margin.
 
-    Each batch logs what it learned per position and day, and then settles those days from the whole log.
+    Each batch logs its sales and its stockouts, and then settles the months that it touches from the two logs.
     """
-    sales = workspace.inputs.stream("daily_sales", pace.files_per_batch).select(
-        *SALES_KEY,
-        F.lit(1).alias("sales_rows"),
-        F.col("units_sold").alias("units_at_risk"),
-        F.col("revenue").alias("revenue_at_risk"),
-    )
-    stockouts = (
-        workspace.inputs.stream("inventory_snapshots", pace.files_per_batch)
-        .where(is_stockout())
-        .select(F.col("snapshot_date").alias("sale_date"), *POSITION, F.lit(True).alias("ran_out"))
-    )
-    evidence = stack([sales, stockouts])
-    known = _position_days(evidence)
-    seen = batch_log(workspace, "position_days", known.schema, by_month("sale_date"))
-    matches = merge_table(workspace, "demand_at_risk", _at_risk(known).schema, by_month("sale_date"))
+    tables = workspace.inputs
+    sales = tables.stream("daily_sales", pace.files_per_batch).select(*SALES_KEY, "units_sold", "revenue")
+    snapshots = tables.stream("inventory_snapshots", pace.files_per_batch)
+    stockouts = snapshots.where(is_stockout()).select(F.col("snapshot_date").alias("sale_date"), *POSITION)
+    months = by_month("sale_date")
+    sales_log = batch_log(workspace, "seen_sales", sales.schema, months)
+    stockout_log = batch_log(workspace, "seen_stockouts", stockouts.schema, months)
+    matches = merge_table(workspace, "demand_at_risk", demand_at_risk(sales, stockouts).schema, months)
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        new = seen.append(_position_days(batch), batch_id)
-        earlier = seen.before(batch_id, near=new).join(new, SALES_KEY, "left_semi")
-        matches.upsert(_at_risk(_position_days(stack([new, earlier]))), SALES_KEY)
-
-    run_stream(workspace, "demand_at_risk", evidence, settle, pace)
+        is_sale = F.col("units_sold").isNotNull()
+        appends = {
+            "sales": partial(sales_log.append, batch.where(is_sale), batch_id),
+            "stockouts": partial(stockout_log.append, batch.where(~is_sale), batch_id),
+        }
+        new = run_together(batch.sparkSession, appends)
+        touched = stack(new.values())
+        all_sales = stack([new["sales"], sales_log.before(batch_id, near=touched)])
+        all_stockouts = stack([new["stockouts"], stockout_log.before(batch_id, near=touched)]).distinct()
+        matches.upsert(demand_at_risk(all_sales, all_stockouts), SALES_KEY)
+
+    run_stream(workspace, "demand_at_risk", stack([sales, stockouts]), settle, pace)
     return {"demand_at_risk": matches.read()}

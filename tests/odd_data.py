@@ -111,8 +111,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def line_text() -> str:
         position = rng.choice(positions[:6])
-        fields = [rng.choice(DAYS[-6:]), *position.values(), rng.choice([0, 0, 2, -1, 7]), "2.5", rng.choice(["", 1]), ""]
-        return ",".join(map(str, fields))
+        fields = position | one_of(day=DAYS[-6:], units=[0, 0, 2, -1, 7], cost=["", 1])
+        return "{day},{product_id},{warehouse_id},{units},2.5,{cost},".format(**fields)
 
     def traded(share: float) -> list[tuple[dict, date]]:
         return [(position, when) for position in positions[2:] for when in DAYS if rng.random() < share]
@@ -168,7 +168,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             for number in range(25)
         ],
         "stock_positions": [
-            position | one_of(opening_units=[None, 0, 3, 60], demand_weight=[0, 1, 1, 2, 3]) for position in positions[:-2]
+            position | one_of(opening_units=[None, 0, 3, 60], demand_weight=[0, 1, 1, 2, 3])
+            for position in positions[:-2]
         ],
         "daily_sales": with_repeats([sale(*key) for key in traded(0.3) + traded(0.05)]),
         "inventory_snapshots": with_repeats([snapshot(*key) for key in traded(0.85)]),

@@ -8,7 +8,8 @@ from shelfline.operators import backtest, ledger, replay
 from tests.builders import day, values
 
 POLICY_COLUMNS = (
-    "product_id string, warehouse_id string, opening_units long, reorder_point long, order_units long, lead_time_days int"
+    "product_id string, warehouse_id string, opening_units long, reorder_point long, "
+    "order_units long, lead_time_days int"
 )
 DAILY_FIGURES = ["units_on_hand", "lost_units", "units_ordered", "units_on_order"]
 
@@ -16,7 +17,7 @@ DAILY_FIGURES = ["units_on_hand", "lost_units", "units_ordered", "units_on_order
 def test_a_week_worked_by_hand(spark, table):
     policy = spark.createDataFrame([("P1", "W1", 10, 4, 12, 2)], POLICY_COLUMNS)
     demand = [3, 4, 5, 2, 10, 0, 1]
-    sales = table("daily_sales", *[{"sale_date": day(n), "units_sold": units} for n, units in enumerate(demand) if units])
+    sales = table("daily_sales", *[{"sale_date": day(n), "units_sold": sold} for n, sold in enumerate(demand) if sold])
     stock = backtest.backtest_stock(policy, sales, Period(day(0), day(6)))
     assert [row[1:] for row in values(stock, "snapshot_date", *DAILY_FIGURES, "stockout")] == [
         (7, 0, 0, 0, 0),
@@ -31,7 +32,7 @@ def test_a_week_worked_by_hand(spark, table):
 
 def test_delays_and_halts_match_a_plain_loop(spark, table, monkeypatch):
     rng, days, halt = random.Random(3), 40, range(10, 16)
-    monkeypatch.setattr(replay, "_BLOCK_CELLS", 3 * days)
+    monkeypatch.setattr(replay, "_CHUNK_CELLS", 3 * days)
     settings = [(f"P{n}", "W1", *(rng.randrange(limit) for limit in (15, 8, 20, 5))) for n in range(60)]
     sold = [(rng.choice(settings[5:])[0], rng.randrange(-3, days + 3), rng.randrange(-2, 9)) for _ in range(1_500)]
     delays = {(rng.choice(settings)[0], rng.randrange(days)): rng.randrange(1, 6) for _ in range(600)}
@@ -71,7 +72,8 @@ def test_a_delayed_order_is_not_on_time(spark, table):
         table("stock_positions", {"opening_units": 0}), table("products", {}), table("suppliers", {})
     )
     orders = backtest.backtest_orders(policy, table("daily_sales"), delays=table("order_requests", {"delay_days": 3}))
-    assert values(orders, "order_id", "lead_time_actual", "arrival_date", "on_time") == [("PO-00001", 17, day(17), False)]
+    (order,) = values(orders, "order_id", "lead_time_actual", "arrival_date", "on_time")
+    assert order == ("PO-00001", 17, day(17), False)
 
 
 def test_ledgers_of_the_backtest_orders_give_the_backtest_stock(spark, sample_dir):

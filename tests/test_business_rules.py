@@ -51,7 +51,7 @@ def test_an_adjustment_scales_the_plan_and_days_without_units_drop_out(table):
 
 
 def test_left_over_units_go_to_the_largest_remainders(spark, table):
-    units = spark.createDataFrame([(day(0), "P1", 7), (day(1), "P1", 1)], "plan_date date, product_id string, units long")
+    units = spark.createDataFrame([(day(0), "P1", 7), (day(1), "P1", 1)], ["plan_date", "product_id", "units"])
     weights = {"East": 40, "Central": 35, "West": 25}
     positions = table("stock_positions", *[{"warehouse_id": name, "demand_weight": w} for name, w in weights.items()])
     assert values(demand.allocate_demand(units, positions), "plan_date", "warehouse_id", "units") == [
@@ -116,8 +116,8 @@ def test_alternatives_are_whole_when_the_suppliers_take_several_passes(table):
 
 
 def test_a_spike_at_a_constant_price_shows_only_in_the_stockout_loss(table):
-    units = [10] * 14 + [20] * 5
-    sales = table("daily_sales", *[{"sale_date": day(n), "units_sold": u, "revenue": 5 * u} for n, u in enumerate(units)])
+    sold = enumerate([10] * 14 + [20] * 5)
+    sales = table("daily_sales", *[{"sale_date": day(n), "units_sold": u, "revenue": 5 * u} for n, u in sold])
     snapshots = table("inventory_snapshots", {"snapshot_date": day(18), "stockout": 1})
     event = Period.of_event(day(14), 4)
     assert values(incidents.demand_spike(sales, event), "demand_multiplier", "daily_multiplier") == [(2.5, 2.0)]

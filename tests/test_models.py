@@ -67,8 +67,8 @@ def test_forecast_learns_weekdays_and_applies_an_announced_event(table):
     sales = table("daily_sales", *[{"sale_date": day(n), "units_sold": week[n % 7]} for n in range(70)])
     events = table("external_events", {"start_date": day(72), "duration_days": 0, "multiplier": 3})
     forecast = forecast_demand(sales, table("products", {}), events, day(69), days=7)
-    expected = [20, 100, 300, 100, 100, 100, 20]
-    assert [units for _, units in values(forecast, "forecast_date", "forecast_units")] == pytest.approx(expected, rel=0.15)
+    daily = [units for _, units in values(forecast, "forecast_date", "forecast_units")]
+    assert daily == pytest.approx([20, 100, 300, 100, 100, 100, 20], rel=0.15)
 
 
 def test_forecast_beats_the_naive_one(large_workspace):

@@ -42,7 +42,8 @@ def test_constraints_hold(spark, data_root, odd_dir, data_set):
         connection.register("plan", models.coordinated_order_plan(spark, data_dir).toArrow())
         connection.execute("CREATE VIEW lines AS FROM plan WHERE is_planned")
         assert not [name for name, statement in BREACHES.items() if connection.execute(statement).fetchall()]
-        planned_share, on_time = connection.execute("SELECT avg(is_planned::INT), avg(on_time_chance) FROM plan").fetchone()
+        service = "SELECT avg(is_planned::INT), avg(on_time_chance) FROM plan"
+        planned_share, on_time = connection.execute(service).fetchone()
     if data_set != "odd":
         assert planned_share > 0.8 and on_time >= 0.92
 
