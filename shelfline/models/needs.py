@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import Period
 from shelfline.functions.measures import ratio, total
 from shelfline.models.forecast import forecast_demand
-from shelfline.operators.frames import annotate
+from shelfline.operators.frames import annotate, salted_join
 from shelfline.operators.inventory import latest_snapshots
 from shelfline.sources.schemas import POSITION
 from shelfline.sources.storage import checkpointed
@@ -48,13 +48,13 @@ def _outlook(tables: Tables, today: date, days: int) -> DataFrame:
         .where(F.col("sold") > 0)
     )
     products = recent.groupBy("product_id").agg(F.sum("sold").alias("product_sold")).join(forecasts, "product_id")
-    return recent.join(products, "product_id").select(
+    return salted_join(recent, products, ["product_id"], "warehouse_id").select(
         *POSITION, ratio("sold", "product_sold").alias("share"), "cumulative", "dispersion"
     )
 
 
 def _with_ceilings(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Add the most stock each position may hold, so that together they stay within every limit of the warehouse.
+    """The positions that want stock, with the most each may hold if the warehouse is to keep all its limits.
 
     A position keeps the room of its supply, and free room is shared in proportion to the units wanted. In a
     warehouse that is already over a limit there is none to share: orders only replace what has been sold.
@@ -72,7 +72,11 @@ def _with_ceilings(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
     room = loads.join(warehouses, "warehouse_id").select(
         "warehouse_id", "cost_per_unit_per_month", F.greatest(F.least(*free_per_wanted), F.lit(0.0)).alias("room")
     )
-    return positions.join(room, "warehouse_id").withColumn("ceiling", F.col("supply") + F.col("wanted") * F.col("room"))
+    return (
+        salted_join(positions.where(F.col("wanted") > 0), room, ["warehouse_id"], "product_id")
+        .dropna(subset="room")
+        .withColumn("ceiling", F.col("supply") + F.col("wanted") * F.col("room"))
+    )
 
 
 def replenishment_needs(tables: Tables, today: date, wait_days: int) -> DataFrame:
@@ -108,4 +112,4 @@ def replenishment_needs(tables: Tables, today: date, wait_days: int) -> DataFram
             F.when(demand_until(next_delivery) > supply, standard_units).otherwise(0).alias("wanted"),
         )
     )
-    return _with_ceilings(checkpointed(positions), tables.warehouses).where(F.col("wanted") > 0).drop("unit_cost")
+    return checkpointed(_with_ceilings(checkpointed(positions), tables.warehouses).drop("unit_cost"))

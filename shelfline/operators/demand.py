@@ -16,7 +16,7 @@ from shelfline.functions.demand_factors import (
 from shelfline.functions.measures import change_pct, percent
 from shelfline.operators.day_blocks import per_day
 from shelfline.operators.events import EVERY_CATEGORY, listed_categories
-from shelfline.operators.frames import annotate, spread, stack
+from shelfline.operators.frames import annotate, salted_join, spread, stack
 from shelfline.operators.ranking import number_rows
 from shelfline.operators.sales import SALES_KEY, chronological_sales, period_slice, sales_financials, weighted_segments
 from shelfline.sources.schemas import POSITION, SCHEMAS
@@ -129,7 +129,7 @@ def allocate_demand(demand: DataFrame, positions: DataFrame) -> DataFrame:
         .join(weights.groupBy("product_id").agg(F.sum("demand_weight").alias("total_weight")), "product_id")
     )
     quotas = (
-        spread(weights.join(levels, "product_id", "left"), *POSITION)
+        spread(salted_join(weights, levels, ["product_id"], "warehouse_id"), *POSITION)
         .select(*weights.columns, "total_weight", F.inline("levels"))
         .select(
             *carried,
@@ -139,12 +139,11 @@ def allocate_demand(demand: DataFrame, positions: DataFrame) -> DataFrame:
             F.expr("level * demand_weight % total_weight").alias("remainder"),
         )
     )
-    split = ["product_id", "level"]
-    claims = number_rows(quotas, "claim", [F.desc("remainder"), "warehouse_id"], within=split)
-    left_over = claims.groupBy(*split).agg((F.col("level") - F.sum("whole")).alias("left_over"))
+    by_remainder = [F.desc("remainder"), "warehouse_id"]
+    gets_one_more = F.col("claim") <= F.col("level") - F.col("handed_out")
     shares = (
-        claims.join(left_over, split, "left")
-        .withColumn("units", F.col("whole") + (F.col("claim") <= F.col("left_over")).cast("int"))
+        number_rows(quotas, "claim", by_remainder, within=["product_id", "level"], handed_out="whole")
+        .withColumn("units", F.col("whole") + gets_one_more.cast("int"))
         .where(F.col("units") > 0)
     )
     return spread(shares, *POSITION).select(F.explode("dates").alias("plan_date"), *carried, "units")

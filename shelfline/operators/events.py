@@ -6,8 +6,10 @@ An event covers start_date to start_date + duration_days, both included. Events
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.measures import change_pct, mean, ratio
-from shelfline.operators.frames import enrich
+from shelfline.functions.measures import change_pct, mean, ratio, total
+from shelfline.operators.day_blocks import per_day
+from shelfline.operators.frames import enrich, stack
+from shelfline.operators.inventory import stock_counts
 from shelfline.operators.sales import daily_units
 
 EVENT_KEY = ["start_date", "event_type"]
@@ -37,6 +39,15 @@ def _match_events(days: DataFrame, events: DataFrame, lookback: int, how: str) -
     return days.join(events.withColumn("block", F.explode(blocks)), matches, how).drop("block")
 
 
+def _for_targeted_products(product_days: DataFrame, products: DataFrame, events: DataFrame, lookback: int) -> DataFrame:
+    """`_match_events` for rows with a product_id, keeping the events that concern the product's category."""
+    scope = F.col("scope")
+    categorised = enrich(product_days, products, "product_id", "category")
+    return _match_events(categorised, events.withColumnRenamed("category", "scope"), lookback, "inner").where(
+        (scope == EVERY_CATEGORY) | (F.find_in_set("category", scope) > 0)
+    )
+
+
 def _mean_during(values: str) -> Column:
     return mean(F.when(F.col("sale_date") >= F.col("start_date"), F.col(values)))
 
@@ -68,19 +79,40 @@ def event_impact(daily: DataFrame, events: DataFrame, lookback: int = 14) -> Dat
 
 def event_product_lift(sales: DataFrame, products: DataFrame, events: DataFrame, lookback: int = 14) -> DataFrame:
     """Mean daily units during an event over those before it, for each targeted product that sold in both."""
-    product_days = enrich(daily_units(sales, "product_id"), products, "product_id", "category")
-    scope = F.col("category")
-    targets = events.select(
-        *EVENT_KEY,
-        "duration_days",
-        (scope == EVERY_CATEGORY).alias("targets_all"),
-        listed_categories(scope).alias("targets"),
-    )
     return (
-        _match_events(product_days, targets, lookback, "inner")
-        .where(F.col("targets_all") | F.array_contains("targets", F.col("category")))
+        _for_targeted_products(daily_units(sales, "product_id"), products, events, lookback)
         .groupBy(*EVENT_KEY, "product_id")
         .agg(_mean_during("units").alias("during_daily_units"), _mean_before("units").alias("before_daily_units"))
         .dropna(subset=["during_daily_units", "before_daily_units"])
         .withColumn("lift", ratio("during_daily_units", "before_daily_units"))
     )
+
+
+def event_readiness(
+    snapshots: DataFrame, sales: DataFrame, products: DataFrame, events: DataFrame, lookback: int = 14
+) -> DataFrame:
+    """Whether each targeted product had enough stock on the eve of each event that raises demand.
+
+    expected_units is what could be foreseen then: mean daily demand in the `lookback` days before, times the
+    event's multiplier and days. units_short is what would have had to be stocked ahead, and event_units is what
+    then sold. Stock is summed over all warehouses; products without a count on the eve are left out.
+    """
+    peaks = events.where(F.col("multiplier") > 1)
+    eves = peaks.select(F.date_sub("start_date", 1).alias("snapshot_date"))
+    stock = stock_counts(snapshots.join(eves, "snapshot_date", "left_semi"))
+    rows = stack([sales, stock.withColumnRenamed("snapshot_date", "sale_date")])
+    product_days = per_day(rows, ["product_id"], "sale_date", units_sold=F.sum, units_on_hand=F.sum)
+    days_in, sold = F.datediff("sale_date", "start_date"), F.col("units_sold")
+    expected = total(F.when(days_in < 0, sold)) / lookback * F.col("multiplier") * (F.col("duration_days") + 1)
+    return (
+        _for_targeted_products(product_days, products, peaks, lookback)
+        .groupBy(*EVENT_KEY, "product_id", "multiplier", "duration_days")
+        .agg(
+            F.sum(F.when(days_in == -1, F.col("units_on_hand"))).alias("units_on_hand"),
+            expected.alias("expected_units"),
+            total(F.when(days_in >= 0, sold)).alias("event_units"),
+        )
+        .dropna(subset="units_on_hand")
+        .withColumn("units_short", F.greatest(F.col("expected_units") - F.col("units_on_hand"), F.lit(0.0)))
+        .drop("multiplier", "duration_days")
+    )

@@ -1,11 +1,13 @@
 """Ways to combine and distribute frames that the other operators share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_HOT_KEYS = 10_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
@@ -32,6 +34,28 @@ def annotate(facts: DataFrame, dimension: DataFrame, key: str, *columns: Column
     return facts.join(dimension.select(key, *columns), key, "left")
 
 
+def salted_join(
+    facts: DataFrame, summary: DataFrame, keys: Sequence[str], salt_by: str, rows_per_lane: int = 50_000
+) -> DataFrame:
+    """Left-join facts to a frame with one row per key, cutting each hot key into lanes by a hash of `salt_by`.
+
+    Use this where the right side is an aggregate on the join key, because Spark does not split hot keys in such
+    a join. Only the hot keys' rows are copied, once per lane.
+    """
+    keys, lanes = list(keys), F.coalesce("_lanes", F.lit(1))
+    hot_keys = F.broadcast(
+        facts.groupBy(keys)
+        .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+        .where(F.col("_lanes") > 1)
+        # A key that misses this list holds at most one row in that many, and is joined whole.
+        .orderBy(F.desc("_lanes"), *keys)
+        .limit(_MAX_HOT_KEYS)
+    )
+    salted = facts.join(hot_keys, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(salt_by), lanes))
+    copied = summary.join(hot_keys, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted.join(copied, [*keys, "_lane"], "left").drop("_lane", "_lanes")
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows by key over all shuffle partitions, ahead of a step that multiplies their work.
 

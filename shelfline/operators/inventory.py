@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.measures import decimal_ratio, from_hundredths, hundredths, mean, money, percent, ratio, total
 from shelfline.operators.day_blocks import pack_days, per_day, unpack_days
-from shelfline.operators.frames import annotate, enrich, stack
+from shelfline.operators.frames import annotate, enrich, salted_join, stack
 from shelfline.operators.ranking import number_rows, top_k
 from shelfline.sources.schemas import POSITION
 
@@ -140,6 +140,30 @@ def lost_revenue_observed(snapshots: DataFrame, sales: DataFrame, products: Data
     )
 
 
+def lost_revenue_by_warehouse(snapshots: DataFrame, positions: DataFrame, products: DataFrame) -> DataFrame:
+    """Each warehouse's stockout days of catalog products, priced in two ways.
+
+    planned_loss adds up to the headline estimate. weighted_loss charges a warehouse only with its own share of
+    the product's demand, by demand_weight, and with nothing for a position that has no weight.
+    """
+    outages = snapshots.where(is_stockout()).groupBy(*POSITION).agg(F.count("*").alias("stockout_days"))
+    weights = positions.where(F.col("demand_weight") > 0)
+    weighted_products = products.join(
+        weights.groupBy("product_id").agg(F.sum("demand_weight").alias("total_weight")), "product_id", "left"
+    )
+    return (
+        salted_join(outages, weighted_products, ["product_id"], "warehouse_id")
+        .dropna(subset="unit_price")
+        .join(weights, POSITION, "left")
+        .groupBy("warehouse_id")
+        .agg(
+            F.sum("stockout_days").alias("stockout_days"),
+            money(F.sum(planned_loss())).alias("planned_loss"),
+            total(planned_loss() * ratio("demand_weight", "total_weight")).alias("weighted_loss"),
+        )
+    )
+
+
 def stockout_spells(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
     """Runs of consecutive stockout days per position, with the demand booked during them.
 

@@ -1,15 +1,16 @@
-"""Headline figures. Each function returns exactly one row, and every input row counts, repeats too."""
+"""Headline figures, each set as one row unless it says otherwise. Every input row counts, repeats too."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.defaults import HISTORY
 from shelfline.functions.measures import MONEY, mean, money_total, percent, percent_of_rows, ratio
-from shelfline.operators.frames import enrich, side_by_side
+from shelfline.operators.frames import enrich, side_by_side, stack
 from shelfline.operators.inventory import is_stockout, lost_revenue_planned, product_stockout_days
 from shelfline.operators.quality import validation_report
 from shelfline.operators.trends import seasonality_summary, yoy_growth
 from shelfline.sources.schemas import BIGINT, DOUBLE, schema
+from shelfline.sources.tables import Tables
 
 METRICS_SCHEMA = schema(
     stockout_rate_pct=DOUBLE,
@@ -63,6 +64,14 @@ def baseline_metrics(snapshots: DataFrame, sales: DataFrame, orders: DataFrame,
     return figures.select(METRICS_SCHEMA.names)
 
 
+def table_row_counts(tables: Tables) -> DataFrame:
+    """One row for each table that the data folder holds, with its number of rows."""
+    return stack(
+        tables.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in tables.names()
+    )
+
+
 def dataset_summary(
     products: DataFrame, sales: DataFrame, snapshots: DataFrame, orders: DataFrame, checks: DataFrame
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfline.defaults import HISTORY
 from shelfline.functions.dates import Period, each_day
 from shelfline.functions.measures import money, ratio
 from shelfline.operators.day_blocks import BLOCK_DAYS, pack_days, unpack_days
-from shelfline.operators.frames import spread, stack
+from shelfline.operators.frames import enrich, spread, stack
 from shelfline.operators.procurement import distinct_orders
 from shelfline.sources.schemas import POSITION
 
@@ -93,6 +93,32 @@ def unmet_demand(positions: DataFrame, orders: DataFrame, sales: DataFrame, peri
     )
 
 
+def late_delivery_losses(
+    positions: DataFrame, orders: DataFrame, sales: DataFrame, products: DataFrame, period: Period = HISTORY
+) -> DataFrame:
+    """The units each catalog product lost, and how many it would have sold had no delivery come after its due day.
+
+    Both ledgers have the same orders and demand. Orders that never arrived stay away in both.
+    """
+    due = F.date_add("order_date", "lead_time_expected")
+    by_due_day = F.when(F.col("arrival_date") > due, due).otherwise(F.col("arrival_date"))
+
+    def lost_with(deliveries: DataFrame, name: str) -> DataFrame:
+        changes = _stock_changes(positions, deliveries, sales, period)
+        return changes.groupBy("product_id").agg(F.sum("lost_units").alias(name))
+
+    losses = lost_with(orders, "lost_units").join(
+        lost_with(orders.withColumn("arrival_date", by_due_day), "lost_anyway"), "product_id"
+    )
+    avoidable = F.col("lost_units") - F.col("lost_anyway")
+    return enrich(losses, products, "product_id", "unit_price").select(
+        "product_id",
+        "lost_units",
+        avoidable.alias("avoidable_units"),
+        money(avoidable * F.col("unit_price")).alias("avoidable_revenue"),
+    )
+
+
 def open_order_position(orders: DataFrame, period: Period = HISTORY) -> DataFrame:
     """Orders, units and money on order at the end of every day, for each position that ever ordered.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import month_of
 from shelfline.functions.measures import exact, mean, money, money_total, percent, percent_of_rows, ratio
 from shelfline.operators.day_blocks import per_day
-from shelfline.operators.frames import annotate, enrich
+from shelfline.operators.frames import annotate, enrich, salted_join
 from shelfline.operators.inventory import planned_loss, stock_counts, stockout_dates
 from shelfline.sources.schemas import POSITION
 
@@ -104,6 +104,29 @@ def lead_time_accuracy(orders: DataFrame) -> DataFrame:
     )
 
 
+def supplier_unit_costs(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """What each supplier charged per unit in each category, each order of a known product once.
+
+    Cost per unit depends on the mix of products, so price_index_pct sets the spend against the catalog cost of
+    the same units: below 100 the supplier was cheaper than the catalog.
+    """
+    bought = (
+        distinct_orders(orders, "supplier_id", "product_id", "units_ordered", "total_cost")
+        .groupBy("supplier_id", "product_id")
+        .agg(F.sum("units_ordered").alias("units"), F.sum("total_cost").alias("spend"))
+    )
+    return (
+        enrich(bought, products, "product_id", "category", "unit_cost")
+        .groupBy("supplier_id", "category")
+        .agg(
+            F.sum("units").alias("units"),
+            money_total("spend").alias("spend"),
+            ratio(F.sum("spend"), F.sum("units")).alias("cost_per_unit"),
+            percent(F.sum("spend"), F.sum(F.col("units") * F.col("unit_cost"))).alias("price_index_pct"),
+        )
+    )
+
+
 def _short_of_discount(orders: DataFrame, suppliers: DataFrame, floor: float) -> DataFrame:
     """Undiscounted orders from `floor` of their supplier's threshold to just under it, with the exact saving."""
     units, threshold = F.col("units_ordered"), F.col("threshold")
@@ -201,10 +224,9 @@ def late_delivery_stockouts(orders: DataFrame, snapshots: DataFrame, products: D
     # One list per position, no longer than the calendar, keeps the join to one match per order.
     outages = stockout_dates(snapshots).groupBy(*POSITION).agg(F.collect_list("snapshot_date").alias("dates"))
     while_overdue = F.filter("dates", lambda day: (day >= due) & (day < arrival))
-    waits = (
-        distinct_orders(late, *POSITION, "supplier_id", "due_date", "arrival_date")
-        .join(outages, POSITION, "left")
-        .withColumn("stockout_days", F.coalesce(F.array_size(while_overdue), F.lit(0)).cast("bigint"))
+    once = distinct_orders(late, *POSITION, "supplier_id", "due_date", "arrival_date")
+    waits = salted_join(once, outages, POSITION, "order_id").withColumn(
+        "stockout_days", F.coalesce(F.array_size(while_overdue), F.lit(0)).cast("bigint")
     )
     return annotate(waits, products, "product_id", "base_demand_daily", "unit_price").select(
         "order_id",

@@ -15,24 +15,34 @@ def top_k(frame: DataFrame, k: int, order_by: Order) -> DataFrame:
     return frame.orderBy(*order_by).limit(k).withColumn("place", F.row_number().over(Window.orderBy(*order_by)))
 
 
-def number_rows(frame: DataFrame, name: str, order_by: Order, within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    frame: DataFrame, name: str, order_by: Order, within: Sequence[str] = (), **group_sums: str
+) -> DataFrame:
     """Add a gap-free bigint number from 1, counted in each group of the non-null columns `within`.
 
     `row_number` sorts each group in a single task, which fails for a global order or for a group that holds a
     large share of the table. Here the sorted rows are cut into even slices regardless of groups. Each slice
     counts its own rows, and is then shifted by what the slices before it hold of the same group.
+
+    Each further `new_name="column"` adds that column's sum over the row's group, at no extra pass.
     """
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     # The slice boundaries come from a sample. The checkpoint fixes them, so that the slice totals and the rows
     # agree even when tasks are run again.
     rows = checkpointed(frame.orderBy(*within, *order_by).withColumns(marks))
-    earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1 - F.col("_first")
-    shifts = (
-        rows.groupBy(*within, "_slice")
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(*within, "_slice", shift.alias("_shift"))
+    slices = rows.groupBy(*within, "_slice").agg(
+        F.count("*").alias("_rows"),
+        F.min("_serial").alias("_first"),
+        *[F.sum(source).alias(sum_name) for sum_name, source in group_sums.items()],
+    )
+    group = Window.partitionBy(*within)
+    rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
+    shifts = slices.select(
+        *within,
+        "_slice",
+        (rows_before + 1 - F.col("_first")).alias("_shift"),
+        *[F.sum(sum_name).over(group).alias(sum_name) for sum_name in group_sums],
     )
     return rows.join(shifts, [*within, "_slice"], "left").select(
-        *frame.columns, (F.col("_serial") + F.col("_shift")).alias(name)
+        *frame.columns, (F.col("_serial") + F.col("_shift")).alias(name), *group_sums
     )

@@ -109,6 +109,24 @@ LEFT JOIN (SELECT product_id, avg(units_sold) AS avg_units_per_sale FROM daily_s
 """
 
 
+def lost_revenue_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the revenue lost to stockouts was lost."""
+    tables = Tables(spark, data_dir)
+    return inventory.lost_revenue_by_warehouse(tables.snapshots, tables.positions, tables.products)
+
+
+LOST_REVENUE_BY_WAREHOUSE_SQL = """
+WITH shares AS (
+    SELECT *, demand_weight / sum(demand_weight) OVER (PARTITION BY product_id) AS share
+    FROM stock_positions WHERE demand_weight > 0
+)
+SELECT warehouse_id, count(*) AS stockout_days, sum(base_demand_daily * unit_price) AS planned_loss,
+       sum(base_demand_daily * unit_price * coalesce(share, 0)) AS weighted_loss
+FROM inventory_snapshots JOIN products USING (product_id) LEFT JOIN shares USING (product_id, warehouse_id)
+WHERE stockout = 1 GROUP BY warehouse_id
+"""
+
+
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stockouts as incidents, with their length and the demand that fell into them."""
     tables = Tables(spark, data_dir)
@@ -179,22 +197,27 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.stock_ledger(tables.positions, tables.orders, tables.sales)
 
 
-STOCK_LEDGER_SQL = f"""
-WITH RECURSIVE flows AS MATERIALIZED (
-    SELECT product_id, warehouse_id, day, coalesce(received, 0) AS received, coalesce(demand, 0) AS demand
-    FROM (SELECT * FROM stock_positions, ({HISTORY_DAYS_SQL}))
-    LEFT JOIN ({DAILY_RECEIPTS_SQL}) USING (product_id, warehouse_id, day)
-    LEFT JOIN ({DAILY_DEMAND_SQL}) USING (product_id, warehouse_id, day)
-), ledger(ledger_date, product_id, warehouse_id, received_units, demand_units, units_on_hand, lost_units) AS (
-    SELECT DATE '2022-12-31', product_id, warehouse_id, 0::BIGINT, 0::BIGINT, coalesce(opening_units, 0), 0::BIGINT
-    FROM stock_positions
-    UNION ALL
-    SELECT day, product_id, warehouse_id, received, demand, greatest(units_on_hand + received - demand, 0),
-           greatest(demand - units_on_hand - received, 0)
-    FROM ledger JOIN flows USING (product_id, warehouse_id) WHERE day = ledger_date + 1
-)
-SELECT *, (units_on_hand = 0)::INT AS stockout FROM ledger WHERE ledger_date >= DATE '2023-01-01'
-"""
+def _ledger_sql(receipts: str) -> str:
+    """Each position stepped through every day with the given daily receipts."""
+    return f"""
+    WITH RECURSIVE flows AS MATERIALIZED (
+        SELECT product_id, warehouse_id, day, coalesce(received, 0) AS received, coalesce(demand, 0) AS demand
+        FROM (SELECT * FROM stock_positions, ({HISTORY_DAYS_SQL}))
+        LEFT JOIN ({receipts}) USING (product_id, warehouse_id, day)
+        LEFT JOIN ({DAILY_DEMAND_SQL}) USING (product_id, warehouse_id, day)
+    ), ledger(ledger_date, product_id, warehouse_id, received_units, demand_units, units_on_hand, lost_units) AS (
+        SELECT DATE '2022-12-31', product_id, warehouse_id, 0::BIGINT, 0::BIGINT, coalesce(opening_units, 0), 0::BIGINT
+        FROM stock_positions
+        UNION ALL
+        SELECT day, product_id, warehouse_id, received, demand, greatest(units_on_hand + received - demand, 0),
+               greatest(demand - units_on_hand - received, 0)
+        FROM ledger JOIN flows USING (product_id, warehouse_id) WHERE day = ledger_date + 1
+    )
+    SELECT *, (units_on_hand = 0)::INT AS stockout FROM ledger WHERE ledger_date >= DATE '2023-01-01'
+    """
+
+
+STOCK_LEDGER_SQL = _ledger_sql(DAILY_RECEIPTS_SQL)
 
 
 def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +235,29 @@ FROM ({STOCK_LEDGER_SQL}) l GROUP BY 1, 2
 """
 
 
+def late_delivery_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product's lost demand punctual deliveries would have saved."""
+    tables = Tables(spark, data_dir)
+    return ledger.late_delivery_losses(tables.positions, tables.orders, tables.sales, tables.products)
+
+
+_PUNCTUAL_RECEIPTS_SQL = """
+SELECT product_id, warehouse_id, least(arrival_date, order_date + lead_time_expected) AS day,
+       sum(units_ordered)::BIGINT AS received
+FROM (SELECT DISTINCT * FROM purchase_orders) WHERE arrival_date IS NOT NULL GROUP BY ALL
+"""
+
+LATE_DELIVERY_LOSSES_SQL = f"""
+SELECT product_id, sum(actual.lost_units)::BIGINT AS lost_units,
+       sum(actual.lost_units - punctual.lost_units)::BIGINT AS avoidable_units,
+       avoidable_units * unit_price AS avoidable_revenue
+FROM ({STOCK_LEDGER_SQL}) actual
+JOIN ({_ledger_sql(_PUNCTUAL_RECEIPTS_SQL)}) punctual USING (product_id, warehouse_id, ledger_date)
+JOIN products USING (product_id)
+GROUP BY product_id, unit_price
+"""
+
+
 def open_order_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each position had on order at the end of each day."""
     return ledger.open_order_position(Tables(spark, data_dir).orders)

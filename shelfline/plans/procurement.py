@@ -76,6 +76,20 @@ WHERE lead_time_actual IS NOT NULL GROUP BY 1, 2
 """
 
 
+def supplier_unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's cost per unit by category, and how it compares with catalog costs."""
+    tables = Tables(spark, data_dir)
+    return procurement.supplier_unit_costs(tables.orders, tables.products)
+
+
+SUPPLIER_UNIT_COSTS_SQL = """
+SELECT o.supplier_id, category, sum(units_ordered)::BIGINT AS units, sum(total_cost) AS spend,
+       spend / nullif(units, 0) AS cost_per_unit,
+       100 * spend / nullif(sum(units_ordered * p.unit_cost), 0) AS price_index_pct
+FROM (SELECT DISTINCT * FROM purchase_orders) o JOIN products p USING (product_id) GROUP BY 1, 2
+"""
+
+
 def discount_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that fell just short of a volume discount, and what it would have saved."""
     tables = Tables(spark, data_dir)

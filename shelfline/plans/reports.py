@@ -7,9 +7,20 @@ from shelfline.jobs.workspace import Workspace
 from shelfline.operators import kpis, quality
 from shelfline.plans.inventory import LOST_REVENUE_ESTIMATES_SQL
 from shelfline.plans.sales import CATEGORY_REVENUE_SQL, MONTHLY_REVENUE_SQL, SEASONALITY_SUMMARY_SQL, YOY_GROWTH_SQL
+from shelfline.sources.schemas import SCHEMAS
 from shelfline.sources.tables import Tables
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables of the data folder and their sizes."""
+    return kpis.table_row_counts(Tables(spark, data_dir))
+
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in SCHEMAS
+)
+
+
 def stockout_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many snapshots, and what share of them, are stockouts."""
     return kpis.stockout_kpi(Tables(spark, data_dir).snapshots)

@@ -136,6 +136,30 @@ WHERE d.is_during AND NOT b.is_during
 """
 
 
+def event_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products went into a demand peak with less stock than it could be expected to take."""
+    tables = Tables(spark, data_dir)
+    return events.event_readiness(tables.snapshots, tables.sales, tables.products, tables.events)
+
+
+EVENT_READINESS_SQL = """
+WITH stock AS (
+    SELECT product_id, snapshot_date + 1 AS start_date, sum(units_on_hand)::BIGINT AS units_on_hand
+    FROM (SELECT DISTINCT * FROM inventory_snapshots) WHERE units_on_hand IS NOT NULL GROUP BY 1, 2
+), eves AS (
+    SELECT start_date, event_type, product_id, units_on_hand,
+           (SELECT coalesce(sum(units_sold), 0) FROM daily_sales s
+            WHERE s.product_id = p.product_id AND start_date - sale_date BETWEEN 1 AND 14)
+               / 14 * multiplier * (duration_days + 1) AS expected_units,
+           (SELECT coalesce(sum(units_sold), 0)::BIGINT FROM daily_sales s
+            WHERE s.product_id = p.product_id AND sale_date - start_date BETWEEN 0 AND duration_days) AS event_units
+    FROM external_events e JOIN stock USING (start_date) JOIN products p USING (product_id)
+    WHERE multiplier > 1 AND (e.category = 'ALL' OR list_contains(string_split(e.category, ','), p.category))
+)
+SELECT *, greatest(expected_units - units_on_hand, 0) AS units_short FROM eves
+"""
+
+
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories ranked by revenue."""
     tables = Tables(spark, data_dir)

@@ -8,14 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from shelfline.sources.schemas import BIGINT, INT, empty_frame, schema
-from shelfline.sources.storage import exists, is_complete, join, persisted, read_marker, write_marker
+from shelfline.sources.storage import exists, join, persisted, read_marker, write_marker
 
-_PART = "part"
-_BATCH = "batch"
-_STAGED, _PUBLISHED = "staged", "published"
+# The states of a merge table: its folder is whole, or it still has to take over the staged partitions.
+_WHOLE, _STAGED = "whole", "staged"
 
 
 def by_month(day: str) -> Column:
@@ -28,47 +27,42 @@ def by_hash(key: Sequence[str], buckets: int = 8) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
-@dataclass(frozen=True)
-class _PartitionedFolder:
-    spark: SparkSession
-    path: str
-    columns: StructType
-    partition: Column
+def _scan(spark: SparkSession, path: str, columns: StructType, **folder_columns: DataType) -> DataFrame:
+    stored = StructType([*columns, *schema(**folder_columns, part=INT)])
+    return spark.read.schema(stored).parquet(path) if exists(spark, path) else empty_frame(spark, stored)
 
-    def _scan(self, path: str, **folder_columns) -> DataFrame:
-        stored = StructType([*self.columns, *schema(**folder_columns, part=INT)])
-        if not exists(self.spark, path):
-            return empty_frame(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(path)
 
-    def _shares_partition_with(self, rows: DataFrame) -> Column:
-        # There are no more partitions than months or hash buckets.
-        return F.col(_PART).isin([row[0] for row in rows.select(self.partition).distinct().collect()])
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        typed = rows.select(*[F.col(field.name).cast(field.dataType.simpleString()) for field in self.columns])
-        _save(typed.withColumn(_PART, self.partition).hint("rebalance", _PART), path, "static")
+def _as_stored(rows: DataFrame, columns: StructType, partition: Column) -> DataFrame:
+    typed = [F.col(field.name).cast(field.dataType.simpleString()) for field in columns]
+    return rows.select(*typed, partition.alias("part"))
 
 
 def _save(rows: DataFrame, path: str, overwrite: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(_PART).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("part").parquet(path)
 
 
-class MergeTable(_PartitionedFolder):
-    """A table with one row per key. `partition` must depend on the key alone."""
+@dataclass(frozen=True)
+class MergeTable:
+    """A table with one row per key. `partition` is `by_month` or `by_hash` of key columns."""
+
+    spark: SparkSession
+    path: str
+    columns: StructType
+    partition: Column
 
     def exists(self) -> bool:
-        """Whether the table has been written."""
-        return is_complete(self.spark, self.path)
+        """Whether a first write has run to its end."""
+        return self._state() in (_WHOLE, _STAGED)
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
-        return self._scan(self.path).drop(_PART)
+        return _scan(self.spark, self.path, self.columns).drop("part")
 
     def replace(self, rows: DataFrame) -> None:
         """Store these rows and no others."""
-        write_marker(self.spark, self._state_path, _PUBLISHED)
+        self._set_state("")
         self._write(rows, self.path)
+        self._set_state(_WHOLE)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that the changes touch by `combine(their stored rows, changes)`.
@@ -76,50 +70,62 @@ class MergeTable(_PartitionedFolder):
         The new partitions are written in full beside the table before any old one is replaced. If the job stops
         while replacing, the next merge first completes that from the staged copy.
         """
-        self._publish_staged()
+        self._take_over_staged()
         if not self.exists():
             self.replace(combine(empty_frame(self.spark, self.columns), changes))
             return
         with persisted(changes):
-            stored = self._scan(self.path).where(self._shares_partition_with(changes)).drop(_PART)
-            self._write(combine(stored, changes), self._staging_path)
-        write_marker(self.spark, self._state_path, _STAGED)
-        self._publish_staged()
+            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+            stored = _scan(self.spark, self.path, self.columns).where(F.col("part").isin(touched)).drop("part")
+            self._write(combine(stored, changes), f"{self.path}.staging")
+        self._set_state(_STAGED)
+        self._take_over_staged()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, replacing stored ones with the same key."""
         self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
-    @property
-    def _staging_path(self) -> str:
-        return f"{self.path}.staging"
+    def _write(self, rows: DataFrame, path: str) -> None:
+        _save(_as_stored(rows, self.columns, self.partition).hint("rebalance", "part"), path, "static")
+
+    def _take_over_staged(self) -> None:
+        if self._state() == _STAGED:
+            _save(_scan(self.spark, f"{self.path}.staging", self.columns), self.path, "dynamic")
+            self._set_state(_WHOLE)
+
+    def _state(self) -> str:
+        return read_marker(self.spark, f"{self.path}.state")
 
-    @property
-    def _state_path(self) -> str:
-        return f"{self.path}.state"
+    def _set_state(self, state: str) -> None:
+        write_marker(self.spark, f"{self.path}.state", state)
 
-    def _publish_staged(self) -> None:
-        if read_marker(self.spark, self._state_path) == _STAGED:
-            _save(self._scan(self._staging_path), self.path, "dynamic")
-            write_marker(self.spark, self._state_path, _PUBLISHED)
 
+@dataclass(frozen=True)
+class BatchLog:
+    """An append-only table with a folder per stream batch and month of `day`. A repeated batch replaces its folder."""
 
-class BatchLog(_PartitionedFolder):
-    """An append-only table with one folder per stream batch. A batch that runs again replaces its own folder."""
+    spark: SparkSession
+    path: str
+    columns: StructType
+    day: str
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._scan(self.path, batch=BIGINT).drop(_BATCH, _PART)
+        return self._rows_where(F.lit(True))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of a batch and return a scan of them."""
-        folder = join(self.path, f"{_BATCH}={batch_id}")
-        self._write(rows, folder)
-        return self._scan(folder).drop(_PART)
+        """Store the rows of a batch, without a shuffle, and return a scan of them."""
+        folder = join(self.path, f"batch={batch_id}")
+        _save(_as_stored(rows, self.columns, by_month(self.day)), folder, "static")
+        return _scan(self.spark, folder, self.columns).drop("part")
 
-    def before(self, batch_id: int, near: DataFrame) -> DataFrame:
-        """The rows of earlier batches in the partitions that the rows `near` fall into."""
+    def before(self, batch_id: int, on_days_of: DataFrame) -> DataFrame:
+        """The rows of earlier batches on the days that occur in another frame."""
         if batch_id == 0:
             return empty_frame(self.spark, self.columns)
-        earlier = (F.col(_BATCH) < batch_id) & self._shares_partition_with(near)
-        return self._scan(self.path, batch=BIGINT).where(earlier).drop(_BATCH, _PART)
+        days = on_days_of.select(self.day, by_month(self.day)).distinct().collect()
+        on_those_days = F.col(self.day).isin([day for day, _ in days]) & F.col("part").isin({part for _, part in days})
+        return self._rows_where((F.col("batch") < batch_id) & on_those_days)
+
+    def _rows_where(self, condition: Column) -> DataFrame:
+        return _scan(self.spark, self.path, self.columns, batch=BIGINT).where(condition).drop("batch", "part")

@@ -32,11 +32,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
-    return exists(spark, join(folder, "_SUCCESS"))
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small bookkeeping file."""
     file_system, location = _locate(spark, path)

@@ -37,6 +37,13 @@ class Tables:
         """Whether the folder holds the table."""
         return exists(self.spark, table_path(self.folder, name))
 
+    def names(self) -> list[str]:
+        """The tables that the folder holds. A folder without any is taken for a wrong path."""
+        found = [name for name in SCHEMAS if self.has(name)]
+        if not found:
+            raise FileNotFoundError(f"There are no tables in {self.folder}")
+        return found
+
     def read(self, name: str) -> DataFrame:
         """Scan a table with its declared schema."""
         return read_parquet(self.spark, table_path(self.folder, name), SCHEMAS[name])
@@ -47,6 +54,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table's files as they arrive, with its declared schema."""
+        if not self.has(name):
+            raise FileNotFoundError(f"There is no table at {table_path(self.folder, name)}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

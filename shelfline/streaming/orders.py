@@ -19,14 +19,14 @@ def _supplier_days(orders: DataFrame) -> DataFrame:
 def take_in_orders(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
     """Store each order exactly once despite resends, and keep spend and mergeable shipping per supplier and day.
 
-    A resent order has the date of its first copy, so only the stored orders of the batch's months are searched.
+    A resent order has the date of its first copy, so only the stored orders of the batch's days are searched.
     """
     orders = workspace.inputs.stream("purchase_orders", pace.files_per_batch)
-    taken = batch_log(workspace, "taken_orders", orders.schema, by_month("order_date"))
+    taken = batch_log(workspace, "taken_orders", orders.schema, "order_date")
     totals = merge_table(workspace, "supplier_days", _supplier_days(orders).schema, by_month("order_date"))
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        earlier = taken.before(batch_id, near=batch)
+        earlier = taken.before(batch_id, on_days_of=batch)
         new = taken.append(batch.distinct().join(earlier, "order_id", "left_anti"), batch_id)
         same_days = earlier.join(new.select(SUPPLIER_DAY).distinct(), SUPPLIER_DAY, "left_semi")
         totals.upsert(_supplier_days(stack([new, same_days])), SUPPLIER_DAY)

@@ -52,9 +52,9 @@ def merge_table(workspace: Workspace, name: str, columns: StructType, partition:
     return MergeTable(workspace.spark, workspace.table_path(name), columns, partition)
 
 
-def batch_log(workspace: Workspace, name: str, columns: StructType, partition: Column) -> BatchLog:
+def batch_log(workspace: Workspace, name: str, columns: StructType, day: str) -> BatchLog:
     """An append-only table in the output folder."""
-    return BatchLog(workspace.spark, workspace.table_path(name), columns, partition)
+    return BatchLog(workspace.spark, workspace.table_path(name), columns, day)
 
 
 class RunningSums:

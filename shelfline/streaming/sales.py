@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfline.concurrency import run_together
 from shelfline.functions.dates import week_of
-from shelfline.functions.measures import money_total
+from shelfline.functions.measures import from_hundredths, hundredths, money_total, total
 from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.operators import intake
+from shelfline.operators.day_blocks import per_day
 from shelfline.operators.frames import annotate
 from shelfline.sources.incremental import by_hash, by_month
 from shelfline.sources.storage import persisted
@@ -19,8 +20,8 @@ from shelfline.streaming.runner import Pace, RunningSums, batch_log, run_stream
 def ingest_sales(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
     """Store good lines and quarantine bad ones exactly once as files arrive, with an audit row per file."""
     lines = intake.judge_sales_lines(workspace.inputs.stream("sales_csv_lines", pace.files_per_batch))
-    accepted = batch_log(workspace, "streamed_sales", intake.accepted_sales(lines).schema, by_month("sale_date"))
-    rejected = batch_log(workspace, "streamed_quarantine", intake.rejected_lines(lines).schema, by_month("received_at"))
+    accepted = batch_log(workspace, "streamed_sales", intake.accepted_sales(lines).schema, "sale_date")
+    rejected = batch_log(workspace, "streamed_quarantine", intake.rejected_lines(lines).schema, "received_at")
     key = ["file_name"]
     audit = RunningSums(workspace, "file_audit", intake.file_audit(lines).schema, key, by_hash(key))
 
@@ -39,22 +40,29 @@ def ingest_sales(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
 
 def category_day_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales rows, units, revenue and profit per day and category. Unknown products form a null category."""
-    amounts = [money_total(name).alias(name) for name in ("revenue", "profit")]
+    counts = {"num_transactions": F.lit(1), "units": F.col("units_sold")}
+    amounts = {name: hundredths(name) for name in ("revenue", "profit")}
+    sums = dict.fromkeys(counts | amounts, F.sum)
+    product_days = per_day(sales.withColumns(counts | amounts), ["product_id"], "sale_date", **sums)
     return (
-        annotate(sales, products, "product_id", "category")
+        annotate(product_days, products, "product_id", "category")
         .groupBy("sale_date", "category")
-        .agg(F.count("*").alias("num_transactions"), F.sum("units_sold").alias("units"), *amounts)
+        .agg(
+            *[F.sum(name).alias(name) for name in counts],
+            *[from_hundredths(total(name)).alias(name) for name in amounts],
+        )
     )
 
 
 def track_category_revenue(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
     """Keep daily revenue and profit per category up to date. A row counts on its sale_date however late it comes."""
-    sales, products = workspace.inputs.stream("daily_sales", pace.files_per_batch), workspace.inputs.products
-    columns = category_day_totals(sales, products).schema
+    tables = workspace.inputs
+    sales = tables.stream("daily_sales", pace.files_per_batch)
+    columns = category_day_totals(sales, tables.products).schema
     totals = RunningSums(workspace, "category_revenue", columns, ["sale_date", "category"], by_month("sale_date"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        totals.add(category_day_totals(batch, products), batch_id)
+        totals.add(category_day_totals(batch, tables.products), batch_id)
 
     run_stream(workspace, "category_revenue", sales, add, pace)
     return {"category_revenue": totals.read()}

@@ -27,13 +27,13 @@ def track_current_stock(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
 
     This is a streaming aggregation: its state is one row per position and does not grow with time.
     """
-    snapshots = workspace.inputs.stream("inventory_snapshots", pace.files_per_batch)
+    tables = workspace.inputs
+    snapshots = tables.stream("inventory_snapshots", pace.files_per_batch)
     latest = latest_snapshots(snapshots.select(*SNAPSHOT_KEY, "units_on_hand", "units_on_order"))
-    products = workspace.inputs.products
-    stock = merge_table(workspace, "current_stock", _with_alerts(latest, products).schema, by_hash(POSITION))
+    stock = merge_table(workspace, "current_stock", _with_alerts(latest, tables.products).schema, by_hash(POSITION))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        stock.upsert(_with_alerts(changed, products), POSITION)
+        stock.upsert(_with_alerts(changed, tables.products), POSITION)
 
     run_stream(workspace, "current_stock", latest, upsert, pace, output_mode="update")
     return {"current_stock": stock.read()}
@@ -55,16 +55,15 @@ def demand_at_risk(sales: DataFrame, stockouts: DataFrame) -> DataFrame:
 def track_demand_at_risk(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
     """Keep the demand booked on days that ended out of stock. Sales or snapshot may come first, by any margin.
 
-    Each batch logs its sales and its stockouts, and then settles the months that it touches from the two logs.
+    Each batch logs its sales and its stockouts, and then settles the days that it touches from the two logs.
     """
     tables = workspace.inputs
     sales = tables.stream("daily_sales", pace.files_per_batch).select(*SALES_KEY, "units_sold", "revenue")
     snapshots = tables.stream("inventory_snapshots", pace.files_per_batch)
     stockouts = snapshots.where(is_stockout()).select(F.col("snapshot_date").alias("sale_date"), *POSITION)
-    months = by_month("sale_date")
-    sales_log = batch_log(workspace, "seen_sales", sales.schema, months)
-    stockout_log = batch_log(workspace, "seen_stockouts", stockouts.schema, months)
-    matches = merge_table(workspace, "demand_at_risk", demand_at_risk(sales, stockouts).schema, months)
+    sales_log = batch_log(workspace, "seen_sales", sales.schema, "sale_date")
+    stockout_log = batch_log(workspace, "seen_stockouts", stockouts.schema, "sale_date")
+    matches = merge_table(workspace, "demand_at_risk", demand_at_risk(sales, stockouts).schema, by_month("sale_date"))
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         is_sale = F.col("units_sold").isNotNull()
@@ -74,8 +73,8 @@ def track_demand_at_risk(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
         }
         new = run_together(batch.sparkSession, appends)
         touched = stack(new.values())
-        all_sales = stack([new["sales"], sales_log.before(batch_id, near=touched)])
-        all_stockouts = stack([new["stockouts"], stockout_log.before(batch_id, near=touched)]).distinct()
+        all_sales = stack([new["sales"], sales_log.before(batch_id, on_days_of=touched)])
+        all_stockouts = stack([new["stockouts"], stockout_log.before(batch_id, on_days_of=touched)]).distinct()
         matches.upsert(demand_at_risk(all_sales, all_stockouts), SALES_KEY)
 
     run_stream(workspace, "demand_at_risk", stack([sales, stockouts]), settle, pace)

@@ -19,3 +19,9 @@ def test_numbers_equal_row_number_when_a_hot_group_spans_slices(spark, as_on_a_c
 
 def test_top_k_is_shorter_when_there_are_fewer_rows(spark):
     assert values(top_k(spark.range(2), 5, [F.desc("id")]), "place", "id") == [(1, 1), (2, 0)]
+
+
+def test_group_sums_span_slices(spark, as_on_a_cluster):
+    rows = spark.range(1_000).withColumn("group", (F.col("id") >= 10).cast("int"))
+    summed = number_rows(rows, "number", ["id"], ["group"], id_sum="id")
+    assert values(summed.select("group", "id_sum").distinct(), "group", "id_sum") == [(0, 45), (1, 499_455)]

@@ -75,3 +75,8 @@ def test_an_alert_clears_when_stock_recovers_and_an_old_snapshot_does_not_bring_
         add_file(tmp_path / "in", "inventory_snapshots", snapshot)
         alerts += values(stock.track_current_stock(workspace)["current_stock"], "alert", "shortage_units")
     assert alerts == [(True, 6), (False, 0), (False, 0)]
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="purchase_orders"):
+        orders.take_in_orders(Workspace(spark, str(tmp_path / "in"), str(tmp_path / "out")))
