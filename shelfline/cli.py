@@ -24,6 +24,7 @@ JOBS: dict[str, Callable[..., Outputs]] = {
     "backtest-stock": planning.backtest_stock,
     "backtest-orders": planning.backtest_orders,
     "build-dataset": dataset.build_dataset,
+    "build-stage": dataset.run_stage,
     "load": transfer.load_landing_folder,
     "profile-csv": transfer.profile_csv_files,
     "ingest-sales": transfer.ingest_sales,
@@ -62,13 +63,15 @@ def parameter(text: str) -> tuple[str, str]:
 _PERIOD = {"type": period, "metavar": "FIRST..LAST"}
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-# How each optional parameter of a job is given on the command line.
+# How each parameter of a job is given on the command line.
 OPTIONS = {
     "period": {**_PERIOD, "help": "the days of the history"},
     "peak": {**_PERIOD, "help": "the days of the peak event"},
     "disruption": {**_PERIOD, "help": "the days of the supply disruption"},
     "category": {"help": "the disrupted category"},
     "resume": {"action": "store_true", "help": "keep the stages that an earlier run finished"},
+    "stage": {"choices": list(dataset.STAGES), "required": True, "help": "the stage to run"},
+    "top": {"type": int, "help": "the number of best-selling products to list"},
     "database": {"help": "the database that names the loaded tables"},
     "tables": {"nargs": "+", "help": "the tables to read"},
     "line_breaks": {"action": argparse.BooleanOptionalAction, "help": "whether CSV values may hold line breaks"},

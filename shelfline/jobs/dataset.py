@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,24 +29,26 @@ _UNIT_COLUMNS = {
 _AMOUNT_COLUMNS = {"daily_sales": "revenue", "purchase_orders": "total_cost"}
 
 
-def _copy_master_data(workspace: Workspace, period: Period) -> None:
-    copies = {name: partial(workspace.publish, name, workspace.inputs.read(name)) for name in MASTER_TABLES}
-    run_together(workspace.spark, copies)
+def _copy_master_data(workspace: Workspace, period: Period) -> Outputs:
+    return workspace.publish(**{name: workspace.inputs.read(name) for name in MASTER_TABLES})
 
 
-def _replenish(workspace: Workspace, period: Period) -> None:
+def _replenish(workspace: Workspace, period: Period) -> Outputs:
     built = workspace.outputs
-    policy, plan = backtest.current_policy(workspace.inputs.positions, built.products, built.suppliers), built.sales
-    run_together(
+    policy = backtest.current_policy(workspace.inputs.positions, built.products, built.suppliers)
+    plan = built.sales
+    # Numbering the orders already runs the replay, so each table is put together in its own thread.
+    published = run_together(
         workspace.spark,
         {
-            "stock": lambda: workspace.publish("inventory_snapshots", backtest.backtest_stock(policy, plan, period)),
-            "orders": lambda: workspace.publish("purchase_orders", backtest.backtest_orders(policy, plan, period)),
+            "stock": lambda: workspace.publish(inventory_snapshots=backtest.backtest_stock(policy, plan, period)),
+            "orders": lambda: workspace.publish(purchase_orders=backtest.backtest_orders(policy, plan, period)),
         },
     )
+    return published["stock"] | published["orders"]
 
 
-STAGES: dict[str, Callable[[Workspace, Period], object]] = {
+STAGES: dict[str, Callable[[Workspace, Period], Outputs]] = {
     "master_data": _copy_master_data,
     "demand_plan": publish_demand_plan,
     "replenishment": _replenish,
@@ -63,15 +64,19 @@ def finished_stages(workspace: Workspace) -> list[str]:
     return read_marker(workspace.spark, _progress_path(workspace)).split()
 
 
-def run_stage(workspace: Workspace, stage: str, period: Period = HISTORY) -> None:
-    """Run one stage. The earlier ones must have finished, and the later ones then count as out of date."""
+def run_stage(workspace: Workspace, stage: str, period: Period = HISTORY) -> Outputs:
+    """Run one stage of a data set's build.
+
+    The earlier stages must have finished, and the later ones then count as out of date.
+    """
     earlier = list(STAGES)[: list(STAGES).index(stage)]
     if finished_stages(workspace)[: len(earlier)] != earlier:
         raise RuntimeError(f"The stage {stage} needs these to have finished: {', '.join(earlier)}")
     log.info("Running stage %s", stage)
     write_marker(workspace.spark, _progress_path(workspace), "\n".join(earlier))
-    STAGES[stage](workspace, period)
+    published = STAGES[stage](workspace, period)
     write_marker(workspace.spark, _progress_path(workspace), "\n".join([*earlier, stage]))
+    return published
 
 
 def control_totals(tables: Tables) -> DataFrame:

@@ -1,8 +1,5 @@
 """Jobs that publish a catalog, a demand plan, a backtest or a purchase plan."""
 
-from pyspark.sql import DataFrame
-
-from shelfline.concurrency import run_together
 from shelfline.defaults import HISTORY
 from shelfline.functions.dates import Period
 from shelfline.jobs.workspace import Outputs, Workspace
@@ -11,27 +8,21 @@ from shelfline.operators import backtest, catalog, demand, inventory, kpis, orde
 
 def build_catalog(workspace: Workspace) -> Outputs:
     """Price, code, name and source the drafts, and publish them as a products table."""
-    products = workspace.publish("products", catalog.catalog_from_drafts(workspace.inputs.drafts))
-    return {"products": products} | workspace.report(catalog_summary=catalog.catalog_summary(products))
+    published = workspace.publish(products=catalog.catalog_from_drafts(workspace.inputs.drafts))
+    return published | workspace.report(catalog_summary=catalog.catalog_summary(published["products"]))
 
 
-def publish_demand_plan(workspace: Workspace, period: Period = HISTORY) -> DataFrame:
+def publish_demand_plan(workspace: Workspace, period: Period = HISTORY) -> Outputs:
     """Publish the demand plan as a sales table in date order."""
     tables = workspace.inputs
     plan = demand.planned_sales(tables.products, tables.events, tables.positions, period)
-    return workspace.publish_in_order("daily_sales", plan)["parquet"]
+    return {"daily_sales": workspace.publish_in_order("daily_sales", plan)["parquet"]}
 
 
 def plan_demand(workspace: Workspace, period: Period = HISTORY) -> Outputs:
     """Publish the demand plan and the event calendar it rests on, and report where and when it sells."""
     tables = workspace.inputs
-    published = run_together(
-        workspace.spark,
-        {
-            "daily_sales": lambda: publish_demand_plan(workspace, period),
-            "external_events": lambda: workspace.publish("external_events", tables.events),
-        },
-    )
+    published = publish_demand_plan(workspace, period) | workspace.publish(external_events=tables.events)
     plan = published["daily_sales"]
     return published | workspace.report(
         warehouse_sales=sales.warehouse_sales(plan),
@@ -44,8 +35,9 @@ def backtest_stock(workspace: Workspace, period: Period = HISTORY) -> Outputs:
     """Publish the daily stock that the catalog's policy would have kept, and report its stockouts."""
     tables = workspace.inputs
     policy = backtest.current_policy(tables.positions, tables.products, tables.suppliers)
-    stock = workspace.publish("inventory_snapshots", backtest.backtest_stock(policy, tables.sales, period))
-    return {"inventory_snapshots": stock} | workspace.report(
+    published = workspace.publish(inventory_snapshots=backtest.backtest_stock(policy, tables.sales, period))
+    stock = published["inventory_snapshots"]
+    return published | workspace.report(
         stockout_kpi=kpis.stockout_kpi(stock),
         top_stockout_products=inventory.top_stockout_products(stock, tables.products),
     )
@@ -55,9 +47,10 @@ def backtest_orders(workspace: Workspace, period: Period = HISTORY) -> Outputs:
     """Publish the orders that the catalog's policy would have placed, and report their cost."""
     tables = workspace.inputs
     policy = backtest.current_policy(tables.positions, tables.products, tables.suppliers)
-    orders = workspace.publish("purchase_orders", backtest.backtest_orders(policy, tables.sales, period))
+    published = workspace.publish(purchase_orders=backtest.backtest_orders(policy, tables.sales, period))
+    orders = published["purchase_orders"]
     per_supplier = procurement.supplier_scorecard(orders, tables.suppliers)
-    return {"purchase_orders": orders} | workspace.report(
+    return published | workspace.report(
         supplier_orders=per_supplier.select("supplier_id", "num_orders", "total_spend", "discount_pct"),
         cost_breakdown=procurement.cost_breakdown(orders),
     )

@@ -14,13 +14,17 @@ from shelfline.sources.files import read_report
 from shelfline.sources.storage import exists
 
 
-def record_metrics(workspace: Workspace) -> Outputs:
-    """Save the headline figures as one flat JSON document, and list the five best-selling products."""
+def record_metrics(workspace: Workspace, top: int = 5) -> Outputs:
+    """Save the headline figures as one flat JSON document, and list the best-selling products.
+
+    With `top` 0 the list, which takes a second pass over the sales, is left out.
+    """
     tables = workspace.inputs
-    return workspace.report(
-        baseline_metrics=kpis.baseline_metrics(tables.snapshots, tables.sales, tables.orders, tables.products),
-        top_products=sales.top_products(tables.sales, tables.products),
-    )
+    sold, products = tables.sales, tables.products
+    reports = {"baseline_metrics": kpis.baseline_metrics(tables.snapshots, sold, tables.orders, products)}
+    if top:
+        reports["top_products"] = sales.top_products(sold, products, top)
+    return workspace.report(**reports)
 
 
 def saved_metrics(workspace: Workspace) -> DataFrame:

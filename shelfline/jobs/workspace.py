@@ -20,7 +20,8 @@ class Workspace:
     """A job's input and output folders.
 
     Tables go to `<output_dir>/<name>.parquet` and `.csv`, so one job's output folder can be another's input.
-    Reports go to `<output_dir>/reports/<name>.json`.
+    Reports go to `<output_dir>/reports/<name>.json`. The methods that write take frames by name, write them side
+    by side, and return scans of the files.
     """
 
     spark: SparkSession
@@ -57,11 +58,15 @@ class Workspace:
         writes = {name: partial(write_parquet, rows, self.table_path(name)) for name, rows in tables.items()}
         return run_together(self.spark, writes)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table as Parquet, copy that to CSV, and return a scan of the Parquet."""
-        stored = write_parquet(rows, self.table_path(name))
-        write_csv(stored, self.table_path(name, "csv"))
-        return stored
+    def publish(self, **tables: DataFrame) -> Outputs:
+        """Write tables as Parquet and copy each to CSV."""
+
+        def write(name: str) -> DataFrame:
+            stored = write_parquet(tables[name], self.table_path(name))
+            write_csv(stored, self.table_path(name, "csv"))
+            return stored
+
+        return run_together(self.spark, {name: partial(write, name) for name in tables})
 
     def publish_in_order(self, name: str, rows: DataFrame) -> Outputs:
         """Write sorted rows as Parquet and as CSV, and return scans of the two copies by format.

@@ -16,7 +16,7 @@ from shelfline.functions.dates import Period, each_day
 from shelfline.functions.demand_factors import DAYS_PER_YEAR
 from shelfline.functions.measures import percent_of_rows, ratio, total
 from shelfline.operators.demand import event_factors
-from shelfline.operators.frames import enrich
+from shelfline.operators.frames import broadcast_if_small, enrich
 from shelfline.operators.sales import daily_units
 from shelfline.session import send_with_tasks
 from shelfline.sources.storage import checkpointed
@@ -125,7 +125,7 @@ def forecast_demand(
     history = enrich(sold.withColumnRenamed("sale_date", "plan_date"), products, "product_id", "category").withColumn(
         "demand", F.greatest(F.col("units").cast("double"), F.lit(0.0))
     )
-    shapes = _category_shapes(history, events, cutoff, horizon)
+    shapes = broadcast_if_small(_category_shapes(history, events, cutoff, horizon))
     ahead = (
         shapes.where(horizon.covers("plan_date"))
         .groupBy("category")

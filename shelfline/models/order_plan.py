@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.measures import money_total, total
 from shelfline.models.late_delivery import delivered_before, delivery_records, supplier_late_rate
 from shelfline.models.needs import demand_until, freight_per_unit, replenishment_needs
-from shelfline.operators.frames import enrich, spread, stack
+from shelfline.operators.frames import broadcast_if_small, enrich, spread, stack
 from shelfline.operators.ordering import PRICE_TERMS, landed_cost, net_unit_cost
 from shelfline.sources.schemas import POSITION
 from shelfline.sources.storage import checkpointed
@@ -88,12 +88,11 @@ def order_options(needs: DataFrame, offers: DataFrame, today: date, settings: Pl
     holding = unit_days * F.col("cost_per_unit_per_month") / _DAYS_PER_MONTH
     prices = landed_cost(units)
     return (
-        spread(needs, *POSITION)
-        .join(offers, "product_id", "left")
+        spread(needs.join(offers, "product_id"), *POSITION)
         .withColumn("order_day", F.explode(F.lit([1 + 7 * week for week in range(settings.weeks)])))
         .withColumns({"left_on_arrival": left_on_arrival, "fitting": fitting, "expected_lost_units": lost})
         .withColumn("units_ordered", F.explode(quantities))
-        .where(F.col("supplier_id").isNotNull() & (units <= F.col("fitting")))
+        .where(units <= F.col("fitting"))
         .select(
             *POSITION,
             "supplier_id",
@@ -133,7 +132,7 @@ def choose_orders(options: DataFrame, on_time_target: float) -> DataFrame:
         .agg((F.sum("total_cost") >= F.max("moq_value")).alias("is_large_enough"))
         .where("is_large_enough")
     )
-    allowed = priced.join(large_enough, merged_order, "left").where(
+    allowed = priced.join(broadcast_if_small(large_enough), merged_order, "left").where(
         F.col("is_large_enough") | (F.col("total_cost") >= F.col("moq_value"))
     )
     best = (

@@ -174,14 +174,16 @@ def discount_top_up(
         _short_of_discount(orders, suppliers, floor), *warehouse_day, "units_ordered", "threshold", "saving"
     )
     counts = stock_counts(snapshots).withColumnRenamed("snapshot_date", "order_date")
-    stock = per_day(counts, ["warehouse_id"], "order_date", units_on_hand=F.sum)
+    stock = per_day(counts, ["warehouse_id"], "order_date", units_on_hand=F.sum).join(
+        candidates.select(warehouse_day).distinct(), warehouse_day, "left_semi"
+    )
     extra = F.col("threshold") - F.col("units_ordered")
     holding_cost = money(extra * F.col("cost_per_unit_per_month"))
     free = F.col("max_units") - F.col("units_on_hand")
     top_up = F.coalesce((extra <= free) & (holding_cost < F.col("saving")), F.lit(False))
     return (
         enrich(candidates, warehouses, "warehouse_id", "max_units", "cost_per_unit_per_month")
-        .join(stock.join(candidates, warehouse_day, "left_semi"), warehouse_day, "left")
+        .join(stock, warehouse_day, "left")
         .select(
             "order_id",
             extra.alias("extra_units"),

@@ -43,6 +43,7 @@ def number_rows(
         (rows_before + 1 - F.col("_first")).alias("_shift"),
         *[F.sum(sum_name).over(group).alias(sum_name) for sum_name in group_sums],
     )
-    return rows.join(shifts, [*within, "_slice"], "left").select(
+    # Without groups there is just one shift per shuffle partition.
+    return rows.join(shifts if within else F.broadcast(shifts), [*within, "_slice"], "left").select(
         *frame.columns, (F.col("_serial") + F.col("_shift")).alias(name), *group_sums
     )

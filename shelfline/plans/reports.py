@@ -130,7 +130,7 @@ FROM ({STOCKOUT_KPI_SQL}), ({FINANCIAL_KPI_SQL}), ({PROCUREMENT_KPI_SQL}),
 def exploration_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the exploratory tables, and return their key findings in one row."""
     workspace = Workspace.scratch(spark, data_dir)
-    reporting.record_metrics(workspace)
+    reporting.record_metrics(workspace, top=0)
     return reporting.explore(workspace)["key_findings"]
 
 

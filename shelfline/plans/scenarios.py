@@ -135,7 +135,7 @@ FROM cases WHERE score IS NOT NULL QUALIFY place <= CASE list_name WHEN 'disrupt
 def opportunity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the price of all five scenarios, against total spend and revenue."""
     workspace = Workspace.scratch(spark, data_dir)
-    record_metrics(workspace)
+    record_metrics(workspace, top=0)
     return price_opportunities(workspace)["opportunity_report"]
 
 

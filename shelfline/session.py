@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet files written by pandas hold days as nanosecond timestamps, which Spark otherwise refuses.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # A job runs a few hundred distinct stages, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

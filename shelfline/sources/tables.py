@@ -15,7 +15,10 @@ def _table(name: str, doc: str) -> property:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as `<name>.parquet`. Only the tables that are used need to exist."""
+    """A folder that holds each table as `<name>.parquet`. Only the tables that are used need to exist.
+
+    The files are trusted to have the declared columns. Bring files from other tools in with the load job.
+    """
 
     spark: SparkSession
     folder: str

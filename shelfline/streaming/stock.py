@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from shelfline.concurrency import run_together
 from shelfline.functions.measures import money_total
 from shelfline.jobs.workspace import Outputs, Workspace
-from shelfline.operators.frames import annotate, stack
+from shelfline.operators.frames import salted_join, stack
 from shelfline.operators.inventory import SNAPSHOT_KEY, is_stockout, latest_snapshots, shortage_units
 from shelfline.operators.sales import SALES_KEY
 from shelfline.sources.incremental import by_hash, by_month
 from shelfline.sources.schemas import POSITION
+from shelfline.sources.storage import persisted
 from shelfline.streaming.runner import Pace, batch_log, merge_table, run_stream
 
 
 def _with_alerts(latest: DataFrame, products: DataFrame) -> DataFrame:
-    return annotate(latest, products, "product_id", "reorder_point_units").select(
+    # Spark turns adaptive execution off in a stream with state, so a hot product has to be split here.
+    return salted_join(latest, products, ["product_id"], "warehouse_id").select(
         *latest.columns, (shortage_units() > 0).alias("alert"), shortage_units().alias("shortage_units")
     )
 
@@ -33,7 +35,8 @@ def track_current_stock(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
     stock = merge_table(workspace, "current_stock", _with_alerts(latest, tables.products).schema, by_hash(POSITION))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        stock.upsert(_with_alerts(changed, tables.products), POSITION)
+        with persisted(changed):
+            stock.upsert(_with_alerts(changed, tables.products), POSITION)
 
     run_stream(workspace, "current_stock", latest, upsert, pace, output_mode="update")
     return {"current_stock": stock.read()}

@@ -6,6 +6,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+# Settings that make small data take the paths of large data: shuffled joins over many partitions, in a far time zone.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Pacific/Kiritimati",
+}
+
 
 def duck(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of the folder."""

@@ -5,6 +5,7 @@ import pytest
 
 from shelfline import build_session
 from tests.builders import data_folder, frame
+from tests.comparison import CLUSTER_LIKE
 from tests.odd_data import odd_tables
 
 
@@ -67,11 +68,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Make small data take the paths of large data: shuffled joins over many partitions, in a far time zone."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "Pacific/Kiritimati",
-        }
-    )
+    configure(CLUSTER_LIKE)

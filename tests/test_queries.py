@@ -1,9 +1,11 @@
 """Every named query against its SQL statement, and the shape of its plan."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfline.plans import named_queries, sql_of
-from tests.comparison import assert_matches_sql
+from tests.comparison import CLUSTER_LIKE, assert_matches_sql
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -14,22 +16,28 @@ def physical_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql_of(QUERIES[name]), sample_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_odd_data_without_broadcasts_or_nested_loops(spark, odd_dir, as_on_a_cluster, name):
-    result = QUERIES[name](spark, odd_dir)
+def compare(spark, name: str, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
     plan = physical_plan(result)
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
-    assert_matches_sql(result, sql_of(QUERIES[name]), odd_dir)
+    assert_matches_sql(result, sql_of(QUERIES[name]), data_dir)
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark):
+    """The outcomes of the selected queries on one data set, run side by side since planning takes the most time."""
+    data_dir, session = request.getfixturevalue(f"{request.param}_dir"), spark.newSession()
+    if request.param == "odd":
+        for setting, value in CLUSTER_LIKE.items():
+            session.conf.set(setting, value)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, session, name, data_dir) for name in STATED if name in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), sql_of(QUERIES[name]), empty_dir)
+def test_query_matches_its_sql_without_nested_loops_or_row_udfs(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", UNSTATED)
