@@ -106,6 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--param", type=parameter, action="append", default=[], metavar="NAME=VALUE", help="binds :NAME")
     for command in (query, sql):
+        command.add_argument("--sort", nargs="+", metavar="COLUMN", help="order the printed rows")
+        command.add_argument("--descending", action="store_true", help="put the largest first")
         command.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
     return parser
 
@@ -121,7 +123,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     if args.save:
         result.write.parquet(args.save)
         result = spark.read.parquet(args.save)
-    return {"result": result}
+    return {"result": result.orderBy(args.sort, ascending=not args.descending) if args.sort else result}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -3,6 +3,9 @@
 Fact tables have about one row per position and day, so grouping by both shrinks nothing: every row takes its own
 hash table entry and drags its ids through the shuffle. Grouping by block, with one aggregate for each of its
 days, gives the same figures from an eighth of the groups. Floods of repeated rows still collapse in the scan tasks.
+
+Later joins and shuffles always gain. The first shuffle gains if a scan task sees several days of a position. If
+each file holds a single day it carries as many rows as before, and wider ones, so pack few columns.
 """
 
 from collections.abc import Callable, Sequence

@@ -1,5 +1,7 @@
 """The demand plan: base demand shaped by season, weekday, growth and events, then split over warehouses."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +113,17 @@ def expected_demand(
     return _demand_on_every_day(products, events, period, adjustment).where(F.col("units") > 0)
 
 
+def stock_everywhere(products: DataFrame, weights: Mapping[str, int]) -> DataFrame:
+    """A positions table for a network in which each of a few warehouses stocks every product, with these weights."""
+    sites = [
+        F.struct(F.lit(warehouse).alias("warehouse_id"), F.lit(weight).alias("demand_weight"))
+        for warehouse, weight in weights.items()
+    ]
+    unknown_opening = F.lit(None).cast("bigint").alias("opening_units")
+    positions = products.select("product_id", unknown_opening, F.inline(F.array(*sites)))
+    return positions.select(SCHEMAS["stock_positions"].names)
+
+
 def allocate_demand(demand: DataFrame, positions: DataFrame) -> DataFrame:
     """Split each product's daily units over its warehouses by demand_weight, keeping the total.
 

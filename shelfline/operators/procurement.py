@@ -139,7 +139,7 @@ def _short_of_discount(orders: DataFrame, suppliers: DataFrame, floor: float) ->
 
 
 def discount_near_misses(orders: DataFrame, suppliers: DataFrame, floor: float = NEAR_MISS_FLOOR) -> DataFrame:
-    """Orders just short of a volume discount. The saving is optimistic: it ignores the extra units' cost."""
+    """Orders just short of a volume discount. The unrounded saving is optimistic: it ignores the extra units' cost."""
     return _short_of_discount(orders, suppliers, floor).select(
         "order_id",
         "product_id",
@@ -149,7 +149,7 @@ def discount_near_misses(orders: DataFrame, suppliers: DataFrame, floor: float =
         "threshold",
         ratio("units_ordered", "threshold").alias("threshold_ratio"),
         (F.col("threshold") - F.col("units_ordered")).alias("units_to_threshold"),
-        F.col("saving").cast("double").alias("potential_savings"),
+        F.col("saving").alias("potential_savings"),
     )
 
 

@@ -93,7 +93,8 @@ FROM (SELECT DISTINCT * FROM purchase_orders) o JOIN products p USING (product_i
 def discount_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that fell just short of a volume discount, and what it would have saved."""
     tables = Tables(spark, data_dir)
-    return procurement.discount_near_misses(tables.orders, tables.suppliers)
+    near_misses = procurement.discount_near_misses(tables.orders, tables.suppliers)
+    return near_misses.withColumn("potential_savings", near_misses["potential_savings"].cast("double"))
 
 
 DISCOUNT_NEAR_MISSES_SQL = """

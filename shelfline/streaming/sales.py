@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfline.concurrency import run_together
 from shelfline.functions.dates import week_of
-from shelfline.functions.measures import from_hundredths, hundredths, money_total, total
+from shelfline.functions.measures import money_total
 from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.operators import intake
-from shelfline.operators.day_blocks import per_day
 from shelfline.operators.frames import annotate
 from shelfline.sources.incremental import by_hash, by_month
 from shelfline.sources.storage import persisted
@@ -40,18 +39,15 @@ def ingest_sales(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
 
 def category_day_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales rows, units, revenue and profit per day and category. Unknown products form a null category."""
-    counts = {"num_transactions": F.lit(1), "units": F.col("units_sold")}
-    amounts = {name: hundredths(name) for name in ("revenue", "profit")}
-    sums = dict.fromkeys(counts | amounts, F.sum)
-    product_days = per_day(sales.withColumns(counts | amounts), ["product_id"], "sale_date", **sums)
-    return (
-        annotate(product_days, products, "product_id", "category")
-        .groupBy("sale_date", "category")
-        .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            *[from_hundredths(total(name)).alias(name) for name in amounts],
-        )
+    counts = [F.sum(name).alias(name) for name in ("num_transactions", "units")]
+    amounts = [money_total(name).alias(name) for name in ("revenue", "profit")]
+    product_days = (
+        sales.withColumns({"num_transactions": F.lit(1), "units": F.col("units_sold")})
+        .groupBy("sale_date", "product_id")
+        .agg(*counts, *amounts)
     )
+    categorised = annotate(product_days, products, "product_id", "category")
+    return categorised.groupBy("sale_date", "category").agg(*counts, *amounts)
 
 
 def track_category_revenue(workspace: Workspace, pace: Pace = Pace()) -> Outputs:

@@ -52,8 +52,7 @@ def test_an_adjustment_scales_the_plan_and_days_without_units_drop_out(table):
 
 def test_left_over_units_go_to_the_largest_remainders(spark, table):
     units = spark.createDataFrame([(day(0), "P1", 7), (day(1), "P1", 1)], ["plan_date", "product_id", "units"])
-    weights = {"East": 40, "Central": 35, "West": 25}
-    positions = table("stock_positions", *[{"warehouse_id": name, "demand_weight": w} for name, w in weights.items()])
+    positions = demand.stock_everywhere(table("products", {}), {"East": 40, "Central": 35, "West": 25})
     assert values(demand.allocate_demand(units, positions), "plan_date", "warehouse_id", "units") == [
         (day(0), "Central", 2),
         (day(0), "East", 3),

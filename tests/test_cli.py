@@ -24,7 +24,8 @@ def test_a_named_query_can_be_saved(spark, sample_dir, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "top")), "place") == [1, 2, 3, 4, 5]
 
 
-def test_sql_binds_parameters(spark, sample_dir, capsys):
-    statement = "SELECT min(sale_date) FROM daily_sales WHERE sale_date >= :since"
-    main(["sql", statement, "--input", sample_dir, "--param", "since=2024-10-01"])
+def test_sql_binds_parameters_and_sorts(spark, sample_dir, capsys):
+    statement = "SELECT sale_date FROM daily_sales WHERE sale_date <= :until"
+    latest_only = ["--sort", "sale_date", "--descending", "--show", "1"]
+    main(["sql", statement, "--input", sample_dir, "--param", "until=2024-10-01", *latest_only])
     assert "2024-10-01" in capsys.readouterr().out

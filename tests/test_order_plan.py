@@ -1,5 +1,7 @@
 """The order plan keeps its constraints on whole data sets, and makes the plain choice in small cases."""
 
+from datetime import date
+
 import pytest
 
 from shelfline import Tables
@@ -48,6 +50,38 @@ def test_constraints_hold(spark, data_root, odd_dir, data_set):
         assert planned_share > 0.8 and on_time >= 0.92
 
 
+def test_on_later_demand_the_plan_loses_less_and_pays_less_than_the_reorder_point_rule(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    units_lost_before_delivery = """
+        WITH outlook AS (
+            SELECT product_id, warehouse_id, sale_date, arrival_date, lead_time_days, reorder_point_units,
+                   units_available - sum(units_sold) OVER (PARTITION BY product_id, warehouse_id ORDER BY sale_date)
+                       AS balance
+            FROM (SELECT product_id, warehouse_id, sale_date, units_sold FROM daily_sales WHERE sale_date > $today
+                  UNION ALL SELECT product_id, warehouse_id, $today, 0 FROM plan)
+            JOIN plan USING (product_id, warehouse_id)
+            JOIN (FROM products JOIN suppliers USING (supplier_id)) USING (product_id)
+            WHERE is_planned
+        ), ruled AS (
+            SELECT *, min(sale_date + lead_time_days) FILTER (balance <= reorder_point_units)
+                          OVER (PARTITION BY product_id, warehouse_id) AS rule_arrival
+            FROM outlook
+        )
+        SELECT sum(by_plan), sum(by_rule) FROM (
+            SELECT greatest(0, -min(balance) FILTER (sale_date < arrival_date)) AS by_plan,
+                   greatest(0, -min(balance) FILTER (sale_date < rule_arrival)) AS by_rule
+            FROM ruled GROUP BY product_id, warehouse_id
+        )
+    """
+    today = date(2024, 10, 13)
+    with duck(data_dir) as connection:
+        connection.register("plan", coordinated_order_plan(Tables(spark, data_dir), today).toArrow())
+        by_plan, by_rule = connection.execute(units_lost_before_delivery, {"today": today}).fetchone()
+        (saving,) = connection.execute("SELECT sum(saving) FROM plan").fetchone()
+    assert by_plan < by_rule
+    assert saving > 0
+
+
 def planned_line(spark, folder, *, stock: int, rival: dict, warehouse: dict | None = None, usual: dict | None = None):
     """The plan for one position that sells 10 a day at a margin of 40, with a rival supplier that asks 10% less."""
     terms = {"reliability_score": 0.95, "lead_time_days": 5, "shipping_cost_per_kg": 0}
