@@ -100,8 +100,15 @@ def _parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(job).parameters)[1:]:
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
 
-    query = commands.add_parser("query", parents=[common], help="Run a named query.")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    queries = named_queries()
+    query = commands.add_parser(
+        "query",
+        parents=[common],
+        help="Run a named query.",
+        epilog="queries:\n" + "\n".join(f"  {name:<28}{inspect.getdoc(run)}" for name, run in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     sql = commands.add_parser("sql", parents=[common], help="Run a Spark SQL statement over the tables.")
     sql.add_argument("statement")
     sql.add_argument("--param", type=parameter, action="append", default=[], metavar="NAME=VALUE", help="binds :NAME")

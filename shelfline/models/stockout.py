@@ -6,13 +6,13 @@ its own week and earlier ones; its outcome is whether the following week has a s
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import Period, week_of
 from shelfline.functions.measures import total
 from shelfline.models.logistic import Features, fit_logistic
-from shelfline.operators.frames import annotate, spread, stack
+from shelfline.operators.frames import annotate, stack
 from shelfline.operators.inventory import is_stockout
 from shelfline.sources.schemas import POSITION
 from shelfline.sources.storage import checkpointed
@@ -47,7 +47,7 @@ def _mondays(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
     """Each Monday on which a position had stock, with its history until then and whether it then ran out."""
     in_time = Window.partitionBy(*POSITION).orderBy("day_number")
 
-    def last(weeks: int):
+    def last(weeks: int) -> WindowSpec:
         return in_time.rangeBetween(-_WEEK * (weeks - 1), 0)
 
     def daily_demand(weeks: int) -> Column:
@@ -55,7 +55,7 @@ def _mondays(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
 
     order_began = F.coalesce(F.max("last_without_order").over(in_time), F.min("monday").over(in_time))
     return (
-        spread(_position_weeks(snapshots, sales), *POSITION)
+        _position_weeks(snapshots, sales)
         .fillna({"had_stockout": False})
         .withColumn("day_number", F.unix_date("monday"))
         .select(

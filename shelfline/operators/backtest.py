@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.defaults import DISRUPTION, HISTORY
-from shelfline.functions.dates import Period
+from shelfline.functions.dates import Period, each_day, week_of
 from shelfline.functions.measures import exact, money, money_total, percent, ratio, total
 from shelfline.operators import replay
 from shelfline.operators.catalog import reorder_point
 from shelfline.operators.day_blocks import pack_days
-from shelfline.operators.frames import spread
+from shelfline.operators.frames import salted_join, spread
 from shelfline.operators.ordering import (
     PRICE_TERMS,
     earns_discount,
@@ -31,7 +31,7 @@ from shelfline.operators.ordering import (
     number_orders,
     standard_order_units,
 )
-from shelfline.operators.procurement import TOP_UP_FLOOR
+from shelfline.operators.procurement import TOP_UP_FLOOR, distinct_orders
 from shelfline.sources.schemas import POSITION, SCHEMAS
 
 # The days of base demand assumed to be in stock where the opening count is unknown.
@@ -157,13 +157,17 @@ def backtest_orders(
 
 
 def backtest_totals(
-    policy: DataFrame, sales: DataFrame, period: Period = HISTORY, carry: Sequence[str] = ()
+    policy: DataFrame,
+    sales: DataFrame,
+    period: Period = HISTORY,
+    carry: Sequence[str] = (),
+    delays: DataFrame | None = None,
 ) -> DataFrame:
     """For each policy row: the columns to `carry`, stockout_days, lost_units, unit_days in stock and num_orders.
 
     The daily figures never leave the tasks.
     """
-    return _replay(policy, sales, period, None, replay.TOTALS, carry)
+    return _replay(policy, sales, period, delays, replay.TOTALS, carry)
 
 
 def policy_comparison(
@@ -225,6 +229,46 @@ def disruption_stress_test(
     )
 
 
+def recorded_delays(policy: DataFrame, orders: DataFrame, period: Period = HISTORY) -> DataFrame:
+    """Delays for a backtest, taken from the order history.
+
+    An order is delayed by the whole days by which its supplier's real orders of the same week overran their
+    expected lead time on average. Early deliveries count as no overrun, and each order counts once.
+    """
+    overrun = F.greatest(F.col("lead_time_actual") - F.col("lead_time_expected"), F.lit(0))
+    delivered = orders.dropna(subset="lead_time_actual").where(period.covers("order_date"))
+    slow_weeks = (
+        distinct_orders(delivered, "supplier_id", "order_date", "lead_time_actual", "lead_time_expected")
+        .groupBy("supplier_id", week_of("order_date").alias("monday"))
+        .agg(F.floor(F.avg(overrun)).alias("delay_days"))
+        .where(F.col("delay_days") > 0)
+        .groupBy("supplier_id")
+        .agg(F.collect_list(F.struct("monday", "delay_days")).alias("weeks"))
+    )
+    sourced = policy.select(*POSITION, "supplier_id").distinct()
+    return (
+        spread(salted_join(sourced, slow_weeks, ["supplier_id"], F.struct(*POSITION)), *POSITION)
+        .select(*POSITION, F.inline("weeks"))
+        .select(*POSITION, each_day("monday", F.date_add("monday", 6)).alias("order_date"), "delay_days")
+    )
+
+
+def delayed_backtest(policy: DataFrame, sales: DataFrame, delays: DataFrame, period: Period = HISTORY) -> DataFrame:
+    """Per supplier: the policy's stockout days and lost revenue at the quoted lead time, and with the delays."""
+
+    def losses(case: str, case_delays: DataFrame | None) -> DataFrame:
+        return (
+            backtest_totals(policy, sales, period, ["supplier_id", "unit_price"], case_delays)
+            .groupBy("supplier_id")
+            .agg(
+                F.sum("stockout_days").alias(f"{case}_stockout_days"),
+                money_total(F.col("lost_units") * F.col("unit_price")).alias(f"{case}_lost_revenue"),
+            )
+        )
+
+    return losses("quoted", None).join(losses("delayed", delays), "supplier_id")
+
+
 def reorder_point_search(
     policy: DataFrame,
     sales: DataFrame,

@@ -40,7 +40,7 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = 1_000_000) -> DataFrame
 
 
 def salted_join(
-    facts: DataFrame, summary: DataFrame, keys: Sequence[str], salt_by: str, rows_per_lane: int = 50_000
+    facts: DataFrame, summary: DataFrame, keys: Sequence[str], salt_by: Column | str, rows_per_lane: int = 50_000
 ) -> DataFrame:
     """Left-join facts to a frame with one row per key, cutting each hot key into lanes by a hash of `salt_by`.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.frames import broadcast_if_small
 from shelfline.sources.storage import checkpointed
 
 Order = Sequence[Column | str]
@@ -44,6 +45,7 @@ def number_rows(
         *[F.sum(sum_name).over(group).alias(sum_name) for sum_name in group_sums],
     )
     # Without groups there is just one shift per shuffle partition.
-    return rows.join(shifts if within else F.broadcast(shifts), [*within, "_slice"], "left").select(
+    shifts = broadcast_if_small(checkpointed(shifts)) if within else F.broadcast(shifts)
+    return rows.join(shifts, [*within, "_slice"], "left").select(
         *frame.columns, (F.col("_serial") + F.col("_shift")).alias(name), *group_sums
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import month_of
+from shelfline.functions.dates import month_of, week_of
 from shelfline.functions.measures import total
 from shelfline.operators.frames import stack
 from shelfline.operators.inventory import is_stockout
@@ -77,14 +77,19 @@ def approx_frequent_stockouts(snapshots: DataFrame, min_share: float = 0.001) ->
     """Every product behind at least `min_share` of all stockout snapshots, and none behind less than half that.
 
     A frequent-items sketch is off by at most 3.5 / capacity of the total. The capacity keeps that under a
-    quarter of `min_share`, so a cut at three quarters of it separates the two groups.
+    quarter of `min_share`, so a cut at three quarters of it separates the two groups. The scan tasks' sketches
+    are merged per week first, so that no single task has to merge them all.
     """
     candidates, capacity = math.ceil(2 / min_share), math.ceil(14 / min_share)
     return (
         snapshots.where(is_stockout())
+        .groupBy(week_of("snapshot_date"))
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {capacity})").alias("sketch"), F.count("*").alias("rows"))
+        # Combining no sketches is an error. With a grouping, no stockouts give no row instead.
+        .groupBy(F.lit(True))
         .agg(
-            F.expr(f"approx_top_k(product_id, {candidates}, {capacity})").alias("frequent"),
-            F.count("*").alias("stockouts"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {candidates})").alias("frequent"),
+            F.sum("rows").alias("stockouts"),
         )
         .select(F.inline("frequent"), "stockouts")
         .where(F.col("count") >= 0.75 * min_share * F.col("stockouts"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.measures import exact, money
 from shelfline.operators.frames import enrich, stack
 from shelfline.operators.inventory import latest_snapshots
+from shelfline.operators.procurement import distinct_orders
 
 # How much price, lead time (when stock is low) and reliability count in a supplier's score.
 PRICE_WEIGHT = 0.6
@@ -74,7 +75,8 @@ def supplier_switch_savings(
     )
     offer = F.struct("alt_supplier_id", price.alias("alt_unit_cost"), saving.alias("potential_savings"))
     return (
-        orders.join(offers.withColumnRenamed("supplier_id", "alt_supplier_id"), "product_id")
+        distinct_orders(orders, "product_id", "supplier_id", "units_ordered", "total_cost", "lead_time_actual")
+        .join(offers.withColumnRenamed("supplier_id", "alt_supplier_id"), "product_id")
         .join(lead_times, "alt_supplier_id")
         .where(qualifies)
         .groupBy("order_id")

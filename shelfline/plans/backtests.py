@@ -13,13 +13,13 @@ from shelfline.sources.tables import Tables
 
 CURRENT_POLICY_SQL = """
 SELECT *, reorder_point_units AS point, greatest(base_demand_daily * supply_days_target, moq_units) AS size,
-       false AS halted
+       false AS halted, NULL::MAP(DATE, INT) AS delay_by_week
 FROM stock_positions JOIN products USING (product_id) JOIN suppliers USING (supplier_id)
 """
 
 
 def _replay_sql(policy: str = CURRENT_POLICY_SQL, demand: str = DAILY_DEMAND_SQL) -> str:
-    """Each row of a policy (with its point, size and whether it is halted) stepped through every day."""
+    """Each row of a policy (with its point, size, delays and whether it is halted) stepped through every day."""
     return f"""
     WITH RECURSIVE runs AS MATERIALIZED (SELECT row_number() OVER () AS run, * FROM ({policy})),
     demands AS MATERIALIZED ({demand}),
@@ -32,7 +32,9 @@ def _replay_sql(policy: str = CURRENT_POLICY_SQL, demand: str = DAILY_DEMAND_SQL
                     WHEN halted AND promised BETWEEN DATE '2024-03-10' AND DATE '2024-03-31' THEN DATE '2024-04-01'
                     ELSE promised END
         FROM (
-            SELECT run, halted, steps.day + 1 AS today, today + greatest(lead_time_days, 1) AS promised,
+            SELECT run, halted, steps.day + 1 AS today,
+                   today + greatest(lead_time_days, 1) + coalesce(delay_by_week[date_trunc('week', today)::DATE], 0)
+                       AS promised,
                    stock + CASE WHEN due = today THEN size ELSE 0 END - coalesce(demand, 0) AS balance,
                    greatest(balance, 0) AS closing, nullif(due, today) AS still_due,
                    closing <= point AND still_due IS NULL AS ordering
@@ -147,6 +149,33 @@ FROM ({_replay_sql(_WITH_AND_WITHOUT_HALT_SQL)}) GROUP BY product_id, unit_price
 """
 
 
+def delayed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each supplier's recorded delays add to the losses of the current policy."""
+    tables = Tables(spark, data_dir)
+    policy = _current_policy(tables)
+    return backtest.delayed_backtest(policy, tables.sales, backtest.recorded_delays(policy, tables.orders))
+
+
+_WITH_AND_WITHOUT_DELAYS_SQL = f"""
+WITH weeks AS (
+    SELECT supplier_id, date_trunc('week', order_date)::DATE AS monday,
+           (sum(greatest(lead_time_actual - lead_time_expected, 0)) // count(*))::INT AS days
+    FROM (SELECT DISTINCT * FROM purchase_orders)
+    WHERE lead_time_actual IS NOT NULL AND year(order_date) IN (2023, 2024) GROUP BY 1, 2
+), recorded AS (SELECT supplier_id, map_from_entries(list((monday, days))) AS by_week FROM weeks GROUP BY 1)
+SELECT * REPLACE (CASE WHEN delayed THEN by_week END AS delay_by_week)
+FROM (SELECT *, unnest([false, true]) AS delayed FROM ({CURRENT_POLICY_SQL})) LEFT JOIN recorded USING (supplier_id)
+"""
+
+DELAYED_BACKTEST_SQL = f"""
+SELECT supplier_id, count(*) FILTER (stock = 0 AND NOT delayed) AS quoted_stockout_days,
+       sum(lost * unit_price) FILTER (NOT delayed) AS quoted_lost_revenue,
+       count(*) FILTER (stock = 0 AND delayed) AS delayed_stockout_days,
+       sum(lost * unit_price) FILTER (delayed) AS delayed_lost_revenue
+FROM ({_replay_sql(_WITH_AND_WITHOUT_DELAYS_SQL)}) GROUP BY supplier_id
+"""
+
+
 def reorder_point_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least cover that would have kept each position's stockout rate below 1%."""
     tables = Tables(spark, data_dir)

@@ -98,10 +98,11 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
 
 
 def add_file(folder: Path, name: str, rows: pa.Table) -> None:
-    """Add one more Parquet file to a table of a data folder."""
+    """Add one more Parquet file to a table of a data folder. It stays hidden from streams until it is complete."""
     table_dir = folder / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+    pq.write_table(rows, table_dir / "_incomplete")
+    (table_dir / "_incomplete").rename(table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
 
 
 def data_folder(folder: Path, **tables: Iterable[dict]) -> str:

@@ -82,7 +82,8 @@ def test_frequent_stockouts_survive_a_long_tail_that_overflows_the_sketch(spark)
     for name, count in heavy.items():
         product = F.when(F.col("id").between(taken, taken + count - 1), name).otherwise(product)
         taken += count
-    snapshots = spark.range(rows).select(product.alias("product_id"), F.lit(1).alias("stockout")).repartition(5)
+    columns = {"product_id": product, "snapshot_date": F.date_add(F.lit(DAY_ONE), F.hash("id") % 10)}
+    snapshots = spark.range(rows).withColumns(columns | {"stockout": F.lit(1)}).repartition(3)
     found = dict(sketches.approx_frequent_stockouts(snapshots).collect())
     assert found == pytest.approx({"huge": 100_000, "just frequent": 400}, abs=0.0005 * rows)
 

@@ -84,6 +84,13 @@ def test_scratch_folders_lie_under_the_configured_shared_folder(spark):
     assert first.startswith(spark.conf.get(storage.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_local_session_without_a_shared_folder_makes_its_own():
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert storage.shared_folder(session) == storage.shared_folder(session) == folders[1]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

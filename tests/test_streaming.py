@@ -1,5 +1,8 @@
 """Streams give the batch result whatever the arrival order, batch size and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -77,6 +80,27 @@ def test_an_alert_clears_when_stock_recovers_and_an_old_snapshot_does_not_bring_
     assert alerts == [(True, 6), (False, 0), (False, 0)]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    workspace = Workspace(spark, data_folder(tmp_path / "in", purchase_orders=[{}]), str(tmp_path / "out"))
+
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not list(tmp_path.glob(f"out/checkpoints/*/commits/{batch_id}")):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(orders.take_in_orders, workspace, Pace(every="200 milliseconds"))
+        try:
+            wait_for_batch(0)
+            add_file(tmp_path / "in", "purchase_orders", arrow_table("purchase_orders", [{}, {"order_id": "O2"}]))
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result()["supplier_days"], "num_orders") == [2]
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="purchase_orders"):
         orders.take_in_orders(Workspace(spark, str(tmp_path / "in"), str(tmp_path / "out")))
