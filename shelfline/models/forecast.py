@@ -16,10 +16,10 @@ from shelfline.functions.dates import Period, each_day
 from shelfline.functions.demand_factors import DAYS_PER_YEAR
 from shelfline.functions.measures import percent_of_rows, ratio, total
 from shelfline.operators.demand import event_factors
-from shelfline.operators.frames import broadcast_if_small, enrich
+from shelfline.operators.frames import enrich
 from shelfline.operators.sales import daily_units
 from shelfline.session import send_with_tasks
-from shelfline.sources.storage import checkpointed
+from shelfline.sources.storage import materialized
 
 send_with_tasks(__name__)
 
@@ -56,12 +56,12 @@ def _fit_shape(days: pd.DataFrame) -> pd.DataFrame:
         weights += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < _TOLERANCE:
             break
-    return days[["category", "plan_date"]].assign(shape=np.exp(offset + design @ weights))
+    return days[["category", "plan_date"]].assign(shape=np.exp(offset + design @ weights).clip(min=1e-12))
 
 
 def _category_shapes(history: DataFrame, events: DataFrame, cutoff: date, horizon: Period) -> DataFrame:
     """Each category's shape on every day from its first sale to the horizon's end. A task sees one row per day."""
-    totals = checkpointed(history.groupBy("category", "plan_date").agg(F.sum("demand").alias("units")))
+    totals = materialized(history.groupBy("category", "plan_date").agg(F.sum("demand").alias("units")))
     span = Period(totals.agg(F.min("plan_date")).first()[0] or cutoff, horizon.end)
     days = (
         totals.groupBy("category")
@@ -70,7 +70,7 @@ def _category_shapes(history: DataFrame, events: DataFrame, cutoff: date, horizo
         .join(totals, ["category", "plan_date"], "left")
         .withColumn("units", F.when(F.col("plan_date") <= cutoff, F.coalesce("units", F.lit(0.0))))
     )
-    return checkpointed(
+    return materialized(
         event_factors(days, events, span, decay=0.0)
         .groupBy("category")
         .applyInPandas(_fit_shape, "category string, plan_date date, shape double")
@@ -125,7 +125,7 @@ def forecast_demand(
     history = enrich(sold.withColumnRenamed("sale_date", "plan_date"), products, "product_id", "category").withColumn(
         "demand", F.greatest(F.col("units").cast("double"), F.lit(0.0))
     )
-    shapes = broadcast_if_small(_category_shapes(history, events, cutoff, horizon))
+    shapes = _category_shapes(history, events, cutoff, horizon)
     ahead = (
         shapes.where(horizon.covers("plan_date"))
         .groupBy("category")

@@ -9,7 +9,7 @@ from shelfline.models.logistic import Features, fit_logistic, log_odds
 from shelfline.operators.frames import annotate
 from shelfline.operators.ordering import earns_discount
 from shelfline.operators.procurement import distinct_orders
-from shelfline.sources.storage import checkpointed
+from shelfline.sources.storage import materialized
 
 # A supplier's claimed reliability counts as much as this many delivered orders.
 CLAIM_WEIGHT = 20
@@ -79,6 +79,6 @@ def late_delivery_risk(orders: DataFrame, suppliers: DataFrame, products: DataFr
         }
     )
     features = _features()
-    risk = fit_logistic(checkpointed(examples), "was_late", features).probability(features)
+    risk = fit_logistic(materialized(examples), "was_late", features).probability(features)
     scored = described(orders.where(F.col("order_date") >= cutoff))
     return scored.select("order_id", "was_late", risk.alias("late_risk"))

@@ -11,7 +11,7 @@ from shelfline.models.forecast import forecast_demand
 from shelfline.operators.frames import annotate, salted_join
 from shelfline.operators.inventory import latest_snapshots
 from shelfline.sources.schemas import POSITION
-from shelfline.sources.storage import checkpointed
+from shelfline.sources.storage import materialized
 from shelfline.sources.tables import Tables
 
 # A product's forecast is split over its warehouses as its sales were in this many days.
@@ -82,8 +82,10 @@ def _with_ceilings(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
 def replenishment_needs(tables: Tables, today: date, wait_days: int) -> DataFrame:
     """The positions that would run out if they ordered from their usual supplier only after `wait_days`.
 
-    `supply` is the latest count plus what is on order. `wanted` is the forecast demand of the product's supply
-    target, and `ceiling` the most the position may hold. `usual_cost` is the catalog cost plus the usual freight.
+    `supply` is the latest count plus what is on order, which is taken to arrive in time.
+    `wanted` is the forecast demand of the product's supply target, and `ceiling` the most the position may hold.
+    `usual_cost` is the catalog cost plus the usual freight.
+
     Only known products in known warehouses are listed, but all stock takes up room.
     """
     longest_lead = max(tables.suppliers.agg(F.max("lead_time_days")).first()[0] or 1, 1)
@@ -112,4 +114,4 @@ def replenishment_needs(tables: Tables, today: date, wait_days: int) -> DataFram
             F.when(demand_until(next_delivery) > supply, standard_units).otherwise(0).alias("wanted"),
         )
     )
-    return checkpointed(_with_ceilings(checkpointed(positions), tables.warehouses).drop("unit_cost"))
+    return materialized(_with_ceilings(materialized(positions), tables.warehouses).drop("unit_cost"))

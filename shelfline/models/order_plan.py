@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from shelfline.functions.measures import money_total, total
 from shelfline.models.late_delivery import delivered_before, delivery_records, supplier_late_rate
 from shelfline.models.needs import demand_until, freight_per_unit, replenishment_needs
-from shelfline.operators.frames import broadcast_if_small, enrich, spread, stack
+from shelfline.operators.frames import enrich, spread, stack
 from shelfline.operators.ordering import PRICE_TERMS, landed_cost, net_unit_cost
 from shelfline.sources.schemas import POSITION
-from shelfline.sources.storage import checkpointed
+from shelfline.sources.storage import materialized
 from shelfline.sources.tables import Tables
 
 # Prices per expected late delivery, from none to one that outweighs everything else.
@@ -123,16 +123,16 @@ def _cheapest(options: DataFrame, *columns: str) -> DataFrame:
 
 def choose_orders(options: DataFrame, on_time_target: float) -> DataFrame:
     """At most one option per position, within supplier minimums and as punctual as the target, or as can be."""
-    options = checkpointed(options)
+    options = materialized(options)
     priced = options.withColumn("lateness_price", F.explode(F.lit(list(LATENESS_PRICES))))
     merged_order = ["lateness_price", "supplier_id", "order_date"]
-    large_enough = checkpointed(
+    large_enough = materialized(
         _cheapest(priced, "supplier_id", "order_date", "total_cost", "moq_value")
         .groupBy(*merged_order)
         .agg((F.sum("total_cost") >= F.max("moq_value")).alias("is_large_enough"))
         .where("is_large_enough")
     )
-    allowed = priced.join(broadcast_if_small(large_enough), merged_order, "left").where(
+    allowed = priced.join(large_enough, merged_order, "left").where(
         F.col("is_large_enough") | (F.col("total_cost") >= F.col("moq_value"))
     )
     best = (

@@ -15,7 +15,7 @@ from shelfline.models.logistic import Features, fit_logistic
 from shelfline.operators.frames import annotate, stack
 from shelfline.operators.inventory import is_stockout
 from shelfline.sources.schemas import POSITION
-from shelfline.sources.storage import checkpointed
+from shelfline.sources.storage import materialized
 
 _WEEK = 7
 
@@ -107,7 +107,7 @@ def stockout_risk(
     The model learns from Mondays whose whole following week lies before the cutoff.
     """
     sourced = annotate(_mondays(snapshots, sales), products, "product_id", "supplier_id")
-    mondays = checkpointed(annotate(sourced, suppliers, "supplier_id", "lead_time_days"))
+    mondays = materialized(annotate(sourced, suppliers, "supplier_id", "lead_time_days"))
     features = _features()
     model = fit_logistic(mondays.where(F.date_add("snapshot_date", _WEEK) < cutoff), "ran_out", features)
     return mondays.where(Period(cutoff, last_day).covers("snapshot_date")).select(

@@ -34,11 +34,6 @@ def annotate(facts: DataFrame, dimension: DataFrame, key: str, *columns: Column
     return facts.join(dimension.select(key, *columns), key, "left")
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Count a narrow, checkpointed frame, whose size Spark does not know, and mark it for broadcast if it is small."""
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
-
-
 def salted_join(
     facts: DataFrame, summary: DataFrame, keys: Sequence[str], salt_by: Column | str, rows_per_lane: int = 50_000
 ) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.frames import broadcast_if_small
-from shelfline.sources.storage import checkpointed
+from shelfline.sources.storage import materialized
 
 Order = Sequence[Column | str]
 
@@ -28,9 +27,9 @@ def number_rows(
     Each further `new_name="column"` adds that column's sum over the row's group, at no extra pass.
     """
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    # The slice boundaries come from a sample. The checkpoint fixes them, so that the slice totals and the rows
+    # The slice boundaries come from a sample. Storing the rows fixes them, so that the slice totals and the rows
     # agree even when tasks are run again.
-    rows = checkpointed(frame.orderBy(*within, *order_by).withColumns(marks))
+    rows = materialized(frame.orderBy(*within, *order_by).withColumns(marks))
     slices = rows.groupBy(*within, "_slice").agg(
         F.count("*").alias("_rows"),
         F.min("_serial").alias("_first"),
@@ -44,8 +43,8 @@ def number_rows(
         (rows_before + 1 - F.col("_first")).alias("_shift"),
         *[F.sum(sum_name).over(group).alias(sum_name) for sum_name in group_sums],
     )
-    # Without groups there is just one shift per shuffle partition.
-    shifts = broadcast_if_small(checkpointed(shifts)) if within else F.broadcast(shifts)
+    # Without groups there is just one shift per shuffle partition. With groups, their stored size decides.
+    shifts = materialized(shifts) if within else F.broadcast(shifts)
     return rows.join(shifts, [*within, "_slice"], "left").select(
         *frame.columns, (F.col("_serial") + F.col("_shift")).alias(name), *group_sums
     )

@@ -75,6 +75,7 @@ class MergeTable:
             self.replace(combine(empty_frame(self.spark, self.columns), changes))
             return
         with persisted(changes):
+            # One value per month or hash bucket. As literals they prune the scan before it starts.
             touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
             stored = _scan(self.spark, self.path, self.columns).where(F.col("part").isin(touched)).drop("part")
             self._write(combine(stored, changes), f"{self.path}.staging")
@@ -123,6 +124,7 @@ class BatchLog:
         """The rows of earlier batches on the days that occur in another frame."""
         if batch_id == 0:
             return empty_frame(self.spark, self.columns)
+        # One row per calendar day. As literals they prune folders and row groups.
         days = on_days_of.select(self.day, by_month(self.day)).distinct().collect()
         on_those_days = F.col(self.day).isin([day for day, _ in days]) & F.col("part").isin({part for _, part in days})
         return self._rows_where((F.col("batch") < batch_id) & on_those_days)

@@ -65,12 +65,14 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute the frame once into the shared folder, where it outlives any executor."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+def materialized(frame: DataFrame) -> DataFrame:
+    """Compute the frame once into the shared folder, where it outlives any executor, and return a scan of it.
+
+    Parquet takes less room than a checkpoint's rows, and tells Spark the frame's true size when it plans joins.
+    """
+    path = new_run_folder(frame.sparkSession, "shelfline-step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -12,9 +12,11 @@ from shelfline import Period, Tables
 from shelfline.jobs import dataset, planning, reporting, transfer
 from shelfline.jobs.workspace import Workspace
 from shelfline.operators.opportunities import SCENARIOS
+from shelfline.plans.reports import BASELINE_METRICS_SQL, baseline_metrics
 from shelfline.plans.transfers import SALES_CORRECTIONS_UPSERT_SQL
 from shelfline.sources.files import read_csv, read_parquet, write_csv, write_parquet
-from shelfline.sources.schemas import DATASET_TABLES
+from shelfline.sources.landing import COLUMN_ALIASES, FILE_ALIASES
+from shelfline.sources.schemas import DATASET_TABLES, SCHEMAS
 from tests.builders import add_file, data_folder, day, values
 from tests.comparison import assert_matches_sql
 
@@ -119,6 +121,25 @@ def test_loading_prefers_parquet_skips_missing_tables_and_can_be_repeated(spark,
         assert workspace.outputs.read(name).count() == originals.read(name).count()
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_data_set_exported_by_pandas_loads_and_gives_the_same_metrics(spark, sample_dir, tmp_path, file_format):
+    originals = Tables(spark, sample_dir)
+    loose_types = {"decimal": "float64", "date": "datetime64[ns]", "integer": "Int64", "long": "Int64"}
+    for name in DATASET_TABLES:
+        types = {field.name: loose_types.get(field.dataType.typeName(), object) for field in SCHEMAS[name]}
+        short_names = {full: short for short, full in COLUMN_ALIASES.get(name, {}).items()}
+        exported = pq.read_table(f"{sample_dir}/{name}.parquet").to_pandas().astype(types).rename(columns=short_names)
+        getattr(exported, f"to_{file_format}")(tmp_path / f"{FILE_ALIASES.get(name, name)}.{file_format}", index=False)
+
+    workspace = Workspace(spark, str(tmp_path), str(tmp_path / "loaded"))
+    transfer.load_landing_folder(workspace, database=f"from_{file_format}")
+    for name in DATASET_TABLES:
+        # In CSV, pandas writes an empty string just as it writes a null.
+        delivered = originals.read(name).replace("", None) if file_format == "csv" else originals.read(name)
+        assert all_rows(workspace.outputs.read(name)) == all_rows(delivered)
+    assert_matches_sql(baseline_metrics(spark, workspace.output_dir), BASELINE_METRICS_SQL, sample_dir)
+
+
 def test_bad_lines_are_quarantined_with_their_text_and_a_rerun_replaces_them(spark, tmp_path):
     lines = [{"line_id": 1, "line_text": "2025-01-01,P1,W1,2,1.50,1,"}, {"line_id": 2, "line_text": "cut,off"}]
     workspace = Workspace(spark, data_folder(tmp_path / "in", sales_csv_lines=lines), str(tmp_path / "out"))
