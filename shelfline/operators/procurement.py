@@ -155,10 +155,10 @@ def discount_near_misses(orders: DataFrame, suppliers: DataFrame, floor: float =
 
 def near_miss_histogram(near_misses: DataFrame, from_pct: int = 80) -> DataFrame:
     """Near misses per whole percent of the threshold reached, from `from_pct` to 99, empty bins included."""
-    reached = F.expr("100 * units_ordered div nullif(threshold, 0)").cast("int").alias("from_pct")
+    reached = F.expr("100 * units_ordered div nullif(threshold, 0)").alias("from_pct")
     counts = near_misses.groupBy(reached).agg(F.count("*").alias("order_count"))
-    bins = near_misses.sparkSession.range(from_pct, 100, numPartitions=1)
-    return bins.select(F.col("id").cast("int").alias("from_pct")).join(counts, "from_pct", "left").fillna(0)
+    bins = near_misses.sparkSession.range(from_pct, 100, numPartitions=1).toDF("from_pct")
+    return bins.join(counts, "from_pct", "left").fillna(0).withColumn("from_pct", F.col("from_pct").cast("int"))
 
 
 def discount_top_up(

@@ -98,7 +98,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             order_id=[f"O{number}"],
             order_date=[placed],
             supplier_id=any_supplier,
-            units_ordered=[1, 15, 16, 17, 19, 20, 79, 80, 85, 100],
+            units_ordered=[-17, 1, 15, 16, 17, 19, 20, 79, 80, 85, 100, 3 * 10**9],
             total_cost=[0, 20, 100, 100.01],
             shipping_cost=[None, 0, 5, 5, 7.5],
             total_cost_with_shipping=[None, 105],
@@ -162,13 +162,13 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
                 start_date=[*DAYS, date(2020, 1, 1), date(2030, 1, 1)],
                 category=["ALL", "all", "ALL,Mice", "Mice,Mice", "Laptops, Mice", "Laptops,Tablets,", "Webcams"],
                 multiplier=[0, 0.5, 1.25, 2.5],
-                duration_days=[0, 0, 1, 4, 40, 400],
+                duration_days=[-3, 0, 0, 1, 4, 40, 400],
                 description=[None, "", "x"],
             )
             for number in range(25)
         ],
         "stock_positions": [
-            position | one_of(opening_units=[None, 0, 3, 60], demand_weight=[0, 1, 1, 2, 3])
+            position | one_of(opening_units=[None, -7, 0, 3, 60], demand_weight=[0, 1, 1, 2, 3])
             for position in positions[:-2]
         ],
         "daily_sales": with_repeats([sale(*key) for key in traded(0.3) + traded(0.05)]),
