@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import Period, each_day
+from shelfline.functions.dates import Period, each_day, week_of
 from shelfline.functions.demand_factors import DAYS_PER_YEAR
 from shelfline.functions.measures import percent_of_rows, ratio, total
 from shelfline.operators.demand import event_factors
@@ -32,8 +32,8 @@ _CALENDAR_PENALTY = 25.0
 _TREND_PENALTY = 100.0
 _EVENT_PENALTY = 10.0
 
-_MAX_STEPS = 50
-_TOLERANCE = 1e-10
+_MAX_STEPS = 500
+_TOLERANCE = 1e-9
 
 
 def _fit_shape(days: pd.DataFrame) -> pd.DataFrame:
@@ -54,21 +54,29 @@ def _fit_shape(days: pd.DataFrame) -> pd.DataFrame:
         step = np.linalg.solve((past.T * fitted) @ past + penalty, past.T @ (units - fitted) - penalty @ weights)
         # Newton steps are shortened so that one freak day cannot make the exponential overflow.
         weights += step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < _TOLERANCE:
+        if np.abs(past @ step).max() < _TOLERANCE:
             break
+    else:
+        raise ArithmeticError(f"The demand shape of {days['category'].iloc[0]} did not converge")
     return days[["category", "plan_date"]].assign(shape=np.exp(offset + design @ weights).clip(min=1e-12))
 
 
 def _category_shapes(history: DataFrame, events: DataFrame, cutoff: date, horizon: Period) -> DataFrame:
-    """Each category's shape on every day from its first sale to the horizon's end. A task sees one row per day."""
+    """Each category's shape on every day from its first sale to the horizon's end. A task sees one row per day.
+
+    A day without sales counts as 0, unless nothing at all was sold in its week: that is a gap in the records.
+    """
     totals = materialized(history.groupBy("category", "plan_date").agg(F.sum("demand").alias("units")))
     span = Period(totals.agg(F.min("plan_date")).first()[0] or cutoff, horizon.end)
+    on_record = totals.select(week_of("plan_date").alias("recorded_week")).distinct()
+    is_observed = F.col("recorded_week").isNotNull() & (F.col("plan_date") <= cutoff)
     days = (
         totals.groupBy("category")
         .agg(F.min("plan_date").alias("first_sale"))
         .select("category", each_day("first_sale", F.lit(horizon.end)).alias("plan_date"))
         .join(totals, ["category", "plan_date"], "left")
-        .withColumn("units", F.when(F.col("plan_date") <= cutoff, F.coalesce("units", F.lit(0.0))))
+        .join(on_record, week_of("plan_date") == F.col("recorded_week"), "left")
+        .select("category", "plan_date", F.when(is_observed, F.coalesce("units", F.lit(0.0))).alias("units"))
     )
     return materialized(
         event_factors(days, events, span, decay=0.0)

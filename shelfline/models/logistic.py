@@ -1,5 +1,6 @@
 """Learning a probability with Spark ML, and judging it on held-out rows."""
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -14,8 +15,7 @@ from shelfline.sources.storage import persisted
 
 Features = Mapping[str, Column]
 
-# With fewer examples than this of either outcome, features would only fit noise.
-_MIN_EXAMPLES = 10
+log = logging.getLogger(__name__)
 
 # Held-out rows are ranked in bins this wide in log-odds, so the ranking needs no sort of the rows themselves.
 _BIN_WIDTH = 0.001
@@ -43,7 +43,7 @@ def log_odds(chance: Column, margin: float = 1e-9) -> Column:
 def fit_logistic(examples: DataFrame, outcome: str, features: Features) -> LogisticModel:
     """Fit a lightly regularised logistic regression of a boolean column on non-null features.
 
-    With too few examples the model is just their smoothed rate.
+    If only one outcome occurs or no feature varies, there is nothing to learn: the model is the smoothed rate.
     """
     values = [feature.cast("double").alias(name) for name, feature in features.items()]
     with persisted(examples.select(F.col(outcome).cast("double").alias("label"), *values)) as table:
@@ -51,7 +51,8 @@ def fit_logistic(examples: DataFrame, outcome: str, features: Features) -> Logis
         profile = table.agg(F.count("*").alias("rows"), total("label").alias("positives"), *varying).first()
         positives, negatives = profile["positives"], profile["rows"] - profile["positives"]
         names = [name for name in features if profile[name]]
-        if not names or min(positives, negatives) < _MIN_EXAMPLES:
+        if not (names and positives and negatives):
+            log.warning("Nothing tells the examples of %s apart, so all rows get the same risk", outcome)
             return LogisticModel(math.log((positives + 1) / (negatives + 1)), {})
         learner = GeneralizedLinearRegression(family="binomial", regParam=1 / min(positives, negatives), tol=1e-4)
         fitted = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(table))
@@ -59,7 +60,10 @@ def fit_logistic(examples: DataFrame, outcome: str, features: Features) -> Logis
 
 
 def ranking_quality(scored: DataFrame, outcome: str, risk: str) -> DataFrame:
-    """One row on the rows with a known outcome: the area under the ROC curve, and mean risk beside the true share."""
+    """One row on the rows with a known outcome: the area under the ROC curve, and mean risk beside the true share.
+
+    `constant_risk` flags a model that could learn nothing, as when its examples held only one outcome.
+    """
     positives, negatives = F.col("positives"), F.col("negatives")
     ranked_below = F.sum(negatives).over(Window.orderBy("bin")) - negatives / 2
     rows = total(positives + negatives)
@@ -70,6 +74,8 @@ def ranking_quality(scored: DataFrame, outcome: str, risk: str) -> DataFrame:
             F.count_if(outcome).alias("positives"),
             F.count_if(~F.col(outcome)).alias("negatives"),
             F.sum(risk).alias("risk"),
+            F.min(risk).alias("lowest"),
+            F.max(risk).alias("highest"),
         )
         .withColumn("pairs_in_order", positives * ranked_below)
         .agg(
@@ -77,5 +83,6 @@ def ranking_quality(scored: DataFrame, outcome: str, risk: str) -> DataFrame:
             ratio(F.sum(positives), rows).alias("true_share"),
             ratio(F.sum("risk"), rows).alias("mean_risk"),
             ratio(F.sum("pairs_in_order"), F.sum(positives).cast("double") * F.sum(negatives)).alias("roc_auc"),
+            (F.min("lowest") == F.max("highest")).alias("constant_risk"),
         )
     )

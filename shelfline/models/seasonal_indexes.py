@@ -20,7 +20,7 @@ from shelfline.session import send_with_tasks
 send_with_tasks(__name__)
 
 _MONTHS, _WEEKDAYS = 12, 7
-_TOLERANCE = 1e-14
+_TOLERANCE = 1e-13
 _MAX_STEPS = 1_000
 
 
@@ -45,6 +45,8 @@ def _fit(totals: np.ndarray, day_counts: np.ndarray) -> np.ndarray:
         previous, weekdays = weekdays, matching(totals[:, _MONTHS:], months @ day_counts)
         if np.allclose(weekdays, previous, rtol=_TOLERANCE, atol=0):
             break
+    else:
+        raise ArithmeticError("The seasonal indexes did not converge; fit them on a period of whole months")
     month_mean, weekday_mean = months.mean(axis=1, keepdims=True), weekdays.mean(axis=1, keepdims=True)
     return np.hstack([month_mean * weekday_mean, months / month_mean, weekdays / weekday_mean])
 

@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline import Tables
+from shelfline import Period, Tables
 from shelfline.jobs import learning
 from shelfline.jobs.workspace import Workspace
-from shelfline.models.forecast import forecast_demand
+from shelfline.models import forecast as forecasting
+from shelfline.models import seasonal_indexes
+from shelfline.models.forecast import forecast_accuracy, forecast_demand, with_actuals
 from shelfline.models.late_delivery import late_delivery_risk
 from shelfline.models.logistic import fit_logistic, ranking_quality
 from shelfline.models.stockout import stockout_risk
@@ -150,6 +152,29 @@ def test_a_model_without_both_outcomes_is_the_smoothed_rate(spark):
     examples, features = spark.range(98).withColumn("happened", F.lit(False)), {"size": F.col("id")}
     chance = fit_logistic(examples, "happened", features).probability(features)
     assert examples.select(chance).first()[0] == pytest.approx(0.01)
+    assert ranking_quality(examples.withColumn("risk", chance), "happened", "risk").first().constant_risk
+
+
+def test_three_positive_examples_are_enough_to_rank_rows(spark):
+    examples, features = spark.range(1_000).withColumn("happened", F.col("id") >= 997), {"size": F.col("id")}
+    scored = examples.withColumn("risk", fit_logistic(examples, "happened", features).probability(features))
+    assert ranking_quality(scored, "happened", "risk").first().roc_auc > 0.95
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, sample_dir, monkeypatch):
+    for module, query in [(forecasting, models.demand_forecast), (seasonal_indexes, models.seasonal_index_fit)]:
+        monkeypatch.setattr(module, "_MAX_STEPS", 1)
+        with pytest.raises(Exception, match="did not converge"):
+            query(spark, sample_dir).collect()
+
+
+def test_stray_sales_of_years_ago_do_not_spoil_the_forecast(spark, data_root):
+    tables, cutoff = Tables(spark, str(data_root / "sf0.01")), date(2024, 12, 1)
+    one_per_category = tables.products.groupBy("category").agg(F.min("product_id").alias("product_id")).drop("category")
+    strays = one_per_category.withColumns({"sale_date": F.lit(date(2014, 1, 2)), "units_sold": F.lit(1)})
+    sales = tables.sales.unionByName(strays, allowMissingColumns=True)
+    forecast = forecast_demand(sales, tables.products, tables.events, cutoff)
+    assert forecast_accuracy(with_actuals(forecast, sales, Period.after(cutoff, 30))).first().error_ratio < 0.7
 
 
 def test_ranking_quality_equals_the_share_of_pairs_in_order(spark):
