@@ -5,31 +5,43 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import Period
 from shelfline.functions.measures import ratio, total
-from shelfline.models.forecast import forecast_demand
+from shelfline.models.forecast import LEVEL_HALF_LIFE_DAYS, forecast_demand
 from shelfline.operators.frames import annotate, salted_join
 from shelfline.operators.inventory import latest_snapshots
+from shelfline.operators.ledger import with_stock_on
+from shelfline.operators.procurement import distinct_orders
 from shelfline.sources.schemas import POSITION
 from shelfline.sources.storage import materialized
 from shelfline.sources.tables import Tables
 
-# A product's forecast is split over its warehouses as its sales were in this many days.
-DEMAND_SHARE_DAYS = 91
-
 
 def demand_until(day: Column) -> Column:
     """A position's expected demand in the first `day` days after today."""
     return F.col("share") * F.get("cumulative", day - 1)
 
 
+def supply_until(day: Column) -> Column:
+    """A position's stock and the open orders that are due in the first `day` days after today."""
+    due = F.filter("incoming", lambda order: order["due_day"] <= day)
+    return F.coalesce(F.aggregate(due, "stock", lambda so_far, order: so_far + order["units"]), "stock")
+
+
+def worst_gap_until(day: Column) -> Column:
+    """The most by which demand is ahead of supply in the first `day` days. If positive, so many units are lost."""
+    return F.array_max(F.slice("gaps", 1, day))
+
+
 def freight_per_unit() -> Column:
     """What a supplier charges to ship one unit; 0 if the weight or the supplier is unknown."""
     return F.coalesce((F.col("weight_kg") * F.col("shipping_cost_per_kg")).cast("double"), F.lit(0.0))
 
 
 def _outlook(tables: Tables, today: date, days: int) -> DataFrame:
-    """For each position that still sells: its share of the product's cumulative forecast, and the dispersion."""
+    """For each position that has ever sold: its share of the product's cumulative forecast, and the dispersion.
+
+    The share is that of all the product's sales, which count less the older they are, just as in the forecast.
+    """
     so_far = F.sum("forecast_units").over(Window.partitionBy("product_id").orderBy("forecast_date"))
     forecasts = (
         forecast_demand(tables.sales, tables.products, tables.events, today, days)
@@ -41,11 +53,11 @@ def _outlook(tables: Tables, today: date, days: int) -> DataFrame:
         )
         .dropna(subset="dispersion")
     )
+    weight = F.pow(F.lit(0.5), F.datediff(F.lit(today), "sale_date") / LEVEL_HALF_LIFE_DAYS)
     recent = (
-        tables.sales.where(Period.ending(today, DEMAND_SHARE_DAYS).covers("sale_date"))
+        tables.sales.where((F.col("sale_date") <= today) & (F.col("units_sold") > 0))
         .groupBy(*POSITION)
-        .agg(F.sum("units_sold").alias("sold"))
-        .where(F.col("sold") > 0)
+        .agg(F.sum(weight * F.col("units_sold")).alias("sold"))
     )
     products = recent.groupBy("product_id").agg(F.sum("sold").alias("product_sold")).join(forecasts, "product_id")
     return salted_join(recent, products, ["product_id"], "warehouse_id").select(
@@ -53,6 +65,31 @@ def _outlook(tables: Tables, today: date, days: int) -> DataFrame:
     )
 
 
+def _with_open_orders(positions: DataFrame, orders: DataFrame, today: date, late_days: int) -> DataFrame:
+    """Add the list `incoming` of units by due_day, counted from today.
+
+    An overdue order may have been cancelled. It is expected in `late_days`, and only as far as the latest snapshot
+    shows more units on order than the other orders explain.
+    """
+    is_open = (F.col("order_date") <= today) & F.coalesce(F.col("arrival_date") > today, F.lit(True))
+    due_day, units = F.col("due_day"), F.col("units")
+    days_to_go = F.greatest(F.datediff("order_date", F.lit(today)) + F.col("lead_time_expected"), F.lit(0))
+    open_orders = (
+        distinct_orders(orders.where(is_open), *POSITION, "order_date", "lead_time_expected", "units_ordered")
+        .groupBy(*POSITION, days_to_go.alias("due_day"))
+        .agg(F.sum("units_ordered").alias("units"))
+        .groupBy(*POSITION)
+        .agg(
+            F.collect_list(F.when(due_day > 0, F.struct(due_day, units))).alias("incoming"),
+            total(F.when(due_day > 0, units)).alias("not_yet_due"),
+            total(F.when(due_day == 0, units)).alias("overdue"),
+        )
+    )
+    confirmed = F.least("overdue", F.greatest(F.col("units_on_order") - F.col("not_yet_due"), F.lit(0)))
+    belated = F.struct(F.lit(late_days).alias("due_day"), confirmed.alias("units"))
+    return positions.join(open_orders, POSITION, "left").withColumn("incoming", F.concat("incoming", F.array(belated)))
+
+
 def _with_ceilings(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
     """The positions that want stock, with the most each may hold if the warehouse is to keep all its limits.
 
@@ -65,7 +102,7 @@ def _with_ceilings(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
         "max_weight_kg": F.col("weight_kg").cast("double"),
     }
     loads = positions.groupBy("warehouse_id").agg(
-        *[total(F.col("supply") * size).alias(f"{limit}_held") for limit, size in taken_per_unit.items()],
+        *[total(F.col("held") * size).alias(f"{limit}_held") for limit, size in taken_per_unit.items()],
         *[total(F.col("wanted") * size).alias(f"{limit}_wanted") for limit, size in taken_per_unit.items()],
     )
     free_per_wanted = [ratio(F.col(limit) - F.col(f"{limit}_held"), f"{limit}_wanted") for limit in taken_per_unit]
@@ -79,39 +116,47 @@ def _with_ceilings(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
-def replenishment_needs(tables: Tables, today: date, wait_days: int) -> DataFrame:
-    """The positions that would run out if they ordered from their usual supplier only after `wait_days`.
+def replenishment_needs(tables: Tables, today: date, wait_days: int, late_days: int) -> DataFrame:
+    """The positions that would run out before `horizon`, the day on which an order placed after `wait_days` arrives.
 
-    `supply` is the latest count plus what is on order, which is taken to arrive in time.
-    `wanted` is the forecast demand of the product's supply target, and `ceiling` the most the position may hold.
-    `usual_cost` is the catalog cost plus the usual freight.
+    `stock` is the latest count, carried forward over the `count_age_days` since. Open orders join it on their due
+    days, and `supply` is the stock with all of them. `gaps` says for each day how far demand is ahead of supply.
+    `wanted` is the forecast demand of the product's supply target, or just what bridges the wait for an open order.
+    `ceiling` is the most the position may hold, and `usual_cost` the catalog cost plus the usual freight.
 
     Only known products in known warehouses are listed, but all stock takes up room.
     """
     longest_lead = max(tables.suppliers.agg(F.max("lead_time_days")).first()[0] or 1, 1)
     forecast_days = wait_days + longest_lead
     counted = tables.snapshots.where(F.col("snapshot_date") <= today).dropna(subset="units_on_hand")
-    stocked = latest_snapshots(counted).join(tables.products, "product_id", "left")
+    counts = materialized(latest_snapshots(counted.drop("reorder_point", "stockout")))
+    current = with_stock_on(counts, tables.orders, tables.sales, today)
+    stocked = _with_open_orders(current, tables.orders, today, late_days).join(tables.products, "product_id", "left")
 
-    supply = F.greatest("units_on_hand", F.lit(0)) + F.greatest("units_on_order", F.lit(0))
-    next_delivery = wait_days + F.greatest(F.coalesce("lead_time_days", F.lit(longest_lead)), F.lit(1))
+    horizon = wait_days + F.greatest(F.coalesce("lead_time_days", F.lit(longest_lead)), F.lit(1))
+    days = F.sequence(F.lit(1), F.lit(forecast_days))
+    supply = supply_until(F.lit(float("inf")))
     rate = demand_until(F.lit(forecast_days)) / forecast_days
-    standard_units = F.ceil(rate * F.greatest("supply_days_target", F.lit(1)))
+    shortage = worst_gap_until(horizon)
+    is_bridged = F.get("gaps", horizon - 1) < shortage
+    units = F.ceil(F.when(is_bridged, shortage).otherwise(rate * F.greatest("supply_days_target", F.lit(1))))
+    # Where the snapshot and the orders disagree, the larger figure takes up room.
+    held = F.greatest(supply, F.greatest("units_on_hand", F.lit(0)) + F.col("units_on_order"))
     positions = (
         annotate(stocked, tables.suppliers, "supplier_id", "lead_time_days", "shipping_cost_per_kg")
         .join(_outlook(tables, today, forecast_days), POSITION, "left")
+        .withColumn("gaps", F.transform(days, lambda day: demand_until(day) - supply_until(day)))
         .select(
             *POSITION,
-            "share",
-            "cumulative",
-            "dispersion",
-            "unit_price",
-            "unit_cost",
-            "weight_kg",
+            *["share", "cumulative", "dispersion", "stock", "incoming", "gaps", "unit_price", "unit_cost", "weight_kg"],
             (F.col("unit_cost") + freight_per_unit()).alias("usual_cost"),
+            F.datediff(F.lit(today), "snapshot_date").alias("count_age_days"),
+            horizon.alias("horizon"),
             supply.alias("supply"),
+            held.alias("held"),
             rate.alias("daily_demand"),
-            F.when(demand_until(next_delivery) > supply, standard_units).otherwise(0).alias("wanted"),
+            is_bridged.alias("awaits_delivery"),
+            F.when(shortage > 0, units).otherwise(0).alias("wanted"),
         )
     )
     return materialized(_with_ceilings(materialized(positions), tables.warehouses).drop("unit_cost"))

@@ -2,7 +2,7 @@
 
 Every position that is about to run low gets a list of *options*: each supplier that offers the product, on each
 weekly ordering day, with the standard quantity or the one that earns the volume discount. An option costs what
-it spends beyond the usual terms, plus holding, plus the margin expected to be lost before it arrives. Each
+it spends beyond the usual terms, plus holding, plus the margin still expected to be lost. Each
 position takes its cheapest option, within three constraints that tie positions together:
 
 - Capacity. A warehouse's limits are shared out as ceilings on each position's stock, and an option must fit
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.measures import money_total, total
 from shelfline.models.late_delivery import delivered_before, delivery_records, supplier_late_rate
-from shelfline.models.needs import demand_until, freight_per_unit, replenishment_needs
+from shelfline.models.needs import demand_until, freight_per_unit, replenishment_needs, supply_until, worst_gap_until
 from shelfline.operators.frames import enrich, spread, stack
 from shelfline.operators.ordering import PRICE_TERMS, landed_cost, net_unit_cost
 from shelfline.sources.schemas import POSITION
@@ -63,24 +63,31 @@ def product_offers(tables: Tables, today: date) -> DataFrame:
     return enrich(prices, tables.suppliers.join(records, "supplier_id", "left"), "supplier_id", *terms)
 
 
-def _expected_shortfall(day: Column) -> Column:
-    """The units by which demand until `day` is expected to exceed supply, taking its error to be logistic."""
-    demand = demand_until(day)
-    excess, scale = demand - F.col("supply"), F.sqrt(3 * F.col("dispersion") * demand) / F.pi() + 1e-9
+def _expected_shortfall(day: Column, extra_units: Column | int = 0) -> Column:
+    """The units expected to be lost until `day`, taking the error of the forecast to be logistic."""
+    excess = worst_gap_until(day) - extra_units
+    scale = F.sqrt(3 * F.col("dispersion") * demand_until(day)) / F.pi() + 1e-9
     return F.greatest(excess, F.lit(0.0)) + scale * F.log1p(F.exp(-F.abs(excess) / scale))
 
 
 def order_options(needs: DataFrame, offers: DataFrame, today: date, settings: PlanSettings) -> DataFrame:
-    """Every priced order line that a position could place and that fits under its ceiling, with its `cost`."""
+    """Every priced order line that a position could place and that fits under its ceiling, with its `cost`.
+
+    A line is no option if it comes after an open order has ended the shortage, or costs more to hold than it sells for.
+    """
     arrival = F.col("order_day") + F.greatest("lead_time_days", F.lit(1))
-    left_on_arrival = F.greatest(F.col("supply") - demand_until(arrival - 1), F.lit(0.0))
-    fitting = F.floor(F.col("ceiling") - left_on_arrival)
+    lost_before = F.greatest(worst_gap_until(arrival - 1), F.lit(0.0))
+    left_on_arrival = lost_before - F.get("gaps", arrival - 2)
+    still_to_come = F.col("supply") - supply_until(arrival - 1)
+    fitting = F.floor(F.col("ceiling") - left_on_arrival - still_to_come)
+    comes_in_time = worst_gap_until(F.greatest("horizon", arrival)) > lost_before
     standard = F.greatest(F.least("wanted", "fitting"), "moq_units", F.lit(1))
     quantities = F.array_distinct(F.array(standard, F.greatest(standard, "volume_discount_threshold_units")))
 
     units, punctual = F.col("units_ordered"), F.col("on_time_chance")
     lost_if_punctual, lost_if_late = (_expected_shortfall(arrival - 1 + delay) for delay in (0, settings.late_days))
-    lost = punctual * lost_if_punctual + (1 - punctual) * lost_if_late
+    lost_waiting = punctual * lost_if_punctual + (1 - punctual) * lost_if_late
+    lost = F.greatest(lost_waiting, _expected_shortfall(F.col("horizon"), units))
     margin = F.greatest(F.col("unit_price") - F.col("usual_cost"), F.lit(0.0))
     saving = units * (F.col("usual_cost") - net_unit_cost(units).cast("double") - freight_per_unit())
     # The new units wait until the older ones are sold, and then leave at an even pace.
@@ -90,9 +97,11 @@ def order_options(needs: DataFrame, offers: DataFrame, today: date, settings: Pl
     return (
         spread(needs.join(offers, "product_id"), *POSITION)
         .withColumn("order_day", F.explode(F.lit([1 + 7 * week for week in range(settings.weeks)])))
-        .withColumns({"left_on_arrival": left_on_arrival, "fitting": fitting, "expected_lost_units": lost})
+        .where(comes_in_time)
+        .withColumns({"left_on_arrival": left_on_arrival, "fitting": fitting})
         .withColumn("units_ordered", F.explode(quantities))
-        .where(units <= F.col("fitting"))
+        .where((units <= F.col("fitting")) & (holding < units * F.col("unit_price")))
+        .withColumn("expected_lost_units", lost)
         .select(
             *POSITION,
             "supplier_id",
@@ -151,16 +160,25 @@ def coordinated_order_plan(
 ) -> DataFrame:
     """One row per position that needs stock, planned from `today` on, by default the newest snapshot date.
 
-    `saving` is against the catalog cost and usual freight. A position for which nothing fits the warehouse and
-    the suppliers' minimums stays in the plan with `is_planned` false, for a buyer to look at.
+    `saving` is against the catalog cost and usual freight. A position without an option stays in the plan with
+    `is_planned` false and all its `expected_lost_units`, for a buyer to look at. `awaits_delivery` marks those whose
+    shortage ends with an open order, which may be worth chasing, and `count_age_days` those due for a new count.
     """
     today = today or tables.snapshots.agg(F.max("snapshot_date")).first()[0] or date.today()
-    needs = replenishment_needs(tables, today, wait_days=7 * settings.weeks + settings.late_days)
+    needs = replenishment_needs(tables, today, 7 * settings.weeks + settings.late_days, settings.late_days)
     lines = choose_orders(order_options(needs, product_offers(tables, today), today, settings), settings.on_time_target)
-    return (
-        needs.select(*POSITION, F.col("supply").alias("units_available"), "daily_demand")
-        .join(lines, POSITION, "left")
-        .withColumn("is_planned", F.col("supplier_id").isNotNull())
+    described = needs.select(
+        *POSITION,
+        F.col("stock").alias("units_on_hand"),
+        F.col("supply").alias("units_available"),
+        *["count_age_days", "daily_demand", "awaits_delivery"],
+        _expected_shortfall(F.col("horizon")).alias("lost_without_order"),
+    )
+    return described.join(lines, POSITION, "left").withColumns(
+        {
+            "expected_lost_units": F.coalesce("expected_lost_units", "lost_without_order"),
+            "is_planned": F.col("supplier_id").isNotNull(),
+        }
     )
 
 
@@ -174,6 +192,7 @@ def plan_summary(plan: DataFrame, settings: PlanSettings = PlanSettings()) -> Da
         money_total("shipping_cost").alias("shipping_cost"),
         total("saving").alias("saving"),
         total("expected_lost_units").alias("expected_lost_units"),
+        total("lost_without_order").alias("lost_without_orders"),
         on_time.alias("expected_on_time"),
         (on_time >= settings.on_time_target).alias("on_time_target_met"),
     )

@@ -4,12 +4,14 @@ Movements are summed per position and day before any window sees them, so a wind
 day. Only days with movements are shuffled; the quiet days between them are filled in at the very end.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfline.defaults import HISTORY
 from shelfline.functions.dates import Period, each_day
-from shelfline.functions.measures import money, ratio
+from shelfline.functions.measures import money, ratio, total
 from shelfline.operators.day_blocks import BLOCK_DAYS, pack_days, unpack_days
 from shelfline.operators.frames import enrich, spread, stack
 from shelfline.operators.procurement import distinct_orders
@@ -30,14 +32,35 @@ def _fill_quiet_days(changes: DataFrame, name: str, period: Period) -> DataFrame
     return changes.withColumn("until", until).withColumn(name, each_day("day", "until"))
 
 
+def _demand(sales: DataFrame) -> DataFrame:
+    return sales.select(*POSITION, F.col("sale_date").alias("day"), F.col("units_sold").alias("demand_units"))
+
+
 def _movements(orders: DataFrame, sales: DataFrame) -> DataFrame:
     """Receipts and demand as dated rows. An order without an arrival date never arrives."""
     arrived = orders.where(F.col("arrival_date").isNotNull())
     receipts = distinct_orders(arrived, *POSITION, "arrival_date", "units_ordered").select(
         *POSITION, F.col("arrival_date").alias("day"), F.col("units_ordered").alias("received_units")
     )
-    demand = sales.select(*POSITION, F.col("sale_date").alias("day"), F.col("units_sold").alias("demand_units"))
-    return stack([receipts, demand])
+    return stack([receipts, _demand(sales)])
+
+
+def _daily_flows(positions: DataFrame, movements: DataFrame, period: Period) -> DataFrame:
+    """The sums of the movements' figures on each position's first day and on its days with movements."""
+    flows = movements.drop(*POSITION, "day").columns
+    first_days = positions.select(*POSITION, F.lit(period.start).alias("day"), F.lit(0).alias("demand_units"))
+    dated = stack([first_days, movements.where(period.covers("day"))])
+    blocks = spread(pack_days(dated, POSITION, "day", **dict.fromkeys(flows, F.sum)), *POSITION)
+    return unpack_days(blocks.join(positions, POSITION), "day", *flows).fillna(0, ["opening_units", *flows])
+
+
+def _balance(receipts: str) -> Column:
+    """The stock after each day if it could go negative."""
+    return F.col("opening_units") + F.sum(F.col(receipts) - F.col("demand_units")).over(_so_far())
+
+
+def _deepest_deficit(balance: str) -> Column:
+    return F.greatest(-F.min(balance), F.lit(0))
 
 
 def _stock_changes(positions: DataFrame, orders: DataFrame, sales: DataFrame, period: Period) -> DataFrame:
@@ -47,19 +70,32 @@ def _stock_changes(positions: DataFrame, orders: DataFrame, sales: DataFrame, pe
     the balance as if it could go negative: the units lost so far are the deepest it has been below zero, and
     the stock is the balance plus those units.
     """
-    first_days = positions.select(*POSITION, F.lit(period.start).alias("day"), F.lit(0).alias("demand_units"))
-    movements = stack([first_days, _movements(orders, sales).where(period.covers("day"))])
-    blocks = spread(pack_days(movements, POSITION, "day", received_units=F.sum, demand_units=F.sum), *POSITION)
-    days = unpack_days(blocks.join(positions, POSITION), "day", "received_units", "demand_units")
-    net_flow = F.sum(F.col("received_units") - F.col("demand_units")).over(_so_far())
     lost_so_far, lost_before = (F.greatest(-F.min("balance").over(_so_far(back)), F.lit(0)) for back in (0, 1))
     return (
-        days.fillna(0, ["opening_units", "received_units", "demand_units"])
-        .withColumn("balance", F.col("opening_units") + net_flow)
+        _daily_flows(positions, _movements(orders, sales), period)
+        .withColumn("balance", _balance("received_units"))
         .withColumns({"units_on_hand": F.col("balance") + lost_so_far, "lost_units": lost_so_far - lost_before})
     )
 
 
+def with_stock_on(counts: DataFrame, orders: DataFrame, sales: DataFrame, today: date) -> DataFrame:
+    """Add `stock` to one count per position: the count, or 0 if negative, carried through later movements to today."""
+    counts = counts.withColumn("opening_units", F.greatest("units_on_hand", F.lit(0)))
+    stale = counts.where(F.col("snapshot_date") < today).select(*POSITION, "snapshot_date", "opening_units")
+    carried = (
+        _movements(orders, sales)
+        .join(stale, POSITION)
+        .where((F.col("day") > F.col("snapshot_date")) & (F.col("day") <= today))
+        .groupBy(*POSITION, "opening_units", "day")
+        .agg(*[total(flow).alias(flow) for flow in ("received_units", "demand_units")])
+        .withColumn("balance", _balance("received_units"))
+        .groupBy(*POSITION)
+        .agg((F.max_by("balance", "day") + _deepest_deficit("balance")).alias("stock"))
+    )
+    stock = F.coalesce("stock", "opening_units")
+    return counts.join(carried, POSITION, "left").withColumn("stock", stock).drop("opening_units")
+
+
 def stock_ledger(positions: DataFrame, orders: DataFrame, sales: DataFrame, period: Period = HISTORY) -> DataFrame:
     """Each position's receipts, demand, closing stock and lost units on every day. There are no backorders."""
 
@@ -98,17 +134,25 @@ def late_delivery_losses(
 ) -> DataFrame:
     """The units each catalog product lost, and how many it would have sold had no delivery come after its due day.
 
-    Both ledgers have the same orders and demand. Orders that never arrived stay away in both.
+    One ledger carries both balances, on the same orders and demand. Orders that never arrived stay away in both.
     """
-    due = F.date_add("order_date", "lead_time_expected")
-    by_due_day = F.when(F.col("arrival_date") > due, due).otherwise(F.col("arrival_date"))
-
-    def lost_with(deliveries: DataFrame, name: str) -> DataFrame:
-        changes = _stock_changes(positions, deliveries, sales, period)
-        return changes.groupBy("product_id").agg(F.sum("lost_units").alias(name))
-
-    losses = lost_with(orders, "lost_units").join(
-        lost_with(orders.withColumn("arrival_date", by_due_day), "lost_anyway"), "product_id"
+    arrived = orders.where(F.col("arrival_date").isNotNull())
+    by_due_day = F.least("arrival_date", F.date_add("order_date", "lead_time_expected"))
+    units, is_actual = F.col("units_ordered"), F.col("case") == 0
+    receipts = (
+        distinct_orders(arrived, *POSITION, "order_date", "lead_time_expected", "arrival_date", "units_ordered")
+        .select(*POSITION, units, F.posexplode(F.array("arrival_date", by_due_day)).alias("case", "day"))
+        .withColumns({"received_units": F.when(is_actual, units), "due_units": F.when(~is_actual, units)})
+        .drop("units_ordered", "case")
+    )
+    receipts_of = {"lost_units": "received_units", "lost_anyway": "due_units"}
+    losses = (
+        _daily_flows(positions, stack([receipts, _demand(sales)]), period)
+        .select(*POSITION, *[_balance(flow).alias(f"{flow}_balance") for flow in receipts_of.values()])
+        .groupBy(*POSITION)
+        .agg(*[_deepest_deficit(f"{flow}_balance").alias(loss) for loss, flow in receipts_of.items()])
+        .groupBy("product_id")
+        .agg(*[F.sum(loss).alias(loss) for loss in receipts_of])
     )
     avoidable = F.col("lost_units") - F.col("lost_anyway")
     return enrich(losses, products, "product_id", "unit_price").select(

@@ -3,9 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfline import Tables
+from shelfline import Period, Tables
 from shelfline.models.order_plan import coordinated_order_plan
+from shelfline.operators.frames import stack
+from shelfline.operators.inventory import latest_snapshots
+from shelfline.operators.ledger import stock_ledger
 from shelfline.plans import models
 from tests.builders import data_folder, day
 from tests.comparison import duck
@@ -50,52 +54,73 @@ def test_constraints_hold(spark, data_root, odd_dir, data_set):
         assert planned_share > 0.8 and on_time >= 0.92
 
 
-def test_on_later_demand_the_plan_loses_less_and_pays_less_than_the_reorder_point_rule(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
-    units_lost_before_delivery = """
-        WITH outlook AS (
-            SELECT product_id, warehouse_id, sale_date, arrival_date, lead_time_days, reorder_point_units,
-                   units_available - sum(units_sold) OVER (PARTITION BY product_id, warehouse_id ORDER BY sale_date)
-                       AS balance
-            FROM (SELECT product_id, warehouse_id, sale_date, units_sold FROM daily_sales WHERE sale_date > $today
-                  UNION ALL SELECT product_id, warehouse_id, $today, 0 FROM plan)
-            JOIN plan USING (product_id, warehouse_id)
-            JOIN (FROM products JOIN suppliers USING (supplier_id)) USING (product_id)
-            WHERE is_planned
-        ), ruled AS (
-            SELECT *, min(sale_date + lead_time_days) FILTER (balance <= reorder_point_units)
-                          OVER (PARTITION BY product_id, warehouse_id) AS rule_arrival
-            FROM outlook
-        )
-        SELECT sum(by_plan), sum(by_rule) FROM (
-            SELECT greatest(0, -min(balance) FILTER (sale_date < arrival_date)) AS by_plan,
-                   greatest(0, -min(balance) FILTER (sale_date < rule_arrival)) AS by_rule
-            FROM ruled GROUP BY product_id, warehouse_id
-        )
-    """
-    today = date(2024, 10, 13)
-    with duck(data_dir) as connection:
-        connection.register("plan", coordinated_order_plan(Tables(spark, data_dir), today).toArrow())
-        by_plan, by_rule = connection.execute(units_lost_before_delivery, {"today": today}).fetchone()
-        (saving,) = connection.execute("SELECT sum(saving) FROM plan").fetchone()
+def test_on_later_demand_the_plan_loses_less_and_pays_less_than_the_recorded_orders(spark, data_root):
+    tables, today = Tables(spark, str(data_root / "sf0.1")), date(2024, 10, 13)
+    plan = coordinated_order_plan(tables, today)
+    counts = tables.snapshots.where(F.col("snapshot_date") <= today).where("units_on_hand >= 0")
+    positions = latest_snapshots(counts).withColumnRenamed("units_on_hand", "opening_units")
+    placed_before = tables.orders.where(F.col("order_date") <= today)
+
+    def units_lost(new_orders) -> int:
+        """Over all positions, with the orders that were open arriving on their real days."""
+        days = stock_ledger(positions, stack([placed_before, new_orders]), tables.sales, Period.after(today, 28))
+        return days.agg(F.sum("lost_units")).first()[0]
+
+    # New orders arrive at the quoted lead time on both sides.
+    recorded = tables.orders.where(Period.after(today, 14).covers("order_date"))
+    by_rule = units_lost(recorded.withColumn("arrival_date", F.date_add("order_date", "lead_time_expected")))
+    by_plan = units_lost(plan.where("is_planned"))
+    print(f"Units lost: {by_plan} by the plan, {by_rule} by the recorded orders")
     assert by_plan < by_rule
-    assert saving > 0
+    assert plan.agg(F.sum("saving")).first()[0] > 0
 
 
-def planned_line(spark, folder, *, stock: int, rival: dict, warehouse: dict | None = None, usual: dict | None = None):
+def planned_line(spark, folder, *, stock: int, rival: dict, warehouse=None, usual=None, **changed_tables):
     """The plan for one position that sells 10 a day at a margin of 40, with a rival supplier that asks 10% less."""
     terms = {"reliability_score": 0.95, "lead_time_days": 5, "shipping_cost_per_kg": 0}
     terms |= {"volume_discount_threshold_units": 100_000}
-    tables = data_folder(
-        folder,
-        products=[{"unit_price": 100, "unit_cost": 60}],
-        suppliers=[terms | (usual or {}), terms | {"supplier_id": "S2"} | rival],
-        supplier_quotes=[{"supplier_id": "S2", "alt_unit_cost": 54}],
-        warehouses=[warehouse or {}],
-        daily_sales=[{"sale_date": day(n), "units_sold": 10} for n in range(60)],
-        inventory_snapshots=[{"snapshot_date": day(59), "units_on_hand": stock}],
-    )
-    return coordinated_order_plan(Tables(spark, tables)).first()
+    tables = {
+        "products": [{"unit_price": 100, "unit_cost": 60}],
+        "suppliers": [terms | (usual or {}), terms | {"supplier_id": "S2"} | rival],
+        "supplier_quotes": [{"supplier_id": "S2", "alt_unit_cost": 54}],
+        "warehouses": [warehouse or {}],
+        "daily_sales": [{"sale_date": day(n), "units_sold": 10} for n in range(60)],
+        "inventory_snapshots": [{"snapshot_date": day(59), "units_on_hand": stock}],
+    }
+    return coordinated_order_plan(Tables(spark, data_folder(folder, **tables | changed_tables)), day(59)).first()
+
+
+def open_order(due_in: int) -> list[dict]:
+    return [{"order_date": day(50), "lead_time_expected": 9 + due_in, "units_ordered": 600}] * 2
+
+
+def test_the_wait_for_a_distant_open_order_is_bridged(spark, tmp_path):
+    line = planned_line(spark, tmp_path, stock=0, rival={}, purchase_orders=open_order(due_in=45))
+    assert (line.order_date, line.arrival_date, line.units_available) == (day(60), day(65), 600)
+    assert line.expected_lost_units == pytest.approx(52.5, abs=1)
+
+
+def test_no_order_is_placed_that_an_open_one_would_overtake(spark, tmp_path):
+    line = planned_line(spark, tmp_path, stock=0, rival={}, purchase_orders=open_order(due_in=3))
+    assert (line.is_planned, line.awaits_delivery, round(line.expected_lost_units)) == (False, True, 20)
+
+
+def test_an_overdue_order_that_no_snapshot_confirms_is_not_counted_on(spark, tmp_path):
+    line = planned_line(spark, tmp_path, stock=30, rival={}, purchase_orders=open_order(due_in=-2))
+    assert (line.is_planned, line.units_available) == (True, 30)
+
+
+def test_an_old_count_is_carried_forward_and_flagged(spark, tmp_path):
+    # 50 units last until day 44; 200 arrive on day 45 and 150 of them are sold since.
+    counts, receipts = [{"snapshot_date": day(39)}], [{"arrival_date": day(45), "units_ordered": 200}]
+    line = planned_line(spark, tmp_path, stock=0, rival={}, inventory_snapshots=counts, purchase_orders=receipts)
+    assert (line.units_on_hand, line.count_age_days) == (50, 20)
+
+
+def test_an_empty_position_that_last_sold_a_hundred_days_ago_is_in_the_plan(spark, tmp_path):
+    sales = [{"sale_date": day(n - 100), "units_sold": 10} for n in range(60)]
+    sales += [{"sale_date": day(n), "warehouse_id": "W2", "units_sold": 10} for n in range(-100, 60)]
+    assert planned_line(spark, tmp_path, stock=0, rival={}, daily_sales=sales).is_planned
 
 
 def test_with_time_to_spare_the_cheaper_supplier_gets_a_later_order_raised_to_its_discount(spark, tmp_path):
@@ -117,6 +142,7 @@ def test_an_order_shrinks_to_fit_the_warehouse(spark, tmp_path):
     assert planned_line(spark, tmp_path, stock=30, rival={}, warehouse={"max_units": 120}).units_ordered == 120
 
 
-def test_a_position_that_nothing_fits_stays_in_the_plan(spark, tmp_path):
+def test_a_position_that_nothing_fits_stays_in_the_plan_with_its_loss(spark, tmp_path):
     bulk = {"moq_units": 500}
-    assert not planned_line(spark, tmp_path, stock=30, rival=bulk, usual=bulk, warehouse={"max_units": 120}).is_planned
+    line = planned_line(spark, tmp_path, stock=30, rival=bulk, usual=bulk, warehouse={"max_units": 120})
+    assert (line.is_planned, round(line.expected_lost_units)) == (False, 24 * 10 - 30)
