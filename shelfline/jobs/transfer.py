@@ -36,7 +36,10 @@ def table_size(rows: DataFrame) -> DataFrame:
 
 
 def load_landing_folder(
-    workspace: Workspace, database: str = "shelfline", tables: Sequence[str] = DATASET_TABLES, line_breaks: bool = True
+    workspace: Workspace,
+    database: str = "shelfline",
+    tables: Sequence[str] = DATASET_TABLES,
+    line_breaks: bool | None = None,
 ) -> Outputs:
     """Load delivered Parquet or CSV files into named tables, skipping missing ones, and list what was stored.
 
@@ -60,7 +63,7 @@ def load_landing_folder(
 
 
 def profile_csv_files(
-    workspace: Workspace, tables: Sequence[str] = DATASET_TABLES, line_breaks: bool = True
+    workspace: Workspace, tables: Sequence[str] = DATASET_TABLES, line_breaks: bool | None = None
 ) -> Outputs:
     """Report the columns of the files `<table>.csv` in the input folder, with the kind of values found in each."""
 

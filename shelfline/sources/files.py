@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.sources.storage import join
@@ -40,22 +41,42 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True) -> DataFrame:
+def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files in which a line ends inside quotes. The search is split among tasks, and returns only file names."""
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    unbalanced = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+    return [row[0] for row in lines.where(unbalanced).select("_metadata.file_path").distinct().collect()]
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool | None = None
+) -> DataFrame:
     """Scan CSV with a header. Without a schema every column is text.
 
-    A row or header that does not fit the schema stops the read instead of turning into nulls. Pass
-    `line_breaks=False` for files without line breaks inside values, which Spark can then split among tasks.
+    A row or header that does not fit the schema stops the read instead of turning into nulls. A file with line
+    breaks inside values is read by one task, and any other is split among many. A first pass finds out which are
+    which, unless `line_breaks` says so for all of them.
     """
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.options(
-        **_CSV_DIALECT, nullValue=_NULL_STAND_IN, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False
-    ).csv(path)
+
+    def scan(whole_files: bool, columns: StructType | None) -> DataFrame:
+        reader = spark.read if columns is None else spark.read.schema(columns)
+        return reader.options(
+            **_CSV_DIALECT, nullValue=_NULL_STAND_IN, multiLine=whole_files, mode="FAILFAST", enforceSchema=False
+        ).csv(path)
+
+    unsplittable = _files_with_line_breaks(spark, path) if line_breaks is None else []
+    if not unsplittable:
+        return scan(bool(line_breaks), schema)
+    whole = scan(True, schema)
+    split = scan(False, whole.schema)
+    in_whole, in_split = (rows.metadataColumn("_metadata")["file_path"].isin(unsplittable) for rows in (whole, split))
+    return whole.where(in_whole).union(split.where(~in_split))
 
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header and return a scan of what was written, which equals the frame."""
     frame.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
-    return read_csv(frame.sparkSession, path, frame.schema)
+    return read_csv(frame.sparkSession, path, frame.schema, line_breaks=True)
 
 
 def write_report(frame: DataFrame, path: str) -> DataFrame:
