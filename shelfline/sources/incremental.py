@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from shelfline.sources.schemas import BIGINT, INT, empty_frame, schema
-from shelfline.sources.storage import exists, join, persisted, read_marker, write_marker
+from shelfline.sources.storage import exists, join, matching, persisted, read_marker, write_marker
 
 # The states of a merge table: its folder is whole, or it still has to take over the staged partitions.
 _WHOLE, _STAGED = "whole", "staged"
@@ -27,8 +27,8 @@ def by_hash(key: Sequence[str], buckets: int = 8) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
-def _scan(spark: SparkSession, path: str, columns: StructType, **folder_columns: DataType) -> DataFrame:
-    stored = StructType([*columns, *schema(**folder_columns, part=INT)])
+def _scan(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    stored = StructType([*columns, *schema(part=INT)])
     return spark.read.schema(stored).parquet(path) if exists(spark, path) else empty_frame(spark, stored)
 
 
@@ -37,8 +37,8 @@ def _as_stored(rows: DataFrame, columns: StructType, partition: Column) -> DataF
     return rows.select(*typed, partition.alias("part"))
 
 
-def _save(rows: DataFrame, path: str, overwrite: str) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("part").parquet(path)
+def _save(rows: DataFrame, path: str, overwrite: str, folders: Sequence[str] = ("part",)) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(*folders).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,10 @@ class MergeTable:
         self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        _save(_as_stored(rows, self.columns, self.partition).hint("rebalance", "part"), path, "static")
+        stored = _as_stored(rows, self.columns, self.partition)
+        # The hint also splits large partitions, but needs adaptive execution, which a stream with state turns off.
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        _save(stored.hint("rebalance", "part") if adaptive else stored.repartition("part"), path, "static")
 
     def _take_over_staged(self) -> None:
         if self._state() == _STAGED:
@@ -103,7 +106,7 @@ class MergeTable:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with a folder per stream batch and month of `day`. A repeated batch replaces its folder."""
+    """An append-only table with a folder per month of `day`, and in it one per batch. A repeat replaces its own."""
 
     spark: SparkSession
     path: str
@@ -112,22 +115,25 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._rows_where(F.lit(True))
+        return self._read_folders("part=*").drop("batch")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch, without a shuffle, and return a scan of them."""
-        folder = join(self.path, f"batch={batch_id}")
-        _save(_as_stored(rows, self.columns, by_month(self.day)), folder, "static")
-        return _scan(self.spark, folder, self.columns).drop("part")
+        stored = _as_stored(rows, self.columns, by_month(self.day)).withColumn("batch", F.lit(batch_id))
+        _save(stored, self.path, "dynamic", ("part", "batch"))
+        return self._read_folders(f"part=*/batch={batch_id}").drop("batch")
 
     def before(self, batch_id: int, on_days_of: DataFrame) -> DataFrame:
-        """The rows of earlier batches on the days that occur in another frame."""
+        """The rows of earlier batches on the days that occur in another frame. Only their months are listed."""
         if batch_id == 0:
             return empty_frame(self.spark, self.columns)
-        # One row per calendar day. As literals they prune folders and row groups.
+        # One row per calendar day. As literals they prune row groups.
         days = on_days_of.select(self.day, by_month(self.day)).distinct().collect()
-        on_those_days = F.col(self.day).isin([day for day, _ in days]) & F.col("part").isin({part for _, part in days})
-        return self._rows_where((F.col("batch") < batch_id) & on_those_days)
-
-    def _rows_where(self, condition: Column) -> DataFrame:
-        return _scan(self.spark, self.path, self.columns, batch=BIGINT).where(condition).drop("batch", "part")
+        months = self._read_folders(*{f"part={part}" for _, part in days})
+        return months.where((F.col("batch") < batch_id) & F.col(self.day).isin([day for day, _ in days])).drop("batch")
+
+    def _read_folders(self, *patterns: str) -> DataFrame:
+        stored = StructType([*self.columns, *schema(part=INT, batch=BIGINT)])
+        folders = [folder for pattern in patterns for folder in matching(self.spark, join(self.path, pattern))]
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        return (reader.parquet(*folders) if folders else empty_frame(self.spark, stored)).drop("part")

@@ -13,7 +13,7 @@ from shelfline.operators.inventory import SNAPSHOT_KEY, is_stockout, latest_snap
 from shelfline.operators.sales import SALES_KEY
 from shelfline.sources.incremental import by_hash, by_month
 from shelfline.sources.schemas import POSITION
-from shelfline.sources.storage import persisted
+from shelfline.sources.storage import persisted, read_marker, write_marker
 from shelfline.streaming.runner import Pace, batch_log, merge_table, run_stream
 
 
@@ -24,15 +24,26 @@ def _with_alerts(latest: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def track_current_stock(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
+def _stored_buckets(workspace: Workspace, wanted: int) -> int:
+    """The number of buckets that the table was begun with, since each position must stay in its own."""
+    path = f"{workspace.table_path('current_stock')}.buckets"
+    if stored := read_marker(workspace.spark, path):
+        return int(stored)
+    write_marker(workspace.spark, path, str(wanted))
+    return wanted
+
+
+def track_current_stock(workspace: Workspace, pace: Pace = Pace(), buckets: int = 128) -> Outputs:
     """Keep each position's newest snapshot and its reorder alert, whatever order the snapshots come in.
 
-    This is a streaming aggregation: its state is one row per position and does not grow with time.
+    This is a streaming aggregation: its state is one row per position and does not grow with time. A batch rewrites
+    the `buckets` that its positions fall into, so give a new table many more of them than a small batch has positions.
     """
     tables = workspace.inputs
     snapshots = tables.stream("inventory_snapshots", pace.files_per_batch)
     latest = latest_snapshots(snapshots.select(*SNAPSHOT_KEY, "units_on_hand", "units_on_order"))
-    stock = merge_table(workspace, "current_stock", _with_alerts(latest, tables.products).schema, by_hash(POSITION))
+    bucket = by_hash(POSITION, _stored_buckets(workspace, buckets))
+    stock = merge_table(workspace, "current_stock", _with_alerts(latest, tables.products).schema, bucket)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         with persisted(changed):
@@ -58,7 +69,7 @@ def demand_at_risk(sales: DataFrame, stockouts: DataFrame) -> DataFrame:
 def track_demand_at_risk(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
     """Keep the demand booked on days that ended out of stock. Sales or snapshot may come first, by any margin.
 
-    Each batch logs its sales and its stockouts, and then settles the days that it touches from the two logs.
+    Each batch logs its sales and its stockouts, then settles the positions and days that it touches from the two logs.
     """
     tables = workspace.inputs
     sales = tables.stream("daily_sales", pace.files_per_batch).select(*SALES_KEY, "units_sold", "revenue")
@@ -76,8 +87,12 @@ def track_demand_at_risk(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
         }
         new = run_together(batch.sparkSession, appends)
         touched = stack(new.values())
-        all_sales = stack([new["sales"], sales_log.before(batch_id, on_days_of=touched)])
-        all_stockouts = stack([new["stockouts"], stockout_log.before(batch_id, on_days_of=touched)]).distinct()
+        earlier_sales, earlier_stockouts = (
+            log.before(batch_id, on_days_of=touched).join(touched.select(SALES_KEY).distinct(), SALES_KEY, "left_semi")
+            for log in (sales_log, stockout_log)
+        )
+        all_sales = stack([new["sales"], earlier_sales])
+        all_stockouts = stack([new["stockouts"], earlier_stockouts]).distinct()
         matches.upsert(demand_at_risk(all_sales, all_stockouts), SALES_KEY)
 
     run_stream(workspace, "demand_at_risk", stack([sales, stockouts]), settle, pace)

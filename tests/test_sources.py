@@ -24,6 +24,33 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     assert values(files.write_csv(rows, str(tmp_path / "t.csv")), "n", "a", "b") == values(rows, "n", "a", "b")
 
 
+def test_only_the_files_with_line_breaks_in_values_are_read_whole(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1k"})
+    (tmp_path / "large.csv").write_text("n,text\n" + "".join(f'{n},"a ""b"", c"\n' for n in range(10_000)))
+    (tmp_path / "with breaks.csv").write_text('n,text\n-1,"one\n""two""\r\nthree"\n')
+    rows = files.read_csv(spark, str(tmp_path))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 10
+    assert values(rows, "n", "text") == values(files.read_csv(spark, str(tmp_path), line_breaks=True), "n", "text")
+    assert rows.count() == 10_001
+
+
+def test_missing_optional_columns_are_null_and_extra_ones_are_warned_about(spark, tmp_path, caplog):
+    header = "warehouse_id,max_units,max_value_usd,cost_per_unit_per_month,utilization_target_pct,manager"
+    (tmp_path / "warehouses.csv").write_text(f"{header}\nW1,10,20,0.5,80,nobody\n")
+    rows = read_delivery(spark, str(tmp_path), "warehouses").rows
+    assert rows.schema == SCHEMAS["warehouses"] and values(rows, "max_units", "serves_regions") == [(10, None)]
+    assert "serves_regions" in caplog.text and "manager" in caplog.text
+
+
+def test_a_log_lists_only_the_months_that_a_batch_touches(spark, tmp_path, table):
+    log = incremental.BatchLog(spark, str(tmp_path / "log"), SCHEMAS["daily_sales"], "sale_date")
+    january, june = ({"sale_date": date(2023, month, 1)} for month in (1, 6))
+    log.append(table("daily_sales", january, june), 0)
+    earlier = log.before(1, on_days_of=log.append(table("daily_sales", june), 1))
+    assert values(earlier, "sale_date") == [june["sale_date"]] and log.read().count() == 3
+    assert all("part=202306" in path for path in earlier.inputFiles())
+
+
 def test_a_csv_value_of_the_wrong_type_stops_the_read(spark, tmp_path):
     (tmp_path / "t.csv").write_text("n\n1\nmany\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):

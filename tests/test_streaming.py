@@ -80,6 +80,20 @@ def test_an_alert_clears_when_stock_recovers_and_an_old_snapshot_does_not_bring_
     assert alerts == [(True, 6), (False, 0), (False, 0)]
 
 
+def test_a_small_late_batch_leaves_most_stock_files_alone_and_the_buckets_stay_as_begun(spark, tmp_path):
+    def snapshots(positions: int, offset: int) -> list[dict]:
+        return [{"warehouse_id": f"W{n}", "snapshot_date": day(offset)} for n in range(positions)]
+
+    source = data_folder(tmp_path / "in", inventory_snapshots=snapshots(1_000, 0))
+    workspace = Workspace(spark, source, str(tmp_path / "out"))
+    stock.track_current_stock(workspace)
+    before = list(tmp_path.glob("out/current_stock.parquet/*/part-*"))
+    add_file(tmp_path / "in", "inventory_snapshots", arrow_table("inventory_snapshots", snapshots(30, 1)))
+    current = stock.track_current_stock(workspace, buckets=3)["current_stock"]
+    assert sum(path.exists() for path in before) > 0.75 * len(before)
+    assert values(current.groupBy("snapshot_date").count(), "count") == [30, 970]
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     workspace = Workspace(spark, data_folder(tmp_path / "in", purchase_orders=[{}]), str(tmp_path / "out"))
 
