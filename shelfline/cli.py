@@ -74,7 +74,9 @@ OPTIONS = {
     "top": {"type": int, "help": "the number of best-selling products to list"},
     "database": {"help": "the database that names the loaded tables"},
     "tables": {"nargs": "+", "help": "the tables to read"},
-    "line_breaks": {"action": argparse.BooleanOptionalAction, "help": "whether CSV values may hold line breaks"},
+    "line_breaks": {"action": argparse.BooleanOptionalAction, "help": "skip the search for line breaks in CSV values"},
+    "worst_cases": {"action": argparse.BooleanOptionalAction, "help": "also save the worst cases of each scenario"},
+    "buckets": {"type": int, "help": "the number of partitions of a new current-stock table"},
     "cutoff": {**_DATE, "help": "where the history used for training ends"},
     "last_day": {**_DATE, "help": "the last day to score"},
     "today": {**_DATE, "help": "the day to plan from"},
@@ -109,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.add_argument("--period", default=argparse.SUPPRESS, **_PERIOD, help="the days of a ledger or backtest")
     sql = commands.add_parser("sql", parents=[common], help="Run a Spark SQL statement over the tables.")
     sql.add_argument("statement")
     sql.add_argument("--param", type=parameter, action="append", default=[], metavar="NAME=VALUE", help="binds :NAME")
@@ -120,11 +123,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    options = {name: value for name, value in vars(args).items() if name in OPTIONS}
     if args.command in JOBS:
-        options = {name: value for name, value in vars(args).items() if name in OPTIONS}
         return JOBS[args.command](Workspace(spark, args.input, args.output), **options)
     if args.command == "query":
-        result = named_queries()[args.name](spark, args.input)
+        result = named_queries()[args.name](spark, args.input, **options)
     else:
         result = run_sql(Tables(spark, args.input), args.statement, dict(args.param))
     if args.save:
@@ -135,7 +138,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Outputs:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its results."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query" and "period" in args:
+        if "period" not in inspect.signature(named_queries()[args.name]).parameters:
+            parser.error(f"the query {args.name} takes no period")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
     for name, rows in _run(build_session(args.master), args).items():

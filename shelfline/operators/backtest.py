@@ -6,6 +6,9 @@ if stock is at or below the reorder point and no order is open, one is placed. N
 A *policy* is a frame with a position, opening_units, reorder_point, order_units and lead_time_days. It may have
 several rows for a position, which is how variants are compared in one pass over the sales. Deliveries due
 between its optional halt_start and halt_end dates arrive on the day after.
+
+*Delays* are either delay_days by position and order_date, or the `recorded_delays` of each supplier. They spare the
+policy rows whose optional column `delayed` is false.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.defaults import DISRUPTION, HISTORY
-from shelfline.functions.dates import Period, each_day, week_of
+from shelfline.functions.dates import Period, week_of
 from shelfline.functions.measures import exact, money, money_total, percent, ratio, total
 from shelfline.operators import replay
 from shelfline.operators.catalog import reorder_point
 from shelfline.operators.day_blocks import pack_days
-from shelfline.operators.frames import salted_join, spread
+from shelfline.operators.frames import spread
 from shelfline.operators.ordering import (
     PRICE_TERMS,
     earns_discount,
@@ -33,6 +36,7 @@ from shelfline.operators.ordering import (
 )
 from shelfline.operators.procurement import TOP_UP_FLOOR, distinct_orders
 from shelfline.sources.schemas import POSITION, SCHEMAS
+from shelfline.sources.storage import materialized
 
 # The days of base demand assumed to be in stock where the opening count is unknown.
 OPENING_COVER_DAYS = 10
@@ -98,15 +102,20 @@ def _replay(
         return F.coalesce(period.offset_of(name), F.lit(-1)) if name in policy.columns else F.lit(-1)
 
     carried = [*POSITION, *carry]
+    by_supplier = delays is not None and "slow_weeks" in delays.columns
+    plain = [*carried, "opening_units", "reorder_point", "order_units", *["supplier_id"] * by_supplier]
     settings = policy.select(
-        *dict.fromkeys([*carried, "opening_units", "reorder_point", "order_units"]),
+        *[name for name in dict.fromkeys(plain) if name != "delayed"],
         F.greatest("lead_time_days", F.lit(1)).alias("lead_days"),
         halt_day("halt_start").alias("halt_first"),
         halt_day("halt_end").alias("halt_last"),
+        "delayed" if "delayed" in policy.columns else F.lit(True).alias("delayed"),
     )
     runs = spread(settings, *POSITION).groupBy(*POSITION).agg(F.collect_list(F.struct(*settings.columns)).alias("runs"))
     inputs = runs.join(_daily_lists(sales, "sale_date", "units_sold", period), POSITION, "left")
-    if delays is not None:
+    if by_supplier:
+        inputs = inputs.join(delays, F.col("runs")[0]["supplier_id"] == F.col("supplier_id"), "left")
+    elif delays is not None:
         inputs = inputs.join(_daily_lists(delays, "order_date", "delay_days", period), POSITION, "left")
     result = StructType([*settings.select(carried).schema, *StructType.fromDDL(view.schema)])
     return inputs.mapInArrow(partial(replay.replay, days=period.days, carried=carried, view=view), result)
@@ -229,44 +238,35 @@ def disruption_stress_test(
     )
 
 
-def recorded_delays(policy: DataFrame, orders: DataFrame, period: Period = HISTORY) -> DataFrame:
-    """Delays for a backtest, taken from the order history.
+def recorded_delays(orders: DataFrame, period: Period = HISTORY) -> DataFrame:
+    """Delays for a backtest, taken from the order history: one stored row per supplier with its slow_weeks.
 
     An order is delayed by the whole days by which its supplier's real orders of the same week overran their
     expected lead time on average. Early deliveries count as no overrun, and each order counts once.
     """
     overrun = F.greatest(F.col("lead_time_actual") - F.col("lead_time_expected"), F.lit(0))
     delivered = orders.dropna(subset="lead_time_actual").where(period.covers("order_date"))
-    slow_weeks = (
+    return materialized(
         distinct_orders(delivered, "supplier_id", "order_date", "lead_time_actual", "lead_time_expected")
-        .groupBy("supplier_id", week_of("order_date").alias("monday"))
+        .groupBy("supplier_id", period.offset_of(week_of("order_date")).alias("monday"))
         .agg(F.floor(F.avg(overrun)).alias("delay_days"))
         .where(F.col("delay_days") > 0)
         .groupBy("supplier_id")
-        .agg(F.collect_list(F.struct("monday", "delay_days")).alias("weeks"))
-    )
-    sourced = policy.select(*POSITION, "supplier_id").distinct()
-    return (
-        spread(salted_join(sourced, slow_weeks, ["supplier_id"], F.struct(*POSITION)), *POSITION)
-        .select(*POSITION, F.inline("weeks"))
-        .select(*POSITION, each_day("monday", F.date_add("monday", 6)).alias("order_date"), "delay_days")
+        .agg(F.collect_list(F.struct("monday", "delay_days")).alias("slow_weeks"))
     )
 
 
 def delayed_backtest(policy: DataFrame, sales: DataFrame, delays: DataFrame, period: Period = HISTORY) -> DataFrame:
     """Per supplier: the policy's stockout days and lost revenue at the quoted lead time, and with the delays."""
-
-    def losses(case: str, case_delays: DataFrame | None) -> DataFrame:
-        return (
-            backtest_totals(policy, sales, period, ["supplier_id", "unit_price"], case_delays)
-            .groupBy("supplier_id")
-            .agg(
-                F.sum("stockout_days").alias(f"{case}_stockout_days"),
-                money_total(F.col("lost_units") * F.col("unit_price")).alias(f"{case}_lost_revenue"),
-            )
-        )
-
-    return losses("quoted", None).join(losses("delayed", delays), "supplier_id")
+    both_ways = policy.withColumn("delayed", F.explode(F.lit([False, True])))
+    figures = []
+    for case, applies in {"quoted": ~F.col("delayed"), "delayed": F.col("delayed")}.items():
+        figures += [
+            F.sum(F.when(applies, F.col("stockout_days"))).alias(f"{case}_stockout_days"),
+            money_total(F.when(applies, F.col("lost_units") * F.col("unit_price"))).alias(f"{case}_lost_revenue"),
+        ]
+    totals = backtest_totals(both_ways, sales, period, ["supplier_id", "unit_price", "delayed"], delays)
+    return totals.groupBy("supplier_id").agg(*figures)
 
 
 def reorder_point_search(

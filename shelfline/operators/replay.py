@@ -48,8 +48,8 @@ def replay(
             chunk = batch.slice(first, chunk_rows)
             runs, position = pa.RecordBatch.from_struct_array(chunk["runs"].flatten()), _owners(chunk["runs"])
             demand = _by_day(chunk["units_sold"], days).take(position, axis=1)
-            has_delays = "delay_days" in chunk.schema.names
-            delay = _by_day(chunk["delay_days"], days).take(position, axis=1) if has_delays else 0
+            delay = _delays(chunk, days)
+            delay = 0 if delay is None else delay.take(position, axis=1) * np.asarray(runs["delayed"])
             columns = {name: runs[name] for name in carried} | view.columns(runs, _trace(runs, demand, delay))
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -69,6 +69,19 @@ def _by_day(lists: pa.ListArray, days: int) -> np.ndarray:
     return dense
 
 
+def _delays(chunk: pa.RecordBatch, days: int) -> np.ndarray | None:
+    """The delay of an order by day and position, if the chunk has delays by day or by week."""
+    if "delay_days" in chunk.schema.names:
+        return _by_day(chunk["delay_days"], days)
+    if "slow_weeks" not in chunk.schema.names:
+        return None
+    weeks, dense = chunk["slow_weeks"].flatten(), np.zeros((days, chunk.num_rows), dtype=np.int64)
+    # The first and the last week may reach outside the period.
+    week_days = np.clip(weeks.field("monday").to_numpy() + np.arange(7)[:, None], 0, days - 1)
+    dense[week_days, _owners(chunk["slow_weeks"])] = weeks.field("delay_days").to_numpy()
+    return dense
+
+
 def _trace(runs: pa.RecordBatch, demand: np.ndarray, delay: np.ndarray | int) -> Trace:
     stock, point, order_units, lead_days, halt_first, halt_last = (
         runs[name].to_numpy().astype(np.int64)

@@ -1,5 +1,7 @@
 """Ready-made queries: functions of `(spark, data_dir)` that bind operators and jobs to a data folder.
 
+Ledgers and backtests also take a `period`, by default the standard history.
+
 A query that has to write does so in a new folder under `spark.checkpoint.dir`. Beside a query `name` stands
 `NAME_SQL`, where SQL can state its result: a plain DuckDB statement over the same tables, written for clarity
 and not for speed. The library never runs it; the tests hold the query to it.
@@ -22,7 +24,7 @@ def named_queries() -> dict[str, Query]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 

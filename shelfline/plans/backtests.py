@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.defaults import HISTORY
+from shelfline.functions.dates import Period
 from shelfline.jobs import dataset, planning
 from shelfline.jobs.workspace import Workspace
 from shelfline.operators import backtest
@@ -52,9 +54,9 @@ def _current_policy(tables: Tables) -> DataFrame:
     return backtest.current_policy(tables.positions, tables.products, tables.suppliers)
 
 
-def replenishment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenishment_backtest(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """Publish and return the daily stock that the policy would have kept against recorded demand."""
-    stock = planning.backtest_stock(Workspace.scratch(spark, data_dir))["inventory_snapshots"]
+    stock = planning.backtest_stock(Workspace.scratch(spark, data_dir), period)["inventory_snapshots"]
     return stock.select(*SNAPSHOT_KEY, "units_on_hand", "units_on_order", "units_ordered", "lost_units", "stockout")
 
 
@@ -66,9 +68,9 @@ FROM ({_replay_sql()})
 """
 
 
-def backtest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_orders(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """Publish and return the numbered, priced orders that the policy would have placed against recorded demand."""
-    orders = planning.backtest_orders(Workspace.scratch(spark, data_dir))["purchase_orders"]
+    orders = planning.backtest_orders(Workspace.scratch(spark, data_dir), period)["purchase_orders"]
     line = ["order_id", "order_date", "product_id", "warehouse_id", "supplier_id", "units_ordered", "arrival_date"]
     return orders.select(*line, "volume_discount_applied", "total_cost", "shipping_cost", "total_cost_with_shipping")
 
@@ -103,10 +105,10 @@ UNION ALL SELECT 'external_events', count(*), NULL, NULL FROM external_events
 """
 
 
-def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_comparison(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """Larger, topped-up and earlier orders against the current policy, per category."""
     tables = Tables(spark, data_dir)
-    return backtest.policy_comparison(_current_policy(tables), tables.sales)
+    return backtest.policy_comparison(_current_policy(tables), tables.sales, period=period)
 
 
 _POLICY_VARIANTS_SQL = f"""
@@ -149,11 +151,11 @@ FROM ({_replay_sql(_WITH_AND_WITHOUT_HALT_SQL)}) GROUP BY product_id, unit_price
 """
 
 
-def delayed_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def delayed_backtest(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """What each supplier's recorded delays add to the losses of the current policy."""
     tables = Tables(spark, data_dir)
-    policy = _current_policy(tables)
-    return backtest.delayed_backtest(policy, tables.sales, backtest.recorded_delays(policy, tables.orders))
+    delays = backtest.recorded_delays(tables.orders, period)
+    return backtest.delayed_backtest(_current_policy(tables), tables.sales, delays, period)
 
 
 _WITH_AND_WITHOUT_DELAYS_SQL = f"""
@@ -176,10 +178,10 @@ FROM ({_replay_sql(_WITH_AND_WITHOUT_DELAYS_SQL)}) GROUP BY supplier_id
 """
 
 
-def reorder_point_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def reorder_point_search(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """The least cover that would have kept each position's stockout rate below 1%."""
     tables = Tables(spark, data_dir)
-    return backtest.reorder_point_search(_current_policy(tables), tables.sales)
+    return backtest.reorder_point_search(_current_policy(tables), tables.sales, period=period)
 
 
 _COVER_CANDIDATES_SQL = f"""

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.defaults import HISTORY
+from shelfline.functions.dates import Period
 from shelfline.operators import inventory, ledger
 from shelfline.plans.sql_fragments import HISTORY_DAYS_SQL
 from shelfline.sources.tables import Tables
@@ -191,10 +193,10 @@ FROM stock JOIN warehouses USING (warehouse_id)
 """
 
 
-def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_ledger(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """Daily stock of every position, rebuilt from opening stock, receipts and demand."""
     tables = Tables(spark, data_dir)
-    return ledger.stock_ledger(tables.positions, tables.orders, tables.sales)
+    return ledger.stock_ledger(tables.positions, tables.orders, tables.sales, period)
 
 
 def _ledger_sql(receipts: str) -> str:
@@ -220,10 +222,10 @@ def _ledger_sql(receipts: str) -> str:
 STOCK_LEDGER_SQL = _ledger_sql(DAILY_RECEIPTS_SQL)
 
 
-def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmet_demand(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """The units each position served and lost, given its receipts and demand."""
     tables = Tables(spark, data_dir)
-    return ledger.unmet_demand(tables.positions, tables.orders, tables.sales)
+    return ledger.unmet_demand(tables.positions, tables.orders, tables.sales, period)
 
 
 UNMET_DEMAND_SQL = f"""
@@ -235,10 +237,10 @@ FROM ({STOCK_LEDGER_SQL}) l GROUP BY 1, 2
 """
 
 
-def late_delivery_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_delivery_losses(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """How much of each product's lost demand punctual deliveries would have saved."""
     tables = Tables(spark, data_dir)
-    return ledger.late_delivery_losses(tables.positions, tables.orders, tables.sales, tables.products)
+    return ledger.late_delivery_losses(tables.positions, tables.orders, tables.sales, tables.products, period)
 
 
 _PUNCTUAL_RECEIPTS_SQL = """
@@ -258,9 +260,9 @@ GROUP BY product_id, unit_price
 """
 
 
-def open_order_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_order_position(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
     """What each position had on order at the end of each day."""
-    return ledger.open_order_position(Tables(spark, data_dir).orders)
+    return ledger.open_order_position(Tables(spark, data_dir).orders, period)
 
 
 OPEN_ORDER_POSITION_SQL = f"""

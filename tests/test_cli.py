@@ -24,6 +24,16 @@ def test_a_named_query_can_be_saved(spark, sample_dir, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "top")), "place") == [1, 2, 3, 4, 5]
 
 
+def test_a_ledger_takes_the_callers_period_and_other_queries_refuse_one(spark, sample_dir, tmp_path, capsys):
+    options = ["--input", sample_dir, "--period", "2025-02-01..2025-02-02"]
+    main(["query", "stock_ledger", *options, "--save", str(tmp_path / "ledger")])
+    days = set(values(spark.read.parquet(str(tmp_path / "ledger")), "ledger_date"))
+    assert sorted(map(str, days)) == ["2025-02-01", "2025-02-02"]
+    with pytest.raises(SystemExit):
+        main(["query", "top_products", *options])
+    assert "takes no period" in capsys.readouterr().err
+
+
 def test_sql_binds_parameters_and_sorts(spark, sample_dir, capsys):
     statement = "SELECT sale_date FROM daily_sales WHERE sale_date <= :until"
     latest_only = ["--sort", "sale_date", "--descending", "--show", "1"]
