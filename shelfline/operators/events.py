@@ -25,25 +25,30 @@ def listed_categories(event_category: Column) -> Column:
     return F.array_distinct(F.split(event_category, ","))
 
 
-def _match_events(days: DataFrame, events: DataFrame, lookback: int, how: str) -> DataFrame:
+def _match_events(days: DataFrame, events: DataFrame, lookback: int, how: str, dated: DataFrame) -> DataFrame:
     """Join each sale_date to the events that cover it or begin within `lookback` days after it.
 
     Both sides are keyed by blocks of days, which turns the interval join into an equi-join: a date is compared
-    only with the events near it.
+    only with the events near it. Events are first clipped to the dates of `dated`, the rows that the days were
+    summed from, so an open-ended event costs no more than one that spans the history.
     """
-    start = F.unix_date("start_date").cast("bigint")
+    start, day = F.unix_date("start_date").cast("bigint"), F.unix_date("sale_date")
     first, last = start - lookback, start + F.greatest("duration_days", F.lit(-1))
-    blocks = F.sequence(F.floor(first / _BLOCK_DAYS), F.floor(last / _BLOCK_DAYS))
-    day = F.unix_date("sale_date")
+    span = dated.agg(F.array(*[F.coalesce(end(day), F.lit(0)) for end in (F.min, F.max)])).scalar()
+    clipped = (F.least(F.greatest(end, F.col("span")[0]), F.col("span")[1]) for end in (first, last))
+    blocks = F.sequence(*[F.floor(end / _BLOCK_DAYS) for end in clipped])
+    keyed = events.withColumn("span", span).withColumn("block", F.explode(blocks)).drop("span")
     matches = (F.floor(day / _BLOCK_DAYS) == F.col("block")) & day.between(first, last)
-    return days.join(events.withColumn("block", F.explode(blocks)), matches, how).drop("block")
+    return days.join(keyed, matches, how).drop("block")
 
 
-def _for_targeted_products(product_days: DataFrame, products: DataFrame, events: DataFrame, lookback: int) -> DataFrame:
+def _for_targeted_products(
+    product_days: DataFrame, products: DataFrame, events: DataFrame, lookback: int, dated: DataFrame
+) -> DataFrame:
     """`_match_events` for rows with a product_id, keeping the events that concern the product's category."""
     scope = F.col("scope")
     categorised = enrich(product_days, products, "product_id", "category")
-    return _match_events(categorised, events.withColumnRenamed("category", "scope"), lookback, "inner").where(
+    return _match_events(categorised, events.withColumnRenamed("category", "scope"), lookback, "inner", dated).where(
         (scope == EVERY_CATEGORY) | (F.find_in_set("category", scope) > 0)
     )
 
@@ -61,13 +66,14 @@ def event_tagged_revenue(daily: DataFrame, events: DataFrame) -> DataFrame:
 
     Overlapping events each show the day's whole revenue, so the column cannot be summed across events.
     """
-    return _match_events(daily, events, 0, "left").select("sale_date", *EVENT_KEY, "description", "daily_revenue")
+    tagged = _match_events(daily, events, 0, "left", daily)
+    return tagged.select("sale_date", *EVENT_KEY, "description", "daily_revenue")
 
 
 def event_impact(daily: DataFrame, events: DataFrame, lookback: int = 14) -> DataFrame:
     """Mean daily revenue of all categories during each event, against the `lookback` days before it."""
     return (
-        _match_events(daily, events, lookback, "right")
+        _match_events(daily, events, lookback, "right", daily)
         .groupBy(*EVENT_KEY)
         .agg(
             _mean_during("daily_revenue").alias("during_daily_revenue"),
@@ -80,7 +86,7 @@ def event_impact(daily: DataFrame, events: DataFrame, lookback: int = 14) -> Dat
 def event_product_lift(sales: DataFrame, products: DataFrame, events: DataFrame, lookback: int = 14) -> DataFrame:
     """Mean daily units during an event over those before it, for each targeted product that sold in both."""
     return (
-        _for_targeted_products(daily_units(sales, "product_id"), products, events, lookback)
+        _for_targeted_products(daily_units(sales, "product_id"), products, events, lookback, sales)
         .groupBy(*EVENT_KEY, "product_id")
         .agg(_mean_during("units").alias("during_daily_units"), _mean_before("units").alias("before_daily_units"))
         .dropna(subset=["during_daily_units", "before_daily_units"])
@@ -105,7 +111,7 @@ def event_readiness(
     days_in, sold = F.datediff("sale_date", "start_date"), F.col("units_sold")
     expected = total(F.when(days_in < 0, sold)) / lookback * F.col("multiplier") * (F.col("duration_days") + 1)
     return (
-        _for_targeted_products(product_days, products, peaks, lookback)
+        _for_targeted_products(product_days, products, peaks, lookback, rows)
         .groupBy(*EVENT_KEY, "product_id", "multiplier", "duration_days")
         .agg(
             F.sum(F.when(days_in == -1, F.col("units_on_hand"))).alias("units_on_hand"),

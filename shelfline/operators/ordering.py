@@ -109,12 +109,12 @@ def number_orders(lines: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFra
 
 
 def purchase_lines(snapshots: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """A priced standard order for each reorder signal of the newest snapshot day."""
+    """A priced standard order for each reorder signal of the newest snapshot day. Unknown weights ship for 0."""
     newest = snapshots.where(F.col("snapshot_date") == snapshots.agg(F.max("snapshot_date")).scalar())
     signals = reorder_signals(newest).withColumnRenamed("snapshot_date", "order_date")
     size = F.col("order_units").alias("units_ordered")
     lines = enrich(signals, order_quantities(products, suppliers), "product_id", "supplier_id", size)
-    return price_orders(lines, products, suppliers)
+    return price_orders(lines, products.withColumn("weight_kg", F.coalesce("weight_kg", exact(0))), suppliers)
 
 
 def merge_by_supplier(lines: DataFrame) -> DataFrame:

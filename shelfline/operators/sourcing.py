@@ -1,12 +1,10 @@
 """Which supplier to buy from."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.measures import exact, money
-from shelfline.operators.frames import enrich, stack
+from shelfline.operators.frames import enrich
 from shelfline.operators.inventory import latest_snapshots
 from shelfline.operators.procurement import distinct_orders
 
@@ -16,30 +14,17 @@ SPEED_WEIGHT = 0.3
 RELIABILITY_WEIGHT = 0.1
 
 
-def supplier_alternatives(
-    orders: DataFrame, products: DataFrame, suppliers: DataFrame, suppliers_per_pass: int = 10_000
-) -> DataFrame:
+def supplier_alternatives(orders: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Each order of a known product beside every supplier it was not placed with.
 
-    The result is as large as orders times suppliers, so prefer `supplier_switch_savings` to find savings. The
-    suppliers are counted and handed to the tasks as a list, which needs no shuffle of the orders. If there are
-    more than `suppliers_per_pass`, the orders are read once for each share of that size.
+    The result is as large as orders times suppliers, so prefer `supplier_switch_savings` to find savings.
     """
     order_columns = ["order_id", "product_id", "supplier_id", "units_ordered", "total_cost", "lead_time_actual"]
     base_cost = F.col("unit_cost").alias("product_base_cost")
     placed = enrich(orders.select(order_columns), products, "product_id", "category", base_cost)
-    alternative = F.struct(
-        F.col("supplier_id").alias("alt_supplier_id"), F.col("lead_time_days").alias("alt_lead_time")
-    )
-    passes = max(1, math.ceil(suppliers.count() / suppliers_per_pass))
-
-    def with_share(share: int) -> DataFrame:
-        panel = suppliers.where(F.pmod(F.hash("supplier_id"), F.lit(passes)) == share)
-        return placed.withColumn("panel", panel.agg(F.collect_list(alternative)).scalar()).select(
-            *order_columns, "category", "product_base_cost", F.inline("panel")
-        )
-
-    return stack(map(with_share, range(passes))).where(F.col("alt_supplier_id") != F.col("supplier_id"))
+    others = suppliers.select("supplier_id", "lead_time_days").toDF("alt_supplier_id", "alt_lead_time")
+    pairs = placed.join(others, F.col("alt_supplier_id") != F.col("supplier_id"))
+    return pairs.select(*order_columns, "category", "product_base_cost", *others.columns)
 
 
 def quoted_prices(quotes: DataFrame) -> DataFrame:

@@ -108,9 +108,9 @@ def test_a_switch_must_save_over_five_percent_within_a_week_of_the_lead_time(tab
     assert values(switches, "alt_supplier_id", "potential_savings") == [("S3", 60)]
 
 
-def test_alternatives_are_whole_when_the_suppliers_take_several_passes(table):
+def test_every_other_supplier_is_an_alternative(table):
     suppliers = table("suppliers", *[{"supplier_id": f"S{n}"} for n in range(1, 8)])
-    pairs = sourcing.supplier_alternatives(table("purchase_orders", {}), table("products", {}), suppliers, 2)
+    pairs = sourcing.supplier_alternatives(table("purchase_orders", {}), table("products", {}), suppliers)
     assert values(pairs, "alt_supplier_id") == [f"S{n}" for n in range(2, 8)]
 
 
