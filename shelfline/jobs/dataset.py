@@ -1,9 +1,10 @@
 """Building a complete planning data set from master data, stage by stage."""
 
+import json
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.concurrency import run_together
@@ -14,20 +15,13 @@ from shelfline.jobs.planning import publish_demand_plan
 from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.operators import backtest, kpis, quality
 from shelfline.operators.frames import stack
-from shelfline.sources.schemas import DATASET_TABLES, MASTER_TABLES
-from shelfline.sources.storage import join, read_marker, write_marker
+from shelfline.operators.tallies import Tallies
+from shelfline.sources.schemas import MASTER_TABLES
+from shelfline.sources.storage import join, qualified, read_marker, write_marker
 from shelfline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-# The columns whose sums serve as control totals.
-_UNIT_COLUMNS = {
-    "daily_sales": "units_sold",
-    "inventory_snapshots": "units_on_hand",
-    "purchase_orders": "units_ordered",
-}
-_AMOUNT_COLUMNS = {"daily_sales": "revenue", "purchase_orders": "total_cost"}
-
 
 def _copy_master_data(workspace: Workspace, period: Period) -> Outputs:
     return workspace.publish(**{name: workspace.inputs.read(name) for name in MASTER_TABLES})
@@ -56,53 +50,83 @@ STAGES: dict[str, Callable[[Workspace, Period], Outputs]] = {
 
 
 def _progress_path(workspace: Workspace) -> str:
-    return join(workspace.output_dir, "_finished_stages")
+    return join(workspace.output_dir, "_progress.json")
+
+
+def _progress(workspace: Workspace) -> dict:
+    return json.loads(read_marker(workspace.spark, _progress_path(workspace)) or "{}")
+
+
+def _origin(workspace: Workspace, period: Period) -> str:
+    return f"{qualified(workspace.spark, str(workspace.input_dir))} over {period.start}..{period.end}"
+
+
+def _require_same_origin(workspace: Workspace, period: Period) -> None:
+    begun, asked = _progress(workspace)["origin"], _origin(workspace, period)
+    if begun != asked:
+        raise ValueError(f"This build was begun from {begun} and cannot go on from {asked}")
 
 
 def finished_stages(workspace: Workspace) -> list[str]:
     """The stages whose tables in the output folder are complete and belong together."""
-    return read_marker(workspace.spark, _progress_path(workspace)).split()
+    return _progress(workspace).get("finished", [])
 
 
 def run_stage(workspace: Workspace, stage: str, period: Period = HISTORY) -> Outputs:
     """Run one stage of a data set's build.
 
-    The earlier stages must have finished, and the later ones then count as out of date.
+    The earlier stages must have finished, on the same input folder and period. The later ones then count as out of
+    date.
     """
+
+    def record(finished: list[str]) -> None:
+        progress = {"origin": _origin(workspace, period), "finished": finished}
+        write_marker(workspace.spark, _progress_path(workspace), json.dumps(progress))
+
     earlier = list(STAGES)[: list(STAGES).index(stage)]
     if finished_stages(workspace)[: len(earlier)] != earlier:
         raise RuntimeError(f"The stage {stage} needs these to have finished: {', '.join(earlier)}")
+    if earlier:
+        _require_same_origin(workspace, period)
     log.info("Running stage %s", stage)
-    write_marker(workspace.spark, _progress_path(workspace), "\n".join(earlier))
+    record(earlier)
     published = STAGES[stage](workspace, period)
-    write_marker(workspace.spark, _progress_path(workspace), "\n".join([*earlier, stage]))
+    record([*earlier, stage])
     return published
 
 
-def control_totals(tables: Tables) -> DataFrame:
+def control_totals(tables: Tables, tallies: Tallies) -> DataFrame:
     """Rows per table of a data set, and the units and money of its fact tables."""
 
-    def totals(name: str) -> DataFrame:
-        figures = [F.lit(name).alias("table_name"), F.count("*").alias("row_count")]
-        if name in _UNIT_COLUMNS:
-            figures.append(total(_UNIT_COLUMNS[name]).alias("total_units"))
-        if name in _AMOUNT_COLUMNS:
-            figures.append(money_total(_AMOUNT_COLUMNS[name]).alias("total_amount"))
-        return tables.read(name).agg(*figures)
-
-    return stack(map(totals, DATASET_TABLES))
+    def totals(name: str, rows: DataFrame, *figures: Column) -> DataFrame:
+        named = [figure.alias(label) for figure, label in zip(figures, ("row_count", "total_units", "total_amount"))]
+        return rows.agg(F.lit(name).alias("table_name"), *named)
+
+    daily, stock, by_supplier = tallies
+    return stack(
+        [
+            *[totals(name, tables.read(name), F.count("*")) for name in MASTER_TABLES],
+            totals("daily_sales", daily, total("num_transactions"), total("daily_units"), money_total("daily_revenue")),
+            totals("inventory_snapshots", stock, total("snapshot_rows"), total("units")),
+            totals("purchase_orders", by_supplier, total("order_rows"), total("units"), money_total("spend")),
+        ]
+    )
 
 
 def build_dataset(workspace: Workspace, period: Period = HISTORY, resume: bool = False) -> Outputs:
     """Publish all seven tables, with the demand plan as sales and its backtest as stock and orders, and check them.
 
-    With `resume`, the stages that an earlier run finished are kept. Failed checks are reported and stop nothing.
+    With `resume`, the stages that an earlier run finished are kept; it must have had the same input folder and
+    period. Failed checks are reported and stop nothing.
     """
     kept = finished_stages(workspace) if resume else []
+    if kept:
+        _require_same_origin(workspace, period)
     for stage in STAGES:
         if stage not in kept:
             run_stage(workspace, stage, period)
     built = workspace.outputs
-    reports = workspace.report(control_totals=control_totals(built), checks=quality.run_checks(built, period))
-    summary = kpis.dataset_summary(built.products, built.sales, built.snapshots, built.orders, reports["checks"])
-    return reports | workspace.report(dataset_summary=summary)
+    tallies = Tallies.of(built)
+    checks = quality.run_checks(built, period, tallies)
+    reports = workspace.report(control_totals=control_totals(built, tallies), checks=checks)
+    return reports | workspace.report(dataset_summary=kpis.dataset_summary(built.products, tallies, reports["checks"]))

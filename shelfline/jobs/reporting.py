@@ -10,6 +10,7 @@ from shelfline.defaults import DISRUPTED_CATEGORY, DISRUPTION, HISTORY, PEAK_EVE
 from shelfline.functions.dates import Period
 from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.operators import events, inventory, kpis, opportunities, procurement, quality, sales, trends
+from shelfline.operators.tallies import Tallies
 from shelfline.sources.files import read_report
 from shelfline.sources.storage import exists
 
@@ -38,9 +39,10 @@ def saved_metrics(workspace: Workspace) -> DataFrame:
 def validate(workspace: Workspace, period: Period = HISTORY) -> Outputs:
     """Run the eight quality checks, name the suppliers that miss theirs, and give the verdict."""
     tables = workspace.inputs
+    tallies = Tallies.of(tables)
     reports = workspace.report(
-        checks=quality.run_checks(tables, period),
-        unreliable_suppliers=quality.unreliable_suppliers(tables.orders, tables.suppliers),
+        checks=quality.run_checks(tables, period, tallies),
+        unreliable_suppliers=quality.unreliable_suppliers(tallies.by_supplier, tables.suppliers),
     )
     return reports | workspace.report(validation_report=quality.validation_report(reports["checks"]))
 
@@ -73,11 +75,20 @@ def explore(workspace: Workspace, period: Period = HISTORY) -> Outputs:
 
 
 def price_opportunities(
-    workspace: Workspace, peak: Period = PEAK_EVENT, disruption: Period = DISRUPTION, category: str = DISRUPTED_CATEGORY
+    workspace: Workspace,
+    peak: Period = PEAK_EVENT,
+    disruption: Period = DISRUPTION,
+    category: str = DISRUPTED_CATEGORY,
+    worst_cases: bool = True,
 ) -> Outputs:
-    """Price the five loss scenarios and save them, with their total, as one nested JSON document."""
-    summaries = opportunities.scenario_summaries(
-        opportunities.scenario_cases(workspace.inputs, peak, disruption, category)
-    )
-    saved = workspace.report(opportunity_report=opportunities.opportunity_report(summaries, saved_metrics(workspace)))
-    return {"opportunity_report": opportunities.opportunity_rows(saved["opportunity_report"])}
+    """Price the five loss scenarios and save them, with their total, as one nested JSON document.
+
+    With `worst_cases`, a second report lists the products, orders and days that weigh most in each scenario.
+    """
+    cases = opportunities.scenario_cases(workspace.inputs, peak, disruption, category)
+    summaries = opportunities.scenario_summaries(cases)
+    reports = {"opportunity_report": opportunities.opportunity_report(summaries, saved_metrics(workspace))}
+    if worst_cases:
+        reports["top_opportunities"] = opportunities.top_opportunities(cases)
+    saved = workspace.report(**reports)
+    return saved | {"opportunity_report": opportunities.opportunity_rows(saved["opportunity_report"])}

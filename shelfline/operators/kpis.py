@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.defaults import HISTORY
-from shelfline.functions.measures import MONEY, mean, money_total, percent, percent_of_rows, ratio
+from shelfline.functions.measures import MONEY, mean, money_total, percent, percent_of_rows, ratio, total
 from shelfline.operators.frames import enrich, side_by_side, stack
 from shelfline.operators.inventory import is_stockout, lost_revenue_planned, product_stockout_days
 from shelfline.operators.quality import validation_report
+from shelfline.operators.tallies import Tallies
 from shelfline.operators.trends import seasonality_summary, yoy_growth
 from shelfline.sources.schemas import BIGINT, DOUBLE, schema
 from shelfline.sources.tables import Tables
@@ -72,29 +73,27 @@ def table_row_counts(tables: Tables) -> DataFrame:
     )
 
 
-def dataset_summary(
-    products: DataFrame, sales: DataFrame, snapshots: DataFrame, orders: DataFrame, checks: DataFrame
-) -> DataFrame:
+def dataset_summary(products: DataFrame, tallies: Tallies, checks: DataFrame) -> DataFrame:
     """The size, money and operations of a data set, with the verdict over its quality checks.
 
     Unlike in `procurement_kpi`, on_time_pct leaves out the orders that have no flag yet.
     """
     figures = side_by_side(
         products.agg(F.count("*").alias("product_rows")),
-        sales.agg(
-            F.count("*").alias("sales_rows"),
-            money_total("revenue").alias("total_revenue"),
-            money_total("profit").alias("total_profit"),
-            ratio(F.sum("revenue"), F.count_distinct("sale_date")).alias("avg_daily_revenue"),
+        tallies.daily.agg(
+            total("num_transactions").alias("sales_rows"),
+            money_total("daily_revenue").alias("total_revenue"),
+            money_total("daily_profit").alias("total_profit"),
+            ratio(F.sum("daily_revenue"), F.count("sale_date")).alias("avg_daily_revenue"),
             F.min("sale_date").alias("first_sale_date"),
             F.max("sale_date").alias("last_sale_date"),
         ),
-        stockout_kpi(snapshots).withColumnRenamed("stockout_rate_pct", "stockout_pct"),
-        orders.agg(
-            F.count("*").alias("order_rows"),
-            money_total("total_cost").alias("procurement_spend"),
-            percent(F.count_if("on_time"), F.count("on_time")).alias("on_time_pct"),
-            mean("units_ordered").alias("avg_order_units"),
+        tallies.stock.select("snapshot_rows", percent("stockout_days", "snapshot_rows").alias("stockout_pct")),
+        tallies.by_supplier.agg(
+            total("order_rows").alias("order_rows"),
+            money_total("spend").alias("procurement_spend"),
+            percent(F.sum("punctual"), F.sum("flagged")).alias("on_time_pct"),
+            ratio(F.sum("units"), F.sum("sized_rows")).alias("avg_order_units"),
         ),
         validation_report(checks),
     )

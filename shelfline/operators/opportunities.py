@@ -30,7 +30,7 @@ GOAL_SHARE = 0.3
 
 @dataclass(frozen=True)
 class ScenarioCases:
-    """The products, orders and supplier-days behind each scenario."""
+    """The products, orders and supplier-days behind each scenario, and the days of the two events."""
 
     spikes: DataFrame
     spike_losses: DataFrame
@@ -38,6 +38,8 @@ class ScenarioCases:
     near_misses: DataFrame
     consolidations: DataFrame
     supplier_switches: DataFrame
+    peak: Period
+    disruption: Period
 
 
 def scenario_cases(
@@ -53,6 +55,8 @@ def scenario_cases(
         near_misses=discount_near_misses(orders, suppliers),
         consolidations=consolidation_waste(orders),
         supplier_switches=supplier_switch_savings(orders, tables.read_or_empty("supplier_quotes"), suppliers),
+        peak=peak,
+        disruption=disruption,
     )
 
 
@@ -60,7 +64,8 @@ def scenario_summaries(cases: ScenarioCases) -> DataFrame:
     """One row per scenario: its amount, the number of cases affected, and a measure of its own.
 
     The measures are the mean demand multiplier of all products in the peak, the stockout days in the
-    disruption, and the mean saving per near miss and per supplier-day.
+    disruption, and the mean saving per near miss and per supplier-day. The two events also have their duration_days,
+    counted as in the event calendar.
     """
 
     def summary(scenario: str, rows: DataFrame, amount: str, measure: Column | None = None) -> DataFrame:
@@ -75,6 +80,8 @@ def scenario_summaries(cases: ScenarioCases) -> DataFrame:
         )
 
     mean_spike = cases.spikes.agg(F.avg("demand_multiplier").alias("measure"))
+    durations = F.when(F.col("scenario") == "spike", cases.peak.days - 1)
+    durations = durations.when(F.col("scenario") == "disruption", cases.disruption.days - 1)
     return stack(
         [
             side_by_side(summary("spike", cases.spike_losses, "potential_additional_revenue"), mean_spike),
@@ -83,7 +90,7 @@ def scenario_summaries(cases: ScenarioCases) -> DataFrame:
             summary("consolidation", cases.consolidations, "wasted_shipping", mean("wasted_shipping")),
             summary("supplier_switch", cases.supplier_switches, "potential_savings"),
         ]
-    )
+    ).withColumn("duration_days", durations)
 
 
 def opportunity_report(summaries: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -109,7 +116,7 @@ def opportunity_report(summaries: DataFrame, metrics: DataFrame) -> DataFrame:
 def opportunity_rows(report: DataFrame) -> DataFrame:
     """The figures of the nested report as a table with one row per scenario."""
     totals = ["total_opportunity", "pct_of_procurement", "pct_of_revenue", "goal"]
-    return report.select(F.inline("scenarios"), *totals).drop("description")
+    return report.select(F.inline("scenarios"), *totals).drop("description", "duration_days")
 
 
 def top_opportunities(cases: ScenarioCases) -> DataFrame:

@@ -1,7 +1,8 @@
 """Data-quality checks.
 
 Each check returns one row with check_name, observed, status and passed. A figure that cannot be computed is
-null and misses. Checks only report: a miss never raises.
+null and misses. Checks only report: a miss never raises. Most take an aggregate from `tallies`, so that they share
+one scan of each table; only the two distinct counts read the rows themselves.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from shelfline.defaults import HISTORY
 from shelfline.functions.dates import Period
-from shelfline.functions.measures import exact, ratio, trend_slope
+from shelfline.functions.measures import exact, ratio, total, trend_slope
 from shelfline.operators.frames import enrich, side_by_side, stack
-from shelfline.operators.inventory import is_stockout
-from shelfline.operators.trends import daily_revenue, monthly_revenue
+from shelfline.operators.tallies import Tallies
+from shelfline.operators.trends import monthly_revenue
 from shelfline.sources.tables import Tables
 
 
@@ -29,22 +30,21 @@ def _outcome(name: str, figure: DataFrame, holds: Column, on_miss: str, advisory
     )
 
 
-def check_non_negative_stock(snapshots: DataFrame) -> DataFrame:
+def check_non_negative_stock(stock: DataFrame) -> DataFrame:
     """No count is negative or missing. Observes the number that are."""
-    bad_counts = snapshots.agg(F.count("*") - F.count_if(F.col("units_on_hand") >= 0))
-    return _outcome("non_negative_stock", bad_counts, F.col("observed") == 0, "FAIL")
+    return _outcome("non_negative_stock", stock.select("bad_counts"), F.col("observed") == 0, "FAIL")
 
 
-def check_date_range(sales: DataFrame, period: Period = HISTORY) -> DataFrame:
+def check_date_range(daily: DataFrame, period: Period = HISTORY) -> DataFrame:
     """All sales lie in the period. Observes the number of rows outside it."""
-    outside = sales.where(~period.covers("sale_date")).agg(F.count("*"))
+    outside = daily.where(~period.covers("sale_date")).agg(total("num_transactions"))
     return _outcome("date_range", outside, F.col("observed") == 0, "FAIL")
 
 
-def check_seasonality(sales: DataFrame, peak: Sequence[int] = (11, 12), minimum: float = 1.3) -> DataFrame:
+def check_seasonality(daily: DataFrame, peak: Sequence[int] = (11, 12), minimum: float = 1.3) -> DataFrame:
     """Advisory: the peak months stand out. Observes their mean revenue over that of all calendar months."""
     months = (
-        monthly_revenue(daily_revenue(sales))
+        monthly_revenue(daily)
         .groupBy(F.month("sale_month").alias("month"))
         .agg((F.sum("revenue") * 100).alias("cents"))
     )
@@ -53,35 +53,32 @@ def check_seasonality(sales: DataFrame, peak: Sequence[int] = (11, 12), minimum:
     return _outcome("seasonality", swing, F.col("observed") > minimum, "WARN", advisory=True)
 
 
-def check_stockout_rate(snapshots: DataFrame, low: float = 0.02, high: float = 0.20) -> DataFrame:
+def check_stockout_rate(stock: DataFrame, low: float = 0.02, high: float = 0.20) -> DataFrame:
     """Stockouts are neither suspiciously rare nor rampant. Observes their share of all snapshots."""
-    rate = snapshots.agg(ratio(F.count_if(is_stockout()), F.count("*")))
+    rate = stock.select(ratio("stockout_days", "snapshot_rows"))
     return _outcome("stockout_rate", rate, (F.col("observed") > low) & (F.col("observed") < high), "WARN")
 
 
-def unreliable_suppliers(orders: DataFrame, suppliers: DataFrame, tolerance: float = 0.15) -> DataFrame:
+def unreliable_suppliers(by_supplier: DataFrame, suppliers: DataFrame, tolerance: float = 0.15) -> DataFrame:
     """Suppliers whose on-time rate, over orders with a flag, is off their claim by more than the tolerance."""
-    records = orders.groupBy("supplier_id").agg(
-        F.count_if("on_time").alias("punctual"), F.count("on_time").alias("flagged")
-    )
     punctual, flagged, claim = F.col("punctual"), F.col("flagged"), F.col("reliability_score")
     return (
-        enrich(records, suppliers, "supplier_id", "supplier_name", claim)
+        enrich(by_supplier, suppliers, "supplier_id", "supplier_name", claim)
         .where(F.abs(punctual - claim * flagged) > exact(tolerance) * flagged)
         .select("supplier_id", "supplier_name", claim, ratio(punctual, flagged).alias("on_time_rate"))
     )
 
 
-def check_supplier_reliability(orders: DataFrame, suppliers: DataFrame, tolerance: float = 0.15) -> DataFrame:
+def check_supplier_reliability(by_supplier: DataFrame, suppliers: DataFrame, tolerance: float = 0.15) -> DataFrame:
     """Suppliers are about as punctual as they claim. Observes the number of `unreliable_suppliers`."""
-    offenders = unreliable_suppliers(orders, suppliers, tolerance).agg(F.count("*"))
+    offenders = unreliable_suppliers(by_supplier, suppliers, tolerance).agg(F.count("*"))
     return _outcome("supplier_reliability", offenders, F.col("observed") == 0, "WARN")
 
 
-def check_growth_trend(sales: DataFrame) -> DataFrame:
+def check_growth_trend(daily: DataFrame) -> DataFrame:
     """Revenue grows. Observes the slope of monthly revenue, with missing months closed up."""
     step = F.row_number().over(Window.orderBy("sale_month")) - 1
-    slope = monthly_revenue(daily_revenue(sales)).withColumn("step", step).agg(trend_slope("step", "revenue"))
+    slope = monthly_revenue(daily).withColumn("step", step).agg(trend_slope("step", "revenue"))
     return _outcome("growth_trend", slope, F.col("observed") > 0, "FAIL")
 
 
@@ -99,19 +96,19 @@ def check_sales_coverage(sales: DataFrame, products: DataFrame, minimum: float =
     return _outcome("sales_coverage", counts.select(ratio("sold", "listed")), F.col("observed") >= minimum, "WARN")
 
 
-def run_checks(tables: Tables, period: Period = HISTORY) -> DataFrame:
-    """All eight checks of a data set, with their standard limits."""
-    snapshots, sales, orders = tables.snapshots, tables.sales, tables.orders
+def run_checks(tables: Tables, period: Period = HISTORY, tallies: Tallies | None = None) -> DataFrame:
+    """All eight checks of a data set, with their standard limits. Pass its `tallies` if they are at hand."""
+    daily, stock, by_supplier = tallies or Tallies.of(tables)
     return stack(
         [
-            check_non_negative_stock(snapshots),
-            check_date_range(sales, period),
-            check_seasonality(sales),
-            check_stockout_rate(snapshots),
-            check_supplier_reliability(orders, tables.suppliers),
-            check_growth_trend(sales),
-            check_unique_orders(orders),
-            check_sales_coverage(sales, tables.products),
+            check_non_negative_stock(stock),
+            check_date_range(daily, period),
+            check_seasonality(daily),
+            check_stockout_rate(stock),
+            check_supplier_reliability(by_supplier, tables.suppliers),
+            check_growth_trend(daily),
+            check_unique_orders(tables.orders),
+            check_sales_coverage(tables.sales, tables.products),
         ]
     )
 

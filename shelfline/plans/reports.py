@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.jobs import reporting
 from shelfline.jobs.workspace import Workspace
 from shelfline.operators import kpis, quality
+from shelfline.operators.tallies import Tallies
 from shelfline.plans.inventory import LOST_REVENUE_ESTIMATES_SQL
 from shelfline.plans.sales import CATEGORY_REVENUE_SQL, MONTHLY_REVENUE_SQL, SEASONALITY_SUMMARY_SQL, YOY_GROWTH_SQL
 from shelfline.sources.schemas import SCHEMAS
@@ -107,8 +108,8 @@ FROM checks
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, money and operations of the data set in one row, with the verdict of its checks."""
     tables = Tables(spark, data_dir)
-    checks = quality.run_checks(tables)
-    return kpis.dataset_summary(tables.products, tables.sales, tables.snapshots, tables.orders, checks)
+    tallies = Tallies.of(tables)
+    return kpis.dataset_summary(tables.products, tallies, quality.run_checks(tables, tallies=tallies))
 
 
 DATASET_SUMMARY_SQL = f"""

@@ -136,7 +136,7 @@ def opportunity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the price of all five scenarios, against total spend and revenue."""
     workspace = Workspace.scratch(spark, data_dir)
     record_metrics(workspace, top=0)
-    return price_opportunities(workspace)["opportunity_report"]
+    return price_opportunities(workspace, worst_cases=False)["opportunity_report"]
 
 
 OPPORTUNITY_REPORT_SQL = f"""

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from shelfline.operators import quality
+from shelfline.operators.tallies import orders_by_supplier, sales_by_day, stock_totals
 
 
 def outcome(check) -> tuple[str, bool]:
@@ -17,37 +18,38 @@ PASS, WARN, FAIL = ("PASS", True), ("WARN", False), ("FAIL", False)
 
 @pytest.mark.parametrize(("count", "expected"), [(0, PASS), (-1, FAIL), (None, FAIL)])
 def test_non_negative_stock(table, count, expected):
-    assert outcome(quality.check_non_negative_stock(table("inventory_snapshots", {"units_on_hand": count}))) == expected
+    stock = stock_totals(table("inventory_snapshots", {"units_on_hand": count}))
+    assert outcome(quality.check_non_negative_stock(stock)) == expected
 
 
 @pytest.mark.parametrize(("sold_on", "expected"), [(date(2024, 12, 31), PASS), (date(2025, 1, 1), FAIL)])
 def test_date_range(table, sold_on, expected):
-    assert outcome(quality.check_date_range(table("daily_sales", {"sale_date": sold_on}))) == expected
+    assert outcome(quality.check_date_range(sales_by_day(table("daily_sales", {"sale_date": sold_on})))) == expected
 
 
 @pytest.mark.parametrize(("december", "expected"), [(1.31, PASS), (1.3, ("WARN", True))])
 def test_weak_seasonality_warns_but_passes(table, december, expected):
     sales = table("daily_sales", {"revenue": 0.7}, {"sale_date": date(2023, 12, 1), "revenue": december})
-    assert outcome(quality.check_seasonality(sales)) == expected
+    assert outcome(quality.check_seasonality(sales_by_day(sales))) == expected
 
 
 @pytest.mark.parametrize(("stockouts", "expected"), [(1, WARN), (5, PASS), (10, WARN)])
 def test_stockout_rate_limits_are_exclusive(table, stockouts, expected):
     snapshots = table("inventory_snapshots", *[{"stockout": int(n < stockouts)} for n in range(50)])
-    assert outcome(quality.check_stockout_rate(snapshots)) == expected
+    assert outcome(quality.check_stockout_rate(stock_totals(snapshots))) == expected
 
 
 @pytest.mark.parametrize(("claim", "expected"), [(0.9, PASS), (0.900001, WARN), (0.59, WARN)])
 def test_supplier_reliability(table, claim, expected):
     orders = table("purchase_orders", *[{"on_time": flag} for flag in (True, True, True, False, None)])
     suppliers = table("suppliers", {"reliability_score": claim})
-    assert outcome(quality.check_supplier_reliability(orders, suppliers)) == expected
+    assert outcome(quality.check_supplier_reliability(orders_by_supplier(orders), suppliers)) == expected
 
 
 @pytest.mark.parametrize(("revenues", "expected"), [([1, 1, 1.01], PASS), ([0.1, 0.1, 0.1], FAIL), ([5], FAIL)])
 def test_growth_trend(table, revenues, expected):
     months = [{"sale_date": date(2023, 1 + 2 * n, 1), "revenue": revenue} for n, revenue in enumerate(revenues)]
-    assert outcome(quality.check_growth_trend(table("daily_sales", *months))) == expected
+    assert outcome(quality.check_growth_trend(sales_by_day(table("daily_sales", *months)))) == expected
 
 
 @pytest.mark.parametrize(("second_id", "expected"), [("O2", PASS), ("O1", FAIL)])

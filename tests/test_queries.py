@@ -4,7 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from shelfline.operators import tallies
 from shelfline.plans import named_queries, sql_of
+from shelfline.sources.schemas import FACT_TABLES
+from shelfline.sources.storage import materialized
 from tests.comparison import CLUSTER_LIKE, assert_matches_sql
 
 QUERIES = named_queries()
@@ -19,7 +22,9 @@ def physical_plan(result) -> str:
 def compare(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     plan = physical_plan(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+    # Pairing every order with every other supplier is what that query is for.
+    loops = () if name == "supplier_alternatives" else ("CartesianProduct", "NestedLoopJoin")
+    assert not [node for node in (*loops, "BatchEvalPython") if node in plan]
     assert_matches_sql(result, sql_of(QUERIES[name]), data_dir)
 
 
@@ -62,3 +67,22 @@ def test_filters_and_projections_reach_the_scan(spark, sample_dir, configure, na
     plan = physical_plan(QUERIES[name](spark, sample_dir))
     assert pushed in plan
     assert unread not in plan
+
+
+def test_summary_and_checks_share_their_scans(spark, sample_dir, configure, monkeypatch):
+    def recording(frame):
+        plans.append(physical_plan(frame))
+        return materialized(frame)
+
+    plans = []
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    monkeypatch.setattr(tallies, "materialized", recording)
+    summary = physical_plan(QUERIES["dataset_summary"](spark, sample_dir))
+    assert ["".join([summary, *plans]).count(f"{name}.parquet") for name in FACT_TABLES] == [2, 1, 2]
+
+
+@pytest.mark.parametrize(("name", "step"), [("late_delivery_losses", "Window"), ("delayed_backtest", "MapInArrow")])
+def test_both_cases_are_worked_out_in_one_pass(spark, sample_dir, configure, name, step):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    plan = physical_plan(QUERIES[name](spark, sample_dir))
+    assert (plan.count("daily_sales.parquet"), plan.count(f"{step} ")) == (1, 1)
