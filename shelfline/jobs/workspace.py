@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.concurrency import run_together
 from shelfline.sources.files import table_path, write_csv, write_parquet, write_report
-from shelfline.sources.storage import join, new_run_folder, qualified
+from shelfline.sources.storage import join, new_run_folder, persisted, qualified
 from shelfline.sources.tables import Tables
 
 Outputs = dict[str, DataFrame]
@@ -71,11 +71,13 @@ class Workspace:
     def publish_in_order(self, name: str, rows: DataFrame) -> Outputs:
         """Write sorted rows as Parquet and as CSV, and return scans of the two copies by format.
 
-        A scan does not keep the order of files, so neither copy can be made from the other.
+        A scan does not keep the order of files, so neither copy can be made from the other. Instead the sorted
+        partitions are cached, and one sort feeds both.
         """
         writers = {"parquet": write_parquet, "csv": write_csv}
         writes = {kind: partial(write, rows, self.table_path(name, kind)) for kind, write in writers.items()}
-        return run_together(self.spark, writes)
+        with persisted(rows):
+            return run_together(self.spark, writes)
 
     def report(self, **reports: DataFrame) -> Outputs:
         """Write reports as JSON."""

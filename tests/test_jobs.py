@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline import Period, Tables
 from shelfline.jobs import dataset, planning, reporting, transfer
@@ -97,6 +98,37 @@ def test_a_stopped_build_resumes_without_trusting_an_older_one(spark, workspace,
         assert_copies_agree(workspace, name)
 
 
+def test_a_build_does_not_go_on_with_another_period_or_input(spark, workspace, sample_dir):
+    dataset.run_stage(workspace, "master_data", QUARTER)
+    with pytest.raises(ValueError, match="cannot go on"):
+        dataset.build_dataset(workspace, resume=True)
+    with pytest.raises(ValueError, match="cannot go on"):
+        dataset.run_stage(Workspace(spark, sample_dir, workspace.output_dir), "demand_plan", QUARTER)
+
+
+def test_both_published_copies_come_from_one_computation(spark, workspace):
+    moment = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime"))
+    copies = workspace.publish_in_order("stamped", spark.range(100).withColumn("moment", moment).orderBy(F.desc("id")))
+    assert all_rows(copies["csv"]) == all_rows(copies["parquet"])
+
+
+def test_stored_purchase_lines_ship_an_unknown_weight_for_nothing(spark, tmp_path):
+    tables = {"products": [{"weight_kg": None}], "suppliers": [{}], "inventory_snapshots": [{"units_on_hand": 10}] * 2}
+    stored = planning.plan_purchases(Workspace(spark, data_folder(tmp_path / "in", **tables), str(tmp_path / "out")))
+    costs = ["total_cost", "shipping_cost", "total_cost_with_shipping"]
+    assert values(stored["purchase_lines"], "units_ordered", *costs) == [(60, 360, 0, 360)]
+
+
+def test_the_opportunity_report_has_the_worst_cases_and_duration_of_the_callers_disruption(spark, tmp_path):
+    outages = [{"snapshot_date": day(n), "units_on_hand": 0, "stockout": 1} for n in (9, 10, 13, 14)]
+    folder = data_folder(tmp_path, products=[{}], inventory_snapshots=outages)
+    workspace = Workspace(spark, folder, folder)
+    reporting.record_metrics(workspace, top=0)
+    reports = reporting.price_opportunities(workspace, disruption=Period(day(10), day(13)))
+    assert values(reports["top_opportunities"], "list_name", "entity", "score") == [("disruption", "P1", 40)]
+    assert document(workspace, "opportunity_report")["scenarios"][1]["duration_days"] == 3
+
+
 def test_a_stage_needs_the_ones_before_it(workspace):
     with pytest.raises(RuntimeError, match="master_data, demand_plan"):
         dataset.run_stage(workspace, "replenishment")
