@@ -33,20 +33,23 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _UNSHOWN_TAGS}
 _LETTERS, _HIDING_STYLE = re.compile("[a-z]+"), re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_SERIAL_NUMBER = re.compile(r"(?<![a-z0-9])[0-9]+|[0-9]{3,}")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # Elements nested deeper than this are flattened into their ancestor, as in browsers. Their text stays.
 _MAX_DEPTH = 100
+# A heading with fewer characters around it is taken for a site's name and motto.
+_SHORTEST_ARTICLE = 150
 # Longer lists of children are aligned stretch by stretch, which keeps the work linear in the size of a page.
 _STRETCH = 64
 
 
 class Node:
-    """A block. A leaf has `text` and its `digest`. `prose` counts the characters outside links, here and below."""
+    """A block. A leaf has `text` and its `digest`. `links` and the `prose` characters outside them count all below."""
 
     def __init__(self, label: str, digest: int = 0, prose: int = 0, children: Sequence["Node"] = (), text: str = ""):
         self.label, self.digest, self.prose, self.children, self.text = label, digest, prose, list(children), text
-        self.tag = label.partition(".")[0]
+        self.tag, self.links = label.partition(".")[0], 0
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
@@ -66,7 +69,7 @@ class Node:
 
 
 def _describe(tag: str, attribute_text: str) -> tuple[str, bool]:
-    """An element's label, which is its tag and first name without digits, and whether it declares itself furniture."""
+    """An element's label, its tag and first name less any serial number, and whether it declares itself furniture."""
     if not attribute_text:
         return tag, tag in _FURNITURE_TAGS
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
@@ -79,7 +82,8 @@ def _describe(tag: str, attribute_text: str) -> tuple[str, bool]:
         or "hidden" in attributes
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     )
-    return ".".join([tag, *(classes[0] if classes else id_words)]), furniture
+    names = attributes.get("class", "").split() or attributes.get("id", "").split()
+    return ".".join([tag, *[_SERIAL_NUMBER.sub("", name) for name in names[:1]]]), furniture
 
 
 class _Builder:
@@ -89,17 +93,19 @@ class _Builder:
         self.open: list[tuple[Node, bool]] = [(Node("#page"), False)]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
-        self.linked, self.link_depth = 0, 0
+        self.links, self.prose, self.link_depth = 0, 0, 0
 
     def add_text(self, raw: str) -> None:
         text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
         self.pieces.append(text)
-        if self.link_depth:
-            self.linked += len(text.strip())
+        # Marks between links, as in a menu, are not prose either.
+        if not self.link_depth and (not self.links or any(map(str.isalnum, text))):
+            self.prose += len(text.strip())
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag == "a":
             self.link_depth = len(self.open) if "href" in attribute_text.lower() else 0
+            self.links += bool(self.link_depth)
             return
         label, furniture = _describe(tag, attribute_text)
         if tag in _BLOCK_TAGS:
@@ -110,7 +116,7 @@ class _Builder:
             self.end_run()
         else:
             return
-        if tag == "header" or label.endswith((f"{tag}.header", ".site.header")):
+        if tag == "header" or label.endswith((".header", ".site-header")):
             furniture = furniture or not (self.open_tags["article"] or self.open_tags["main"])
         if len(self.open) < _MAX_DEPTH:
             node = Node(label)
@@ -131,16 +137,19 @@ class _Builder:
         """Turn the text since the last block boundary into a leaf."""
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                leaf = Node("#text", xxh32_intdigest(text.encode()), max(len(text) - self.linked, 0), text=text)
+                leaf = Node("#text", xxh32_intdigest(text.encode()), min(self.prose, len(text)), text=text)
+                leaf.links = self.links
                 self.open[-1][0].children.append(leaf)
-            self.pieces, self.linked = [], 0
+            self.pieces, self.links, self.prose = [], 0, 0
 
     def close(self) -> Node:
         node, furniture = self.open.pop()
         self.open_tags[node.tag] -= 1
         if len(self.open) < self.link_depth:
             self.link_depth = 0
-        node.prose = sum(child.prose for child in node.children)
+        for child in node.children:
+            node.prose += child.prose
+            node.links += child.links
         if self.open and node.children and (not furniture or _wraps_article(node)):
             self.open[-1][0].children.append(node)
         if len(node.children) == 1 and node.children[0].tag == "#text":
@@ -151,7 +160,7 @@ class _Builder:
 def _wraps_article(node: Node) -> bool:
     """Whether the furniture is only a frame, such as a form around the whole page or a menu that is never closed."""
     tags = Counter(part.tag for part in node.walk())
-    return bool(tags["main"] or tags["h1"] and (tags["article"] or tags["p"] >= 3))
+    return bool(tags["main"] or tags["h1"] and (tags["article"] or tags["p"] and node.prose >= _SHORTEST_ARTICLE))
 
 
 def parse_page(markup: str) -> Node:

@@ -9,7 +9,7 @@ No step gathers a host's pages: they meet the model in a join, and their tallies
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -23,6 +23,9 @@ from shelfline.llm.columns import or_empty, unused_name, utf8
 from shelfline.llm.page_tree import PROSE_TAGS, Node, align, parse_page
 from shelfline.sources.storage import materialized
 
+# How many times over a region's text counts if the region holds the headline or is marked as the article.
+_ARTICLE_BONUS = 3
+
 
 @dataclass(frozen=True)
 class Constancy:
@@ -32,7 +35,7 @@ class Constancy:
     """
 
     min_share: float = 0.8
-    min_pages_in_prose: int = 5
+    min_pages_in_prose: int = 3
 
 
 def host_of(url: Column | str) -> Column:
@@ -67,12 +70,16 @@ def _tallies(skeletons: pa.Array, models: pa.Array) -> list[list]:
     return [[_tally(_tree(page), model_tree(model)) for page, model in zip(skeletons.to_pylist(), models.to_pylist())]]
 
 
-def _varying_prose(page: Node, constant) -> dict[Node, int]:
-    """The characters at and below each node that are neither in links nor in the constant leaves."""
+def _varying_prose(page: Node, constant: Container[Node]) -> dict[Node, int]:
+    """The characters, outside links and constant leaves, of the longest run of sibling texts at or below each node.
+
+    Runs are not added up, so that a long list of comments or teasers does not outweigh an article.
+    """
     amounts = {}
     for node in reversed(list(page.walk())):
-        own = 0 if node.children or node in constant else node.prose
-        amounts[node] = own + sum(amounts[child] for child in node.children)
+        run = sum(amounts[child] for child in node.children if child.digest or child.tag in PROSE_TAGS)
+        own = node.prose if node.digest and node not in constant else 0
+        amounts[node] = max([own, run, *map(amounts.get, node.children)])
     return amounts
 
 
@@ -80,7 +87,7 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
     """One stored row for each `host` with two or more distinct pages: its `model` tree and the `slots` of that tree.
 
     A slot has the `node` number in page order, the `pages` that have the node, those with the `same` text, and the
-    `varying` characters below it. Pages that show the same text in the same layout count once.
+    sum of their `varying` prose there. Pages that show the same text in the same layout count once.
     """
     hosted = pages.select(host_of(url).alias("host"), utf8(html).alias("markup")).where(F.col("host") != "")
     parsed = with_batch_columns(hosted, "layout long, skeleton string", _skeletons, F.col("markup"))
@@ -122,6 +129,12 @@ class _Wrapper:
         }
 
 
+def _make_up(varying: dict[Node, int], box: Node) -> tuple[set[str], str]:
+    """The labels of a box's children, and that of the leaf with its longest varying text."""
+    longest = max((part for part in box.walk() if part.text), key=varying.get)
+    return {child.label for child in box.children} or {""}, longest.label
+
+
 class _Extraction:
     """One page, seen through its host's wrapper. Without a wrapper, all its text counts as varying."""
 
@@ -135,44 +148,61 @@ class _Extraction:
             if theirs in wrapper.support and ours.digest == theirs.digest
         }
         self.on_page = _varying_prose(page, self.support)
+        self.make_up = cache(partial(_make_up, self.on_page))
 
     def text(self) -> str:
-        return " ".join(text for region in self._regions(self.page) for text in self._texts(region, self.page))
+        return " ".join(text for region in self._regions(self.page) for text in self._texts(region, self.page, False))
 
     def _regions(self, node: Node) -> Iterator[Node]:
         """Narrow down to the child where the host varies most, until the node is itself a run of prose."""
         varying = [child for child in node.children if self.on_page[child]]
         boxes = [child for child in varying if child.tag not in PROSE_TAGS]
-        main = max(boxes, key=lambda box: (self.on_host[box], self.on_page[box]), default=None)
+        main = max(boxes, key=self._promise, default=None)
         prose = sum(self.on_page[child] for child in varying if child.tag in PROSE_TAGS)
         if main is None or node.tag == "article" or 2 * prose >= self.on_page[main]:
             yield node
             return
-        sections = {box for box in boxes if _continues(box, main)}
+        sections = {box for box in boxes if box is main or self._continues(box, main)}
+        before_main = True
         for child in varying:
+            before_main &= child is not main
             if child is main and len(sections) == 1:
                 yield from self._regions(child)
             elif child in sections or child.tag in PROSE_TAGS:
                 yield child
-            else:
-                yield from (part for part in child.walk() if part.tag == "h1" and part.text and self.on_page[part])
-
-    def _texts(self, node: Node, parent: Node) -> Iterator[str]:
-        """The texts of a region, without the template and without boxes that hold nothing but links."""
+            elif before_main:
+                yield from self._headlines(child)
+
+    def _promise(self, box: Node) -> tuple[int, int]:
+        marked = any(part.tag in ("article", "main", "h1") and self.on_page[part] for part in box.walk())
+        bonus = _ARTICLE_BONUS if marked else 1
+        return bonus * self.on_host[box], bonus * self.on_page[box]
+
+    def _continues(self, box: Node, main: Node) -> bool:
+        """Whether the box is a further section like the main one. Without a name to say so, their texts must agree."""
+        (our_parts, our_text), (their_parts, their_text) = self.make_up(box), self.make_up(main)
+        are_sections, same_label = box.tag == main.tag == "section", box.label == main.label
+        named_alike = same_label and (are_sections or box.label != box.tag)
+        written_alike = (same_label or are_sections) and our_text == their_text
+        return (named_alike or written_alike) and not our_parts.isdisjoint(their_parts)
+
+    def _headlines(self, box: Node) -> list[Node]:
+        """The article's headline, where it stands apart from the body."""
+        leaves = [part for part in box.walk() if part.text]
+        stands_alone = len(leaves) == 1 and (leaves[0].tag == "h2" or leaves[0].label.endswith(("title", "headline")))
+        return [leaf for leaf in leaves if self.on_page[leaf] and (leaf.tag == "h1" or stands_alone)]
+
+    def _texts(self, node: Node, parent: Node, in_article: bool) -> Iterator[str]:
+        """The texts of a region, without the template and without menus. A marked article keeps its lists of links."""
         amid_prose = node.tag in PROSE_TAGS and self.on_page[parent]
-        needed = self.constancy.min_pages_in_prose if amid_prose else 1
-        if self.support.get(node, 0) >= needed or node.tag == "div" and not node.prose:
+        is_template = self.support.get(node, 0) >= (self.constancy.min_pages_in_prose if amid_prose else 1)
+        is_menu = not node.prose and (node.tag == "div" or node.links >= 3 and not in_article)
+        if is_template or is_menu:
             return
         if node.text:
             yield node.text
         for child in node.children:
-            yield from self._texts(child, node)
-
-
-def _continues(box: Node, main: Node) -> bool:
-    """Whether the box is a further section of the same kind as the main one."""
-    ours, theirs = ({child.label for child in node.children} or {None} for node in (box, main))
-    return box.tag == main.tag == "section" and "p" in ours & theirs or box.label == main.label and bool(ours & theirs)
+            yield from self._texts(child, node, in_article or node.tag == "article")
 
 
 def _main_texts(constancy: Constancy, markups: pa.Array, descriptions: pa.Array) -> list[list[str]]:

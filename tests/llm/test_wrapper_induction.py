@@ -63,6 +63,34 @@ def test_the_wrapper_alone_tells_template_from_content_and_serves_later_pages(sp
     assert {row.page_id: row.text for row in found} == {number: unlabelled_page(number)[1] for number in range(16)}
 
 
+def test_articles_are_found_in_layouts_of_every_age(spark):
+    layouts = [
+        "<table><tr><td>Site<tr><td>{menu}<td><h1>{title}</h1>{body}<td>{teaser}{links}<tr><td>Since 1999</table>",
+        "<div>{menu}</div><div><div><h1>{title}</h1>{body}</div><div>{talk}</div></div><div><p>{teaser}</div>",
+        "<div class=c1><p>{teaser}</div><div class=c2><h1>{title}</h1>{body}</div><div class=c3>{talk}</div>",
+        "<p>{menu}<hr><h1>{title}</h1>{body}{links}<p>All pages end with this line.",
+        "<div class=post-{number}><div class=title>{title}</div><div>{text}</div></div><div id=z>{teaser}</div>",
+        "<div><div class=top><h2>{title}</h2></div><div class=in>{body}<p class=ad>{teaser}</div></div><section>{talk}",
+        "<div class=content-sidebar><div><h1>{title}</h1>{body}</div><div class=sidebar>{teaser}</div></div>",
+    ]
+    rows, expected = [], {}
+    for number in range(4 * len(layouts)):
+        paragraphs = [prose((number, place), 30) for place in range(1 + number % 3)]
+        parts = {
+            "title": f"Title {number}",
+            "body": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+            "text": "<br>".join(paragraphs),
+            "menu": " | ".join(f"<a href=/{name}>{name}</a>" for name in "abc"),
+            "links": "<ul>" + "".join(f"<li><a href=/>{prose((number, name), 5)}</a>" for name in "abc") + "</ul>",
+            "talk": "".join(f"<div><b>{name}</b><p>{prose((number, name), 25)}</div>" for name in "abcdefghij"),
+            "teaser": prose((number, "teaser"), 8),
+        }
+        host = number % len(layouts)
+        rows.append((number, f"http://host{host}.example/", layouts[host].format(number=number, **parts)))
+        expected[number] = " ".join([parts["title"], *paragraphs])
+    assert dict(extract_main_text(frame_of(spark, rows, "pages")).select("page_id", "text").collect()) == expected
+
+
 @pytest.mark.parametrize("hints", [True, False])
 def test_sample_articles_are_extracted_with_or_without_telling_markup(spark, data_root, tmp_path, hints):
     rows = stored_rows(data_root / "sf0.1", "pages")
