@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from shelfline.llm import bpe, queries
 from shelfline.llm.perfect_hash import PerfectHash
 from shelfline.llm.pretokens import SPLIT_PATTERN, splitter
-from tests.llm.corpus import bag, folder_of, frame_of, prose, stored_rows, with_extras
+from tests.llm.corpus import bag, folder_of, frame_of, needs_tokenizer, prose, stored_rows, with_extras
 
 SPLIT = splitter()
 TRICKY_TEXT = st.text(" \n\t\xa0\x1c 'stremvld1½é漢.!\x00😀", max_size=24)
@@ -47,6 +47,7 @@ def test_equal_ranks_merge_from_the_left_and_lower_ranks_first():
     assert bpe.merge_bytes(b"aab", ranks) == (0, 2)
 
 
+@needs_tokenizer
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, library, sample_dir, tmp_path):
     rows = [*stored_rows(sample_dir), *enumerate(ODD_TEXTS), (None, "no id"), (7, "twice"), (7, "twice")]
 
@@ -69,6 +70,7 @@ def test_another_pattern_can_be_given_and_clashing_columns_are_replaced(spark):
     ]
 
 
+@needs_tokenizer
 def test_null_and_unknown_ids_decode_to_null(spark, vocabulary, library):
     lists = [library.encode_ordinary("fine"), None, [], [1, None], [-1], [10**6], library.encode_ordinary("too")]
     encoded = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>").coalesce(1)

@@ -5,7 +5,9 @@ import pytest
 import corpus_pipeline
 from shelfline.llm import queries
 from shelfline.sources.storage import materialized
-from tests.llm.corpus import SCHEMAS, SYLLABLES, folder_of, frame_of, prose, with_extras
+from tests.llm.corpus import SCHEMAS, SYLLABLES, folder_of, frame_of, needs_tokenizer, prose, with_extras
+
+pytestmark = needs_tokenizer
 
 CLEAN = [
     (100 * place + number, prose(number, 300, language), language, f"source{number % 2}")

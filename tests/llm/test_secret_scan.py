@@ -60,8 +60,10 @@ def documents(spark):
 
 
 def test_ownership_separates_examples_from_live_credentials(documents):
-    rows = secret_scan.scan_secrets(documents).collect()
-    found = {row.doc_id: [(one.kind, one.verdict, one.owners, one.repositories) for one in row.findings] for row in rows}
+    found = {
+        row.doc_id: [(one.kind, one.verdict, one.owners, one.repositories) for one in row.findings]
+        for row in secret_scan.scan_secrets(documents).collect()
+    }
     assert found[0] == [("assign", "example", 5, 10), ("hex", "example", 5, 10)]
     assert found[20] == [("vendor", "live", 1, 20)]
     assert found[50] == [("url", "shared", 2, 2)]
