@@ -2,7 +2,7 @@
 
 Each tree gives a vector a string of random-hyperplane bits and keeps the strings in a sorted array, where the
 vectors that share a prefix form a range. A query descends to its longest matching prefix. All trees then ascend
-together, one bit at a time, and every vector that comes into range is scored exactly. The ascent ends when a vector
+together to ever shorter ones, and every vector that comes into range is scored exactly. The ascent ends when a vector
 better than the k-th found would have been met with the wanted probability (Aumueller et al., 2019), so recall does
 not rest on a candidate count tuned to the data.
 
@@ -10,12 +10,13 @@ Spark deals the vectors into shards and the queries into blocks. A task searches
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import expand_ranges
@@ -23,6 +24,7 @@ from shelfline.operators.frames import spread
 from shelfline.sources.storage import materialized
 
 _HASH_BITS = 32
+_FEW_ROWS, _ROWS_AT_ONCE = 128, 512
 
 
 @dataclass(frozen=True)
@@ -44,14 +46,15 @@ class Forest:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
         self.ids, self.vectors, self.settings = ids, vectors, settings
-        norms = np.linalg.norm(vectors, axis=1)
+        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
         self.shortest, self.longest = norms.min(), norms.max()
         shape = settings.trees, vectors.shape[1], _HASH_BITS
         self.planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
         strings = self.hash_strings(vectors)
-        self.rows = np.concatenate([np.argsort(tree).astype(np.int32) for tree in strings])
+        # A string of no tree stands at either end, so that every range has a neighbour on both sides.
+        self.rows = np.concatenate([[0], *map(np.argsort, strings), [0]], dtype=np.int32)
         strings.sort(axis=1)
-        self.strings = strings.ravel()
+        self.strings = np.concatenate([[0], *strings, [(settings.trees + 1) << _HASH_BITS]])
 
     def hash_strings(self, vectors: np.ndarray) -> np.ndarray:
         """The vectors' strings, by tree and vector."""
@@ -59,34 +62,41 @@ class Forest:
         strings = np.empty((len(self.planes), len(vectors)), np.int64)
         for tree, planes in enumerate(self.planes):
             strings[tree] = np.packbits(scaled @ planes > 0).view(">u4")
-            strings[tree] += tree << _HASH_BITS
+            strings[tree] += (tree + 1) << _HASH_BITS
         return strings
 
     def search(self, query_id: int, query: np.ndarray, strings: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best `k` vectors found, other than the query's own."""
-        starts = ends = np.searchsorted(self.strings, strings)
+        starts = ends = self.strings.searchsorted(strings)
         unseen = self.ids != query_id
-        ids, scores = self.ids[:0], np.empty(0)
-        for depth in range(self._longest_match(strings, starts), -1, -1):
+        ids, scores, scored, depth = self.ids[:0], np.empty(0), 0, _HASH_BITS
+        while depth and (len(ids) < k or self._chance_of_miss(query, scores[-1], depth) >= 1 - self.settings.recall):
+            # Each level about doubles the rows in range. While they are few, several levels are climbed at once.
+            stride = (_FEW_ROWS // (scored + 1)).bit_length()
+            depth = max(self._longest_match(strings, starts, ends) - stride, 0)
             width = 1 << (_HASH_BITS - depth)
-            lowest = strings & -width
-            wider_starts, wider_ends = np.searchsorted(self.strings, [lowest, lowest + width])
-            met = self.rows[expand_ranges(np.append(wider_starts, ends), np.append(starts, wider_ends))]
-            starts, ends = wider_starts, wider_ends
-            met = np.sort(met[unseen[met]])
-            fresh = met[np.diff(met, prepend=-1) > 0]
+            wider_starts, wider_ends = self.strings.searchsorted((strings & -width)[:, None] + (0, width)).T
+            places = expand_ranges(np.concatenate([wider_starts, ends]), np.concatenate([starts, wider_ends]))
+            starts, ends, met = wider_starts, wider_ends, np.zeros(len(unseen), bool)
+            met[self.rows.take(places)] = True
+            fresh = np.flatnonzero(met & unseen)
             unseen[fresh] = False
-            products = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query)
-            ids, scores = _best(np.append(ids, self.ids[fresh]), np.append(scores, products), k)
-            if len(ids) == k and self._chance_of_miss(query, scores[-1], depth) < 1 - self.settings.recall:
-                break
+            scored += len(fresh)
+            ids = np.concatenate([ids, self.ids.take(fresh)])
+            ids, scores = _best(ids, np.concatenate([scores, *self._scores(fresh, query)]), k)
         return ids, scores
 
-    def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> int:
-        """In a sorted array, the longest shared prefix is with one of the two strings beside the query's place."""
-        beside = self.strings.take([places - 1, places], mode="clip")
+    def _longest_match(self, strings: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> int:
+        """The longest prefix shared with a string outside the ranges. In a sorted array, that is one beside them."""
+        beside = self.strings.take([starts - 1, ends])
         return _HASH_BITS - int((beside ^ strings).min()).bit_length()
 
+    def _scores(self, rows: np.ndarray, query: np.ndarray) -> Iterator[np.ndarray]:
+        """Inner products, in pieces that fit the cache. Unlike a matrix product, this scores equal rows equally."""
+        for at in range(0, len(rows), _ROWS_AT_ONCE):
+            piece = self.vectors.take(rows[at : at + _ROWS_AT_ONCE], axis=0)
+            yield np.einsum("ij,j->i", piece.astype(np.float64, copy=False), query)
+
     def _chance_of_miss(self, query: np.ndarray, score: float, depth: int) -> float:
         """A bound on the chance that a vector with at least this score shares `depth` bits in no tree."""
         cosine = score / (math.sqrt(query @ query) * (self.longest if score > 0 else self.shortest))
@@ -103,13 +113,13 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _search_shard(settings: ForestSettings, k: int, shard: pa.Table, block: pa.Table) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block):
-        forest, queries = Forest(shard["id"].to_numpy(), _matrix(shard), settings), _matrix(block)
+        forest, queries = Forest(shard["id"].to_numpy(), _matrix(shard), settings), _matrix(block).astype(np.float64)
         for query_id, query, strings in zip(block["id"].to_numpy(), queries, forest.hash_strings(queries).T):
             ids, scores = forest.search(query_id, query, strings, k)
             found.append((np.full(len(ids), query_id), ids, scores))
@@ -118,16 +128,18 @@ def _search_shard(settings: ForestSettings, k: int, shard: pa.Table, block: pa.T
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """One proper vector per id, stored so that it can be counted and then dealt out."""
-    finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    # The search is null, and so not false, if the vector holds a null.
+    complete = ~F.array_contains("vector", float("nan"))
     return materialized(
         rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
-        .where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
+        .where(F.col("id").isNotNull() & complete & (largest > 0) & (largest < float("inf")))
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))
     )
 
 
-def _deal(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
+def _deal(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> GroupedData:
     """Put each row in one of its own side's parts, with a copy for each part of the other side."""
     copies = rows.select(
         "id",
