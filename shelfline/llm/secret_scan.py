@@ -23,7 +23,8 @@ class Detector:
     """A pattern whose `group` is the secret value, which ends the match and has at least `min_length` characters.
 
     Matches are taken leftmost and without overlap. Those of a `base` detector are always reported. The others cast
-    a wider net, and are reported only if the value looks random and is no example.
+    a wider net, and are reported only if the value looks random and is no example. If every match holds one of a
+    few strings, listing them as `keywords` spares most texts the pattern.
     """
 
     kind: str
@@ -31,6 +32,11 @@ class Detector:
     group: int = 0
     min_length: int = 1
     base: bool = False
+    keywords: Sequence[str] = ()
+
+    def occurs_in(self, text: Column) -> Column:
+        """Whether the pattern matches anywhere."""
+        return reduce(or_, map(text.contains, self.keywords), F.lit(not self.keywords)) & text.rlike(self.pattern)
 
 
 # Assignments to a telling name, cloud access key ids and long hex strings; then the published token formats of
@@ -42,12 +48,17 @@ DETECTORS = (
         group=2,
         min_length=8,
         base=True,
+        keywords=[":", "="],
     ),
-    Detector("access", r"AKIA[A-Z0-9]{12,}", base=True),
+    Detector("access", r"AKIA[A-Z0-9]{12,}", base=True, keywords=["AKIA"]),
     Detector("hex", r"[0-9a-f]{32,}", base=True),
-    Detector("vendor", r"(?<![\w-])(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{20,}"),
-    Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
-    Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=8),
+    Detector(
+        "vendor",
+        r"(?<![\w-])(?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[\w-]{20,}",
+        keywords=["_", "-", "AIza"],
+    ),
+    Detector("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}", keywords=["eyJ"]),
+    Detector("url", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=8, keywords=["://"]),
     Detector("encoded", r"(?<![A-Za-z0-9+])(?=[A-Za-z0-9+]{32})[A-Za-z+]*+[0-9][A-Za-z0-9+]*+={0,2}"),
 )
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|your[_-]|xxxx|12345678"
@@ -143,7 +154,7 @@ def scan_secrets(
     Every row stays, whatever its id. A null or empty text has no findings, and repeats do not widen a value's spread.
     The texts that hold candidates are stored in the shared folder, which must be guarded like the corpus itself.
     """
-    suspicious = reduce(or_, [or_empty(text).rlike(detector.pattern) for detector in detectors])
+    suspicious = reduce(or_, [detector.occurs_in(or_empty(text)) for detector in detectors])
     row = unused_name(documents, "_row")
     # Storing the rows fixes their numbers, even if tasks run again.
     suspects = materialized(documents.where(suspicious).withColumn(row, F.monotonically_increasing_id()))
