@@ -19,7 +19,7 @@ from shelfline.llm import warc_format
 from shelfline.llm.batches import arrow_schema, limit_batches
 from shelfline.llm.columns import or_empty
 from shelfline.llm.warc_format import Record
-from shelfline.operators.frames import salted_join, spread
+from shelfline.operators.frames import salted_join
 from shelfline.sources.storage import exists, join, materialized, qualified
 
 INDEX_NAME = "index.parquet"
@@ -107,6 +107,10 @@ def _scan_files(folder: str, names: Iterator[tuple]) -> Iterator[tuple]:
                     yield _headers(name, offset, length, record)
 
 
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _stored_index(spark: SparkSession, folder: str) -> DataFrame | None:
     path = join(folder, INDEX_NAME)
     return spark.read.parquet(path) if exists(spark, path) else None
@@ -122,7 +126,8 @@ def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
         files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
         names = files.select(F.substring_index("path", "/", -1))
     else:
-        names = spread(index.select("archive").distinct(), "archive")
+        # Names are so small that Spark would otherwise hand all the files to one task.
+        names = index.select("archive").distinct().repartition(_tasks(spark))
     return materialized(_map_rows(names, partial(_scan_files, qualified(spark, folder)), HEADERS))
 
 
@@ -171,7 +176,7 @@ def resolve_revisits(headers: DataFrame) -> DataFrame:
 def _in_file_order(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Even slices of the records in the order in which they lie. The id spreads the revisits of a hot payload."""
     order = "archive", "offset", "record_id"
-    slices = rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
+    slices = rows.repartitionByRange(_tasks(rows.sparkSession), *order)
     return slices.sortWithinPartitions(*order).select("archive", "offset", "length", *columns)
 
 
