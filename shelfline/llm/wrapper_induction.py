@@ -147,6 +147,11 @@ class _Extraction:
             for ours, theirs in pairs
             if theirs in wrapper.support and ours.digest == theirs.digest
         }
+        # If even a marked article's headline is constant, the host's pages are versions of that one article.
+        for node, _ in pairs:
+            if node.tag == "article" and any(part.tag == "h1" and part in self.support for part in node.walk()):
+                for part in node.walk():
+                    self.support.pop(part, None)
         self.on_page = _varying_prose(page, self.support)
         self.make_up = cache(partial(_make_up, self.on_page))
 

@@ -116,6 +116,8 @@ def test_odd_pages_get_their_defined_results(spark):
         (None, None, "bare text", "bare text"),
         (4, "no url", alone, f"Title {prose(1)} {prose(2)}"),
         *[(5, "http://twice.example/", "<p>The same page.", "The same page.")] * 2,
+        (8, "http://versions.example/", "<article><h1>Title</h1><p>Told.</article>", "Title Told."),
+        (9, "http://versions.example/", "<article><h1>Title</h1><p>Told.<p>Added.</article>", "Title Told. Added."),
         (6, "http://long.example/6", *long_page("six", 20_000)),
         (7, "http://long.example/7", *long_page("seven", 300)),
     ]
