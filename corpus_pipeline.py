@@ -1,4 +1,4 @@
-"""From a table of raw documents to token ids in training order.
+"""From a table of raw documents to token ids, with the sources mixed to their target weights.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT
 
@@ -16,6 +16,8 @@ from shelfline.llm import bpe, language_id, mixing, secret_scan, simhash
 from shelfline.llm.queries import held_out, read_table
 from shelfline.sources.storage import materialized
 
+MASK = "[SECRET]"
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or whose language is ambiguous. Unlabelled rows are judged too."""
@@ -28,8 +30,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, except the examples that many sources share. Every row stays, and a null text stays null."""
-    return secret_scan.redact_secrets(docs)
+    """Mask credentials, except the examples that many sources share. Every row stays, and a null text stays null.
+
+    Where a text changes, so does its `n_chars`.
+    """
+    redacted = secret_scan.redact_secrets(docs, mask=MASK)
+    if "n_chars" not in docs.columns:
+        return redacted
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return redacted.withColumn("n_chars", F.when(F.col("text").contains(MASK), length).otherwise(F.col("n_chars")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
