@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfline.llm import queries
@@ -29,7 +30,7 @@ ODD = [
 
 def test_each_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark):
     docs = with_extras(frame_of(spark, [*CLEAN, LEAKY, *ODD]), "score", "fingerprint", "findings", "size", "_digest")
-    results = []
+    docs, results = docs.withColumn("n_chars", F.length("text")), []
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialized(stage(spark, results[-1] if results else docs, "")))
     assert [result.columns for result in results[:-1]] == [docs.columns] * 4
@@ -42,6 +43,7 @@ def test_each_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark):
     assert ids(distinct) == ids(redacted) == ids([*CLEAN, LEAKY, *ODD[5:]])
     changed = {row.text for row in redacted} - {row.text for row in distinct}
     assert changed == {LEAKY[1].replace("Zq81vTw0pLx4", "[SECRET]")}
+    assert all(row.n_chars == len(row.text) for row in redacted)
     assert ids(mixed)[900] == max(ids(mixed).values()) == 2
     assert ids(tokenized) == ids(mixed) and all(row.round_trip and row.n_tokens for row in tokenized)
 
