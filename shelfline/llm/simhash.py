@@ -81,7 +81,7 @@ def drop_near_duplicates(
     digest = unused_name(documents, "_digest")
     name = F.struct(F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("id"), row_digest(documents).alias("digest"))
     _, leaders = _leaders(documents, name, shingle_words, max_distance, text)
-    kept = leaders.select(F.col("leader.digest").alias(digest))
+    kept = leaders.select(F.col("leader.digest").alias(digest)).distinct()
     # Folding exact repeats and picking the leaders share one shuffle of the texts.
     distinct = documents.withColumn(digest, row_digest(documents)).dropDuplicates([digest])
     return distinct.join(kept, digest, "left_semi").drop(digest)
