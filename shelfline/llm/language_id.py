@@ -28,6 +28,8 @@ _BUCKETS = 1 << _BUCKET_BITS
 _SMOOTHING = 0.02
 # Outputs are means over a text's n-grams and so many neutral ones, which holds back very short texts.
 _NEUTRAL_NGRAMS = 8
+# Every classifier reads the same n-grams, so they are made for few enough texts to stay in the cache.
+_TEXTS_AT_ONCE = 64
 # Digits, punctuation and white space in ASCII all count as a space.
 _LETTERS_ONLY = np.array([byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
 _RESULT = "lang_pred string, score double, runner_up string, ambiguous boolean"
@@ -44,6 +46,10 @@ class LanguageModel:
 
     def outputs(self, texts: pa.Array) -> np.ndarray:
         """Each classifier's output for each text. Plain text in one language scores about that language's bit."""
+        pieces = range(0, len(texts), _TEXTS_AT_ONCE)
+        return np.vstack([self._mean_weights(texts[at : at + _TEXTS_AT_ONCE]) for at in pieces])
+
+    def _mean_weights(self, texts: pa.Array) -> np.ndarray:
         buckets, starts = _ngrams(texts)
         sizes = np.diff(starts, append=len(buckets)) + _NEUTRAL_NGRAMS
         sums = [np.add.reduceat(weights.take(buckets), starts) for weights in self.weights]
