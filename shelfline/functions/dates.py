@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -52,6 +53,10 @@ class Period:
         """This period and the `days` days before it."""
         return Period(self.start - timedelta(days=days), self.end)
 
+    def whole_months(self) -> Period:
+        """All days of the months that this period touches."""
+        return Period(self.start.replace(day=1), self.end.replace(day=monthrange(self.end.year, self.end.month)[1]))
+
     def covers(self, day: Column | str) -> Column:
         """Whether the day lies in the period, as a filter that reaches the file scan."""
         return column(day).between(self.start, self.end)
@@ -79,6 +84,12 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def each_month_end(first: Column | str, last: Column | str) -> Column:
+    """Generator: the last day of each month from that of `first` to that of `last`."""
+    months = F.sequence(month_of(first), month_of(last), F.expr("interval 1 month"))
+    return F.explode(F.transform(months, lambda month: F.last_day(month)))
+
+
 def week_of(day: Column | str) -> Column:
     """The Monday on or before the day."""
     return F.trunc(day, "week")

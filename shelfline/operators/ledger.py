@@ -4,13 +4,14 @@ Movements are summed per position and day before any window sees them, so a wind
 day. Only days with movements are shuffled; the quiet days between them are filled in at the very end.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfline.defaults import HISTORY
-from shelfline.functions.dates import Period, each_day
+from shelfline.functions.dates import Period, each_day, each_month_end
 from shelfline.functions.measures import money, ratio, total
 from shelfline.operators.day_blocks import BLOCK_DAYS, pack_days, unpack_days
 from shelfline.operators.frames import enrich, spread, stack
@@ -26,10 +27,14 @@ def _so_far(rows_back: int = 0) -> WindowSpec:
     return _by_day().rowsBetween(Window.unboundedPreceding, -rows_back)
 
 
+def _until(period: Period) -> Column:
+    """The day before the position's next row, or the period's end."""
+    return F.coalesce(F.date_sub(F.lead("day").over(_by_day()), 1), F.lit(period.end))
+
+
 def _fill_quiet_days(changes: DataFrame, name: str, period: Period) -> DataFrame:
     """Repeat each row for every date, called `name`, until the position's next row or the period's end."""
-    until = F.coalesce(F.date_sub(F.lead("day").over(_by_day()), 1), F.lit(period.end))
-    return changes.withColumn("until", until).withColumn(name, each_day("day", "until"))
+    return changes.withColumn("until", _until(period)).withColumn(name, each_day("day", "until"))
 
 
 def _demand(sales: DataFrame) -> DataFrame:
@@ -63,19 +68,21 @@ def _deepest_deficit(balance: str) -> Column:
     return F.greatest(-F.min(balance), F.lit(0))
 
 
-def _stock_changes(positions: DataFrame, orders: DataFrame, sales: DataFrame, period: Period) -> DataFrame:
-    """Closing stock and lost units on each position's first day and on its days with movements.
+def _floored(balance: str) -> list[Column]:
+    """Each day's units_on_hand and lost_units.
 
     Stock that is floored at zero every day follows Lindley's recursion (1952), which has a closed form. Take
     the balance as if it could go negative: the units lost so far are the deepest it has been below zero, and
     the stock is the balance plus those units.
     """
-    lost_so_far, lost_before = (F.greatest(-F.min("balance").over(_so_far(back)), F.lit(0)) for back in (0, 1))
-    return (
-        _daily_flows(positions, _movements(orders, sales), period)
-        .withColumn("balance", _balance("received_units"))
-        .withColumns({"units_on_hand": F.col("balance") + lost_so_far, "lost_units": lost_so_far - lost_before})
-    )
+    lost_so_far, lost_before = (F.greatest(-F.min(balance).over(_so_far(back)), F.lit(0)) for back in (0, 1))
+    return [(F.col(balance) + lost_so_far).alias("units_on_hand"), (lost_so_far - lost_before).alias("lost_units")]
+
+
+def _stock_changes(positions: DataFrame, movements: DataFrame, period: Period) -> DataFrame:
+    """Closing stock and lost units on each position's first day and on its days with movements."""
+    flows = _daily_flows(positions, movements, period)
+    return flows.withColumn("balance", _balance("received_units")).select("*", *_floored("balance"))
 
 
 def with_stock_on(counts: DataFrame, orders: DataFrame, sales: DataFrame, today: date) -> DataFrame:
@@ -102,7 +109,7 @@ def stock_ledger(positions: DataFrame, orders: DataFrame, sales: DataFrame, peri
     def on_its_day(flow: str) -> Column:
         return F.when(F.col("ledger_date") == F.col("day"), F.col(flow)).otherwise(0).alias(flow)
 
-    return _fill_quiet_days(_stock_changes(positions, orders, sales, period), "ledger_date", period).select(
+    return _fill_quiet_days(_stock_changes(positions, _movements(orders, sales), period), "ledger_date", period).select(
         "ledger_date",
         *POSITION,
         on_its_day("received_units"),
@@ -117,7 +124,7 @@ def unmet_demand(positions: DataFrame, orders: DataFrame, sales: DataFrame, peri
     """Units served and truly lost per position. Merely reaching zero is no shortfall."""
     demand, lost = F.sum("demand_units"), F.sum("lost_units")
     return (
-        _stock_changes(positions, orders, sales, period)
+        _stock_changes(positions, _movements(orders, sales), period)
         .groupBy(*POSITION)
         .agg(
             demand.alias("demand_units"),
@@ -129,6 +136,46 @@ def unmet_demand(positions: DataFrame, orders: DataFrame, sales: DataFrame, peri
     )
 
 
+def monthly_stock(positions: DataFrame, orders: DataFrame, sales: DataFrame, period: Period = HISTORY) -> DataFrame:
+    """Each position's opening, received, issued, lost and closing units per month. The period ends with a month."""
+    month_ends = each_month_end(F.lit(period.start), F.lit(period.end)).alias("day")
+    closings = positions.select(*POSITION, month_ends, F.lit(0).alias("demand_units"))
+    received, issued = F.sum("received_units"), F.sum("demand_units") - F.sum("lost_units")
+    closing = F.max_by("units_on_hand", "day")
+    return (
+        _stock_changes(positions, stack([_movements(orders, sales), closings]), period)
+        .groupBy(*POSITION, F.last_day("day").alias("month_end"))
+        .agg(
+            (closing - received + issued).alias("opening_units"),
+            received.alias("received_units"),
+            issued.alias("issued_units"),
+            F.sum("lost_units").alias("lost_units"),
+            closing.alias("closing_units"),
+        )
+    )
+
+
+def stock_under_plans(
+    positions: DataFrame, orders: DataFrame, sales: DataFrame, lines: DataFrame, plans: Sequence[str], period: Period
+) -> DataFrame:
+    """The stock if each `plan` received its `lines` on their arrival_date, on top of the orders.
+
+    A row gives a day's lost_units, and the units_on_hand that then stand for so many `days`. One ledger carries a
+    balance for each plan, so the demand is read and shuffled once for all of them.
+    """
+    plan_of = {f"plan_{number}": plan for number, plan in enumerate(plans)}
+    units = [F.when(F.col("plan") == plan, F.col("units_ordered")).alias(flow) for flow, plan in plan_of.items()]
+    deliveries = lines.select(*POSITION, F.col("arrival_date").alias("day"), *units)
+    balances = [(_balance("received_units") + F.sum(flow).over(_so_far())).alias(flow) for flow in plan_of]
+    outcomes = [F.struct(F.lit(plan).alias("plan"), *_floored(flow)) for flow, plan in plan_of.items()]
+    return (
+        _daily_flows(positions, stack([_movements(orders, sales), deliveries]), period)
+        .select(*POSITION, "day", (F.datediff(_until(period), "day") + 1).alias("days"), *balances)
+        .withColumn("outcomes", F.array(*outcomes))
+        .select(*POSITION, "day", "days", F.inline("outcomes"))
+    )
+
+
 def late_delivery_losses(
     positions: DataFrame, orders: DataFrame, sales: DataFrame, products: DataFrame, period: Period = HISTORY
 ) -> DataFrame:

@@ -5,11 +5,13 @@ A step reads and rewrites only the partitions that its rows fall into. Each tabl
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfline.functions.dates import Period
 from shelfline.sources.schemas import BIGINT, INT, empty_frame, schema
 from shelfline.sources.storage import exists, join, matching, persisted, read_marker, write_marker
 
@@ -17,7 +19,7 @@ from shelfline.sources.storage import exists, join, matching, persisted, read_ma
 _WHOLE, _STAGED = "whole", "staged"
 
 
-def by_month(day: str) -> Column:
+def by_month(day: Column | str) -> Column:
     """Partitions such as 202403."""
     return F.year(day) * 100 + F.month(day)
 
@@ -104,6 +106,26 @@ class MergeTable:
         write_marker(self.spark, f"{self.path}.state", state)
 
 
+class MonthlyTable(MergeTable):
+    """A table whose `partition` is `by_month`, and that is read and replaced in whole months."""
+
+    def months(self) -> list[Period]:
+        """The stored months in order, from the names of their folders. A stopped replacement is completed first."""
+        self._take_over_staged()
+        folders = matching(self.spark, join(self.path, "part=*")) if self.exists() else []
+        firsts = sorted(date(*divmod(int(folder.rpartition("=")[2]), 100), 1) for folder in folders)
+        return [Period(first, first).whole_months() for first in firsts]
+
+    def read_months(self, period: Period) -> DataFrame:
+        """The rows of the months that the period touches. No other month is read."""
+        wanted = F.col("part").between(by_month(F.lit(period.start)), by_month(F.lit(period.end)))
+        return _scan(self.spark, self.path, self.columns).where(wanted).drop("part")
+
+    def replace_months(self, rows: DataFrame) -> None:
+        """Store these rows in place of all earlier ones of their months."""
+        self.merge(rows, lambda stored, new: new)
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """An append-only table with a folder per month of `day`, and in it one per batch. A repeat replaces its own."""
