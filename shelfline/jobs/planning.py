@@ -1,9 +1,25 @@
-"""Jobs that publish a catalog, a demand plan, a backtest or a purchase plan."""
+"""Jobs that publish a catalog, a demand plan, a backtest, a purchase plan or stock transfers."""
+
+from datetime import date
+
+from pyspark.sql import functions as F
 
 from shelfline.defaults import HISTORY
 from shelfline.functions.dates import Period
 from shelfline.jobs.workspace import Outputs, Workspace
-from shelfline.operators import backtest, catalog, demand, inventory, kpis, ordering, procurement, sales, trends
+from shelfline.operators import (
+    backtest,
+    catalog,
+    demand,
+    inventory,
+    kpis,
+    ordering,
+    procurement,
+    rebalancing,
+    sales,
+    trends,
+)
+from shelfline.sources.storage import materialized
 
 
 def build_catalog(workspace: Workspace) -> Outputs:
@@ -62,3 +78,17 @@ def plan_purchases(workspace: Workspace) -> Outputs:
     lines = ordering.purchase_lines(tables.snapshots, tables.products, tables.suppliers)
     stored = workspace.store(purchase_lines=lines)
     return stored | workspace.report(purchase_plan=ordering.merge_by_supplier(stored["purchase_lines"]))
+
+
+def plan_transfers(workspace: Workspace, today: date | None = None) -> Outputs:
+    """Store transfers from warehouses with excess stock to those short of it, and report what is left of both.
+
+    The stock is that counted `today`, by default the newest snapshot date.
+    """
+    tables = workspace.inputs
+    today = today or tables.snapshots.agg(F.max("snapshot_date")).first()[0] or date.today()
+    found = rebalancing.stock_imbalances(tables.snapshots, tables.sales, tables.products, tables.warehouses, today)
+    imbalances = materialized(found)
+    stored = workspace.store(transfer_lines=rebalancing.transfer_lines(imbalances, tables.warehouses))
+    stored |= workspace.store(stock_transfers=rebalancing.with_transfers(imbalances, stored["transfer_lines"]))
+    return stored | workspace.report(transfer_summary=rebalancing.transfer_summary(stored["stock_transfers"]))

@@ -1,4 +1,4 @@
-"""Ranking that never puts a whole table or group into one task."""
+"""Ranks and running sums that never put a whole table or group into one task."""
 
 from collections.abc import Sequence
 
@@ -48,3 +48,23 @@ def number_rows(
     return rows.join(shifts, [*within, "_slice"], "left").select(
         *frame.columns, (F.col("_serial") + F.col("_shift")).alias(name), *group_sums
     )
+
+
+def with_running_sums(frame: DataFrame, order_by: Order, within: Sequence[str] = (), **sums: Column) -> DataFrame:
+    """Add each named sum over the rows up to and including this one, per group of the non-null columns `within`.
+
+    A window would put a whole group into one task. Here the rows are range-sorted into even slices; each slice sums
+    its own rows and adds the totals of the slices before it. The slices are stored, as their bounds are sampled.
+    """
+    terms = {f"_{name}": term for name, term in sums.items()}
+    marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    rows = materialized(frame.withColumns(terms).orderBy(*within, *order_by).withColumns(marks))
+    totals = rows.groupBy(*within, "_slice").agg(*[F.sum(term).alias(term) for term in terms])
+    slices = Window.partitionBy(*within).orderBy("_slice")
+    earlier = [(F.sum(term).over(slices) - F.col(term)).alias(f"{term}_before") for term in terms]
+    inside = Window.partitionBy(*within, "_slice").orderBy("_serial")
+    return (
+        rows.withColumns({term: F.sum(term).over(inside) for term in terms})
+        .join(totals.select(*within, "_slice", *earlier), [*within, "_slice"])
+        .select(*frame.columns, *[(F.col(f"_{name}") + F.col(f"_{name}_before")).alias(name) for name in sums])
+    )

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.defaults import HISTORY
 from shelfline.functions.dates import Period
+from shelfline.jobs.planning import plan_transfers
+from shelfline.jobs.workspace import Workspace
 from shelfline.operators import inventory, ledger
 from shelfline.plans.sql_fragments import HISTORY_DAYS_SQL
 from shelfline.sources.tables import Tables
@@ -296,3 +298,34 @@ LEFT JOIN ({DAILY_RECEIPTS_SQL}) USING (product_id, warehouse_id, day)
 LEFT JOIN ({DAILY_DEMAND_SQL}) USING (product_id, warehouse_id, day)
 WHERE variance_units <> 0
 """
+
+
+def excess_stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's excess or shortage on the newest day, and the units that it sends or receives to even them."""
+    return plan_transfers(Workspace.scratch(spark, data_dir))["stock_transfers"]
+
+
+EXCESS_STOCK_TRANSFERS_SQL = """
+WITH newest AS (SELECT max(snapshot_date) AS today FROM inventory_snapshots),
+imbalances AS (
+    SELECT product_id, warehouse_id, handling_cost_per_unit, greatest(units_on_hand, 0) AS stock_units,
+           greatest(0, reorder_point, ceil(coalesce(demand, 0) * supply_days_target / 30)::BIGINT) AS kept,
+           greatest(stock_units - kept, 0) AS excess_units,
+           greatest(reorder_point - stock_units - units_on_order, 0) AS short_units
+    FROM (SELECT DISTINCT * FROM inventory_snapshots, newest WHERE snapshot_date = today AND units_on_hand IS NOT NULL)
+    JOIN products USING (product_id) JOIN warehouses USING (warehouse_id)
+    LEFT JOIN (
+        SELECT product_id, warehouse_id, sum(units_sold) AS demand FROM daily_sales, newest
+        WHERE today - sale_date BETWEEN 0 AND 29 GROUP BY ALL
+    ) USING (product_id, warehouse_id)
+)
+SELECT product_id, warehouse_id, stock_units, excess_units, short_units,
+       greatest(0, excess_units + least(0, sum(short_units) OVER everywhere - sum(excess_units) OVER senders))::BIGINT
+           AS units_out,
+       greatest(0, short_units + least(0, sum(excess_units) OVER everywhere - sum(short_units) OVER receivers))::BIGINT
+           AS units_in
+FROM imbalances
+WINDOW everywhere AS (PARTITION BY product_id),
+       senders AS (PARTITION BY product_id ORDER BY handling_cost_per_unit, warehouse_id),
+       receivers AS (PARTITION BY product_id ORDER BY short_units DESC, warehouse_id)
+"""

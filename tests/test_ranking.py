@@ -1,8 +1,10 @@
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfline.operators.ranking import number_rows, top_k
+from shelfline.operators.ranking import number_rows, top_k, with_running_sums
 from tests.builders import values
 
 
@@ -25,3 +27,9 @@ def test_group_sums_span_slices(spark, as_on_a_cluster):
     rows = spark.range(1_000).withColumn("group", (F.col("id") >= 10).cast("int"))
     summed = number_rows(rows, "number", ["id"], ["group"], id_sum="id")
     assert values(summed.select("group", "id_sum").distinct(), "group", "id_sum") == [(0, 45), (1, 499_455)]
+
+
+def test_running_sums_carry_over_slices_but_not_over_groups(spark, as_on_a_cluster):
+    numbers = spark.range(1_000).withColumn("group", F.col("id") < 900)
+    found = with_running_sums(numbers, ["id"], ["group"], total=F.col("id")).orderBy("id").collect()
+    assert [row.total for row in found] == [*accumulate(range(900)), *accumulate(range(900, 1_000))]
