@@ -12,8 +12,12 @@ from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.operators import events, inventory, kpis, opportunities, procurement, quality, sales, trends
 from shelfline.operators.tallies import Tallies
 from shelfline.sources.files import read_report
+from shelfline.sources.landing import read_columns
+from shelfline.sources.schemas import DAY, INT, TEXT, schema
 from shelfline.sources.storage import exists
 
+_CALENDAR = schema(start_date=DAY, event_type=TEXT, category=TEXT, duration_days=INT)
+
 
 def record_metrics(workspace: Workspace, top: int = 5) -> Outputs:
     """Save the headline figures as one flat JSON document, and list the best-selling products.
@@ -92,3 +96,18 @@ def price_opportunities(
         reports["top_opportunities"] = opportunities.top_opportunities(cases)
     saved = workspace.report(**reports)
     return saved | {"opportunity_report": opportunities.opportunity_rows(saved["opportunity_report"])}
+
+
+def price_events(workspace: Workspace, calendar: DataFrame | str | None = None, top: int = 5) -> Outputs:
+    """Price the stockouts during every event, and save durations, totals and worst cases as one JSON document.
+
+    `calendar` is a frame or a file of events to use in place of the stored ones. It needs start_date, event_type,
+    category and duration_days, of which the first two identify an event. The losses of all products are stored too.
+    """
+    tables = workspace.inputs
+    if isinstance(calendar, str):
+        calendar = read_columns(workspace.spark, calendar, _CALENDAR)
+    calendar = (tables.events if calendar is None else calendar).select(_CALENDAR.names).distinct()
+    stored = workspace.store(event_losses=events.event_losses(tables.snapshots, tables.products, calendar))
+    saved = workspace.report(event_loss_report=events.event_loss_report(stored["event_losses"], calendar, top))
+    return stored | {"event_loss_report": events.event_loss_rows(saved["event_loss_report"])}

@@ -1,15 +1,15 @@
-"""What calendar events do to sales.
+"""What calendar events do to sales and stock.
 
 An event covers start_date to start_date + duration_days, both included. Events may overlap.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.measures import change_pct, mean, ratio, total
+from shelfline.functions.measures import change_pct, mean, money_total, ratio, total
 from shelfline.operators.day_blocks import per_day
 from shelfline.operators.frames import enrich, stack
-from shelfline.operators.inventory import stock_counts
+from shelfline.operators.inventory import is_stockout, planned_loss, stock_counts
 from shelfline.operators.sales import daily_units
 
 EVENT_KEY = ["start_date", "event_type"]
@@ -122,3 +122,51 @@ def event_readiness(
         .withColumn("units_short", F.greatest(F.col("expected_units") - F.col("units_on_hand"), F.lit(0.0)))
         .drop("multiplier", "duration_days")
     )
+
+
+def event_losses(snapshots: DataFrame, products: DataFrame, events: DataFrame) -> DataFrame:
+    """The stockout days of each targeted product during each event, priced at its planned demand.
+
+    Repeated snapshots count, and overlapping events each count a day that they share.
+    """
+    stockouts = snapshots.where(is_stockout()).withColumnRenamed("snapshot_date", "sale_date")
+    product_days = stockouts.groupBy("product_id", "sale_date").count()
+    losses = (
+        _for_targeted_products(product_days, products, events, 0, stockouts)
+        .groupBy(*EVENT_KEY, "product_id")
+        .agg(F.sum("count").alias("stockout_days"))
+    )
+    priced = enrich(losses, products, "product_id", "base_demand_daily", "unit_price")
+    return priced.select(*losses.columns, planned_loss().alias("lost_revenue"))
+
+
+def event_loss_report(losses: DataFrame, events: DataFrame, k: int = 5) -> DataFrame:
+    """One nested row: all `events` in date order, each with its duration, its totals and its `k` worst_cases."""
+    totals = (
+        stack([events.select(*EVENT_KEY, "duration_days"), losses])
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.max("duration_days").alias("duration_days"),
+            F.count("product_id").alias("products_affected"),
+            total("stockout_days").alias("event_stockout_days"),
+            money_total("lost_revenue").alias("event_lost_revenue"),
+        )
+    )
+    # Under a filter on the place, each task passes on only its own worst `k` of an event.
+    place = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy(F.desc("lost_revenue"), "product_id"))
+    case = F.struct("place", "product_id", "stockout_days", "lost_revenue")
+    worst = (
+        losses.withColumn("place", place)
+        .where(F.col("place") <= k)
+        .groupBy(*EVENT_KEY)
+        .agg(F.sort_array(F.collect_list(case)).alias("worst_cases"))
+    )
+    entry = F.struct(*totals.columns, F.coalesce("worst_cases", F.array()).alias("worst_cases"))
+    return totals.join(worst, EVENT_KEY, "left").agg(F.sort_array(F.collect_list(entry)).alias("events"))
+
+
+def event_loss_rows(report: DataFrame) -> DataFrame:
+    """The report with a row for each worst case. An event that affected no product has one row, with place 0."""
+    cases = report.select(F.inline("events")).select("*", F.inline_outer("worst_cases"))
+    figures = cases.drop(*EVENT_KEY, "place", "worst_cases").columns
+    return cases.select(*EVENT_KEY, F.coalesce("place", F.lit(0)).alias("place"), *figures)

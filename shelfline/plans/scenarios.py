@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.jobs.reporting import price_opportunities, record_metrics
+from shelfline.jobs.reporting import price_events, price_opportunities, record_metrics
 from shelfline.jobs.workspace import Workspace
 from shelfline.operators import incidents, opportunities
 from shelfline.plans.procurement import CONSOLIDATION_WASTE_SQL, DISCOUNT_NEAR_MISSES_SQL, SUPPLIER_SWITCH_SAVINGS_SQL
@@ -159,3 +159,28 @@ SELECT scenario, kind, amount, affected, measure, 100 * amount / nullif(total, 0
        100 * total / (SELECT nullif(sum(revenue), 0) FROM daily_sales) AS pct_of_revenue, 0.3 * total AS goal
 FROM totalled
 """
+
+
+def event_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save what stockouts cost during each calendar event, and return its totals and five worst products."""
+    return price_events(Workspace.scratch(spark, data_dir))["event_loss_report"]
+
+
+EVENT_LOSS_REPORT_SQL = """
+WITH losses AS (
+    SELECT start_date, event_type, product_id, count(*) AS stockout_days,
+           sum(base_demand_daily * unit_price) AS lost_revenue
+    FROM inventory_snapshots JOIN products p USING (product_id)
+    JOIN external_events e ON snapshot_date - start_date BETWEEN 0 AND duration_days
+    WHERE stockout = 1 AND (e.category = 'ALL' OR list_contains(string_split(e.category, ','), p.category))
+    GROUP BY ALL
+)
+SELECT start_date, event_type,
+       count(product_id) OVER (one_event ORDER BY lost_revenue DESC, product_id)::INT AS place, duration_days,
+       count(product_id) OVER one_event AS products_affected,
+       coalesce(sum(stockout_days) OVER one_event, 0)::BIGINT AS event_stockout_days,
+       coalesce(sum(lost_revenue) OVER one_event, 0) AS event_lost_revenue, product_id, stockout_days, lost_revenue
+FROM external_events LEFT JOIN losses USING (start_date, event_type)
+WINDOW one_event AS (PARTITION BY start_date, event_type)
+QUALIFY place <= 5
+"""
