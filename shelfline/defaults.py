@@ -12,3 +12,6 @@ PEAK_EVENT = Period.of_event(date(2023, 11, 24), duration_days=4)
 # The laptop supply disruption of March 2024.
 DISRUPTION = Period.of_event(date(2024, 3, 10), duration_days=21)
 DISRUPTED_CATEGORY = "Laptops"
+
+# The quarter on whose demand order plans are scored.
+PLAN_TRIAL = Period(date(2024, 10, 1), date(2024, 12, 31))

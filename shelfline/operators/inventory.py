@@ -34,6 +34,16 @@ def shortage_units() -> Column:
     return F.greatest(F.col("reorder_point_units") - F.col("units_on_hand"), F.lit(0))
 
 
+def over_capacity() -> Column:
+    """Whether units, stock_value or stock_weight_kg exceed the warehouse's limit. A null limit is never exceeded."""
+    over_a_limit = (
+        (F.col("units") > F.col("max_units"))
+        | (F.col("stock_value") > F.col("max_value_usd"))
+        | (F.col("stock_weight_kg") > F.col("max_weight_kg"))
+    )
+    return F.coalesce(over_a_limit, F.lit(False))
+
+
 def stock_counts(snapshots: DataFrame) -> DataFrame:
     """units_on_hand once for each position and day that has a count."""
     return per_day(snapshots, POSITION, "snapshot_date", units_on_hand=F.max)
@@ -231,14 +241,9 @@ def warehouse_utilization(snapshots: DataFrame, products: DataFrame, warehouses:
         "warehouse_id", "snapshot_date", "units", *[from_hundredths(name).alias(name) for name in loads]
     )
     units, max_units = F.col("units"), F.col("max_units")
-    over_a_limit = (
-        (units > max_units)
-        | (F.col("stock_value") > F.col("max_value_usd"))
-        | (F.col("stock_weight_kg") > F.col("max_weight_kg"))
-    )
     return load.join(warehouses, "warehouse_id").select(
         *load.columns,
         percent(units, max_units).alias("utilization_pct"),
         (units * 100 > F.col("utilization_target_pct") * max_units).alias("above_target"),
-        F.coalesce(over_a_limit, F.lit(False)).alias("over_capacity"),
+        over_capacity().alias("over_capacity"),
     )

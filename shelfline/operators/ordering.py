@@ -54,10 +54,14 @@ def goods_cost(units: Column) -> Column:
     return net_unit_cost(units).cast("decimal(24,8)") * units.cast("decimal(13,0)")
 
 
+def freight_cost(units: Column) -> Column:
+    """The exact cost of shipping an order by itself."""
+    return (F.col("weight_kg") * F.col("shipping_cost_per_kg") * units).cast("decimal(30,8)")
+
+
 def landed_cost(units: Column) -> dict[str, Column]:
     """The price columns of an order. Each is rounded once from exact inputs, so they need not add up."""
-    goods = goods_cost(units).cast("decimal(30,8)")
-    shipping = (F.col("weight_kg") * F.col("shipping_cost_per_kg") * units).cast("decimal(30,8)")
+    goods, shipping = goods_cost(units).cast("decimal(30,8)"), freight_cost(units)
     return {
         "volume_discount_applied": earns_discount(units),
         "unit_cost": to_cents(net_unit_cost(units)),
