@@ -15,16 +15,22 @@ from shelfline.operators import intake
 from shelfline.operators.frames import stack
 from shelfline.operators.sales import chronological_sales
 from shelfline.sources.database import create_database, save_table
+from shelfline.sources.drift import column_report, read_drifted_csv
 from shelfline.sources.files import read_csv, table_path
 from shelfline.sources.incremental import MergeTable, by_month
 from shelfline.sources.inference import column_kinds
 from shelfline.sources.landing import read_delivery
-from shelfline.sources.schemas import BIGINT, DATASET_TABLES, TEXT, empty_frame, schema
-from shelfline.sources.storage import persisted
+from shelfline.sources.schemas import BIGINT, DATASET_TABLES, SCHEMAS, TEXT, empty_frame, schema
+from shelfline.sources.storage import exists, persisted
 
 log = logging.getLogger(__name__)
 
 _LISTING = schema(table_name=TEXT, source_format=TEXT, row_count=BIGINT, null_cells=BIGINT)
+_DRIFT_WARNINGS = {
+    "missing": "No file of %s has the column %s; it will be null",
+    "partial": "Some files of %s lack the column %s; it will be null for their rows",
+    "extra": "The files of %s have the undeclared column %s; it will be kept",
+}
 
 
 def table_size(rows: DataFrame) -> DataFrame:
@@ -62,6 +68,32 @@ def load_landing_folder(
     return workspace.report(loaded_tables=stack([empty_frame(spark, _LISTING), *listings.values()]))
 
 
+def load_drifted_files(
+    workspace: Workspace, database: str = "shelfline", tables: Sequence[str] = tuple(SCHEMAS)
+) -> Outputs:
+    """Load CSV files whose columns are missing, reordered or new into named tables, and report each difference.
+
+    The input folder is the landing folder. Each `<table>.csv` in it is a file or a folder of deliveries, whose
+    headers need not agree. Undeclared columns are kept.
+    """
+    spark = workspace.spark
+
+    def load(name: str) -> DataFrame:
+        rows, statuses = read_drifted_csv(spark, table_path(workspace.input_dir, name, "csv"), name)
+        for column, status in statuses.items():
+            if status in _DRIFT_WARNINGS:
+                log.warning(_DRIFT_WARNINGS[status], name, column)
+        stored = save_table(rows, f"{database}.{name}", workspace.table_path(name))
+        return column_report(stored, statuses).select(F.lit(name).alias("table_name"), "*")
+
+    delivered = [name for name in tables if exists(spark, table_path(workspace.input_dir, name, "csv"))]
+    if not delivered:
+        raise FileNotFoundError(f"There are no CSV tables in {workspace.input_dir}")
+    create_database(spark, database, workspace.output_dir)
+    reports = run_together(spark, {name: partial(load, name) for name in delivered})
+    return workspace.report(schema_drift=stack(reports.values()))
+
+
 def profile_csv_files(
     workspace: Workspace, tables: Sequence[str] = DATASET_TABLES, line_breaks: bool | None = None
 ) -> Outputs:

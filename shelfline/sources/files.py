@@ -1,8 +1,10 @@
 """Parquet, CSV and JSON files. Every write replaces what an earlier run left at the same path."""
 
+import csv
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,11 +43,18 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
+def _has_open_quote() -> Column:
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+
+
+def _csv_reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
+    return spark.read.options(**_CSV_DIALECT, nullValue=_NULL_STAND_IN, multiLine=whole_files, mode="FAILFAST")
+
+
 def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
     """The files in which a line ends inside quotes. The search is split among tasks, and returns only file names."""
     lines = spark.read.text(path).where(F.col("value").contains('"'))
-    unbalanced = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-    return [row[0] for row in lines.where(unbalanced).select("_metadata.file_path").distinct().collect()]
+    return [row[0] for row in lines.where(_has_open_quote()).select("_metadata.file_path").distinct().collect()]
 
 
 def read_csv(
@@ -59,10 +68,7 @@ def read_csv(
     """
 
     def scan(whole_files: bool, columns: StructType | None) -> DataFrame:
-        reader = spark.read if columns is None else spark.read.schema(columns)
-        return reader.options(
-            **_CSV_DIALECT, nullValue=_NULL_STAND_IN, multiLine=whole_files, mode="FAILFAST", enforceSchema=False
-        ).csv(path)
+        return _csv_reader(spark, whole_files).csv(path, columns, enforceSchema=False)
 
     unsplittable = _files_with_line_breaks(spark, path) if line_breaks is None else []
     if not unsplittable:
@@ -73,6 +79,39 @@ def read_csv(
     return whole.where(in_whole).union(split.where(~in_split))
 
 
+class CsvLayout(NamedTuple):
+    """The files at or below `path` that have the same header, and all or none of which hold line breaks in values."""
+
+    path: str
+    files: list[str]
+    header: list[str]
+    line_breaks: bool
+
+    def read(self, spark: SparkSession, columns: StructType) -> DataFrame:
+        """Scan just these files, naming and typing their fields by position."""
+        rows = _csv_reader(spark, self.line_breaks).csv(self.path, columns, recursiveFileLookup=True)
+        return rows.where(rows.metadataColumn("_metadata")["file_path"].isin(self.files))
+
+
+def csv_layouts(spark: SparkSession, path: str) -> list[CsvLayout]:
+    """Group the files that are not blank by their own headers, in one pass that is split among tasks."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    groups = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where(F.trim("value") != "")
+        .select("_metadata.file_path", "value", place.alias("place"))
+        .groupBy("file_path")
+        # With a set among its aggregates, Spark finds each first line by hashing instead of sorting all lines.
+        .agg(F.min_by("value", "place").alias("header"), F.array_max(F.collect_set(_has_open_quote())).alias("breaks"))
+        .groupBy("header", "breaks")
+        .agg(F.sort_array(F.collect_list("file_path")))
+    )
+    return sorted(
+        CsvLayout(path, files, next(csv.reader([header], strict=True)), breaks)
+        for header, breaks, files in groups.collect()
+    )
+
+
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header and return a scan of what was written, which equals the frame."""
     frame.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
