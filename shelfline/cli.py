@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from shelfline.functions.dates import Period
-from shelfline.jobs import dataset, learning, planning, reporting, transfer
+from shelfline.jobs import accounting, dataset, learning, planning, reporting, transfer, trials
 from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.plans import named_queries
 from shelfline.session import build_session
@@ -26,6 +26,7 @@ JOBS: dict[str, Callable[..., Outputs]] = {
     "build-dataset": dataset.build_dataset,
     "build-stage": dataset.run_stage,
     "load": transfer.load_landing_folder,
+    "load-drifted": transfer.load_drifted_files,
     "profile-csv": transfer.profile_csv_files,
     "ingest-sales": transfer.ingest_sales,
     "correct-sales": transfer.correct_sales,
@@ -34,8 +35,13 @@ JOBS: dict[str, Callable[..., Outputs]] = {
     "record-metrics": reporting.record_metrics,
     "explore": reporting.explore,
     "price-opportunities": reporting.price_opportunities,
+    "price-events": reporting.price_events,
+    "close-months": accounting.close_months,
+    "plan-transfers": planning.plan_transfers,
     "plan-purchases": planning.plan_purchases,
     "plan-orders": learning.plan_orders,
+    "score-plans": trials.score_plans,
+    "check-plan": trials.check_plan,
     "forecast-demand": learning.forecast_demand,
     "score-stockout-risk": learning.score_stockout_risk,
     "score-late-deliveries": learning.score_late_deliveries,
@@ -65,13 +71,13 @@ _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # How each parameter of a job is given on the command line.
 OPTIONS = {
-    "period": {**_PERIOD, "help": "the days of the history"},
+    "period": {**_PERIOD, "help": "the days to cover"},
     "peak": {**_PERIOD, "help": "the days of the peak event"},
     "disruption": {**_PERIOD, "help": "the days of the supply disruption"},
     "category": {"help": "the disrupted category"},
     "resume": {"action": "store_true", "help": "keep the stages that an earlier run finished"},
     "stage": {"choices": list(dataset.STAGES), "required": True, "help": "the stage to run"},
-    "top": {"type": int, "help": "the number of best-selling products to list"},
+    "top": {"type": int, "help": "the number of products to list"},
     "database": {"help": "the database that names the loaded tables"},
     "tables": {"nargs": "+", "help": "the tables to read"},
     "line_breaks": {"action": argparse.BooleanOptionalAction, "help": "skip the search for line breaks in CSV values"},
@@ -80,6 +86,10 @@ OPTIONS = {
     "cutoff": {**_DATE, "help": "where the history used for training ends"},
     "last_day": {**_DATE, "help": "the last day to score"},
     "today": {**_DATE, "help": "the day to plan from"},
+    "opened": {**_DATE, "help": "the day before which the positions held their opening units"},
+    "calendar": {"metavar": "PATH", "help": "a Parquet or CSV table of events to use in place of the stored ones"},
+    "plan": {"help": "none, recorded, or the path of a Parquet or CSV table of order lines"},
+    "plans": {"nargs": "+", "metavar": "PLAN", "help": "none, recorded, or paths of tables of order lines"},
     "days": {"type": int, "help": "the number of days to forecast"},
     "weeks": {"type": int, "help": "the number of weekly ordering days to plan"},
     "on_time_target": {"type": float, "help": "the share of order lines expected on time"},
