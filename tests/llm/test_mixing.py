@@ -1,10 +1,9 @@
 from collections import Counter, defaultdict
-from itertools import accumulate, cycle
+from itertools import cycle
 
 import pytest
-from pyspark.sql import functions as F
 
-from shelfline.llm.mixing import Recipe, mix_documents, plan_mix, with_running_sums
+from shelfline.llm.mixing import Recipe, mix_documents, plan_mix
 from tests.llm.corpus import bag, frame_of, prose, with_extras
 
 SOURCES = ["hot"] * 7 + ["Zed", "a", "a", "a", "a", "b", "é", "😀", "\uffff", "", None, None]
@@ -47,12 +46,6 @@ def plan(documents):
     return plan_mix(documents).collect()
 
 
-def test_running_sums_carry_over_slices_but_not_over_groups(spark, as_on_a_cluster):
-    numbers = spark.range(1_000).withColumn("group", F.col("id") < 900)
-    found = with_running_sums(numbers, ["id"], ["group"], total=F.col("id")).orderBy("id").collect()
-    assert [row.total for row in found] == [*accumulate(range(900)), *accumulate(range(900, 1_000))]
-
-
 def test_targets_are_those_of_repeated_resharing(plan):
     sizes = words_by_source(plan, "size")
     assert bag((row.doc_id, row.size) for row in plan) == bag((row[0], len((row[1] or "").split())) for row in ROWS)
