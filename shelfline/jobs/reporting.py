@@ -60,21 +60,24 @@ def explore(workspace: Workspace, period: Period = HISTORY) -> Outputs:
     sold, snapshots, orders, products = tables.sales, tables.snapshots, tables.orders, tables.products
     reports = workspace.report(
         daily_revenue_trend=trends.revenue_moving_average(trends.daily_revenue(sold)),
-        category_revenue=sales.category_revenue(sold, products),
-        product_performance=sales.product_performance(sold, products),
-        stockouts_by_product=inventory.stockouts_by_product(snapshots, products),
+        product_sales=sales.sales_totals(sold, "product_id").withColumnRenamed("units", "units_sold"),
+        stockout_histories=inventory.stockout_histories(snapshots),
         stockouts_by_warehouse=inventory.stockouts_by_warehouse(snapshots),
         monthly_orders=procurement.monthly_orders(orders),
         supplier_scorecard=procurement.supplier_scorecard(orders, tables.suppliers),
     )
-    # The rest builds on the saved daily series instead of scanning the sales again.
-    daily, categories = reports["daily_revenue_trend"], reports["category_revenue"]
+    # The rest builds on the saved sums. Only the details of the best sellers take another pass over the sales.
+    daily, summed, stockouts = reports["daily_revenue_trend"], reports["product_sales"], reports["stockout_histories"]
+    categories = sales.category_revenue(summed, products)
     return reports | workspace.report(
+        category_revenue=categories,
+        product_performance=sales.product_performance(sold, products, summed=summed),
+        stockouts_by_product=inventory.stockouts_by_product(stockouts, products),
         yoy_growth=trends.yoy_growth(daily),
         monthly_profile=trends.monthly_profile(daily),
         seasonality_summary=trends.seasonality_summary(daily),
         event_impact=events.event_impact(daily, tables.events),
-        key_findings=kpis.key_findings(daily, categories, snapshots, products, metrics, period.end.year),
+        key_findings=kpis.key_findings(daily, categories, stockouts, products, metrics, period.end.year),
     )
 
 

@@ -108,9 +108,9 @@ def top_stockout_products(snapshots: DataFrame, products: DataFrame, k: int = 10
     )
 
 
-def stockouts_by_product(snapshots: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
-    """The `k` catalog products most often out of stock, with their mean stock and `planned_loss`."""
-    histories = (
+def stockout_histories(snapshots: DataFrame) -> DataFrame:
+    """The total_days, stockout_days and avg_inventory of each product that has had a stockout."""
+    return (
         snapshots.groupBy("product_id")
         .agg(
             F.count("*").alias("total_days"),
@@ -119,6 +119,10 @@ def stockouts_by_product(snapshots: DataFrame, products: DataFrame, k: int = 20)
         )
         .where(F.col("stockout_days") > 0)
     )
+
+
+def stockouts_by_product(histories: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
+    """From `stockout_histories`, the `k` catalog products most often out of stock, with their `planned_loss`."""
     return top_k(histories.join(products, "product_id"), k, [F.desc("stockout_days"), "product_id"]).select(
         "product_id",
         "place",

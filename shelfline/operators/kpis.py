@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfline.defaults import HISTORY
 from shelfline.functions.measures import MONEY, mean, money_total, percent, percent_of_rows, ratio, total
 from shelfline.operators.frames import enrich, side_by_side, stack
-from shelfline.operators.inventory import is_stockout, lost_revenue_planned, product_stockout_days
+from shelfline.operators.inventory import is_stockout, lost_revenue_planned
 from shelfline.operators.quality import validation_report
 from shelfline.operators.tallies import Tallies
 from shelfline.operators.trends import seasonality_summary, yoy_growth
@@ -106,14 +106,15 @@ def dataset_summary(products: DataFrame, tallies: Tallies, checks: DataFrame) ->
 def key_findings(
     daily: DataFrame,
     categories: DataFrame,
-    snapshots: DataFrame,
+    stockouts: DataFrame,
     products: DataFrame,
     metrics: DataFrame,
     year: int = HISTORY.end.year,
 ) -> DataFrame:
     """The year's growth, the seasonal swing, the best category and the worst product, beside the metrics.
 
-    `daily` is the daily revenue series and `categories` the ranking of categories by revenue.
+    `daily` is the daily revenue series, `categories` the ranking of categories by revenue, and `stockouts` the
+    stockout_days of each product that has any.
     """
     days = F.col("stockout_days")
     return side_by_side(
@@ -122,7 +123,7 @@ def key_findings(
         categories.where(F.col("place") == 1).select(
             F.col("category").alias("top_category"), F.col("total_revenue").alias("top_category_revenue")
         ),
-        enrich(product_stockout_days(snapshots), products, "product_id").agg(
+        enrich(stockouts, products, "product_id").agg(
             F.count("*").alias("products_with_stockouts"),
             F.min_by("product_id", F.struct(-days, "product_id")).alias("worst_product_id"),
             F.max(days).alias("worst_stockout_days"),

@@ -94,12 +94,15 @@ def top_products(sales: DataFrame, products: DataFrame, k: int = 5) -> DataFrame
     )
 
 
-def product_performance(sales: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
+def product_performance(
+    sales: DataFrame, products: DataFrame, k: int = 20, summed: DataFrame | None = None
+) -> DataFrame:
     """`top_products` with units, profit, days with sales and the unweighted mean price charged.
 
-    Counting distinct days is the costly part, so it is done in a second pass for the `k` winners only.
+    Counting distinct days is the costly part, so it is done in a second pass for the `k` winners only. A caller that
+    has the sales `summed` per product can spare the first.
     """
-    winners = top_products(sales, products, k)
+    winners = top_products(sales if summed is None else summed, products, k)
     return (
         sales.join(F.broadcast(winners), "product_id")
         .groupBy(*winners.columns)

@@ -65,7 +65,7 @@ FROM inventory_snapshots GROUP BY warehouse_id
 def stockouts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty catalog products that run out most, with what that may have cost."""
     tables = Tables(spark, data_dir)
-    return inventory.stockouts_by_product(tables.snapshots, tables.products)
+    return inventory.stockouts_by_product(inventory.stockout_histories(tables.snapshots), tables.products)
 
 
 STOCKOUTS_BY_PRODUCT_SQL = """

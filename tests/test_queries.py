@@ -1,11 +1,14 @@
 """Every named query against its SQL statement, and the shape of its plan."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
-from shelfline.operators import tallies
+from shelfline.jobs import reporting, workspace
+from shelfline.operators import ranking, tallies
 from shelfline.plans import named_queries, sql_of
+from shelfline.sources.files import write_report
 from shelfline.sources.schemas import FACT_TABLES
 from shelfline.sources.storage import materialized
 from tests.comparison import CLUSTER_LIKE, assert_matches_sql
@@ -86,3 +89,19 @@ def test_both_cases_are_worked_out_in_one_pass(spark, sample_dir, configure, nam
     configure({"spark.sql.maxMetadataStringLength": "10000"})
     plan = physical_plan(QUERIES[name](spark, sample_dir))
     assert (plan.count("daily_sales.parquet"), plan.count(f"{step} ")) == (1, 1)
+
+
+def test_the_exploration_ranks_products_from_shared_sums(spark, odd_dir, tmp_path, configure, monkeypatch):
+    def recording(write, frame, *path):
+        plans.append(physical_plan(frame))
+        return write(frame, *path)
+
+    plans, folders = [], workspace.Workspace(spark, odd_dir, str(tmp_path))
+    reporting.record_metrics(folders, top=0)
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    monkeypatch.setattr(workspace, "write_report", partial(recording, write_report))
+    monkeypatch.setattr(ranking, "materialized", partial(recording, materialized))
+    reports = reporting.explore(folders)
+    assert ["".join(plans).count(f"{name}.parquet") for name in FACT_TABLES] == [3, 2, 2]
+    for name in ("category_revenue", "product_performance", "stockouts_by_product"):
+        assert_matches_sql(reports[name], sql_of(QUERIES[name]), odd_dir)
