@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space, which is also how `bytes.split` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Left to itself, `to_json` cuts timestamps to milliseconds.
+_TO_THE_MICROSECOND = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null taken as empty."""
@@ -37,7 +43,7 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 def row_digest(frame: DataFrame) -> Column:
     """Sixteen bytes that only rows equal in every column share. They identify rows whose id is null or repeated."""
-    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*all_columns(frame))), 256), 1, 32))
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*all_columns(frame)), _TO_THE_MICROSECOND), 256), 1, 32))
 
 
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfline.llm.mixing import Recipe, mix_documents, plan_mix
 from tests.llm.corpus import bag, frame_of, prose, with_extras
@@ -74,3 +75,10 @@ def test_named_weights_leave_other_sources_out_and_a_very_long_text_is_taken_who
     rows = [(1, "word " * 200_000, None, "book"), (2, "a b c", None, "note"), (3, "x y", None, "spam")]
     found = plan_mix(frame_of(spark, rows), Recipe({"book": 1, "note": 1}, budget=5, max_passes=3)).collect()
     assert {row.doc_id: (row.target, row.taken) for row in found} == {1: (600_000, 600_000), 2: (9, 9), 3: (0, 0)}
+
+
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_rows_a_microsecond_apart_are_not_taken_for_copies(spark, kind):
+    fetches = frame_of(spark, ROWS[:1]).withColumn("fetch", F.explode(F.lit([1, 2])))
+    documents = fetches.withColumn("fetch", F.timestamp_micros("fetch").cast(kind))
+    assert bag(mix_documents(documents, Recipe(budget=1)).collect()) == bag(documents.collect())
