@@ -14,6 +14,7 @@ from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.plans import named_queries
 from shelfline.session import build_session
 from shelfline.sources.database import run_sql
+from shelfline.sources.storage import scratch_space
 from shelfline.sources.tables import Tables
 from shelfline.streaming import orders, sales, stock
 from shelfline.streaming.runner import Pace
@@ -147,7 +148,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> Outputs:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the first rows of its results."""
+    """Run one command, print the first rows of its results, and remove its intermediate tables."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "query" and "period" in args:
@@ -155,6 +156,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"the query {args.name} takes no period")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
-    for name, rows in _run(build_session(args.master), args).items():
-        print(name)
-        rows.show(args.show, truncate=60)
+    spark = build_session(args.master)
+    with scratch_space(spark):
+        for name, rows in _run(spark, args).items():
+            print(name)
+            rows.show(args.show, truncate=60)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_PROPERTY = "shelfline.scratch"
+
 
 def join(folder: str, *names: str) -> str:
     """Join path parts without disturbing a scheme such as hdfs://."""
@@ -68,7 +70,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for a job whose caller names no output folder."""
-    return join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or shared_folder(spark)
+    return join(parent, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Make one new folder for the block's intermediate tables, and remove it when the block ends or fails.
+
+    Write or collect results inside the block, since a frame that scans such a table cannot be read after it. The
+    block covers this thread and those that inherit its job group, so other work in the session keeps its tables.
+    """
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCRATCH_PROPERTY), new_run_folder(spark, "shelfline-scratch")
+    file_system, made_here = _locate(spark, folder)
+    file_system.mkdirs(made_here)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        file_system.delete(made_here, True)
 
 
 def materialized(frame: DataFrame) -> DataFrame:
