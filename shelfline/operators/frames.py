@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_LANE = 50_000
+
 _MAX_HOT_KEYS = 10_000
 
 
@@ -34,8 +36,20 @@ def annotate(facts: DataFrame, dimension: DataFrame, key: str, *columns: Column
     return facts.join(dimension.select(key, *columns), key, "left")
 
 
+def hot_keys(facts: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
+    """A bounded, broadcast list of the keys with more than `rows_per_lane` rows, and the `_lanes` that each needs."""
+    return F.broadcast(
+        facts.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+        .where(F.col("_lanes") > 1)
+        # A key that misses this list holds at most one row in that many, and is joined whole.
+        .orderBy(F.desc("_lanes"), *keys)
+        .limit(_MAX_HOT_KEYS)
+    )
+
+
 def salted_join(
-    facts: DataFrame, summary: DataFrame, keys: Sequence[str], salt_by: Column | str, rows_per_lane: int = 50_000
+    facts: DataFrame, summary: DataFrame, keys: Sequence[str], salt_by: Column | str, rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
     """Left-join facts to a frame with one row per key, cutting each hot key into lanes by a hash of `salt_by`.
 
@@ -43,16 +57,9 @@ def salted_join(
     a join. Only the hot keys' rows are copied, once per lane.
     """
     keys, lanes = list(keys), F.coalesce("_lanes", F.lit(1))
-    hot_keys = F.broadcast(
-        facts.groupBy(keys)
-        .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
-        .where(F.col("_lanes") > 1)
-        # A key that misses this list holds at most one row in that many, and is joined whole.
-        .orderBy(F.desc("_lanes"), *keys)
-        .limit(_MAX_HOT_KEYS)
-    )
-    salted = facts.join(hot_keys, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(salt_by), lanes))
-    copied = summary.join(hot_keys, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    hot = hot_keys(facts, keys, rows_per_lane)
+    salted = facts.join(hot, keys, "left").withColumn("_lane", F.pmod(F.xxhash64(salt_by), lanes))
+    copied = summary.join(hot, keys, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(copied, [*keys, "_lane"], "left").drop("_lane", "_lanes")
 
 
