@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.columns import WORD, all_columns, count_matches, row_digest, unused_name
+from shelfline.llm.columns import WORD, all_columns, count_matches, row_digest
+from shelfline.operators.frames import ROWS_PER_LANE, hot_keys, salted_join
 from shelfline.operators.ranking import with_running_sums
 from shelfline.sources.storage import materialized
 
@@ -105,6 +106,19 @@ def plan_mix(
     )
 
 
+def with_documents(entries: DataFrame, documents: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
+    """Give each entry, a `digest` and its `position` in the mix, the row with that digest as the struct `document`.
+
+    Folding repeated rows and joining them share one shuffle. Only a row with more than `rows_per_lane` entries moves
+    again, to several lanes, so that no single task has to write out all its copies.
+    """
+    packed = documents.select(row_digest(documents), F.struct(*all_columns(documents))).toDF("digest", "document")
+    distinct, hot = packed.dropDuplicates(["digest"]), hot_keys(entries, ["digest"], rows_per_lane)
+    hot_entries, hot_rows = (side.join(hot, "digest", "left_semi") for side in (entries, distinct))
+    in_lanes = salted_join(hot_entries, hot_rows, ["digest"], "position", rows_per_lane)
+    return distinct.join(entries.join(hot, "digest", "left_anti"), "digest").unionByName(in_lanes)
+
+
 def mix_documents(
     documents: DataFrame,
     recipe: Recipe = Recipe(),
@@ -114,8 +128,5 @@ def mix_documents(
 ) -> DataFrame:
     """The mix that `plan_mix` describes: the unchanged rows in training order, each as often as it is taken."""
     size = count_matches("text", WORD) if size is None else size
-    digest, position = unused_name(documents, "_digest"), unused_name(documents, "_position")
     _, entries = _schedule(documents, recipe, doc_id, source, size)
-    distinct = documents.withColumn(digest, row_digest(documents)).dropDuplicates([digest])
-    mixed = distinct.join(entries.select("digest", "position").toDF(digest, position), digest)
-    return mixed.orderBy(position).select(*all_columns(documents))
+    return with_documents(entries.select("digest", "position"), documents).orderBy("position").select("document.*")

@@ -4,7 +4,8 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.llm.mixing import Recipe, mix_documents, plan_mix
+from shelfline.llm.columns import row_digest
+from shelfline.llm.mixing import Recipe, mix_documents, plan_mix, with_documents
 from tests.llm.corpus import bag, frame_of, prose, with_extras
 
 SOURCES = ["hot"] * 7 + ["Zed", "a", "a", "a", "a", "b", "é", "😀", "\uffff", "", None, None]
@@ -82,3 +83,13 @@ def test_rows_a_microsecond_apart_are_not_taken_for_copies(spark, kind):
     fetches = frame_of(spark, ROWS[:1]).withColumn("fetch", F.explode(F.lit([1, 2])))
     documents = fetches.withColumn("fetch", F.timestamp_micros("fetch").cast(kind))
     assert bag(mix_documents(documents, Recipe(budget=1)).collect()) == bag(documents.collect())
+
+
+def test_the_copies_of_a_row_that_fills_half_the_mix_are_written_by_many_tasks(spark, as_on_a_cluster):
+    numbered = spark.range(4_000).withColumn("doc_id", F.when(F.col("id") % 2 == 0, F.col("id")))
+    documents = numbered.select("doc_id")
+    entries = numbered.select(row_digest(documents).alias("digest"), F.col("id").alias("position"))
+    joined = with_documents(entries, documents, rows_per_lane=20)
+    rows = joined.select("position", "document.doc_id", F.spark_partition_id().alias("task")).collect()
+    assert bag(row[:2] for row in rows) == bag(numbered.collect())
+    assert max(Counter(row.task for row in rows).values()) < 4_000 / 4
