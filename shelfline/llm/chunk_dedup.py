@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
@@ -122,22 +122,21 @@ def _clean_batch(chunking: Chunking, *columns: pa.Array) -> list[tuple]:
     return list(zip(*(_clean(chunking, *row) for row in rows)))
 
 
-def remove_repeated_passages(
+def _identity(doc_id: str, text: str) -> Column:
+    """A row's place in the corpus. The text's hash keeps apart the different rows that share an id."""
+    place = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID))
+    return F.struct(place.alias("place"), F.hash(or_empty(text)).alias("variant"))
+
+
+def shared_chunks(
     documents: DataFrame, chunking: Chunking = Chunking(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Cut every repeated passage out of all places but its first: the smallest id, and there the first position.
+    """Each `document` with the digests that it has `shared` with other ids, and those `seen_before` at a smaller one.
 
-    Adds `clean_text`, its `removed_spans` (code points from 0, end exclusive), their `removed_chars`, and
-    `repeated_chars`, which counts first places too. A few words at either end of a passage may stay, as their
-    chunks reach outside of it. Digests have 64 bits; a chance match of one chunk is too short to be removed.
-
-    Every row stays. A null text is empty. Null ids come last, and rows with the same id take nothing from each other.
+    Repeats of a row are folded, so no list outgrows one text.
     """
-    # The text's hash keeps apart the rows that share an id, so no list below outgrows one document.
-    place = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID))
-    identity = F.struct(place.alias("place"), F.hash(or_empty(text)).alias("variant"))
     chunks = with_batch_columns(
-        documents.select(identity.alias("document"), utf8(text).alias("data")),
+        documents.select(_identity(doc_id, text).alias("document"), utf8(text).alias("data")),
         "digests array<long>",
         partial(_distinct_digests, chunking.window),
         F.col("data"),
@@ -150,16 +149,29 @@ def remove_repeated_passages(
         .where(F.col("first_place") < F.col("last_place"))
         .drop("last_place")
     )
-    found = unused_name(documents, "_found")
-    findings = (
+    return (
         chunks.join(first_places, "digest")
         .groupBy(F.struct("place", "variant").alias("document"))
         .agg(
-            F.collect_list("digest").alias("shared"),
-            F.collect_list(F.when(F.col("first_place") < F.col("place"), F.col("digest"))).alias("seen_before"),
+            F.collect_set("digest").alias("shared"),
+            F.collect_set(F.when(F.col("first_place") < F.col("place"), F.col("digest"))).alias("seen_before"),
         )
-        .select(F.struct("*").alias(found))
     )
-    joined = documents.join(findings, identity == F.col(found)["document"], "left")
+
+
+def remove_repeated_passages(
+    documents: DataFrame, chunking: Chunking = Chunking(), doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Cut every repeated passage out of all places but its first: the smallest id, and there the first position.
+
+    Adds `clean_text`, its `removed_spans` (code points from 0, end exclusive), their `removed_chars`, and
+    `repeated_chars`, which counts first places too. A few words at either end of a passage may stay, as their
+    chunks reach outside of it. Digests have 64 bits; a chance match of one chunk is too short to be removed.
+
+    Every row stays. A null text is empty. Null ids come last, and rows with the same id take nothing from each other.
+    """
+    found = unused_name(documents, "_found")
+    findings = shared_chunks(documents, chunking, doc_id, text).select(F.struct("*").alias(found))
+    joined = documents.join(findings, _identity(doc_id, text) == F.col(found)["document"], "left")
     digests = [F.coalesce(F.col(found)[name], F.array().cast("array<long>")) for name in ("shared", "seen_before")]
     return with_batch_columns(joined, _RESULT, partial(_clean_batch, chunking), utf8(text), *digests).drop(found)

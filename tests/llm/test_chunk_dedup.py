@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from shelfline.llm.chunk_dedup import Chunking, chunk_bounds, gear_hashes, remove_repeated_passages
+from shelfline.llm.chunk_dedup import Chunking, chunk_bounds, gear_hashes, remove_repeated_passages, shared_chunks
 from tests.llm.corpus import frame_of, prose, with_extras
 
 PASSAGES = [prose(("passage", number), 51) for number in range(100)]
@@ -91,3 +91,10 @@ def test_repeats_within_a_text_and_in_unspaced_script_are_found(by_id):
 def test_later_copies_go_whole_and_a_null_id_comes_last(by_id):
     assert (by_id[305].clean_text, by_id[306].clean_text) == (LONG, "")
     assert (by_id[310].removed_chars, by_id[None].clean_text) == (0, "")
+
+
+def test_the_digests_gathered_for_a_row_do_not_grow_with_its_repeats(spark):
+    text = prose("copied")
+    found = shared_chunks(frame_of(spark, [(1, text), *[(2, text), (None, text)] * 200])).orderBy("document").collect()
+    distinct = len(set(chunks(text)))
+    assert [(len(row.shared), len(row.seen_before)) for row in found] == [(distinct, 0), *[(distinct, distinct)] * 2]
