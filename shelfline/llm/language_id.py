@@ -5,6 +5,7 @@ languages with a 1 from those with a 0. A text goes to the codeword nearest to t
 bit's loss is weighted by how reliable that bit is for the language (Escalera, Pujol and Radeva, 2010).
 """
 
+from collections import Counter
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
@@ -95,16 +96,19 @@ def _has_letter(text: Column | str) -> Column:
     return or_empty(text).rlike(r"\p{L}")
 
 
-def _training_sample(labelled: DataFrame, examples_per_language: int) -> DataFrame:
-    """Distinct texts of each language, chosen by their hash. A first cut at the scan spares the shuffle the rest."""
-    sizes = materialized(labelled.groupBy("lang").count())
-    if sizes.count() > MAX_LANGUAGES:
+def _language_sizes(rows: DataFrame) -> dict[str, int]:
+    sizes = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    return sizes
+
+
+def _lowest_draws(labelled: DataFrame, cuts: dict[str, float], examples_per_language: int) -> DataFrame:
+    """Each language's distinct texts with the lowest hashes, among those whose hash, from 0 to 1, is below its cut."""
     draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
+    cut = F.coalesce(*[F.when(F.col("lang") == language, share) for language, share in cuts.items()], F.lit(0.0))
     return materialized(
-        labelled.join(F.broadcast(sizes), "lang")
-        .where((draw * F.col("count") < 2 * examples_per_language) & _has_letter("text"))
-        .select("lang", "text")
+        labelled.where((draw < cut) & _has_letter("text"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")))
         .where(F.col("place") <= examples_per_language)
@@ -112,6 +116,22 @@ def _training_sample(labelled: DataFrame, examples_per_language: int) -> DataFra
     )
 
 
+def _training_sample(labelled: DataFrame, examples_per_language: int) -> DataFrame:
+    """Distinct texts of each language, chosen by their hash. A first cut at the scan spares the shuffle the rest.
+
+    The cut is set from the number of rows. Where most of them turn out to be copies or to have no letter, it lets
+    too few texts through, and is widened for another pass.
+    """
+    cuts = {language: 2 * examples_per_language / rows for language, rows in _language_sizes(labelled).items()}
+    while True:
+        sample = _lowest_draws(labelled, cuts, examples_per_language)
+        drawn = Counter(_language_sizes(sample))
+        short = [language for language, cut in cuts.items() if cut < 1 and drawn[language] < examples_per_language]
+        if not short:
+            return sample
+        cuts |= {language: cuts[language] * 2 * examples_per_language / (drawn[language] + 1) for language in short}
+
+
 def _ngram_counts(sample: DataFrame) -> dict[str, np.ndarray]:
     """The n-gram counts of each language."""
 

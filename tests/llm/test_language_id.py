@@ -61,6 +61,12 @@ def test_the_model_does_not_depend_on_order_or_repeats(spark, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_language_that_is_mostly_copies_or_numbers_is_learned_just_the_same(spark, model):
+    crowded = LABELLED + LABELLED[:1] * 3_000 + [(number, str(number), "lo") for number in range(3_000)]
+    again = language_id.train(frame_of(spark, crowded), examples_per_language=20)
+    assert again.languages == model.languages and np.array_equal(again.weights, model.weights)
+
+
 @pytest.mark.parametrize(("labelled", "expected"), [([], ("und", 0.0)), (LABELLED[:1], ("ka", 1.0))])
 def test_with_fewer_than_two_languages_nothing_is_ambiguous(spark, labelled, expected):
     model = language_id.train(frame_of(spark, labelled))
