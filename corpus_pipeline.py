@@ -7,6 +7,7 @@ the columns that they were given, extra ones included, and an empty table passes
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfline import build_session
 from shelfline.llm import bpe, language_id, mixing, secret_scan, simhash
 from shelfline.llm.queries import held_out, read_table
-from shelfline.sources.storage import materialized
+from shelfline.sources.storage import materialized, scratch_space
 
 MASK = "[SECRET]"
 
@@ -72,9 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the tokenized table, then remove the stages' tables, of which the early ones hold unmasked secrets."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_folder", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new path for the tokenized table")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data_folder).write.parquet(arguments.output)
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    with scratch_space(spark):
+        run(spark, arguments.data_folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

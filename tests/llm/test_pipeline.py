@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfline.llm import queries
-from shelfline.sources.storage import materialized
+from shelfline.sources.storage import join, matching, materialized, shared_folder
 from tests.llm.corpus import SCHEMAS, SYLLABLES, folder_of, frame_of, needs_tokenizer, prose, with_extras
 
 pytestmark = needs_tokenizer
@@ -48,8 +48,12 @@ def test_each_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark):
     assert ids(tokenized) == ids(mixed) and all(row.round_trip and row.n_tokens for row in tokenized)
 
 
-def test_the_pipeline_runs_on_a_data_folder(spark, sample_dir):
-    result = corpus_pipeline.run(spark, sample_dir)
+def test_the_pipeline_runs_on_a_data_folder_and_leaves_only_its_result(spark, sample_dir, tmp_path):
+    shared = join(shared_folder(spark), "*")
+    before = matching(spark, shared)
+    corpus_pipeline.main([sample_dir, str(tmp_path / "tokens")])
+    result = spark.read.parquet(str(tmp_path / "tokens"))
+    assert matching(spark, shared) == before
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens", "round_trip"]
     assert result.where("round_trip").count() == result.count() > 200
 
