@@ -35,7 +35,7 @@ class Chunking:
 
     @property
     def sure_length(self) -> int:
-        """The bytes from which a repeated passage is found wherever it stands, unless it repeats a short unit."""
+        """The bytes from which a repeated passage is found wherever it stands."""
         return self.min_span + 2 * self.window + _HASHED_BYTES
 
 
@@ -65,18 +65,23 @@ def chunk_bounds(text: bytes, window: int) -> np.ndarray:
     margin = np.zeros(window - 1, np.uint32)
     lows = np.concatenate([margin, _sliding(np.minimum, hashes, window), margin])
     cuts = np.flatnonzero(hashes == _sliding(np.maximum, lows, window))
-    # A short unit repeated over and over has the same low again and again. Such a stretch stays one chunk.
-    cuts = cuts[np.append(True, hashes[cuts[1:]] != hashes[cuts[:-1]])]
+    # A repeated unit has the same low in each period and is cut there. A run of one byte is only cut at its ends.
+    in_run = (np.diff(cuts) == 1) & (np.diff(hashes[cuts]) == 0)
+    if in_run.any():
+        cuts = cuts[~(np.append(False, in_run) & np.append(in_run, False))]
     return np.concatenate([[0], cuts + 1, [len(text)]])
 
 
-def _digests(text: bytes, bounds: np.ndarray) -> np.ndarray:
+def _digests(text: bytes, bounds: np.ndarray, window: int) -> np.ndarray:
     chunks = cut_bytes(np.frombuffer(text, np.uint8), bounds).to_numpy(zero_copy_only=False)
+    # Only runs of one byte outgrow the window. They match each other whatever their lengths.
+    for at in np.flatnonzero(np.diff(bounds) > window):
+        chunks[at] = chunks[at][:window]
     return np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64, len(chunks)).view(np.int64)
 
 
 def _distinct_digests(window: int, texts: pa.Array) -> list[list]:
-    return [[np.unique(_digests(text, chunk_bounds(text, window))) for text in texts.to_pylist()]]
+    return [[np.unique(_digests(text, chunk_bounds(text, window), window)) for text in texts.to_pylist()]]
 
 
 def _nearest_edge(text: bytes, at: int, inward: int, reach: int) -> int:
@@ -104,7 +109,7 @@ def _long_runs(text: bytes, bounds: np.ndarray, marked: np.ndarray, min_span: in
 
 def _clean(chunking: Chunking, text: bytes, shared: np.ndarray, seen_before: np.ndarray) -> tuple:
     bounds = chunk_bounds(text, chunking.window)
-    digests = _digests(text, bounds)
+    digests = _digests(text, bounds, chunking.window)
     _, firsts, kinds, counts = np.unique(digests, return_index=True, return_inverse=True, return_counts=True)
     repeated = _long_runs(text, bounds, (counts[kinds] > 1) | np.isin(digests, shared), chunking.min_span)
     if not repeated:
@@ -167,6 +172,7 @@ def remove_repeated_passages(
     Adds `clean_text`, its `removed_spans` (code points from 0, end exclusive), their `removed_chars`, and
     `repeated_chars`, which counts first places too. A few words at either end of a passage may stay, as their
     chunks reach outside of it. Digests have 64 bits; a chance match of one chunk is too short to be removed.
+    A long run of one word or line repeats itself, so even its first place keeps little more than one unit.
 
     Every row stays. A null text is empty. Null ids come last, and rows with the same id take nothing from each other.
     """

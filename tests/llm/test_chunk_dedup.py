@@ -98,3 +98,18 @@ def test_the_digests_gathered_for_a_row_do_not_grow_with_its_repeats(spark):
     found = shared_chunks(frame_of(spark, [(1, text), *[(2, text), (None, text)] * 200])).orderBy("document").collect()
     distinct = len(set(chunks(text)))
     assert [(len(row.shared), len(row.seen_before)) for row in found] == [(distinct, 0), *[(distinct, distinct)] * 2]
+
+
+@pytest.mark.parametrize("unit", ["spam ", "Click here to read much more\n", "="])
+def test_runs_of_one_unit_are_removed_whatever_their_lengths_and_surroundings(spark, unit):
+    def around(seed: int, length: int) -> str:
+        return f"{prose(('before', seed))} {unit * (length // len(unit))} {prose(('after', seed))}"
+
+    texts = [around(0, 1_500), around(1, 1_200), around(2, 1_800)]
+    found = remove_repeated_passages(frame_of(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert unit in found[0].clean_text
+    for row in found[1:]:
+        assert row.clean_text.count(unit) * len(unit) < 150
+        assert all(prose((side, row.doc_id)) in row.clean_text for side in ("before", "after"))
+    [alone] = remove_repeated_passages(frame_of(spark, [(0, " ".join(texts[:2]))])).collect()
+    assert alone.removed_chars > 1_050
