@@ -3,8 +3,12 @@
 A gear hash rolls over each text, and a chunk ends wherever the hash is the lowest of `window` neighbouring
 positions. Cuts thus depend only on nearby bytes: an insertion changes the chunks around it and no others, and a
 passage is cut the same way wherever it stands. Chunks are then compared across the corpus by their digests.
+
+The chunks at a passage's ends reach outside of it, and a passage of short words may have no others. So wherever the
+chunks leave a repeat possible, the phrases of `min_words` words are compared too, which finds it to its last word.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,20 +26,26 @@ from shelfline.sources.storage import materialized
 _GEAR = np.array([xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 _SHIFT, _HASHED_BYTES = 2, 16
 _LAST_ID = 2**63 - 1
+_SUSPECTS = """runs array<struct<start: int, end: int, later: boolean>>, phrases array<long>,
+    unsettled array<struct<digest: long, start: int, end: int>>"""
 _RESULT = """clean_text string, removed_spans array<struct<start: long, end: long>>, removed_chars long,
     repeated_chars long"""
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks are about half of `window` bytes long. Repeated chunks count where they run on for `min_span` bytes."""
+    """Chunks are about half of `window` bytes long. Repeated chunks count where they run on for `min_span` bytes.
+
+    A repeat of `min_words` words or more is found whole, however few bytes it has.
+    """
 
     window: int = 64
     min_span: int = 120
+    min_words: int = 51
 
     @property
     def sure_length(self) -> int:
-        """The bytes from which a repeated passage is found wherever it stands."""
+        """The bytes from which a repeated passage is found wherever it stands, however few words it has."""
         return self.min_span + 2 * self.window + _HASHED_BYTES
 
 
@@ -95,42 +105,127 @@ def _nearest_edge(text: bytes, at: int, inward: int, reach: int) -> int:
 
 
 def _long_runs(text: bytes, bounds: np.ndarray, marked: np.ndarray, min_span: int) -> list[tuple[int, int]]:
-    """The runs of marked chunks that reach `min_span` bytes, as spans of code points that split no word."""
+    """The runs of marked chunks that reach `min_span` bytes, as spans of bytes that split no word."""
     edges = bounds[np.flatnonzero(np.diff(marked, prepend=False, append=False))].reshape(-1, 2)
-    spans, bytes_read, characters_read = [], 0, 0
+    spans = []
     for start, end in edges[edges[:, 1] - edges[:, 0] >= min_span].tolist():
         start, end = _nearest_edge(text, start, 1, min_span // 4), _nearest_edge(text, end, -1, min_span // 4)
         if start < end:
-            first = characters_read + len(text[bytes_read:start].decode())
-            bytes_read, characters_read = end, first + len(text[start:end].decode())
-            spans.append((first, characters_read))
+            spans.append((start, end))
     return spans
 
 
-def _clean(chunking: Chunking, text: bytes, shared: np.ndarray, seen_before: np.ndarray) -> tuple:
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that overlap or touch made one."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(end, merged[-1][1])
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _repeats_within(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which digests occur more than once, and which have occurred before."""
+    _, firsts, kinds, counts = np.unique(digests, return_index=True, return_inverse=True, return_counts=True)
+    return counts[kinds] > 1, firsts[kinds] < np.arange(len(digests))
+
+
+def _phrase_bounds(text: bytes, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each sequence of so many words starts and ends."""
+    data = np.frombuffer(b" " + text + b" ", np.uint8)
+    is_space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    ends = edges[2 * words - 1 :: 2]
+    return edges[: 2 * len(ends) : 2], ends
+
+
+def _may_repeat(
+    window: int, bounds: np.ndarray, marked: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Which phrases have only marked chunks in their core, the part that is cut alike in any surroundings."""
+    first, last = starts + window + _HASHED_BYTES, ends - window - 2
+    unmarked = np.flatnonzero(~marked)
+    ended_before = bounds[unmarked + 1].searchsorted(first, "right")
+    return (first > last) | (bounds[unmarked].searchsorted(last, "right") == ended_before)
+
+
+def _outside(runs: list[tuple[int, int]], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which phrases do not lie wholly within one of the ordered runs."""
+    run_starts, run_ends = np.array([(0, 0), *runs]).T
+    return ends > run_ends[run_starts.searchsorted(starts, "right") - 1]
+
+
+def _suspects(chunking: Chunking, text: bytes, shared: np.ndarray, seen_before: np.ndarray) -> tuple:
+    """A text's repeated runs, the digests of its phrases that may be repeats, and those that the runs do not settle."""
     bounds = chunk_bounds(text, chunking.window)
     digests = _digests(text, bounds, chunking.window)
-    _, firsts, kinds, counts = np.unique(digests, return_index=True, return_inverse=True, return_counts=True)
-    repeated = _long_runs(text, bounds, (counts[kinds] > 1) | np.isin(digests, shared), chunking.min_span)
-    if not repeated:
+    marks = [own | np.isin(digests, others) for own, others in zip(_repeats_within(digests), (shared, seen_before))]
+    repeated = _long_runs(text, bounds, marks[0], chunking.min_span)
+    starts, ends = _phrase_bounds(text, chunking.min_words)
+    possible = _may_repeat(chunking.window, bounds, marks[0], starts, ends)
+    if not repeated and not possible.any():
+        return [], [], []
+    starts, ends = starts[possible], ends[possible]
+    pieces = map(text.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    phrases = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)
+    # Like a run, a phrase takes the white space after it along.
+    stops = np.minimum(ends + 1, len(text))
+    removed = _long_runs(text, bounds, marks[1], chunking.min_span)
+    runs, unsettled = [], np.zeros(len(phrases), bool)
+    for later, spans, marked, own in zip((False, True), (repeated, removed), marks, _repeats_within(phrases)):
+        own &= _outside(spans, starts, ends)
+        spans = _merged([*spans, *zip(starts[own].tolist(), stops[own].tolist())])
+        runs += [(*span, later) for span in spans]
+        unsettled |= _may_repeat(chunking.window, bounds, marked, starts, ends) & _outside(spans, starts, ends)
+    return runs, np.unique(phrases), list(zip(*(values[unsettled].tolist() for values in (phrases, starts, stops))))
+
+
+def _suspects_batch(chunking: Chunking, *columns: pa.Array) -> list[tuple]:
+    rows = zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
+    return list(zip(*(_suspects(chunking, *row) for row in rows)))
+
+
+def _in_code_points(text: bytes, spans: Iterable[dict]) -> list[tuple[int, int]]:
+    """What the spans of bytes cover together, as spans of code points."""
+    covered, bytes_read, characters_read = [], 0, 0
+    for start, end in _merged((span["start"], span["end"]) for span in spans):
+        first = characters_read + len(text[bytes_read:start].decode())
+        bytes_read, characters_read = end, first + len(text[start:end].decode())
+        covered.append((first, characters_read))
+    return covered
+
+
+def _clean(text: bytes, spans: list[dict] | None) -> tuple:
+    if not spans:
         return text, [], 0, 0
-    later = (firsts[kinds] < np.arange(len(digests))) | np.isin(digests, seen_before)
-    removed = _long_runs(text, bounds, later, chunking.min_span)
+    repeated = _in_code_points(text, spans)
+    removed = _in_code_points(text, (span for span in spans if span["later"]))
     whole = text.decode()
     edges = [0, *(edge for span in removed for edge in span), len(whole)]
     kept = "".join(whole[start:end] for start, end in zip(edges[::2], edges[1::2]))
     return kept, removed, len(whole) - len(kept), sum(end - start for start, end in repeated)
 
 
-def _clean_batch(chunking: Chunking, *columns: pa.Array) -> list[tuple]:
-    rows = zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
-    return list(zip(*(_clean(chunking, *row) for row in rows)))
+def _clean_batch(texts: pa.Array, spans: pa.Array) -> list[tuple]:
+    return list(zip(*map(_clean, texts.to_pylist(), spans.to_pylist())))
 
 
 def _identity(doc_id: str, text: str) -> Column:
     """A row's place in the corpus. The text's hash keeps apart the different rows that share an id."""
     place = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID))
-    return F.struct(place.alias("place"), F.hash(or_empty(text)).alias("variant"))
+    return F.struct(place.alias("place"), F.xxhash64(or_empty(text)).alias("variant"))
+
+
+def _first_places(digests: DataFrame) -> DataFrame:
+    """The `first_place` of each `digest` that stands in more than one `place`."""
+    return (
+        digests.groupBy("digest")
+        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
+        .where(F.col("first_place") < F.col("last_place"))
+        .drop("last_place")
+    )
 
 
 def shared_chunks(
@@ -148,12 +243,7 @@ def shared_chunks(
     ).select("document.*", F.explode("digests").alias("digest"))
 
     # Stored, this is a plain scan of known size, so Spark can split a hot digest in the join.
-    first_places = materialized(
-        chunks.groupBy("digest")
-        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
-        .where(F.col("first_place") < F.col("last_place"))
-        .drop("last_place")
-    )
+    first_places = materialized(_first_places(chunks))
     return (
         chunks.join(first_places, "digest")
         .groupBy(F.struct("place", "variant").alias("document"))
@@ -164,20 +254,42 @@ def shared_chunks(
     )
 
 
+def _repeated_spans(documents: DataFrame, chunking: Chunking, doc_id: str, text: str) -> DataFrame:
+    """Each `document` with repeats and their `spans` of bytes, which may overlap. All but first places are `later`."""
+    texts = documents.select(_identity(doc_id, text).alias("document"), utf8(text).alias("data"))
+    joined = texts.join(shared_chunks(documents, chunking, doc_id, text), "document", "left")
+    digests = [F.coalesce(name, F.array().cast("array<long>")) for name in ("shared", "seen_before")]
+    suspects = materialized(
+        with_batch_columns(joined, _SUSPECTS, partial(_suspects_batch, chunking), F.col("data"), *digests)
+        .select("document", "runs", "phrases", "unsettled")
+        .where(F.size("runs") + F.size("phrases") > 0)
+    )
+    place = F.col("document.place")
+    unsettled = suspects.select("document", F.inline("unsettled"))
+    # Few phrases are unsettled. Stored, their digests have a known size, so Spark can broadcast them.
+    first_places = materialized(
+        suspects.select(place, F.explode("phrases").alias("digest"))
+        .join(materialized(unsettled.select("digest").distinct()), "digest", "left_semi")
+        .transform(_first_places)
+    )
+    settled = unsettled.join(first_places, "digest").select("document", "start", "end", F.col("first_place") < place)
+    spans = suspects.select("document", F.inline("runs")).union(settled)
+    return spans.groupBy("document").agg(F.collect_set(F.struct("start", "end", "later")).alias("spans"))
+
+
 def remove_repeated_passages(
     documents: DataFrame, chunking: Chunking = Chunking(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Cut every repeated passage out of all places but its first: the smallest id, and there the first position.
 
     Adds `clean_text`, its `removed_spans` (code points from 0, end exclusive), their `removed_chars`, and
-    `repeated_chars`, which counts first places too. A few words at either end of a passage may stay, as their
-    chunks reach outside of it. Digests have 64 bits; a chance match of one chunk is too short to be removed.
+    `repeated_chars`, which counts first places too. A passage of `min_words` words or more goes whole. Of one with
+    fewer, a few words at either end may stay. Texts are compared byte for byte, through digests of 64 bits.
     A long run of one word or line repeats itself, so even its first place keeps little more than one unit.
 
     Every row stays. A null text is empty. Null ids come last, and rows with the same id take nothing from each other.
     """
     found = unused_name(documents, "_found")
-    findings = shared_chunks(documents, chunking, doc_id, text).select(F.struct("*").alias(found))
+    findings = _repeated_spans(documents, chunking, doc_id, text).select(F.struct("*").alias(found))
     joined = documents.join(findings, _identity(doc_id, text) == F.col(found)["document"], "left")
-    digests = [F.coalesce(F.col(found)[name], F.array().cast("array<long>")) for name in ("shared", "seen_before")]
-    return with_batch_columns(joined, _RESULT, partial(_clean_batch, chunking), utf8(text), *digests).drop(found)
+    return with_batch_columns(joined, _RESULT, _clean_batch, utf8(text), F.col(found)["spans"]).drop(found)

@@ -1,3 +1,6 @@
+import random
+import string
+
 import numpy as np
 import pytest
 
@@ -113,3 +116,26 @@ def test_runs_of_one_unit_are_removed_whatever_their_lengths_and_surroundings(sp
         assert all(prose((side, row.doc_id)) in row.clean_text for side in ("before", "after"))
     [alone] = remove_repeated_passages(frame_of(spark, [(0, " ".join(texts[:2]))])).collect()
     assert alone.removed_chars > 1_050
+
+
+def test_passages_of_over_fifty_words_go_whole_however_short_the_words(spark):
+    def words(seed: object, count: int, letters: int) -> str:
+        draw = random.Random(str(seed))
+        return " ".join("".join(draw.choices(string.ascii_lowercase + "ёж", k=letters)) for _ in range(count))
+
+    rows, expected = [], {}
+    for number in range(0, 180, 3):
+        passage, inner = (words((name, number), 51 + number % 2, 1 + number % 7) for name in ("passage", "inner"))
+        a, b, c, d, e, f, g = (f"{part}{prose((number, part), 30)}{part}" for part in range(7))
+        rows += [
+            (number, f"{a} {passage} {b}"),
+            (number + 1, f"{c} {passage} {d}"),
+            (number + 2, f"{e} {inner} {f} {inner} {g}"),
+        ]
+        expected |= {number: f"{a} {passage} {b}", number + 1: f"{c} {d}", number + 2: f"{e} {inner} {f} {g}"}
+    for number in (200, 201):
+        expected[number] = f"{prose(number)}{number} {words('fifty', 50, 1)} {number}{prose(-number)}"
+        rows.append((number, expected[number]))
+    found = remove_repeated_passages(frame_of(spark, rows)).collect()
+    assert {row.doc_id: row.clean_text for row in found} == expected
+    assert all((row.repeated_chars > 100) == (row.doc_id < 200) for row in found)
