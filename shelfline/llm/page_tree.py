@@ -2,9 +2,10 @@
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 from xxhash import xxh32_intdigest
 
 # Elements that hold running text, other block elements, those whose content is not shown as text, and empty ones.
@@ -40,7 +41,7 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _MAX_DEPTH = 100
 # A heading with fewer characters around it is taken for a site's name and motto.
 _SHORTEST_ARTICLE = 150
-# Longer lists of children are aligned stretch by stretch, which keeps the work linear in the size of a page.
+# Two lists of children that are both longer are first split into stretches. That saves time and loses no score.
 _STRETCH = 64
 
 
@@ -196,21 +197,62 @@ def align(one: Node, other: Node) -> Alignment:
     Only nodes with equal labels pair up. A pair scores 1, or 2 if both hold the same text.
     """
     score, pairs = 1 + (one.digest == other.digest != 0), [(one, other)]
-    ours, theirs = one.children, other.children
-    if ours and theirs:
-        # Both lists' last stretches are aligned with each other, since a template frames its content on both sides.
-        heads = ours[:-_STRETCH], theirs[:-_STRETCH]
-        tails = [nodes[-_STRETCH:] for nodes in (ours, theirs)]
-        if not all(heads):
-            tails = [head[:_STRETCH] + tail for head, tail in zip(heads, tails)]
-        stretches = [[head[at : at + _STRETCH] for head in heads] for at in range(0, min(map(len, heads)), _STRETCH)]
-        for stretch in (*stretches, tails):
+    if one.children and other.children:
+        for stretch in _stretches(one.children, other.children):
             gain, found = _align_children(*stretch)
             score += gain
             pairs += found
     return score, tuple(pairs)
 
 
+def _stretches(ours: list[Node], theirs: list[Node]) -> list[tuple[list[Node], list[Node]]]:
+    """Split two long lists of siblings at places that a best alignment passes through (Hirschberg, 1975)."""
+    if min(len(ours), len(theirs)) <= _STRETCH:
+        return [(ours, theirs)]
+    half = len(ours) // 2
+    scores = _prefix_scores(ours[:half], theirs) + _prefix_scores(ours[half:][::-1], theirs[::-1])[::-1]
+    at = int(scores.argmax())
+    return _stretches(ours[:half], theirs[:at]) + _stretches(ours[half:], theirs[at:])
+
+
+def _prefix_scores(ours: list[Node], theirs: list[Node]) -> np.ndarray:
+    """The score of all our siblings against each prefix of theirs. Their trees of one shape are scored at once."""
+    by_shape, stacks = defaultdict(list), defaultdict(list)
+    for at, node in enumerate(theirs):
+        by_shape[tuple((part.label, len(part.children)) for part in node.walk())].append(at)
+    for places in by_shape.values():
+        stack = _Stack([theirs[at] for at in places])
+        stacks[stack.label].append((np.array(places), stack))
+    row = np.zeros(len(theirs) + 1, np.int64)
+    for child in ours:
+        paired = row[:-1].copy()
+        for places, stack in stacks[child.label]:
+            paired[places] += stack.scores(child)
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], paired))
+    return row
+
+
+class _Stack:
+    """Trees of one shape, laid over each other."""
+
+    def __init__(self, nodes: Sequence[Node]):
+        self.label, self.digests = nodes[0].label, np.array([node.digest for node in nodes])
+        self.known = {node.digest for node in nodes} - {0}
+        self.children = [_Stack(column) for column in zip(*(node.children for node in nodes))]
+
+    def scores(self, node: Node) -> np.ndarray | int:
+        """The score of aligning the node with each of the trees, or one number for them all."""
+        row = [0] * (len(self.children) + 1)
+        for child in node.children:
+            above, row = row, [0]
+            for at, candidate in enumerate(self.children):
+                best = np.maximum(row[at], above[at + 1])
+                if child.label == candidate.label:
+                    best = np.maximum(best, above[at] + candidate.scores(child))
+                row.append(best)
+        return 1 + row[-1] + (self.digests == node.digest if node.digest in self.known else 0)
+
+
 def _align_children(ours: list[Node], theirs: list[Node]) -> Alignment:
     row: list[Alignment] = [(0, ())] * (len(theirs) + 1)
     for child in ours:

@@ -56,6 +56,18 @@ def test_alignment_keeps_order_and_follows_structure_and_equal_text():
     assert {ours.text: theirs.text for ours, theirs in pairs if ours.text} == {"a": "d", "b": "e", "same": "same"}
 
 
+@pytest.mark.parametrize(("paragraphs", "replies"), [(2, 2), (5, 100), (150, 30), (200, 200)])
+def test_alignment_reaches_the_middle_of_long_lists_of_siblings(paragraphs, replies):
+    def page(name: str, before: int, after: int):
+        body = "".join(f"<p>{name} {number}</p>" for number in range(before))
+        talk = "".join(f"<div><p>{name} {number}<p>Reply</div>" for number in range(after))
+        return parse_page(f"{body}<p>Tell your friends.</p>{talk}")
+
+    score, pairs = align(page("one", 70, 70), page("other", paragraphs, replies))
+    assert ("Tell your friends.",) * 2 in [(ours.text, theirs.text) for ours, theirs in pairs]
+    assert score == 1 + min(70, paragraphs) + 2 + 4 * min(70, replies)
+
+
 def test_the_wrapper_alone_tells_template_from_content_and_serves_later_pages(spark, as_on_a_cluster):
     rows = [(number, f"https://Plain.example:443/{number}", unlabelled_page(number)[0]) for number in range(16)]
     wrappers = induce_wrappers(frame_of(spark, rows[:12] + rows[:1] * 100, "pages"))
