@@ -4,6 +4,9 @@ The smallest page of a host's commonest layout is its model, and every distinct
 Spark adds up, node by node, how many pages have the node, how many have the same text there, and how much other
 text they put there. Constant nodes are the template. The content is the region where most text varies.
 
+A host may have several templates. So each layout with two or more distinct pages also gets a wrapper of its own,
+from its smallest page and its own tallies. A page loses what either of its wrappers knows to be constant.
+
 No step gathers a host's pages: they meet the model in a join, and their tallies are summed before the shuffle.
 """
 
@@ -25,6 +28,9 @@ from shelfline.sources.storage import materialized
 
 # How many times over a region's text counts if the region holds the headline or is marked as the article.
 _ARTICLE_BONUS = 3
+_HEADLINE_TAGS = ("h1", "h2")
+
+_Pairs = tuple[tuple[Node, Node], ...]
 
 
 @dataclass(frozen=True)
@@ -43,12 +49,20 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(or_empty(url), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def _layout(page: Node) -> int:
+    frames = {f"{node.label}>{child.label}" for node in page.walk() for child in node.children}
+    return xxh32_intdigest(" ".join(sorted(frames)).encode())
+
+
+def _layouts(markups: pa.Array) -> list[list[int]]:
+    return [[_layout(parse_page(markup.decode())) for markup in markups.to_pylist()]]
+
+
 def _skeletons(markups: pa.Array) -> list[list]:
     layouts, skeletons = [], []
     for markup in markups.to_pylist():
         page = parse_page(markup.decode())
-        frames = {f"{node.label}>{child.label}" for node in page.walk() for child in node.children}
-        layouts.append(xxh32_intdigest(" ".join(sorted(frames)).encode()))
+        layouts.append(_layout(page))
         skeletons.append(json.dumps(page.skeleton(), separators=(",", ":")))
     return [layouts, skeletons]
 
@@ -84,7 +98,9 @@ def _varying_prose(page: Node, constant: Container[Node]) -> dict[Node, int]:
 
 
 def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One stored row for each `host` with two or more distinct pages: its `model` tree and the `slots` of that tree.
+    """One stored row for each `host` and `layout` with two or more distinct pages: its `model` tree and its `slots`.
+
+    A null `layout` stands for all pages of the host, and has the model of its commonest layout.
 
     A slot has the `node` number in page order, the `pages` that have the node, those with the `same` text, and the
     sum of their `varying` prose there. Pages that show the same text in the same layout count once.
@@ -92,29 +108,34 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
     hosted = pages.select(host_of(url).alias("host"), utf8(html).alias("markup")).where(F.col("host") != "")
     parsed = with_batch_columns(hosted, "layout long, skeleton string", _skeletons, F.col("markup"))
     skeletons = materialized(parsed.drop("markup").distinct())
-    # Both sides of each join are stored, so Spark broadcasts the hosts if they are few and else splits a hot one.
-    models = materialized(
-        skeletons.groupBy("host", "layout")
-        .agg(F.count("*").alias("pages"), F.min(F.struct(F.length("skeleton"), "skeleton")).alias("smallest"))
-        .groupBy("host")
-        .agg(F.max_by("smallest.skeleton", F.struct("pages", "smallest")).alias("model"), F.sum("pages").alias("pages"))
-        .where(F.col("pages") > 1)
-        .drop("pages")
+    layouts = skeletons.groupBy("host", "layout").agg(
+        F.count("*").alias("pages"), F.min(F.struct(F.length("skeleton"), "skeleton")).alias("smallest")
+    )
+    hosts = layouts.groupBy("host").agg(
+        F.max_by("smallest", F.struct("pages", "smallest")).alias("smallest"), F.sum("pages").alias("pages")
     )
+    of_layouts, of_hosts = _tallied(skeletons, layouts, ["host", "layout"]), _tallied(skeletons, hosts, ["host"])
+    return materialized(of_layouts.unionByName(of_hosts, allowMissingColumns=True))
+
+
+def _tallied(skeletons: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """The `model` and `slots` of each of the groups that has several pages."""
+    # Both sides of the join are stored, so Spark broadcasts the models if they are few and else splits a hot one.
+    models = materialized(groups.where(F.col("pages") > 1).select(*keys, F.col("smallest.skeleton").alias("model")))
     schema = "tallies array<struct<node: int, same: int, varying: long>>"
     slots = (
-        with_batch_columns(skeletons.join(models, "host"), schema, _tallies, F.col("skeleton"), F.col("model"))
-        .select("host", F.inline("tallies"))
-        .groupBy("host", "node")
+        with_batch_columns(skeletons.join(models, keys), schema, _tallies, F.col("skeleton"), F.col("model"))
+        .select(*keys, F.inline("tallies"))
+        .groupBy(*keys, "node")
         .agg(F.count("*").alias("pages"), F.sum("same").alias("same"), F.sum("varying").alias("varying"))
-        .groupBy("host")
+        .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("node", "pages", "same", "varying"))).alias("slots"))
     )
-    return materialized(models.join(slots, "host"))
+    return models.join(slots, keys)
 
 
 class _Wrapper:
-    """A host's model tree, with the `support` of its constant leaves and the `varying` text below each node."""
+    """A model tree, the `support` of its constant leaves, its `headlines`, and the `varying` text below each node."""
 
     def __init__(self, constancy: Constancy, description: str):
         fields = json.loads(description)
@@ -127,6 +148,23 @@ class _Wrapper:
             for child in node.children
             if slots[child]["same"] >= max(2, constancy.min_share * slot["pages"])
         }
+        self.headlines = {
+            node for node, slot in slots.items() if node.tag in _HEADLINE_TAGS and 2 * slot["same"] < slot["pages"]
+        }
+
+    def constants(self, pairs: _Pairs) -> Counter[Node]:
+        """The support of those leaves of an aligned page that hold the model's constant texts."""
+        support = {
+            ours: self.support[theirs]
+            for ours, theirs in pairs
+            if theirs in self.support and ours.digest == theirs.digest
+        }
+        # If even a marked article's headline is constant, the wrapper's pages are versions of that one article.
+        for node, _ in pairs:
+            if node.tag == "article" and any(part.tag == "h1" and part in support for part in node.walk()):
+                for part in node.walk():
+                    support.pop(part, None)
+        return Counter(support)
 
 
 def _make_up(varying: dict[Node, int], box: Node) -> tuple[set[str], str]:
@@ -135,23 +173,26 @@ def _make_up(varying: dict[Node, int], box: Node) -> tuple[set[str], str]:
     return {child.label for child in box.children} or {""}, longest.label
 
 
+def _is_version(page: Node, constant: Container[Node], same_headline: bool) -> bool:
+    """Whether a layout holds versions of one article: all prose is constant, or the headline and all other headings."""
+    varying = [part for part in page.walk() if part.text and part.prose and part not in constant]
+    return not varying or same_headline and not any(part.tag in _HEADLINE_TAGS for part in varying)
+
+
 class _Extraction:
-    """One page, seen through its host's wrapper. Without a wrapper, all its text counts as varying."""
+    """One page, seen through the wrappers of its host and its layout. Without any, all its text counts as varying."""
 
-    def __init__(self, constancy: Constancy, page: Node, wrapper: _Wrapper | None):
+    def __init__(self, constancy: Constancy, page: Node, wrapper: _Wrapper | None, of_layout: _Wrapper | None):
         pairs = align(page, wrapper.model)[1] if wrapper else ()
         self.constancy, self.page = constancy, page
+        self.support = wrapper.constants(pairs) if wrapper else Counter()
+        if of_layout:
+            layout_pairs = align(page, of_layout.model)[1]
+            constants = of_layout.constants(layout_pairs)
+            same_headline = any(ours in constants and theirs in wrapper.headlines for ours, theirs in pairs)
+            if not _is_version(page, constants, same_headline):
+                wrapper, pairs, self.support = of_layout, layout_pairs, self.support | constants
         self.on_host = Counter({ours: wrapper.varying[theirs] for ours, theirs in pairs})
-        self.support = {
-            ours: wrapper.support[theirs]
-            for ours, theirs in pairs
-            if theirs in wrapper.support and ours.digest == theirs.digest
-        }
-        # If even a marked article's headline is constant, the host's pages are versions of that one article.
-        for node, _ in pairs:
-            if node.tag == "article" and any(part.tag == "h1" and part in self.support for part in node.walk()):
-                for part in node.walk():
-                    self.support.pop(part, None)
         self.on_page = _varying_prose(page, self.support)
         self.make_up = cache(partial(_make_up, self.on_page))
 
@@ -210,11 +251,11 @@ class _Extraction:
             yield from self._texts(child, node, in_article or node.tag == "article")
 
 
-def _main_texts(constancy: Constancy, markups: pa.Array, descriptions: pa.Array) -> list[list[str]]:
+def _main_texts(constancy: Constancy, markups: pa.Array, *descriptions: pa.Array) -> list[list[str]]:
     wrapper = cache(partial(_Wrapper, constancy))
     pages = (parse_page(markup.decode()) for markup in markups.to_pylist())
-    wrappers = (description and wrapper(description) for description in descriptions.to_pylist())
-    return [[_Extraction(constancy, *pair).text() for pair in zip(pages, wrappers)]]
+    wrappers = ([description and wrapper(description) for description in column.to_pylist()] for column in descriptions)
+    return [[_Extraction(constancy, *parts).text() for parts in zip(pages, *wrappers)]]
 
 
 def extract_main_text(
@@ -231,8 +272,13 @@ def extract_main_text(
     wrapper is narrowed down by its own text alone. Null or empty HTML gives an empty text. Every row stays.
     """
     wrappers = induce_wrappers(pages, url, html) if wrappers is None else wrappers
-    host, description = unused_name(pages, "_host"), unused_name(pages, "_wrapper")
-    known = wrappers.select("host", F.to_json(F.struct("model", "slots"))).toDF(host, description)
-    joined = pages.join(known, host_of(url) == F.col(host), "left")
-    texts = with_batch_columns(joined, "text string", partial(_main_texts, constancy), utf8(html), F.col(description))
-    return texts.drop(host, description)
+    names = [unused_name(pages, name) for name in ("_host", "_layout", "_wrapper", "_layout_wrapper")]
+    host, layout, of_host, of_layout = names
+    known = wrappers.select("host", "layout", F.to_json(F.struct("model", "slots"))).toDF(host, layout, of_host)
+    joined = (
+        with_batch_columns(pages.withColumn(host, host_of(url)), f"{layout} long", _layouts, utf8(html))
+        .join(known.where(F.col(layout).isNull()).drop(layout), host, "left")
+        .join(known.withColumnRenamed(of_host, of_layout), [host, layout], "left")
+    )
+    inputs = utf8(html), F.col(of_host), F.col(of_layout)
+    return with_batch_columns(joined, "text string", partial(_main_texts, constancy), *inputs).drop(*names)

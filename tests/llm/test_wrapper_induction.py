@@ -136,3 +136,19 @@ def test_odd_pages_get_their_defined_results(spark):
     pages = with_extras(frame_of(spark, [case[:3] for case in cases], "pages"), "host", "_host", "_wrapper", "Text")
     found = extract_main_text(pages).select("page_id", "url", "html", "text", "_host").collect()
     assert bag(found) == bag((*case, "_host") for case in cases)
+
+
+def test_each_template_of_a_host_is_learned_and_rare_layouts_keep_their_articles(spark, as_on_a_cluster):
+    cases = [unlabelled_page(number) for number in range(12)]
+    for number in range(3):
+        title, body = f"Product {number}", prose(("product", number), 30)
+        markup = f"<section><h1>{title}</h1><p>{body}<p>All prices include tax.</section>"
+        cases.append((markup, f"{title} {body}"))
+    # One page alone in its layout, then two versions of one article that are alone in theirs.
+    for number, extra in ((21, "<div class=y>Old</div>"), *[(22, f"<div class=z>Copy {name}</div>") for name in "ab"]):
+        markup, article = unlabelled_page(number)
+        cases.append((markup + extra, article))
+    rows = [(number, f"http://mixed.example/{number}", markup) for number, (markup, _) in enumerate(cases)]
+    found = extract_main_text(frame_of(spark, rows, "pages"))
+    assert found.columns == ["page_id", "url", "html", "text"]
+    assert [row.text for row in found.orderBy("page_id").collect()] == [article for _, article in cases]
