@@ -15,9 +15,12 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "extract-text": queries.page_texts,
     "judge-quality": queries.quality_verdicts,
     "identify-languages": queries.language_predictions,
+    "audit-filters": queries.filter_interactions,
+    "group-duplicates": queries.exact_duplicates,
     "group-near-duplicates": queries.simhash_groups,
     "remove-passages": queries.repeated_passages,
     "scan-secrets": queries.secret_findings,
+    "resample": queries.importance_sample,
     "plan-mix": queries.source_mix,
     "count-tokens": queries.bpe_round_trip,
     "find-neighbours": queries.embedding_neighbours,

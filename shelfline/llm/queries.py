@@ -1,4 +1,7 @@
-"""Each operator applied to its whole table in a data folder, with the settings used in production."""
+"""Each operator applied to its whole table in a data folder, with the settings used in production.
+
+Beside a query `name` may stand `NAME_SQL`, a plain DuckDB statement of its result to which the tests hold it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +9,9 @@ from pyspark.sql import functions as F
 from shelfline.llm import (
     bpe,
     chunk_dedup,
+    exact_dedup,
+    filter_audit,
+    importance,
     language_id,
     line_quality,
     mixing,
@@ -15,12 +21,13 @@ from shelfline.llm import (
     warc,
     wrapper_induction,
 )
+from shelfline.llm.columns import or_empty
 from shelfline.sources.files import table_path
 from shelfline.sources.storage import join, new_run_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan `documents`, `pages` or `embeddings`."""
+    """Scan `documents`, `pages`, `embeddings`, `benchmark` or `labels`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -112,3 +119,99 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is in the tenth that is drawn."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    outcome = importance.resample(documents, read_table(spark, data_dir, "benchmark"))
+    return outcome.select(F.col("doc_id").cast("long"), "n_features", "weight", "score", "rank")
+
+
+# DuckDB has no CRC-32, so `hashed` works it out bit by bit, from the lowest bit of each byte.
+IMPORTANCE_SAMPLE_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, text, false AS in_target FROM documents UNION ALL SELECT NULL, text, true FROM benchmark
+), words AS (
+    SELECT doc_id, in_target, unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts
+), hashed AS (
+    SELECT word, xor(4294967295, list_reduce(
+               [get_bit(encode(word)::BIT, xor(place, 7)::INT)::BIGINT FOR place IN range(8 * strlen(word))],
+               lambda crc, bit: xor(crc >> 1, 3988292384 * (xor(crc, bit) & 1)), 4294967295)) % 10000 AS bucket
+    FROM (SELECT DISTINCT word FROM words)
+), counts AS (
+    SELECT bucket, count(*) FILTER (NOT in_target)::DOUBLE AS s, count(*) FILTER (in_target)::DOUBLE AS t
+    FROM words JOIN hashed USING (word) GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), weights AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           ('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE AS h
+    FROM documents LEFT JOIN (FROM words JOIN hashed USING (word) JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+), scores AS (
+    SELECT *, weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score, n_features >= 20 AS eligible
+    FROM weights
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN eligible AND place <= 10 * n // 100 THEN place END AS rank
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY eligible ORDER BY score DESC, doc_id) AS place,
+           count(*) OVER (PARTITION BY eligible) AS n
+    FROM scores
+)
+"""
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, and whether it is the one that stays: that with the largest id."""
+    documents = read_table(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(or_empty("text"), 256))
+    return exact_dedup.mark_duplicates(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language at every step of every order, and each filter's Shapley share."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+# This plays every order through, where the query only subtracts coalitions.
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE prefixes(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM prefixes, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+           concat(CASE WHEN len(words) < 100 THEN 'A' END,
+                  CASE WHEN 100 * len(list_distinct(words)) < 80 * len(words) THEN 'B' END,
+                  CASE WHEN 100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body) THEN 'C' END,
+                  CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
+                  CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY body) THEN 'E' END) AS fails,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+), played AS (
+    SELECT *, filter_order[step] AS letter, contains(fails, letter) AS fails_here,
+           translate(fails, left(filter_order, step - 1), '') <> fails AS gone, fails_here AND NOT gone AS goes
+    FROM judged, prefixes, range(1, 6) AS steps(step) WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step, count(*) FILTER (NOT gone AND NOT goes) AS kept, count(*) FILTER (goes) AS removed,
+       count(*) FILTER (fails_here AND gone) AS redundant, count(*) FILTER (fails = letter) AS unique_fails,
+       count(*) FILTER (goes AND good) AS good_lost, count(*) FILTER (goes AND toxic) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM played GROUP BY part, filter_order, step, letter
+"""

@@ -17,6 +17,18 @@ SCHEMAS = {
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
+    "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
+}
+
+# Settings under which Spark splits a join partition of a few kilobytes, as it would one of gigabytes.
+EAGER_SKEW_SPLITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
 }
 
 # The syllables of invented languages.
@@ -63,3 +75,8 @@ def with_extras(frame: DataFrame, *names: str) -> DataFrame:
 def bag(rows: Iterable) -> Counter:
     """The rows without their order."""
     return Counter(map(tuple, rows))
+
+
+def most_rows_in_a_task(frame: DataFrame) -> int:
+    """The size of the largest partition in which the whole frame comes out."""
+    return max(Counter(frame.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pylist()).values())

@@ -71,6 +71,9 @@ def test_the_pipeline_runs_on_a_data_folder_and_leaves_only_its_result(spark, sa
         queries.source_mix,
         queries.quality_verdicts,
         queries.simhash_groups,
+        queries.importance_sample,
+        queries.exact_duplicates,
+        queries.filter_interactions,
         corpus_pipeline.run,
     ],
 )
