@@ -14,13 +14,14 @@ from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.operators import intake
 from shelfline.operators.frames import stack
 from shelfline.operators.sales import chronological_sales
-from shelfline.sources.database import create_database, save_table
-from shelfline.sources.drift import column_report, read_drifted_csv
+from shelfline.sources.column_reports import column_report
+from shelfline.sources.database import open_database, save_table
+from shelfline.sources.drift import read_drifted_csv
 from shelfline.sources.files import read_csv, table_path
 from shelfline.sources.incremental import MergeTable, by_month
 from shelfline.sources.inference import column_kinds
 from shelfline.sources.landing import read_delivery
-from shelfline.sources.schemas import BIGINT, DATASET_TABLES, SCHEMAS, TEXT, empty_frame, schema
+from shelfline.sources.schemas import BIGINT, DATASET_TABLES, SCHEMAS, TEXT, empty_frame, quoted, schema
 from shelfline.sources.storage import exists, persisted
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ _DRIFT_WARNINGS = {
 
 def table_size(rows: DataFrame) -> DataFrame:
     """One row: the number of rows, and of null values over all columns."""
-    filled_cells = sum((F.count(name) for name in rows.columns), F.lit(0))
+    filled_cells = sum((F.count(quoted(name)) for name in rows.columns), F.lit(0))
     return rows.agg(
         F.count("*").alias("row_count"), (F.count("*") * len(rows.columns) - filled_cells).alias("null_cells")
     )
@@ -50,20 +51,21 @@ def load_landing_folder(
     """Load delivered Parquet or CSV files into named tables, skipping missing ones, and list what was stored.
 
     The input folder is the landing folder. The output folder holds the tables' files and is a data folder for
-    all other jobs. See `read_csv` for `line_breaks`.
+    all other jobs. Undeclared columns are kept. The tables are loaded side by side, and each is replaced as a whole
+    or not at all. See `csv_layouts` for `line_breaks`.
     """
     spark = workspace.spark
 
     def load(name: str) -> DataFrame:
         label = F.lit(name).alias("table_name")
-        delivery = read_delivery(spark, workspace.input_dir, name, line_breaks)
+        delivery = read_delivery(spark, workspace.input_dir, name, line_breaks, keep_extra=True)
         if delivery is None:
             log.warning("No Parquet or CSV files for %s in %s; skipping it", name, workspace.input_dir)
             return spark.range(1, numPartitions=1).select(label, F.lit("missing").alias("source_format"))
         stored = save_table(delivery.rows, f"{database}.{name}", workspace.table_path(name))
         return table_size(stored).select(label, F.lit(delivery.file_format).alias("source_format"), "*")
 
-    create_database(spark, database, workspace.output_dir)
+    open_database(spark, database, workspace.output_dir)
     listings = run_together(spark, {name: partial(load, name) for name in tables})
     return workspace.report(loaded_tables=stack([empty_frame(spark, _LISTING), *listings.values()]))
 
@@ -89,7 +91,7 @@ def load_drifted_files(
     delivered = [name for name in tables if exists(spark, table_path(workspace.input_dir, name, "csv"))]
     if not delivered:
         raise FileNotFoundError(f"There are no CSV tables in {workspace.input_dir}")
-    create_database(spark, database, workspace.output_dir)
+    open_database(spark, database, workspace.output_dir)
     reports = run_together(spark, {name: partial(load, name) for name in delivered})
     return workspace.report(schema_drift=stack(reports.values()))
 

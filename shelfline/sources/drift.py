@@ -6,16 +6,12 @@ Each file is read by its own header, so columns may be missing, reordered or new
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, NumericType
 
 from shelfline.operators.frames import stack
-from shelfline.sources.files import csv_layouts
-from shelfline.sources.inference import as_inferred, inferred_types
+from shelfline.sources.csv_layouts import csv_layouts
+from shelfline.sources.inference import with_inferred_types
 from shelfline.sources.schemas import SCHEMAS, TEXT, empty_frame, schema
 
-_KINDS = {IntegralType: "integer", NumericType: "number", BooleanType: "boolean", DateType: "date"}
-
 
 class DriftedTable(NamedTuple):
     """The rows of all files, and each column's status.
@@ -41,15 +37,12 @@ def read_drifted_csv(spark: SparkSession, path: str, table: str) -> DriftedTable
     types = {places[field.name]: field.dataType for field in declared}
     deliveries = []
     for layout in csv_layouts(spark, path):
-        header = [name or f"_c{place}" for place, name in enumerate(layout.header)]
-        for name in header:
+        for name in layout.names:
             if name.lower() not in places:
                 places[name.lower()] = str(len(names))
                 names.append(name)
-        fields = {place: types.get(place, TEXT) for place in (places[name.lower()] for name in header)}
-        if len(fields) < len(header):
-            raise ValueError(f"The header of {layout.files[0]} names a column twice")
-        deliveries.append(layout.read(spark, schema(**fields)))
+        fields = {place: types.get(place, TEXT) for place in (places[name.lower()] for name in layout.names)}
+        deliveries.append(layout.read(schema(**fields)))
 
     def status(place: str) -> str:
         found = [place in delivery.columns for delivery in deliveries]
@@ -58,27 +51,5 @@ def read_drifted_csv(spark: SparkSession, path: str, table: str) -> DriftedTable
         return "missing" if not any(found) else "present" if all(found) else "partial"
 
     rows = stack([empty_frame(spark, schema(**types)), *deliveries]).select(*places.values())
-    if extras := rows.columns[len(declared) :]:
-        rows = rows.select(*types, *map(as_inferred, extras, inferred_types(rows.select(extras))))
+    rows = with_inferred_types(rows, rows.columns[len(declared) :])
     return DriftedTable(rows.toDF(*names), dict(zip(names, map(status, places.values()))))
-
-
-def _kind(data_type: DataType) -> str:
-    return next((kind for family, kind in _KINDS.items() if isinstance(data_type, family)), "text")
-
-
-def column_report(rows: DataFrame, statuses: dict[str, str]) -> DataFrame:
-    """For each column: its status, the kind of its type, and exact counts of rows, values and distinct values."""
-    numbered = rows.toDF(*map(str, range(len(rows.columns))))
-    entries = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(statuses[field.name]).alias("status"),
-            F.lit(_kind(field.dataType)).alias("kind"),
-            F.count("*").alias("row_count"),
-            F.count(place).alias("filled_rows"),
-            F.count_distinct(place).alias("distinct_values"),
-        )
-        for place, field in zip(numbered.columns, rows.schema)
-    ]
-    return numbered.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

@@ -1,129 +1,83 @@
-"""Parquet, CSV and JSON files. Every write replaces what an earlier run left at the same path."""
+"""Parquet, CSV and JSON files. A write takes the place of an earlier one only once it is complete."""
 
-import csv
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from shelfline.sources.storage import join
+from shelfline.operators.frames import stack
+from shelfline.sources.csv_layouts import DIALECT, csv_layouts, csv_reader
+from shelfline.sources.schemas import TEXT, empty_frame
+from shelfline.sources.storage import join, replacing
+from shelfline.sources.versions import add_version, current_path
 
-# RFC 4180 quoting, with white space kept. A null is an empty field and an empty string is "".
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# The reader turns "" into null too unless the null value is something else. These two code points are Unicode
-# noncharacters, which text for interchange does not contain.
-_NULL_STAND_IN = chr(0xFFFF) + chr(0xFFFE)
-
-# A CSV file whose values may hold line breaks is read by a single task, so files are kept moderate.
+# Many readers cannot split a CSV file whose values may hold line breaks, so written files are kept moderate.
 _CSV_ROWS_PER_FILE = 2_000_000
 
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
-    """Where a table lies in a data folder: a single file or a folder of part files."""
+    """Where a table lies in a data folder: a single file or a folder of part files, unless it has versions."""
     return join(folder, f"{name}.{file_format}")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Scan Parquet. Giving the schema saves the job that would look it up."""
+    """Scan Parquet, in its newest version if it has versions. Giving the schema saves the job that would look it up."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(current_path(spark, path))
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet and return a scan of what was written."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return read_parquet(frame.sparkSession, path, frame.schema)
-
-
-def _has_open_quote() -> Column:
-    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+    """Write Parquet and return a scan of what was written. A table that has versions gets another."""
+    spark = frame.sparkSession
+    if current_path(spark, path) != path:
+        add_version(frame, path, partition_by)
+    else:
+        with replacing(spark, path) as target:
+            frame.write.partitionBy(*partition_by).parquet(target)
+    return read_parquet(spark, path, frame.schema)
 
 
-def _csv_reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
-    return spark.read.options(**_CSV_DIALECT, nullValue=_NULL_STAND_IN, multiLine=whole_files, mode="FAILFAST")
-
-
-def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
-    """The files in which a line ends inside quotes. The search is split among tasks, and returns only file names."""
-    lines = spark.read.text(path).where(F.col("value").contains('"'))
-    return [row[0] for row in lines.where(_has_open_quote()).select("_metadata.file_path").distinct().collect()]
+def _all_text(names: list[str]) -> StructType:
+    return StructType([StructField(name, TEXT) for name in names])
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | Callable[[list[str]], StructType] | None = None,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
-    """Scan CSV with a header. Without a schema every column is text.
+    """Scan a CSV file with a header, or all files below a folder, split among tasks even if values hold line breaks.
 
-    A row or header that does not fit the schema stops the read instead of turning into nulls. A file with line
-    breaks inside values is read by one task, and any other is split among many. A first pass finds out which are
-    which, unless `line_breaks` says so for all of them.
+    The schema may be a function of the header's names, and without one every column is text. A row or header that does
+    not fit it stops the read instead of turning into nulls. See `csv_layouts` for `line_breaks`.
     """
-
-    def scan(whole_files: bool, columns: StructType | None) -> DataFrame:
-        return _csv_reader(spark, whole_files).csv(path, columns, enforceSchema=False)
-
-    unsplittable = _files_with_line_breaks(spark, path) if line_breaks is None else []
-    if not unsplittable:
-        return scan(bool(line_breaks), schema)
-    whole = scan(True, schema)
-    split = scan(False, whole.schema)
-    in_whole, in_split = (rows.metadataColumn("_metadata")["file_path"].isin(unsplittable) for rows in (whole, split))
-    return whole.where(in_whole).union(split.where(~in_split))
-
-
-class CsvLayout(NamedTuple):
-    """The files at or below `path` that have the same header, and all or none of which hold line breaks in values."""
-
-    path: str
-    files: list[str]
-    header: list[str]
-    line_breaks: bool
-
-    def read(self, spark: SparkSession, columns: StructType) -> DataFrame:
-        """Scan just these files, naming and typing their fields by position."""
-        rows = _csv_reader(spark, self.line_breaks).csv(self.path, columns, recursiveFileLookup=True)
-        return rows.where(rows.metadataColumn("_metadata")["file_path"].isin(self.files))
-
-
-def csv_layouts(spark: SparkSession, path: str) -> list[CsvLayout]:
-    """Group the files that are not blank by their own headers, in one pass that is split among tasks."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    groups = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where(F.trim("value") != "")
-        .select("_metadata.file_path", "value", place.alias("place"))
-        .groupBy("file_path")
-        # With a set among its aggregates, Spark finds each first line by hashing instead of sorting all lines.
-        .agg(F.min_by("value", "place").alias("header"), F.array_max(F.collect_set(_has_open_quote())).alias("breaks"))
-        .groupBy("header", "breaks")
-        .agg(F.sort_array(F.collect_list("file_path")))
-    )
-    return sorted(
-        CsvLayout(path, files, next(csv.reader([header], strict=True)), breaks)
-        for header, breaks, files in groups.collect()
-    )
+    layouts = csv_layouts(spark, path, line_breaks)
+    if not isinstance(schema, StructType):
+        schema = (schema or _all_text)(layouts[0].names if layouts else [])
+    for layout in layouts:
+        if [name.lower() for name in layout.names] != [name.lower() for name in schema.names]:
+            raise ValueError(f"Files in {path} have the columns {layout.names}, and not {schema.names}")
+    return stack(layout.read(schema) for layout in layouts) if layouts else empty_frame(spark, schema)
 
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Write CSV with a header and return a scan of what was written, which equals the frame."""
-    frame.write.mode("overwrite").options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path)
-    return read_csv(frame.sparkSession, path, frame.schema, line_breaks=True)
+    with replacing(frame.sparkSession, path) as target:
+        frame.write.options(**DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(target)
+    # These files are of bounded size, so each can go to one task, and the scan costs nothing until it is used.
+    return csv_reader(frame.sparkSession).csv(path, frame.schema, multiLine=True)
 
 
 def write_report(frame: DataFrame, path: str) -> DataFrame:
     """Write one JSON document per row, nulls spelled out, and return a scan of what was written."""
-    frame.write.mode("overwrite").json(path, ignoreNullFields=False)
+    with replacing(frame.sparkSession, path) as target:
+        frame.write.json(target, ignoreNullFields=False)
     return frame.sparkSession.read.json(path, frame.schema, mode="FAILFAST")
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a report that is a single JSON document, on one line or indented."""
-    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    """Read a report that has a JSON document on every line, or else one indented document or array in each file."""
+    fragments = spark.read.text(path).where((F.trim("value") != "") & F.try_parse_json("value").isNull())
+    return spark.read.json(path, schema, multiLine=not fragments.isEmpty(), mode="FAILFAST")

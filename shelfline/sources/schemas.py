@@ -41,6 +41,11 @@ def schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def quoted(name: str) -> str:
+    """A name in backticks, so that dots and other marks in it mean nothing."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def empty_frame(spark: SparkSession, columns: StructType) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in columns]).limit(0)

@@ -1,6 +1,7 @@
 """Paths, marker files and scratch space on storage that every executor can reach."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -40,6 +41,72 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in a folder; none if there is no such folder."""
+    file_system, location = _locate(spark, str(folder))
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [status.getPath().getName() for status in entries]
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or has one below it that Spark does not take for hidden. It stops at the first."""
+    file_system, location = _locate(spark, path)
+    folders = [location] if file_system.exists(location) else []
+    while folders:
+        entries = file_system.listStatusIterator(folders.pop())
+        while entries.hasNext():
+            status = entries.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                if status.isFile():
+                    return True
+                folders.append(status.getPath())
+    return False
+
+
+class NewFolder:
+    """A `path` of a unique name for this run to write to. As a context, it removes what a failed block left there."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._file_system.delete(self._location, True)
+
+    def __enter__(self) -> "NewFolder":
+        return self
+
+    def __exit__(self, error_type: type | None, *_) -> None:
+        if error_type:
+            self.remove()
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Where to write what belongs at `path`, such that a failed write leaves an earlier result there alone.
+
+    If there is one, the block writes beside it, and the two change places on success. The earlier result is kept in
+    `_previous` in the same folder. The path is empty for a moment between the two renames; `versions` has no such gap.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    parent, _, name = qualified(spark, path).rpartition("/")
+    with NewFolder(spark, parent, f"_writing-{name}") as fresh:
+        yield fresh.path
+    _rename(spark, path, join(parent, "_previous", f"{name}-{time.time_ns()}"))
+    _rename(spark, fresh.path, path)
+    spark.catalog.refreshByPath(path)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small bookkeeping file."""
     file_system, location = _locate(spark, path)

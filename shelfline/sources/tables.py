@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.sources.files import read_parquet, table_path
 from shelfline.sources.schemas import SCHEMAS, empty_frame
 from shelfline.sources.storage import exists, join
+from shelfline.sources.versions import current_path
 
 
 def _table(name: str, doc: str) -> property:
@@ -15,7 +16,7 @@ def _table(name: str, doc: str) -> property:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as `<name>.parquet`. Only the tables that are used need to exist.
+    """A folder that holds each table as `<name>.parquet` or in versions of that. Only the tables used need to exist.
 
     The files are trusted to have the declared columns. Bring files from other tools in with the load job.
     """
@@ -36,14 +37,18 @@ class Tables:
     drafts = _table("catalog_drafts", "New products not yet priced, coded or sourced.")
     sales_lines = _table("sales_csv_lines", "The raw lines of sales files as received.")
 
+    def path(self, name: str) -> str:
+        """Where the table's current files are."""
+        return current_path(self.spark, table_path(self.folder, name))
+
     def has(self, name: str) -> bool:
         """Whether the folder holds the table."""
-        return exists(self.spark, table_path(self.folder, name))
+        return exists(self.spark, self.path(name))
 
-    def names(self) -> list[str]:
-        """The tables that the folder holds. A folder without any is taken for a wrong path."""
+    def names(self, required: bool = True) -> list[str]:
+        """The declared tables that the folder holds. If some are `required`, none is taken for a wrong path."""
         found = [name for name in SCHEMAS if self.has(name)]
-        if not found:
+        if required and not found:
             raise FileNotFoundError(f"There are no tables in {self.folder}")
         return found
 
@@ -63,4 +68,5 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a folder or a pattern. The pattern also fits a table that is one file.
-        return reader.parquet(join(self.folder, f"{{{name}.parquet}}"))
+        parent, _, last = self.path(name).rpartition("/")
+        return reader.parquet(join(parent, f"{{{last}}}"))
