@@ -1,6 +1,6 @@
-"""Partitioned Parquet folders that are updated in steps, each of which can safely be run again.
+"""Parquet folders that are updated in steps, each of which can safely be run again.
 
-A step reads and rewrites only the partitions that its rows fall into. Each table takes one writer at a time.
+A step appends, or rewrites only the partitions that its rows fall into. Each table takes one writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,10 +13,13 @@ from pyspark.sql.types import StructType
 
 from shelfline.functions.dates import Period
 from shelfline.sources.schemas import BIGINT, INT, empty_frame, schema
-from shelfline.sources.storage import exists, join, matching, persisted, read_marker, write_marker
+from shelfline.sources.storage import NewFolder, exists, join, matching, persisted, read_marker, write_marker
+from shelfline.sources.versions import add_version, complete_versions, current_path
 
 # The states of a merge table: its folder is whole, or it still has to take over the staged partitions.
 _WHOLE, _STAGED = "whole", "staged"
+# The changes to a version lie inside its folder, under a name that hides them from a scan of it.
+_CHANGES = "_changes"
 
 
 def by_month(day: Column | str) -> Column:
@@ -126,6 +129,50 @@ class MonthlyTable(MergeTable):
         self.merge(rows, lambda stored, new: new)
 
 
+class ChangeLog:
+    """A table with one row per key, kept as a whole version and the batches of changed rows appended to it since.
+
+    An update writes only its own rows. Every `compact_every` batches they are folded into a new whole version. Readers
+    see all of a batch or none of it. Of the versions that this object wrote, it keeps the last two.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: StructType, key: Sequence[str], compact_every: int = 100
+    ):
+        self._spark, self._path, self._columns = spark, path, columns
+        self._key, self._compact_every = list(key), compact_every
+        self._written: list[NewFolder] = []
+
+    def read(self) -> DataFrame:
+        """The newest row of each key; none before the first write."""
+        spark, whole = self._spark, current_path(self._spark, self._path)
+        if not exists(spark, whole):
+            return empty_frame(spark, self._columns)
+        rows = spark.read.schema(self._columns).parquet(whole).select(self._columns.names)
+        if not (batches := list(complete_versions(spark, join(whole, _CHANGES)))):
+            return rows
+        changes = spark.read.schema(self._columns).parquet(*batches)
+        # The folders of the batches are numbered, so their paths sort by age.
+        newest = F.max_by(F.struct(self._columns.names), F.col("_metadata.file_path"))
+        changed = changes.groupBy(self._key).agg(newest.alias("row")).select("row.*")
+        return changed.unionByName(rows.join(changes.select(self._key), self._key, "left_anti"))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows with distinct, non-null keys, replacing stored ones. Doing so again changes nothing."""
+        whole = current_path(self._spark, self._path)
+        if not exists(self._spark, whole):
+            self._write_whole(rows)
+            return
+        add_version(rows, join(whole, _CHANGES))
+        if len(list(complete_versions(self._spark, join(whole, _CHANGES)))) >= self._compact_every:
+            self._write_whole(self.read().hint("rebalance"))
+
+    def _write_whole(self, rows: DataFrame) -> None:
+        self._written.append(add_version(rows, self._path))
+        if len(self._written) > 2:
+            self._written.pop(0).remove()
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """An append-only table with a folder per month of `day`, and in it one per batch. A repeat replaces its own."""

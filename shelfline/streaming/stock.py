@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.concurrency import run_together
@@ -11,11 +11,22 @@ from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.operators.frames import salted_join, stack
 from shelfline.operators.inventory import SNAPSHOT_KEY, is_stockout, latest_snapshots, shortage_units
 from shelfline.operators.sales import SALES_KEY
-from shelfline.sources.incremental import by_hash, by_month
-from shelfline.sources.schemas import POSITION
-from shelfline.sources.storage import persisted, read_marker, write_marker
+from shelfline.sources.files import table_path
+from shelfline.sources.incremental import ChangeLog, by_month
+from shelfline.sources.schemas import BIGINT, DAY, FLAG, POSITION, TEXT, schema
+from shelfline.sources.storage import persisted
 from shelfline.streaming.runner import Pace, batch_log, merge_table, run_stream
 
+_CURRENT_STOCK = schema(
+    product_id=TEXT,
+    warehouse_id=TEXT,
+    snapshot_date=DAY,
+    units_on_hand=BIGINT,
+    units_on_order=BIGINT,
+    alert=FLAG,
+    shortage_units=BIGINT,
+)
+
 
 def _with_alerts(latest: DataFrame, products: DataFrame) -> DataFrame:
     # Spark turns adaptive execution off in a stream with state, so a hot product has to be split here.
@@ -24,30 +35,26 @@ def _with_alerts(latest: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _stored_buckets(workspace: Workspace, wanted: int) -> int:
-    """The number of buckets that the table was begun with, since each position must stay in its own."""
-    path = f"{workspace.table_path('current_stock')}.buckets"
-    if stored := read_marker(workspace.spark, path):
-        return int(stored)
-    write_marker(workspace.spark, path, str(wanted))
-    return wanted
+def stored_current_stock(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that `track_current_stock` keeps in a folder, as of its last complete batch."""
+    return ChangeLog(spark, table_path(output_dir, "current_stock"), _CURRENT_STOCK, POSITION).read()
 
 
-def track_current_stock(workspace: Workspace, pace: Pace = Pace(), buckets: int = 128) -> Outputs:
+def track_current_stock(workspace: Workspace, pace: Pace = Pace(), compact_every: int = 100) -> Outputs:
     """Keep each position's newest snapshot and its reorder alert, whatever order the snapshots come in.
 
-    This is a streaming aggregation: its state is one row per position and does not grow with time. A batch rewrites
-    the `buckets` that its positions fall into, so give a new table many more of them than a small batch has positions.
+    This is a streaming aggregation: its state is one row per position and does not grow with time. A batch appends
+    just the positions that it touches, and after `compact_every` batches they are folded into the table. Other
+    programs read the table through `stored_current_stock`.
     """
     tables = workspace.inputs
     snapshots = tables.stream("inventory_snapshots", pace.files_per_batch)
     latest = latest_snapshots(snapshots.select(*SNAPSHOT_KEY, "units_on_hand", "units_on_order"))
-    bucket = by_hash(POSITION, _stored_buckets(workspace, buckets))
-    stock = merge_table(workspace, "current_stock", _with_alerts(latest, tables.products).schema, bucket)
+    stock = ChangeLog(workspace.spark, workspace.table_path("current_stock"), _CURRENT_STOCK, POSITION, compact_every)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         with persisted(changed):
-            stock.upsert(_with_alerts(changed, tables.products), POSITION)
+            stock.upsert(_with_alerts(changed, tables.products))
 
     run_stream(workspace, "current_stock", latest, upsert, pace, output_mode="update")
     return {"current_stock": stock.read()}

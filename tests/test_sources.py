@@ -24,7 +24,7 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     assert values(files.write_csv(rows, str(tmp_path / "t.csv")), "n", "a", "b") == values(rows, "n", "a", "b")
 
 
-def test_only_the_files_with_line_breaks_in_values_are_read_whole(spark, tmp_path, configure):
+def test_files_with_and_without_line_breaks_in_values_are_read_together(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1k"})
     (tmp_path / "large.csv").write_text("n,text\n" + "".join(f'{n},"a ""b"", c"\n' for n in range(10_000)))
     (tmp_path / "with breaks.csv").write_text('n,text\n-1,"one\n""two""\r\nthree"\n')
@@ -62,6 +62,11 @@ def test_an_indented_report_is_read(spark, tmp_path):
     assert values(files.read_report(spark, str(tmp_path / "r.json"), schema(n=BIGINT)), "n") == [3]
 
 
+def test_every_row_of_a_written_report_is_read(spark, tmp_path):
+    files.write_report(spark.range(8, numPartitions=1), str(tmp_path / "r.json"))
+    assert values(files.read_report(spark, str(tmp_path / "r.json"), schema(id=BIGINT)), "id") == list(range(8))
+
+
 def test_every_value_bears_on_the_inferred_type(spark, tmp_path):
     lines = ["whole,amount,flag,day,not.a.day,mixed,blank"] + ["-1,2,true,2024-02-29,2024-02-29,1,"] * 2_000
     (tmp_path / "t.csv").write_text("\n".join([*lines, ',2.125,False,,2023-02-29,true,""']))
@@ -151,3 +156,17 @@ def test_a_merge_that_stopped_while_replacing_is_completed(spark, merge_table, m
         merge_table.upsert(spark.range(5, 6).withColumn("n", F.lit(1)), ["id"])
     merge_table.upsert(spark.range(1).withColumn("n", F.lit(2)), ["id"])
     assert values(merge_table.read(), "id", "n") == [(0, 2), (1, 0), (2, 0), (3, 0), (5, 1)]
+
+
+def test_a_change_log_is_right_across_compactions_and_removes_only_its_own_versions(spark, tmp_path, merge_table):
+    def log() -> incremental.ChangeLog:
+        return incremental.ChangeLog(spark, merge_table.path, merge_table.columns, ["id"], compact_every=2)
+
+    # It goes on from a table that was kept by merging, first in one run and then in another.
+    expected, earlier_run, later_run = dict.fromkeys(range(4), 0), log(), log()
+    for step in range(1, 10):
+        changes = spark.range(step, step + 2, numPartitions=1).withColumn("n", F.lit(step).cast("long"))
+        (earlier_run if step <= 2 else later_run).upsert(changes)
+        expected |= {step: step, step + 1: step}
+        assert dict(log().read().collect()) == expected and log().read().count() == len(expected)
+    assert sorted(int(path.name[:10]) for path in (tmp_path / "t.versions").iterdir()) == [1, 3, 4]

@@ -80,18 +80,24 @@ def test_an_alert_clears_when_stock_recovers_and_an_old_snapshot_does_not_bring_
     assert alerts == [(True, 6), (False, 0), (False, 0)]
 
 
-def test_a_small_late_batch_leaves_most_stock_files_alone_and_the_buckets_stay_as_begun(spark, tmp_path):
+def test_a_batch_writes_its_own_positions_and_leaves_all_stock_files_alone(spark, tmp_path):
     def snapshots(positions: int, offset: int) -> list[dict]:
-        return [{"warehouse_id": f"W{n}", "snapshot_date": day(offset)} for n in range(positions)]
+        return [{"warehouse_id": f"W{n}", "snapshot_date": day(offset), "units_on_hand": n} for n in range(positions)]
 
-    source = data_folder(tmp_path / "in", inventory_snapshots=snapshots(1_000, 0))
+    def sizes() -> dict:
+        return {path: path.stat().st_size for path in tmp_path.glob("out/current_stock*/**/part-*")}
+
+    source = data_folder(tmp_path / "in", inventory_snapshots=snapshots(50_000, 0))
     workspace = Workspace(spark, source, str(tmp_path / "out"))
     stock.track_current_stock(workspace)
-    before = list(tmp_path.glob("out/current_stock.parquet/*/part-*"))
-    add_file(tmp_path / "in", "inventory_snapshots", arrow_table("inventory_snapshots", snapshots(30, 1)))
-    current = stock.track_current_stock(workspace, buckets=3)["current_stock"]
-    assert sum(path.exists() for path in before) > 0.75 * len(before)
-    assert values(current.groupBy("snapshot_date").count(), "count") == [30, 970]
+    before = sizes()
+    add_file(tmp_path / "in", "inventory_snapshots", arrow_table("inventory_snapshots", snapshots(300, 1)))
+    stock.track_current_stock(workspace)
+    written = dict(sizes().items() - before.items())
+    assert before.items() <= sizes().items() and sum(written.values()) < sum(before.values()) / 10
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 300
+    current = stock.stored_current_stock(spark, workspace.output_dir)
+    assert values(current.groupBy("snapshot_date").count(), "count") == [300, 49_700]
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
