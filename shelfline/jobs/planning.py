@@ -1,4 +1,4 @@
-"""Jobs that publish a catalog, a demand plan, a backtest, a purchase plan or stock transfers."""
+"""Jobs that publish a catalog, a demand plan, a backtest, a purchase plan, stock transfers or an outlook."""
 
 from datetime import date
 
@@ -16,6 +16,7 @@ from shelfline.operators import (
     ordering,
     procurement,
     rebalancing,
+    runout,
     sales,
     trends,
 )
@@ -80,13 +81,31 @@ def plan_purchases(workspace: Workspace) -> Outputs:
     return stored | workspace.report(purchase_plan=ordering.merge_by_supplier(stored["purchase_lines"]))
 
 
+def _newest_day(workspace: Workspace) -> date:
+    return workspace.inputs.snapshots.agg(F.max("snapshot_date")).first()[0] or date.today()
+
+
+def look_ahead(workspace: Workspace, today: date | None = None, days: int = 30) -> Outputs:
+    """Store when each position runs out and who can still deliver in time, and each product's highest urgency.
+
+    The stock is that counted `today`, by default the newest snapshot date.
+    """
+    if days < 1:
+        raise ValueError("The outlook must cover at least one day")
+    tables, today = workspace.inputs, today or _newest_day(workspace)
+    dates = runout.runout_dates(tables.snapshots, tables.sales, tables.orders, today, days)
+    sources = tables.products, tables.suppliers, tables.read_or_empty("supplier_quotes")
+    stored = workspace.store(runout_outlook=runout.with_urgency(dates, *sources, today))
+    return stored | workspace.store(product_urgency=runout.product_urgency(stored["runout_outlook"]))
+
+
 def plan_transfers(workspace: Workspace, today: date | None = None) -> Outputs:
     """Store transfers from warehouses with excess stock to those short of it, and report what is left of both.
 
     The stock is that counted `today`, by default the newest snapshot date.
     """
     tables = workspace.inputs
-    today = today or tables.snapshots.agg(F.max("snapshot_date")).first()[0] or date.today()
+    today = today or _newest_day(workspace)
     found = rebalancing.stock_imbalances(tables.snapshots, tables.sales, tables.products, tables.warehouses, today)
     imbalances = materialized(found)
     stored = workspace.store(transfer_lines=rebalancing.transfer_lines(imbalances, tables.warehouses))

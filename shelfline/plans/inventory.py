@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.defaults import HISTORY
 from shelfline.functions.dates import Period
-from shelfline.jobs.planning import plan_transfers
+from shelfline.jobs.planning import look_ahead, plan_transfers
 from shelfline.jobs.workspace import Workspace
 from shelfline.operators import inventory, ledger
 from shelfline.plans.sql_fragments import HISTORY_DAYS_SQL
@@ -329,3 +329,45 @@ WINDOW everywhere AS (PARTITION BY product_id),
        senders AS (PARTITION BY product_id ORDER BY handling_cost_per_unit, warehouse_id),
        receivers AS (PARTITION BY product_id ORDER BY short_units DESC, warehouse_id)
 """
+
+
+def runout_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each position runs out in the 30 days after the newest one, how urgent that is, and whom to order from."""
+    return look_ahead(Workspace.scratch(spark, data_dir))["runout_outlook"]
+
+
+RUNOUT_OUTLOOK_SQL = """
+WITH newest AS (SELECT max(snapshot_date) AS today FROM inventory_snapshots),
+open_orders AS (
+    SELECT DISTINCT *, greatest(order_date + lead_time_expected, today + 1) AS due FROM purchase_orders, newest
+    WHERE order_date <= today AND coalesce(arrival_date > today, true)
+), positions AS (
+    SELECT product_id, warehouse_id, today, supplier_id AS usual, greatest(units_on_hand, 0) AS stock_units,
+           (SELECT greatest(coalesce(sum(units_sold), 0), 0) FROM daily_sales AS s
+            WHERE s.product_id = c.product_id AND s.warehouse_id = c.warehouse_id
+              AND today - sale_date BETWEEN 0 AND 29) AS sold,
+           (SELECT coalesce(sum(units_ordered), 0)::BIGINT FROM open_orders AS o
+            WHERE o.product_id = c.product_id AND o.warehouse_id = c.warehouse_id) AS open_units
+    FROM (SELECT DISTINCT * FROM inventory_snapshots, newest WHERE snapshot_date = today) AS c
+    JOIN products USING (product_id) WHERE units_on_hand IS NOT NULL
+), short_days AS (
+    SELECT p.product_id, p.warehouse_id, p.today + n::INT AS day
+    FROM positions AS p CROSS JOIN range(1, 31) AS days(n)
+    LEFT JOIN open_orders AS o
+        ON o.product_id = p.product_id AND o.warehouse_id = p.warehouse_id AND due <= p.today + n::INT
+    GROUP BY p.product_id, p.warehouse_id, p.today, n, sold, stock_units
+    HAVING n * sold > 30 * (stock_units + coalesce(sum(units_ordered), 0))
+), runouts AS (SELECT product_id, warehouse_id, min(day) AS runout_date FROM short_days GROUP BY ALL),
+timely AS (
+    SELECT product_id, warehouse_id, bool_or(supplier_id = usual) AS usual_in_time,
+           first(supplier_id ORDER BY alt_unit_cost, supplier_id) FILTER (alt_unit_cost IS NOT NULL) AS rival
+    FROM positions JOIN runouts USING (product_id, warehouse_id)
+    JOIN suppliers ON today + greatest(1, lead_time_days) <= runout_date
+    LEFT JOIN supplier_quotes USING (product_id, supplier_id) GROUP BY ALL
+)
+SELECT product_id, warehouse_id, stock_units, sold / 30 AS daily_demand, open_units, runout_date,
+       CASE WHEN runout_date IS NULL THEN 'none' WHEN usual_in_time THEN 'order'
+            WHEN rival IS NOT NULL THEN 'switch' ELSE 'critical' END AS urgency,
+       CASE WHEN usual_in_time THEN usual ELSE rival END AS supplier_id
+FROM positions LEFT JOIN runouts USING (product_id, warehouse_id) LEFT JOIN timely USING (product_id, warehouse_id)
+"""
