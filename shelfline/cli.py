@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from shelfline.functions.dates import Period
-from shelfline.jobs import accounting, dataset, learning, planning, reporting, transfer, trials
+from shelfline.jobs import accounting, dataset, learning, loading, planning, reporting, transfer, trials
 from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.plans import named_queries
 from shelfline.session import build_session
@@ -28,6 +28,8 @@ JOBS: dict[str, Callable[..., Outputs]] = {
     "build-stage": dataset.run_stage,
     "load": transfer.load_landing_folder,
     "load-drifted": transfer.load_drifted_files,
+    "load-undeclared": loading.load_undeclared,
+    "refresh": loading.refresh_tables,
     "profile-csv": transfer.profile_csv_files,
     "ingest-sales": transfer.ingest_sales,
     "correct-sales": transfer.correct_sales,
@@ -38,6 +40,7 @@ JOBS: dict[str, Callable[..., Outputs]] = {
     "price-opportunities": reporting.price_opportunities,
     "price-events": reporting.price_events,
     "close-months": accounting.close_months,
+    "look-ahead": planning.look_ahead,
     "plan-transfers": planning.plan_transfers,
     "plan-purchases": planning.plan_purchases,
     "plan-orders": learning.plan_orders,
@@ -83,7 +86,7 @@ OPTIONS = {
     "tables": {"nargs": "+", "help": "the tables to read"},
     "line_breaks": {"action": argparse.BooleanOptionalAction, "help": "skip the search for line breaks in CSV values"},
     "worst_cases": {"action": argparse.BooleanOptionalAction, "help": "also save the worst cases of each scenario"},
-    "buckets": {"type": int, "help": "the number of partitions of a new current-stock table"},
+    "compact_every": {"type": int, "help": "the most batches of changes to keep before the table is written whole"},
     "cutoff": {**_DATE, "help": "where the history used for training ends"},
     "last_day": {**_DATE, "help": "the last day to score"},
     "today": {**_DATE, "help": "the day to plan from"},
@@ -91,7 +94,7 @@ OPTIONS = {
     "calendar": {"metavar": "PATH", "help": "a Parquet or CSV table of events to use in place of the stored ones"},
     "plan": {"help": "none, recorded, or the path of a Parquet or CSV table of order lines"},
     "plans": {"nargs": "+", "metavar": "PLAN", "help": "none, recorded, or paths of tables of order lines"},
-    "days": {"type": int, "help": "the number of days to forecast"},
+    "days": {"type": int, "help": "the number of days to look ahead"},
     "weeks": {"type": int, "help": "the number of weekly ordering days to plan"},
     "on_time_target": {"type": float, "help": "the share of order lines expected on time"},
     "pace": {"type": Pace, "metavar": "INTERVAL", "help": "keep running, with a batch every so often ('5 minutes')"},
