@@ -24,6 +24,7 @@ SCHEMAS = {
 # Settings under which Spark splits a join partition of a few kilobytes, as it would one of gigabytes.
 EAGER_SKEW_SPLITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
