@@ -1,137 +1,60 @@
 """Approximate nearest neighbours by inner product, with a forest of hash prefixes (Bawa, Condie and Ganesan, 2005).
 
-Each tree gives a vector a string of random-hyperplane bits and keeps the strings in a sorted array, where the
-vectors that share a prefix form a range. A query descends to its longest matching prefix. All trees then ascend
-together to ever shorter ones, and every vector that comes into range is scored exactly. The ascent ends when a vector
-better than the k-th found would have been met with the wanted probability (Aumueller et al., 2019), so recall does
-not rest on a candidate count tuned to the data.
+Each tree gives a vector a string of random-hyperplane bits and is sorted by these strings, so the vectors that share a
+prefix form a range. Every tree is built once and range-partitioned into shards, and queries travel to the shards:
 
-Spark deals the vectors into shards and the queries into blocks. A task searches one shard's forest for one block.
+1. A query descends to its longest matching prefixes. The k-th best score there is a floor for its true neighbours.
+2. All trees ascend together to the prefix that a vector above the floor shares in some tree with the wanted
+   probability (Aumueller et al., 2019). The query visits just the shards of these ranges, and scores all in them.
+
+Vectors are sorted into bands by length first, and each band has its own depth, or is skipped if it is too short to
+matter (Yan et al., 2018). So recall rests neither on a candidate count tuned to the data nor on equal lengths.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark import Accumulator, Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import expand_ranges
+from shelfline.llm.batches import limit_batches
+from shelfline.llm.hash_trees import BANDS_PER_DIMENSION, Forest, by_dimension, sort_keys
 from shelfline.operators.frames import spread
-from shelfline.sources.storage import materialized
+from shelfline.sources.storage import materialized, persisted
 
-_HASH_BITS = 32
-_FEW_ROWS, _ROWS_AT_ONCE = 128, 512
+_BANDS_PER_DOUBLING = 8
+_SAMPLES_PER_SHARD = 16
+_ROUTES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """`recall` is the least chance of finding each true neighbour; at 1 the search is exact.
 
-    A task holds about `shard_rows` vectors, with 12 bytes per tree for each, and `block_rows` queries.
+    Each of the `trees` shuffles the vectors once, and more of them leave fewer pairs to score. A task holds about
+    `shard_rows` vectors and `block_rows` queries. A tree is cut at the keys of a sample, of 16 rows for each of at
+    most `max_shards` shards. That bounds what the driver holds; beyond it shards grow, and no row is left out.
     """
 
-    trees: int = 96
+    trees: int = 12
     recall: float = 0.93
     shard_rows: int = 32_768
-    block_rows: int = 2_048
+    block_rows: int = 8_192
+    max_shards: int = 32_768
     seed: int = 0
 
 
-class Forest:
-    """The trees over one shard. Each hash string is prefixed with its tree's number, so one array holds them all."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
-        self.ids, self.vectors, self.settings = ids, vectors, settings
-        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64))
-        self.shortest, self.longest = norms.min(), norms.max()
-        shape = settings.trees, vectors.shape[1], _HASH_BITS
-        self.planes = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
-        strings = self.hash_strings(vectors)
-        # A string of no tree stands at either end, so that every range has a neighbour on both sides.
-        self.rows = np.concatenate([[0], *map(np.argsort, strings), [0]], dtype=np.int32)
-        strings.sort(axis=1)
-        self.strings = np.concatenate([[0], *strings, [(settings.trees + 1) << _HASH_BITS]])
-
-    def hash_strings(self, vectors: np.ndarray) -> np.ndarray:
-        """The vectors' strings, by tree and vector."""
-        scaled = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
-        strings = np.empty((len(self.planes), len(vectors)), np.int64)
-        for tree, planes in enumerate(self.planes):
-            strings[tree] = np.packbits(scaled @ planes > 0).view(">u4")
-            strings[tree] += (tree + 1) << _HASH_BITS
-        return strings
-
-    def search(self, query_id: int, query: np.ndarray, strings: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k` vectors found, other than the query's own."""
-        starts = ends = self.strings.searchsorted(strings)
-        unseen = self.ids != query_id
-        ids, scores, scored, depth = self.ids[:0], np.empty(0), 0, _HASH_BITS
-        while depth and (len(ids) < k or self._chance_of_miss(query, scores[-1], depth) >= 1 - self.settings.recall):
-            # Each level about doubles the rows in range. While they are few, several levels are climbed at once.
-            stride = (_FEW_ROWS // (scored + 1)).bit_length()
-            depth = max(self._longest_match(strings, starts, ends) - stride, 0)
-            width = 1 << (_HASH_BITS - depth)
-            wider_starts, wider_ends = self.strings.searchsorted((strings & -width)[:, None] + (0, width)).T
-            places = expand_ranges(np.concatenate([wider_starts, ends]), np.concatenate([starts, wider_ends]))
-            starts, ends, met = wider_starts, wider_ends, np.zeros(len(unseen), bool)
-            met[self.rows.take(places)] = True
-            fresh = np.flatnonzero(met & unseen)
-            unseen[fresh] = False
-            scored += len(fresh)
-            ids = np.concatenate([ids, self.ids.take(fresh)])
-            ids, scores = _best(ids, np.concatenate([scores, *self._scores(fresh, query)]), k)
-        return ids, scores
-
-    def _longest_match(self, strings: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> int:
-        """The longest prefix shared with a string outside the ranges. In a sorted array, that is one beside them."""
-        beside = self.strings.take([starts - 1, ends])
-        return _HASH_BITS - int((beside ^ strings).min()).bit_length()
-
-    def _scores(self, rows: np.ndarray, query: np.ndarray) -> Iterator[np.ndarray]:
-        """Inner products, in pieces that fit the cache. Unlike a matrix product, this scores equal rows equally."""
-        for at in range(0, len(rows), _ROWS_AT_ONCE):
-            piece = self.vectors.take(rows[at : at + _ROWS_AT_ONCE], axis=0)
-            yield np.einsum("ij,j->i", piece.astype(np.float64, copy=False), query)
-
-    def _chance_of_miss(self, query: np.ndarray, score: float, depth: int) -> float:
-        """A bound on the chance that a vector with at least this score shares `depth` bits in no tree."""
-        cosine = score / (math.sqrt(query @ query) * (self.longest if score > 0 else self.shortest))
-        same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return (1 - same_bit**depth) ** self.settings.trees
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(scores) > k:
-        contenders = scores >= np.partition(scores, -k)[-k]
-        ids, scores = ids[contenders], scores[contenders]
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
-def _search_shard(settings: ForestSettings, k: int, shard: pa.Table, block: pa.Table) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        forest, queries = Forest(shard["id"].to_numpy(), _matrix(shard), settings), _matrix(block).astype(np.float64)
-        for query_id, query, strings in zip(block["id"].to_numpy(), queries, forest.hash_strings(queries).T):
-            ids, scores = forest.search(query_id, query, strings, k)
-            found.append((np.full(len(ids), query_id), ids, scores))
-    return pa.table([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
-
-
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """One proper vector per id, stored so that it can be counted and then dealt out."""
+    """One proper vector per id."""
     largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     # The search is null, and so not false, if the vector holds a null.
     complete = ~F.array_contains("vector", float("nan"))
-    return materialized(
+    return (
         rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
         .where(F.col("id").isNotNull() & complete & (largest > 0) & (largest < float("inf")))
         .groupBy("id")
@@ -139,17 +62,97 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     )
 
 
-def _deal(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> GroupedData:
-    """Put each row in one of its own side's parts, with a copy for each part of the other side."""
-    copies = rows.select(
-        "id",
-        "vector",
-        F.size("vector").alias("dimension"),
-        F.pmod(F.xxhash64("id"), F.lit(own_parts)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other),
+def _banded(rows: DataFrame, k: int) -> DataFrame:
+    """Add each vector's `length` and `band`. Of equal vectors, the `k` smallest ids win every tie and stand for all."""
+    length = F.aggregate("vector", F.lit(0.0), lambda so_far, component: F.hypot(so_far, component))
+    # Rounding puts unit vectors into the middle of a band.
+    step = F.round(F.log2("length") * _BANDS_PER_DOUBLING).cast("long") + BANDS_PER_DIMENSION // 2
+    return (
+        rows.withColumn("copy", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
+        .where(F.col("copy") <= k)
+        .select("id", "vector", length.alias("length"))
+        .withColumn("band", F.size("vector").cast("long") * BANDS_PER_DIMENSION + step)
     )
-    cell = "dimension", "shard", "block"
-    return spread(copies, *cell).groupBy(*cell)
+
+
+def _placed(forest: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, vectors in by_dimension(batch["vector"]):
+            rows = batch.take(at)
+            for tree in range(forest.value.trees):
+                strings = forest.value.strings(tree, vectors)
+                shards = forest.value.shard(tree, rows["band"].to_numpy(), strings, rows["id"].to_numpy())
+                yield rows.append_column("string", pa.array(strings)).append_column("shard", pa.array(shards))
+
+
+def _entries(rows: DataFrame, forest: Broadcast) -> DataFrame:
+    """Each vector once for every tree, with its `string` and `shard` there."""
+    rows = rows.select("id", "vector", "band")
+    return rows.mapInArrow(partial(_placed, forest), f"{rows.schema.toDDL()}, string long, shard long")
+
+
+def _plan_forest(rows: DataFrame, settings: ForestSettings) -> Broadcast:
+    """Measure the bands, and cut the trees so that their shards are about even, however the strings are spread."""
+    measured = rows.groupBy("band").agg(F.min("length"), F.max("length"), F.count("*")).toArrow().sort_by("band")
+    *bands, sizes = (column.to_numpy() for column in measured.columns)
+    forest = Forest(settings.trees, settings.recall, settings.seed, *bands, [np.empty(0, "S24")] * settings.trees)
+    broadcast, size = rows.sparkSession.sparkContext.broadcast, int(sizes.sum())
+    shards = min(math.ceil(size / settings.shard_rows), settings.max_shards)
+    if shards > 1:
+        sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(size)) < shards * _SAMPLES_PER_SHARD)
+        # While the trees are uncut, a shard's number is that of its tree.
+        drawn = _entries(sample, broadcast(forest)).select("shard", "band", "string", "id").toArrow()
+        trees, *key = (column.to_numpy() for column in drawn.columns)
+        keys, step = sort_keys(*key), len(trees) // settings.trees // shards + 1
+        forest = replace(forest, cuts=[np.sort(keys[trees == tree])[step::step] for tree in range(settings.trees)])
+    return broadcast(forest)
+
+
+def _routed(forest: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (batch.slice(at, _ROUTES_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROUTES_AT_ONCE))
+    for piece in pieces:
+        for at, vectors in by_dimension(piece["vector"]):
+            queries = piece.take(at)
+            floors = queries["floor"].to_numpy() if "floor" in queries.column_names else None
+            yield queries.append_column("shards", forest.value.routes(queries["id"].to_numpy(), vectors, floors))
+
+
+def _search(forest: Broadcast, k: int, tally: Accumulator | None, shard: pa.Table, visitors: pa.Table) -> pa.Table:
+    found, scored = forest.value.search(shard, visitors, k)
+    if tally is not None:
+        tally.add(scored)
+    return found
+
+
+def _visit(
+    index: DataFrame, forest: Broadcast, k: int, block_rows: int, tally: Accumulator | None, queries: DataFrame
+) -> DataFrame:
+    """Send the queries to their shards, and return the best `k` that each finds in each.
+
+    The shards stay where they are. Only one with more than `block_rows` visitors is copied, to share them out.
+    """
+
+    def meet(shards: DataFrame, visitors: DataFrame, *keys: str) -> DataFrame:
+        groups = shards.groupBy(*keys).cogroup(spread(visitors, *keys).groupBy(*keys))
+        return groups.applyInArrow(partial(_search, forest, k, tally), "query_id long, vec_id long, score double")
+
+    routed = materialized(queries.mapInArrow(partial(_routed, forest), f"{queries.schema.toDDL()}, shards array<long>"))
+    visits = routed.select(*queries.columns, F.explode("shards").alias("shard"))
+    lanes, lane = F.ceil(F.count("*") / block_rows).alias("lanes"), F.col("lane")
+    crowded = materialized(visits.groupBy("shard").agg(lanes).where(F.col("lanes") > 1))
+    if crowded.isEmpty():
+        return meet(index, visits, "shard")
+    own_lane = F.pmod(F.xxhash64("id"), F.coalesce("lanes", F.lit(1)))
+    visits = visits.join(crowded, "shard", "left").withColumn("lane", own_lane).drop("lanes")
+    copies = index.join(crowded, "shard").withColumn("lane", F.explode(F.sequence(F.lit(1), F.col("lanes") - 1)))
+    further = meet(spread(copies, "shard", "lane"), visits.where(lane > 0), "shard", "lane")
+    return meet(index, visits.where(lane == 0), "shard").union(further)
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    distinct = found.repartition("query_id").distinct()
+    return distinct.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
 
 def nearest_neighbours(
@@ -159,22 +162,42 @@ def nearest_neighbours(
     settings: ForestSettings = ForestSettings(),
     vec_id: str = "vec_id",
     vector: str = "embedding",
+    scored_pairs: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's `k` nearest found, as `query_id`, `rank` from 1, `vec_id` and `score`, and no other columns.
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id. A
-    query is compared with the vectors of its own length but not its own id, and gets all of them if they are fewer
-    than `k`. Rows take no part if their id is null, or their vector is null, zero, or holds a null or non-finite
-    number. Rows that share an id count once, with the least of their vectors.
+    query is compared with the vectors of its own dimension but not its own id, and gets all of them if they are fewer
+    than `k`; if either table is empty, so is the result. Rows take no part if their id is null, or their vector is
+    null, zero, or holds a null or non-finite number. Rows that share an id count once, with the least of their vectors.
+
+    `scored_pairs` is increased by the work done, which helps to choose the number of trees.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    indexed, asked = _usable(vectors, vec_id, vector), _usable(queries, vec_id, vector)
-    shards, blocks = indexed.count() // settings.shard_rows + 1, asked.count() // settings.block_rows + 1
-    found = (
-        _deal(indexed, "shard", shards, "block", blocks)
-        .cogroup(_deal(asked, "block", blocks, "shard", shards))
-        .applyInArrow(partial(_search_shard, settings, k), "query_id long, vec_id long, score double")
+    limit_batches(vectors.sparkSession)
+    # Equal queries search once, and for one neighbour more, as each of them may find itself.
+    wanted = k + 1
+    rows = materialized(_banded(_usable(vectors, vec_id, vector), wanted))
+    asked = materialized(_usable(queries, vec_id, vector))
+    seekers = materialized(asked.groupBy("vector").agg(F.min("id").alias("id")))
+    forest = _plan_forest(rows, settings)
+
+    with persisted(spread(_entries(rows, forest), "shard").sortWithinPartitions("shard")) as index:
+        visit = partial(_visit, index, forest, wanted, settings.block_rows, scored_pairs)
+        descended = materialized(_nearest(visit(seekers), wanted))
+        floors = descended.where(F.col("place") == wanted).select("query_id", "score").toDF("id", "floor")
+        ascended = visit(seekers.join(floors, "id", "left").fillna(-math.inf, "floor"))
+        answers = materialized(
+            _nearest(descended.drop("place").union(ascended), wanted)
+            .groupBy(F.col("query_id").alias("id"))
+            .agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("nearest"))
+            .join(seekers, "id")
+            .drop("id")
+        )
+    others = F.slice(F.filter("nearest", lambda found: found["vec_id"] != F.col("id")), 1, k)
+    return (
+        asked.join(answers, "vector")
+        .select("id", F.posexplode(others))
+        .select(F.col("id").alias("query_id"), (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -1,7 +1,10 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from shelfline.llm import queries
+from shelfline.llm.hash_trees import BANDS_PER_DIMENSION, Forest, sort_keys
 from shelfline.llm.prefix_forest import ForestSettings, nearest_neighbours
 from tests.llm.corpus import frame_of, stored_rows, with_extras
 
@@ -12,7 +15,7 @@ def brute_force(rows: list[tuple], k: int = 20) -> dict[tuple[int, int], tuple[i
     nearest = {}
     for query_id, query in zip(ids[ids % 20 == 0], vectors[ids % 20 == 0]):
         scores = (vectors * query).sum(axis=1)
-        best = [at for at in np.lexsort((ids, -scores)) if ids[at] != query_id][:k]
+        best = [at for at in np.lexsort((ids, -scores))[: k + 1] if ids[at] != query_id][:k]
         nearest |= {(query_id, ids[at]): (rank, scores[at]) for rank, at in enumerate(best, 1)}
     return nearest
 
@@ -51,3 +54,33 @@ def test_improper_vectors_take_no_part_and_few_candidates_are_all_returned(spark
         *[(20 * number, vector) for number, vector in enumerate(improper, 1)],
     ]
     assert search(spark, rows) == {(0, 2): (1, 3.0), (0, 1): (2, -2.0)}
+
+
+def clustered(size: int) -> np.ndarray:
+    draw = np.random.default_rng(3)
+    vectors = draw.choice(draw.normal(size=(size // 40, 32)), size) + draw.normal(0, 0.15, (size, 32))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_few_pairs_are_scored_where_neighbours_stand_out_even_beside_one_long_vector(spark):
+    vectors, shares = clustered(16_000), []
+    for stretch in (1, 10):
+        vectors[1] *= stretch
+        rows, scored = list(enumerate(vectors.tolist())), spark.sparkContext.accumulator(0)
+        table, settings = frame_of(spark, rows, "embeddings"), ForestSettings(shard_rows=2_000)
+        found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), settings=settings, scored_pairs=scored)
+        truth = brute_force(rows)
+        assert len(truth.keys() & {(row.query_id, row.vec_id) for row in found.collect()}) > 0.9 * len(truth)
+        shares.append(scored.value / (len(rows) ** 2 / 20))
+    print(f"Share of all pairs scored, without and with the long vector: {shares}")
+    assert shares[0] < 0.08 and shares[1] < 1.1 * shares[0]
+
+
+def test_a_query_visits_about_one_shard_of_each_tree_however_many_there_are():
+    band, one, visits = 32 * BANDS_PER_DIMENSION, np.ones(1), []
+    for size in (10_000, 50_000):
+        vectors, forest = clustered(size), Forest(12, 0.93, 0, np.array([band]), one, one, [])
+        keys = [sort_keys(band, forest.strings(tree, vectors), np.arange(size)) for tree in range(forest.trees)]
+        forest = replace(forest, cuts=[np.sort(tree)[1_000::1_000] for tree in keys])
+        visits.append(len(forest.routes(np.arange(500), vectors[:500], np.full(500, 0.97)).flatten()) / 500)
+    assert all(12 <= shards < 13 for shards in visits)
