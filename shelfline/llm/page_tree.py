@@ -1,11 +1,10 @@
-"""A web page as a tree of its blocks, and the alignment of two such trees by simple tree matching (Yang, 1991)."""
+"""A web page as a tree of its blocks. Nothing here recurses, so pages may be nested to any depth."""
 
 import html
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Container, Iterator
 
-import numpy as np
 from xxhash import xxh32_intdigest
 
 # Elements that hold running text, other block elements, those whose content is not shown as text, and empty ones.
@@ -15,13 +14,18 @@ _BLOCK_TAGS = PROSE_TAGS | set(
 )
 _UNSHOWN_TAGS = "iframe noembed noframes noscript script style svg template textarea title".split()
 _EMPTY_TAGS = frozenset("area base body col embed head html img input link meta param source track wbr".split())
-# Elements, and words in class names, ids and roles, by which a page itself says that a part is not its article.
+HEADLINE_TAGS = ("h1", "h2")
+# Elements, and words in class names, ids and roles, by which a page suggests that a part is not its article.
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select video".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo related share sharing sidebar social sponsor sponsored subscribe""".split()
 )
+# Those of the words that an article may be about. Its sections often have their headings as ids.
+_TOPIC_WORDS = frozenset(
+    "advertising banner consent cookie cookies dialog menu modal navigation notice sharing social sponsor".split()
+)
 # Class names that start so describe the page rather than name a part of it, as in `has-sidebar`.
 _STATE_WORDS = frozenset("category has hljs is no tag with without".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -37,45 +41,58 @@ _LETTERS, _HIDING_STYLE = re.compile("[a-z]+"), re.compile(r"display\s*:\s*none|
 _SERIAL_NUMBER = re.compile(r"(?<![a-z0-9])[0-9]+|[0-9]{3,}")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
-# Elements nested deeper than this are flattened into their ancestor, as in browsers. Their text stays.
-_MAX_DEPTH = 100
-# A heading with fewer characters around it is taken for a site's name and motto.
-_SHORTEST_ARTICLE = 150
-# Two lists of children that are both longer are first split into stretches. That saves time and loses no score.
-_STRETCH = 64
-
 
 class Node:
-    """A block. A leaf has `text` and its `digest`. `links` and the `prose` characters outside them count all below."""
+    """A block. A leaf has `text` and its `digest`. `furniture` says that the markup suggests it is not the article.
+
+    `links` and the `prose` characters outside them count all below, except in furniture.
+    """
 
-    def __init__(self, label: str, digest: int = 0, prose: int = 0, children: Sequence["Node"] = (), text: str = ""):
-        self.label, self.digest, self.prose, self.children, self.text = label, digest, prose, list(children), text
+    def __init__(self, label: str, digest: int = 0, prose: int = 0, furniture: bool = False, text: str = ""):
+        self.label, self.digest, self.prose, self.furniture, self.text = label, digest, prose, furniture, text
         self.tag, self.links = label.partition(".")[0], 0
+        self.children: list[Node] = []
 
-    def walk(self) -> Iterator["Node"]:
-        """This node and all below it, in page order."""
+    def walk(self, furniture: Container["Node"] | None = None) -> Iterator["Node"]:
+        """This node and all below it, in page order. If `furniture` is given, any other furniture is passed over."""
         pending = [self]
         while pending:
             node = pending.pop()
-            yield node
-            pending += reversed(node.children)
-
-    def skeleton(self) -> list:
-        """The tree without its texts, as nested lists."""
-        return [self.label, self.digest, self.prose, *[child.skeleton() for child in self.children]]
+            if furniture is None or not node.furniture or node in furniture or node is self:
+                yield node
+                pending += reversed(node.children)
+
+    def count_below(self) -> None:
+        """Take `prose` and `links` from the children."""
+        self.prose = self.links = 0
+        for child in self.children:
+            if not child.furniture:
+                self.prose += child.prose
+                self.links += child.links
+
+    def skeleton(self) -> list[list]:
+        """The tree without its texts: each node in page order, ending with its number of children."""
+        return [[node.label, node.digest, node.prose, int(node.furniture), len(node.children)] for node in self.walk()]
 
     @classmethod
-    def of_skeleton(cls, skeleton: list) -> "Node":
-        return cls(*skeleton[:3], [cls.of_skeleton(child) for child in skeleton[3:]])
+    def of_skeleton(cls, skeleton: list[list]) -> "Node":
+        finished = []
+        for *fields, children in reversed(skeleton):
+            node = cls(*fields)
+            node.children = [finished.pop() for _ in range(children)]
+            finished.append(node)
+        return finished.pop()
 
 
-def _describe(tag: str, attribute_text: str) -> tuple[str, bool]:
-    """An element's label, its tag and first name less any serial number, and whether it declares itself furniture."""
+def _describe(tag: str, attribute_text: str, in_article: bool) -> tuple[str, bool]:
+    """An element's label, its tag and first name less any serial number, and whether it passes for furniture."""
     if not attribute_text:
         return tag, tag in _FURNITURE_TAGS
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
     classes = [words for name in attributes.get("class", "").split() if (words := _LETTERS.findall(name))]
     id_words = [] if tag[1:].isdigit() else _LETTERS.findall(attributes.get("id", ""))
+    if tag == "section" and in_article and not _TOPIC_WORDS.isdisjoint(id_words[-1:]):
+        id_words = []
     hints = [word for words in classes if words[0] not in _STATE_WORDS for word in (words[0], words[-1])]
     furniture = (
         tag in _FURNITURE_TAGS
@@ -91,7 +108,8 @@ class _Builder:
     """Grows the tree tag by tag, mending missing and stray end tags."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[Node, bool]] = [(Node("#page"), False)]
+        self.open = [Node("#page")]
+        self.with_prose: set[Node] = set()
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.links, self.prose, self.link_depth = 0, 0, 0
@@ -108,21 +126,20 @@ class _Builder:
             self.link_depth = len(self.open) if "href" in attribute_text.lower() else 0
             self.links += bool(self.link_depth)
             return
-        label, furniture = _describe(tag, attribute_text)
+        in_article = bool(self.open_tags["article"] or self.open_tags["main"])
+        label, furniture = _describe(tag, attribute_text, in_article)
         if tag in _BLOCK_TAGS:
             self.end_run()
-            while self.open[-1][0].tag in ("p", *_ENDS.get(tag, ())):
+            while self.open[-1].tag in ("p", *_ENDS.get(tag, ())):
                 self.close()
         elif furniture and not self.open_tags["pre"]:
             self.end_run()
         else:
             return
         if tag == "header" or label.endswith((".header", ".site-header")):
-            furniture = furniture or not (self.open_tags["article"] or self.open_tags["main"])
-        if len(self.open) < _MAX_DEPTH:
-            node = Node(label)
-            self.open.append((node, furniture))
-            self.open_tags[node.tag] += 1
+            furniture = furniture or not in_article
+        self.open.append(Node(label, furniture=furniture))
+        self.open_tags[self.open[-1].tag] += 1
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -140,32 +157,27 @@ class _Builder:
             if text := " ".join("".join(self.pieces).split()):
                 leaf = Node("#text", xxh32_intdigest(text.encode()), min(self.prose, len(text)), text=text)
                 leaf.links = self.links
-                self.open[-1][0].children.append(leaf)
+                self.open[-1].children.append(leaf)
             self.pieces, self.links, self.prose = [], 0, 0
 
     def close(self) -> Node:
-        node, furniture = self.open.pop()
+        node = self.open.pop()
         self.open_tags[node.tag] -= 1
         if len(self.open) < self.link_depth:
             self.link_depth = 0
-        for child in node.children:
-            node.prose += child.prose
-            node.links += child.links
-        if self.open and node.children and (not furniture or _wraps_article(node)):
-            self.open[-1][0].children.append(node)
+        node.count_below()
+        if node.prose or not self.with_prose.isdisjoint(node.children):
+            self.with_prose.add(node)
+        # Furniture that is all links cannot turn out to hold the article.
+        if self.open and node.children and (not node.furniture or node in self.with_prose):
+            self.open[-1].children.append(node)
         if len(node.children) == 1 and node.children[0].tag == "#text":
             node.text, node.digest, node.children = node.children[0].text, node.children[0].digest, []
         return node
 
 
-def _wraps_article(node: Node) -> bool:
-    """Whether the furniture is only a frame, such as a form around the whole page or a menu that is never closed."""
-    tags = Counter(part.tag for part in node.walk())
-    return bool(tags["main"] or tags["h1"] and (tags["article"] or tags["p"] and node.prose >= _SHORTEST_ARTICLE))
-
-
 def parse_page(markup: str) -> Node:
-    """The blocks of a page that show text, without the parts that its markup declares to be furniture."""
+    """The blocks of a page that show text. Those that pass for furniture are marked, but only bare menus left out."""
     builder, at = _Builder(), int(markup.startswith("\N{BYTE ORDER MARK}"))
     while found := _MARKUP.search(markup, at):
         if found.start() > at:
@@ -186,82 +198,3 @@ def parse_page(markup: str) -> Node:
     while len(builder.open) > 1:
         builder.close()
     return builder.close()
-
-
-Alignment = tuple[int, tuple[tuple[Node, Node], ...]]
-
-
-def align(one: Node, other: Node) -> Alignment:
-    """The best top-down, order-keeping pairing of two trees with equal root labels, and its score.
-
-    Only nodes with equal labels pair up. A pair scores 1, or 2 if both hold the same text.
-    """
-    score, pairs = 1 + (one.digest == other.digest != 0), [(one, other)]
-    if one.children and other.children:
-        for stretch in _stretches(one.children, other.children):
-            gain, found = _align_children(*stretch)
-            score += gain
-            pairs += found
-    return score, tuple(pairs)
-
-
-def _stretches(ours: list[Node], theirs: list[Node]) -> list[tuple[list[Node], list[Node]]]:
-    """Split two long lists of siblings at places that a best alignment passes through (Hirschberg, 1975)."""
-    if min(len(ours), len(theirs)) <= _STRETCH:
-        return [(ours, theirs)]
-    half = len(ours) // 2
-    scores = _prefix_scores(ours[:half], theirs) + _prefix_scores(ours[half:][::-1], theirs[::-1])[::-1]
-    at = int(scores.argmax())
-    return _stretches(ours[:half], theirs[:at]) + _stretches(ours[half:], theirs[at:])
-
-
-def _prefix_scores(ours: list[Node], theirs: list[Node]) -> np.ndarray:
-    """The score of all our siblings against each prefix of theirs. Their trees of one shape are scored at once."""
-    by_shape, stacks = defaultdict(list), defaultdict(list)
-    for at, node in enumerate(theirs):
-        by_shape[tuple((part.label, len(part.children)) for part in node.walk())].append(at)
-    for places in by_shape.values():
-        stack = _Stack([theirs[at] for at in places])
-        stacks[stack.label].append((np.array(places), stack))
-    row = np.zeros(len(theirs) + 1, np.int64)
-    for child in ours:
-        paired = row[:-1].copy()
-        for places, stack in stacks[child.label]:
-            paired[places] += stack.scores(child)
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], paired))
-    return row
-
-
-class _Stack:
-    """Trees of one shape, laid over each other."""
-
-    def __init__(self, nodes: Sequence[Node]):
-        self.label, self.digests = nodes[0].label, np.array([node.digest for node in nodes])
-        self.known = {node.digest for node in nodes} - {0}
-        self.children = [_Stack(column) for column in zip(*(node.children for node in nodes))]
-
-    def scores(self, node: Node) -> np.ndarray | int:
-        """The score of aligning the node with each of the trees, or one number for them all."""
-        row = [0] * (len(self.children) + 1)
-        for child in node.children:
-            above, row = row, [0]
-            for at, candidate in enumerate(self.children):
-                best = np.maximum(row[at], above[at + 1])
-                if child.label == candidate.label:
-                    best = np.maximum(best, above[at] + candidate.scores(child))
-                row.append(best)
-        return 1 + row[-1] + (self.digests == node.digest if node.digest in self.known else 0)
-
-
-def _align_children(ours: list[Node], theirs: list[Node]) -> Alignment:
-    row: list[Alignment] = [(0, ())] * (len(theirs) + 1)
-    for child in ours:
-        above, row = row, [(0, ())]
-        for at, candidate in enumerate(theirs):
-            best = row[at] if row[at][0] > above[at + 1][0] else above[at + 1]
-            if child.label == candidate.label:
-                gain, pairs = align(child, candidate)
-                if above[at][0] + gain > best[0]:
-                    best = above[at][0] + gain, above[at][1] + pairs
-            row.append(best)
-    return row[-1]

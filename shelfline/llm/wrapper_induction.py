@@ -11,26 +11,27 @@ No step gathers a host's pages: they meet the model in a join, and their tallies
 """
 
 import json
+import re
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from shelfline.llm.batches import with_batch_columns
 from shelfline.llm.columns import or_empty, unused_name, utf8
-from shelfline.llm.page_tree import PROSE_TAGS, Node, align, parse_page
+from shelfline.llm.furniture import ARTICLE_BONUS, article_frames, drop_furniture, headed_prose, varying_prose
+from shelfline.llm.page_tree import HEADLINE_TAGS, PROSE_TAGS, Node, parse_page
+from shelfline.llm.tree_matching import Pairs, align
 from shelfline.sources.storage import materialized
 
-# How many times over a region's text counts if the region holds the headline or is marked as the article.
-_ARTICLE_BONUS = 3
-_HEADLINE_TAGS = ("h1", "h2")
-
-_Pairs = tuple[tuple[Node, Node], ...]
+# Pages whose constant headline and prose are so many times longer than anything that varies are one article.
+_VERSION_RATIO = 8
+_NUMBER = re.compile(r"[0-9][0-9.,:]*")
 
 
 @dataclass(frozen=True)
@@ -58,13 +59,19 @@ def _layouts(markups: pa.Array) -> list[list[int]]:
     return [[_layout(parse_page(markup.decode())) for markup in markups.to_pylist()]]
 
 
-def _skeletons(markups: pa.Array) -> list[list]:
-    layouts, skeletons = [], []
-    for markup in markups.to_pylist():
-        page = parse_page(markup.decode())
-        layouts.append(_layout(page))
-        skeletons.append(json.dumps(page.skeleton(), separators=(",", ":")))
-    return [layouts, skeletons]
+def _likeness(page: Node) -> int:
+    """A digest that pages share if they differ only in links, or in numbers outside headlines and the longest text."""
+    leaves = [node for node in page.walk() if node.text and (node.prose or node.tag in HEADLINE_TAGS)]
+    longest = max(leaves, key=lambda leaf: leaf.prose, default=None)
+    exact = {leaf for leaf in leaves if leaf is longest or leaf.tag in HEADLINE_TAGS}
+    texts = (leaf.text if leaf in exact else _NUMBER.sub("", leaf.text) for leaf in leaves)
+    return xxh3_64_intdigest("\n".join(texts).encode()) >> 1
+
+
+def _skeletons(markups: pa.Array) -> list[tuple]:
+    pages = (parse_page(markup.decode()) for markup in markups.to_pylist())
+    rows = ((_likeness(page), _layout(page), json.dumps(page.skeleton(), separators=(",", ":"))) for page in pages)
+    return list(zip(*rows))
 
 
 def _tree(skeleton: str) -> Node:
@@ -75,7 +82,7 @@ def _tally(page: Node, model: Node) -> list[tuple[int, int, int]]:
     """For each of the model's nodes that the page has: its number, whether the text is equal, and the varying text."""
     pairs = align(page, model)[1]
     same = {ours for ours, theirs in pairs if ours.digest == theirs.digest != 0}
-    varying, numbers = _varying_prose(page, same), {node: number for number, node in enumerate(model.walk())}
+    varying, numbers = varying_prose(page, same), {node: number for number, node in enumerate(model.walk())}
     return [(numbers[theirs], int(ours in same), varying[ours]) for ours, theirs in pairs]
 
 
@@ -84,30 +91,18 @@ def _tallies(skeletons: pa.Array, models: pa.Array) -> list[list]:
     return [[_tally(_tree(page), model_tree(model)) for page, model in zip(skeletons.to_pylist(), models.to_pylist())]]
 
 
-def _varying_prose(page: Node, constant: Container[Node]) -> dict[Node, int]:
-    """The characters, outside links and constant leaves, of the longest run of sibling texts at or below each node.
-
-    Runs are not added up, so that a long list of comments or teasers does not outweigh an article.
-    """
-    amounts = {}
-    for node in reversed(list(page.walk())):
-        run = sum(amounts[child] for child in node.children if child.digest or child.tag in PROSE_TAGS)
-        own = node.prose if node.digest and node not in constant else 0
-        amounts[node] = max([own, run, *map(amounts.get, node.children)])
-    return amounts
-
-
 def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """One stored row for each `host` and `layout` with two or more distinct pages: its `model` tree and its `slots`.
 
     A null `layout` stands for all pages of the host, and has the model of its commonest layout.
 
     A slot has the `node` number in page order, the `pages` that have the node, those with the `same` text, and the
-    sum of their `varying` prose there. Pages that show the same text in the same layout count once.
+    sum of their `varying` prose there. Pages that differ only in links, counters or dates count once.
     """
     hosted = pages.select(host_of(url).alias("host"), utf8(html).alias("markup")).where(F.col("host") != "")
-    parsed = with_batch_columns(hosted, "layout long, skeleton string", _skeletons, F.col("markup"))
-    skeletons = materialized(parsed.drop("markup").distinct())
+    parsed = with_batch_columns(hosted, "likeness long, layout long, skeleton string", _skeletons, F.col("markup"))
+    folded = parsed.groupBy("host", "likeness").agg(F.min(F.struct("layout", "skeleton")).alias("page"))
+    skeletons = materialized(folded.select("host", "page.*"))
     layouts = skeletons.groupBy("host", "layout").agg(
         F.count("*").alias("pages"), F.min(F.struct(F.length("skeleton"), "skeleton")).alias("smallest")
     )
@@ -134,6 +129,15 @@ def _tallied(skeletons: DataFrame, groups: DataFrame, keys: list[str]) -> DataFr
     return models.join(slots, keys)
 
 
+def _holders(page: Node, is_wanted: Callable[[Node], object]) -> set[Node]:
+    """The wanted nodes and all that hold one, other than through furniture."""
+    found = set()
+    for node in reversed(list(page.walk())):
+        if is_wanted(node) or found and any(child in found and not child.furniture for child in node.children):
+            found.add(node)
+    return found
+
+
 class _Wrapper:
     """A model tree, the `support` of its constant leaves, its `headlines`, and the `varying` text below each node."""
 
@@ -149,10 +153,10 @@ class _Wrapper:
             if slots[child]["same"] >= max(2, constancy.min_share * slot["pages"])
         }
         self.headlines = {
-            node for node, slot in slots.items() if node.tag in _HEADLINE_TAGS and 2 * slot["same"] < slot["pages"]
+            node for node, slot in slots.items() if node.tag in HEADLINE_TAGS and 2 * slot["same"] < slot["pages"]
         }
 
-    def constants(self, pairs: _Pairs) -> Counter[Node]:
+    def constants(self, pairs: Pairs) -> Counter[Node]:
         """The support of those leaves of an aligned page that hold the model's constant texts."""
         support = {
             ours: self.support[theirs]
@@ -160,10 +164,16 @@ class _Wrapper:
             if theirs in self.support and ours.digest == theirs.digest
         }
         # If even a marked article's headline is constant, the wrapper's pages are versions of that one article.
-        for node, _ in pairs:
-            if node.tag == "article" and any(part.tag == "h1" and part in support for part in node.walk()):
-                for part in node.walk():
-                    support.pop(part, None)
+        if any(node.tag == "h1" for node in support):
+            pending = [pairs[0][0]]
+            repeated = _holders(pending[0], lambda node: node.tag == "h1" and node in support)
+            while pending:
+                node = pending.pop()
+                if node.tag == "article" and node in repeated:
+                    for part in node.walk():
+                        support.pop(part, None)
+                else:
+                    pending += node.children
         return Counter(support)
 
 
@@ -175,15 +185,26 @@ def _make_up(varying: dict[Node, int], box: Node) -> tuple[set[str], str]:
 
 def _is_version(page: Node, constant: Container[Node], same_headline: bool) -> bool:
     """Whether a layout holds versions of one article: all prose is constant, or the headline and all other headings."""
-    varying = [part for part in page.walk() if part.text and part.prose and part not in constant]
-    return not varying or same_headline and not any(part.tag in _HEADLINE_TAGS for part in varying)
+    shown = page.walk(furniture=article_frames(page, constant))
+    varying = [part for part in shown if part.text and part.prose and part not in constant]
+    return not varying or same_headline and not any(part.tag in HEADLINE_TAGS for part in varying)
+
+
+def _is_one_article(page: Node, constant: Counter[Node]) -> bool:
+    """Whether a wrapper's pages share a headline with its text, beside which little varies, and no other headline."""
+    if not any(node.tag == "h1" for node in constant):
+        return False
+    varying = varying_prose(page, constant)
+    if any(amount and node.tag in HEADLINE_TAGS for node, amount in varying.items()):
+        return False
+    return headed_prose(page, ["h1"]) > max(_VERSION_RATIO * varying[page], *varying.values())
 
 
 class _Extraction:
     """One page, seen through the wrappers of its host and its layout. Without any, all its text counts as varying."""
 
     def __init__(self, constancy: Constancy, page: Node, wrapper: _Wrapper | None, of_layout: _Wrapper | None):
-        pairs = align(page, wrapper.model)[1] if wrapper else ()
+        pairs = align(page, wrapper.model)[1] if wrapper else []
         self.constancy, self.page = constancy, page
         self.support = wrapper.constants(pairs) if wrapper else Counter()
         if of_layout:
@@ -192,45 +213,52 @@ class _Extraction:
             same_headline = any(ours in constants and theirs in wrapper.headlines for ours, theirs in pairs)
             if not _is_version(page, constants, same_headline):
                 wrapper, pairs, self.support = of_layout, layout_pairs, self.support | constants
+        if _is_one_article(page, self.support):
+            pairs, self.support = [], Counter()
         self.on_host = Counter({ours: wrapper.varying[theirs] for ours, theirs in pairs})
-        self.on_page = _varying_prose(page, self.support)
+
+        frames = article_frames(page, self.support, self.on_host)
+        drop_furniture(page, frames)
+        if frames:
+            framed = max(self.on_host[frame] for frame in frames)
+            self.on_host |= Counter(dict.fromkeys(_holders(page, frames.__contains__), framed))
+        self.on_page = varying_prose(page, self.support)
+        self.marked = _holders(page, lambda node: node.tag in ("article", "main", "h1") and self.on_page[node])
         self.make_up = cache(partial(_make_up, self.on_page))
 
     def text(self) -> str:
-        return " ".join(text for region in self._regions(self.page) for text in self._texts(region, self.page, False))
+        return " ".join(text for region in self._regions() for text in self._texts(region))
 
-    def _regions(self, node: Node) -> Iterator[Node]:
+    def _regions(self) -> list[Node]:
         """Narrow down to the child where the host varies most, until the node is itself a run of prose."""
-        varying = [child for child in node.children if self.on_page[child]]
-        boxes = [child for child in varying if child.tag not in PROSE_TAGS]
-        main = max(boxes, key=self._promise, default=None)
-        prose = sum(self.on_page[child] for child in varying if child.tag in PROSE_TAGS)
-        if main is None or node.tag == "article" or 2 * prose >= self.on_page[main]:
-            yield node
-            return
-        sections = {box for box in boxes if box is main or self._continues(box, main)}
-        before_main = True
-        for child in varying:
-            before_main &= child is not main
-            if child is main and len(sections) == 1:
-                yield from self._regions(child)
-            elif child in sections or child.tag in PROSE_TAGS:
-                yield child
-            elif before_main:
-                yield from self._headlines(child)
+        node, before, after = self.page, [], []
+        while True:
+            varying = [child for child in node.children if self.on_page[child]]
+            boxes = [child for child in varying if child.tag not in PROSE_TAGS]
+            main = max(boxes, key=self._promise, default=None)
+            prose = sum(self.on_page[child] for child in varying if child.tag in PROSE_TAGS)
+            if main is None or node.tag == "article" or 2 * prose >= self.on_page[main]:
+                return [*before, node, *reversed(after)]
+            sections, at = {box for box in boxes if box is not main and self._continues(box, main)}, varying.index(main)
+            for child in varying[:at]:
+                before += [child] if child in sections or child.tag in PROSE_TAGS else self._headlines(child)
+            after += [child for child in varying[:at:-1] if child in sections or child.tag in PROSE_TAGS]
+            if sections:
+                return [*before, main, *reversed(after)]
+            node = main
 
     def _promise(self, box: Node) -> tuple[int, int]:
-        marked = any(part.tag in ("article", "main", "h1") and self.on_page[part] for part in box.walk())
-        bonus = _ARTICLE_BONUS if marked else 1
+        bonus = ARTICLE_BONUS if box in self.marked else 1
         return bonus * self.on_host[box], bonus * self.on_page[box]
 
     def _continues(self, box: Node, main: Node) -> bool:
         """Whether the box is a further section like the main one. Without a name to say so, their texts must agree."""
-        (our_parts, our_text), (their_parts, their_text) = self.make_up(box), self.make_up(main)
         are_sections, same_label = box.tag == main.tag == "section", box.label == main.label
+        if not (same_label or are_sections):
+            return False
+        (our_parts, our_text), (their_parts, their_text) = self.make_up(box), self.make_up(main)
         named_alike = same_label and (are_sections or box.label != box.tag)
-        written_alike = (same_label or are_sections) and our_text == their_text
-        return (named_alike or written_alike) and not our_parts.isdisjoint(their_parts)
+        return (named_alike or our_text == their_text) and not our_parts.isdisjoint(their_parts)
 
     def _headlines(self, box: Node) -> list[Node]:
         """The article's headline, where it stands apart from the body."""
@@ -238,17 +266,19 @@ class _Extraction:
         stands_alone = len(leaves) == 1 and (leaves[0].tag == "h2" or leaves[0].label.endswith(("title", "headline")))
         return [leaf for leaf in leaves if self.on_page[leaf] and (leaf.tag == "h1" or stands_alone)]
 
-    def _texts(self, node: Node, parent: Node, in_article: bool) -> Iterator[str]:
+    def _texts(self, region: Node) -> Iterator[str]:
         """The texts of a region, without the template and without menus. A marked article keeps its lists of links."""
-        amid_prose = node.tag in PROSE_TAGS and self.on_page[parent]
-        is_template = self.support.get(node, 0) >= (self.constancy.min_pages_in_prose if amid_prose else 1)
-        is_menu = not node.prose and (node.tag == "div" or node.links >= 3 and not in_article)
-        if is_template or is_menu:
-            return
-        if node.text:
-            yield node.text
-        for child in node.children:
-            yield from self._texts(child, node, in_article or node.tag == "article")
+        pending = [(region, self.page, False)]
+        while pending:
+            node, parent, in_article = pending.pop()
+            amid_prose = node.tag in PROSE_TAGS and self.on_page[parent]
+            is_template = self.support.get(node, 0) >= (self.constancy.min_pages_in_prose if amid_prose else 1)
+            is_menu = not node.prose and (node.tag == "div" or node.links >= 3 and not in_article)
+            if is_template or is_menu:
+                continue
+            if node.text:
+                yield node.text
+            pending += [(child, node, in_article or node.tag == "article") for child in reversed(node.children)]
 
 
 def _main_texts(constancy: Constancy, markups: pa.Array, *descriptions: pa.Array) -> list[list[str]]:
@@ -268,8 +298,9 @@ def extract_main_text(
     """Add `text`: the article's blocks in page order, with references decoded and all white space as single spaces.
 
     `wrappers` are induced from these pages unless some from `induce_wrappers` are given. Parts that the markup
-    declares as menus, adverts, comments and the like go even where their text varies. A page without a host or a
-    wrapper is narrowed down by its own text alone. Null or empty HTML gives an empty text. Every row stays.
+    calls menus, adverts, comments and the like go even where their text varies, unless they prove to hold the article.
+    A page without a host or a wrapper is narrowed down by its own text alone, and of equal regions the first wins.
+    Pages of any length and depth are read whole. Null or empty HTML gives an empty text. All rows stay, if any.
     """
     wrappers = induce_wrappers(pages, url, html) if wrappers is None else wrappers
     names = [unused_name(pages, name) for name in ("_host", "_layout", "_wrapper", "_layout_wrapper")]

@@ -1,16 +1,22 @@
 import html
+import random
 import re
+import time
+from itertools import product
 
 import pytest
 
 from shelfline.llm import queries
-from shelfline.llm.page_tree import align, parse_page
+from shelfline.llm.furniture import article_frames, drop_furniture
+from shelfline.llm.page_tree import Node, parse_page
+from shelfline.llm.tree_matching import align
 from shelfline.llm.wrapper_induction import extract_main_text, induce_wrappers
 from tests.llm.corpus import bag, folder_of, frame_of, prose, stored_rows, with_extras
 
 
 def texts(markup: str) -> list[str]:
-    return [node.text for node in parse_page(markup).walk() if node.text]
+    page = parse_page(markup)
+    return [node.text for node in drop_furniture(page, article_frames(page)).walk() if node.text]
 
 
 def article_text(markup: str) -> str:
@@ -152,3 +158,89 @@ def test_each_template_of_a_host_is_learned_and_rare_layouts_keep_their_articles
     found = extract_main_text(frame_of(spark, rows, "pages"))
     assert found.columns == ["page_id", "url", "html", "text"]
     assert [row.text for row in found.orderBy("page_id").collect()] == [article for _, article in cases]
+
+
+def extracted(spark, hosts: dict[str, list[str]]) -> dict[str, list[str]]:
+    rows = [(n, f"http://{host}/{n}", markup) for host, markups in hosts.items() for n, markup in enumerate(markups)]
+    found = extract_main_text(frame_of(spark, rows, "pages")).select("page_id", "url", "text").collect()
+    return {host: [row.text for row in sorted(found) if f"//{host}/" in row.url] for host in hosts}
+
+
+def test_no_tag_or_class_name_deletes_the_article_at_any_depth_or_length(spark):
+    around = "<div class=name>Site name</div><nav>{teaser}</nav>%s<div class=ad>{teaser}</div>"
+    talk = "<div id=comments><h2>Replies to {title}</h2><div><p>{reply}</div><div><p>{teaser}</div></div>"
+    layouts = {
+        "classed": '<div class="post comments-open"><h2>{title}</h2><p>{one}<p>{two}</div>',
+        "classed-with-replies": '<div class="post comments-open"><h1>{title}</h1><p>{one}<p>{two}</div>' + talk,
+        "classed-untitled": '<div class="post comments-open"><p>{title}<p>{one}<p>{two}</div>',
+        "misnamed": "<div class=sidebar><div>{title}</div><p>{one}<p>{two}</div>",
+        "anchored": '<article><h1>{title}</h1><p>{one}<section id="the-menu"><p>{two}</section>' + talk + "</article>",
+    }
+    layouts = {host: around % layout for host, layout in layouts.items()}
+    for tag in ("h1", "h2"):
+        layouts[f"form-{tag}"] = "<form>" + around % f"<div><{tag}>{{title}}</{tag}><p>{{one}}<p>{{two}}</div>{talk}"
+    for depth in (90, 100, 1_500):
+        layouts[f"deep-{depth}"] = "<div>" * depth + around % "<div><h1>{title}</h1><p>{one}<p>{two}</div>"
+    pages, expected = {}, {}
+    for (name, layout), words, count in product(layouts.items(), (8, 13, 60), (1, 6)):
+        # Without a headline, only the host's other pages can tell an article from furniture.
+        if count == 1 and name in ("classed-untitled", "misnamed"):
+            continue
+        parts = [{part: prose((n, part), words) for part in ("one", "two", "teaser", "reply")} for n in range(count)]
+        host = f"{name}.{words}.{count}"
+        pages[host] = [layout.format(title=f"Title {n}", **part) for n, part in enumerate(parts)]
+        expected[host] = [f"Title {n} {part['one']} {part['two']}" for n, part in enumerate(parts)]
+    assert extracted(spark, pages) == expected
+
+
+def test_one_article_at_several_addresses_is_not_taken_for_the_template(spark):
+    body, text = f"<p>{prose(1)}<p>{prose(2)}", f"Title {prose(1)} {prose(2)}"
+    hosts = {
+        "counter": [f"<div><h2>Title</h2>{body}</div><div class=x>Viewed {n * 999} times</div>" for n in range(3)],
+        "teaser": [f"<div><h1>Title</h1>{body}</div><div class=x>{prose(n, 4)}</div>" for n in range(3)],
+        "advert": [f"<div><h1>Title</h1>{body}</div><div class=ad>{prose(n, 40)}</div>" for n in range(3)],
+    }
+    assert extracted(spark, hosts) == dict.fromkeys(hosts, [text] * 3)
+
+
+def plain_score(one: Node, other: Node) -> int:
+    if one.label != other.label:
+        return 0
+    row = [0] * (len(other.children) + 1)
+    for child in one.children:
+        above, row = row, [0]
+        for at, candidate in enumerate(other.children):
+            row.append(max(row[at], above[at + 1], above[at] + plain_score(child, candidate)))
+    return 1 + (one.digest == other.digest != 0) + row[-1]
+
+
+def random_tree(draw: random.Random, size: int) -> Node:
+    nodes = [Node("root")]
+    for _ in range(size):
+        parent = draw.choice(nodes[: draw.randint(1, len(nodes))])
+        nodes.append(Node(draw.choice("aaabc"), draw.choice([0, 0, 1, 2, draw.randrange(99)])))
+        parent.children.append(nodes[-1])
+    return nodes[0]
+
+
+def test_alignments_of_random_trees_are_valid_and_score_as_plain_recursion_does():
+    draw = random.Random(0)
+    for _ in range(500):
+        trees = [random_tree(draw, draw.randrange(60)) for _ in range(2)]
+        score, pairs = align(*trees)
+        partners = dict(pairs)
+        assert score == plain_score(*trees) and len(set(partners.values())) == len(pairs)
+        for ours, theirs in pairs:
+            places = [theirs.children.index(partners[child]) for child in ours.children if child in partners]
+            assert places == sorted(places)
+
+
+def test_five_hundred_mixed_blocks_are_aligned_quickly():
+    def page(seed: int) -> Node:
+        draw = random.Random(seed)
+        blocks = [draw.choices(["p", "h3", "div", "blockquote", "pre"], k=5) for _ in range(500)]
+        texts = ("".join(f"<{tag}>{draw.randrange(50)}</{tag}>" for tag in block) for block in blocks)
+        return parse_page("".join(f"<div>{text}</div>" for text in texts))
+
+    pages, started = (page(1), page(2)), time.process_time()
+    assert align(*pages)[0] > 1_500 and time.process_time() - started < 2
