@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space, which is also how `bytes.split` cuts.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_WHITE_SPACE = " \t\n\v\f\r\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
+
 # Left to itself, `to_json` cuts timestamps to milliseconds.
 _TO_THE_MICROSECOND = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -18,6 +20,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def trimmed(text: Column) -> Column:
+    """The text without white space at its ends, be it ASCII, no-break or ideographic."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
 def utf8(text: Column | str) -> Column:
     """The text's bytes. Null is empty, and a broken sequence becomes the replacement character."""
     return F.make_valid_utf8(or_empty(text)).cast("binary")

@@ -9,29 +9,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import with_batch_columns
-from shelfline.llm.columns import WORD, count_matches, or_empty, unused_name, utf8, with_fields
+from shelfline.llm.boilerplate import learn_boilerplate, line_digest, with_boilerplate
+from shelfline.llm.columns import WORD, count_matches, or_empty, trimmed, unused_name, utf8, with_fields
 
 LineRule = Callable[[Column], Column]
 
 SYMBOL = r"[#*$%&|<>]"
 # Marks that end a sentence in the common scripts, and closing quotes and brackets.
-_SENTENCE_END = r"""[.!?…:;"'”’»)\]。！？」』।॥۔؟։።]\s*\z"""
+_SENTENCE_END = r"""[.!?…:;"'”’»)\]。！？」』।॥۔؟։።]"""
 # Marks that stand between the entries of a menu or a breadcrumb trail.
 _SEPARATOR = r" [|>›•·] "
-# Phrases of consent banners, legal footers and other site furniture.
+# Formulas of consent banners and legal footers, which mark a line even in a corpus too small to learn it from.
 BOILERPLATE_PHRASES = (
     "all rights reserved",
-    "cookie policy",
-    "enable javascript",
     "licensed under",
     "lorem ipsum",
-    "privacy policy",
+    "our cookie policy",
+    "our privacy policy",
+    "our terms of service",
+    "our terms of use",
+    "please enable javascript",
+    "site uses cookies",
     "skip to content",
     "subscribe to our newsletter",
-    "terms of service",
-    "terms of use",
-    "use cookies",
-    "uses cookies",
+    "we use cookies",
 )
 
 
@@ -43,7 +44,7 @@ def _crowded_with(line: Column, pattern: str) -> Column:
 
 def bad_punctuation(line: Column) -> Column:
     """The line does not end like a sentence, or is strewn with runs of marks such as `!!` and `###`."""
-    return ~F.right(F.rtrim(line), F.lit(8)).rlike(_SENTENCE_END) | _crowded_with(line, r"[!?#*$%&]{2,}")
+    return ~F.right(trimmed(line), F.lit(1)).rlike(_SENTENCE_END) | _crowded_with(line, r"[!?#*$%&]{2,}")
 
 
 def navigation(line: Column) -> Column:
@@ -52,8 +53,8 @@ def navigation(line: Column) -> Column:
 
 
 def boilerplate(line: Column) -> Column:
-    """The line is short and holds a stock phrase. A long paragraph may well discuss a privacy policy."""
-    return (F.length(line) <= 200) & line.rlike("(?i)" + "|".join(BOILERPLATE_PHRASES))
+    """The line holds a stock formula, however long it is. Merely discussing a privacy policy is none."""
+    return line.rlike(rf"(?i)(?<![a-z])(?:{'|'.join(BOILERPLATE_PHRASES)})")
 
 
 LINE_RULES: Mapping[str, LineRule] = {
@@ -101,15 +102,25 @@ def with_text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def clean_lines(documents: DataFrame, rules: Mapping[str, LineRule] = LINE_RULES, text: str = "text") -> DataFrame:
+def clean_lines(
+    documents: DataFrame,
+    rules: Mapping[str, LineRule] = LINE_RULES,
+    text: str = "text",
+    learned: DataFrame | None = None,
+) -> DataFrame:
     """Add `clean_text` without the lines that break a rule, `removed_lines` and `lost_share`.
 
     `removed_lines` lists each such line's `number` from 0 and the first `rule` it breaks. `lost_share` is the share
     of the code points that went. Blank lines stay, so a text that breaks no rule is unchanged. Null is empty.
+    The lines in a `learned` table from `learn_boilerplate` break a last rule, which is also called `boilerplate`.
     """
+    checks, known = list(rules.items()), unused_name(documents, "_known")
+    if learned is not None:
+        documents = with_boilerplate(documents, learned, known, text)
+        checks.append(("boilerplate", lambda line: (F.size(known) > 0) & F.array_contains(known, line_digest(line))))
 
     def judge(line: Column, number: Column) -> Column:
-        broken = F.coalesce(*[F.when(rule(line), name) for name, rule in rules.items()], F.lit(None).cast("string"))
+        broken = F.coalesce(*[F.when(rule(line), name) for name, rule in checks], F.lit(None).cast("string"))
         return F.struct(number.alias("number"), F.when(line.rlike(WORD), broken).alias("rule"), line.alias("line"))
 
     lines = unused_name(documents, "_lines")
@@ -121,7 +132,7 @@ def clean_lines(documents: DataFrame, rules: Mapping[str, LineRule] = LINE_RULES
         F.transform(failed, lambda verdict: verdict.dropFields("line")).alias("removed_lines"),
     )
     lost = F.coalesce(1 - F.try_divide(F.length("clean_text"), F.length(text)), F.lit(0.0))
-    return with_fields(judged, outcome).drop(lines).withColumn("lost_share", lost)
+    return with_fields(judged, outcome).drop(lines, known).withColumn("lost_share", lost)
 
 
 def judge_quality(
@@ -131,15 +142,18 @@ def judge_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     text: str = "text",
+    learned: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of `with_text_statistics` and `clean_lines`, and the verdicts `base_failed` and `kept`.
 
     A text fails the base test with fewer than `min_words` words, as null and empty ones do, or with more than
     `max_repeat_percent` of them in repeated windows. Otherwise it is kept unless cleaning takes more than
-    `max_lost_share` of it. Rows are judged one by one, without a shuffle, and all of them stay.
+    `max_lost_share` of it. Boilerplate is learned from these documents unless a `learned` table is given; copies and
+    repeated rows do not make a line boilerplate. Texts of any length are judged whole, and all rows stay, if any.
     """
+    learned = learn_boilerplate(documents, text=text) if learned is None else learned
     words = F.col("n_words")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    return clean_lines(with_text_statistics(documents, text), rules, text).withColumns(
+    return clean_lines(with_text_statistics(documents, text), rules, text, learned).withColumns(
         {"base_failed": base_failed, "kept": ~base_failed & (F.col("lost_share") <= max_lost_share)}
     )

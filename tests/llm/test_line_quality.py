@@ -1,10 +1,12 @@
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfline.llm import line_quality, queries
+from shelfline.llm.boilerplate import learn_boilerplate, with_boilerplate
 from tests.llm.corpus import bag, folder_of, frame_of, prose, stored_rows, with_extras
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,3 +64,63 @@ def test_verdicts_agree_with_the_quality_labels(spark, data_root):
     verdicts = queries.quality_verdicts(spark, str(data_root / "sf0.01")).where("n_words >= 50").collect()
     outcomes = Counter((labels[row.doc_id], row.kept) for row in verdicts if row.doc_id in labels)
     assert outcomes[1, True] > 50 * outcomes[1, False] and outcomes[0, False] > 5 * outcomes[0, True]
+
+
+def test_neither_length_nor_trailing_white_space_changes_a_verdict(spark):
+    banners = [f"We use cookies {prose(0)}"[: length - 1] + "." for length in (40, 200, 202, 400)]
+    sentences = ["A sentence." + blank * count for blank in "\t\r\xa0" for count in (7, 8, 500)]
+    row = line_quality.clean_lines(frame_of(spark, [(1, "\n".join(banners + sentences))])).first()
+    assert row.clean_text == "\n".join(sentences) and {line.rule for line in row.removed_lines} == {"boilerplate"}
+
+
+def test_widespread_lines_go_in_any_language_while_copies_of_an_article_keep_their_text(spark, as_on_a_cluster):
+    article, draw = "\n".join(prose(("article", n), 6 + 20 * (n % 3)) for n in range(9)), random.Random(0)
+
+    def edited() -> str:
+        words = article.split(" ")
+        return " ".join(f"{draw.random()}" if "." not in word and draw.random() < 0.02 else word for word in words)
+
+    bodies = [(prose(n), f"source{n % 5}") for n in range(100)] + [(prose(-n - 1), "one site") for n in range(90)]
+    bodies += [(text, f"source{n % 5}") for n in range(600) for text in (article, edited())]
+    rows, expected = [], {}
+    for number, (body, source) in enumerate(bodies):
+        expected[number] = body + "\nFive texts quote this." * (number < 5)
+        footer = "Click here to sign in." if source == "one site" else " Alle Rechte vorbehalten." + "\r" * (number % 2)
+        rows.append((number, f"{expected[number]}\n{footer}", None, source))
+    documents = with_extras(frame_of(spark, rows), "digest", "_known", "_further", "_text_hash")
+    learned = learn_boilerplate(documents)
+    cleaned = line_quality.clean_lines(documents, learned=learned)
+    assert learned.count() == 2 and dict(cleaned.select("doc_id", "clean_text").collect()) == expected
+
+    broadcast, joined = (with_boilerplate(documents, learned, "known", broadcast_lines=lines) for lines in (2, 1))
+    assert broadcast.columns == joined.columns
+    assert dict(broadcast.select("doc_id", "known").collect()) == dict(joined.select("doc_id", "known").collect())
+
+
+def breaks_a_fixed_rule(line: str) -> bool:
+    crowds = (len(re.findall(pattern, line)) for pattern in (r"[!?#*$%&]{2,}", " [|>›•·] "))
+    return (
+        line.rstrip()[-1] not in ".!?…:;\"'”’»)]"
+        or any(found >= 2 and 5 * found > len(WORD.findall(line)) for found in crowds)
+        or any(phrase in line.lower() for phrase in line_quality.BOILERPLATE_PHRASES)
+    )
+
+
+def test_cleaning_and_verdicts_equal_a_plain_cleaner(spark, data_root):
+    rows, having = stored_rows(data_root / "sf0.01"), defaultdict(set)
+    for _, text, *_ in rows:
+        for line in text.split("\n"):
+            having[line.strip()].add(text)
+    verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, str(data_root / "sf0.01")).collect()}
+    left = {line.strip() for row in verdicts.values() for line in row.clean_text.split("\n")}
+    learned = {line for line in having.keys() - left if line and not breaks_a_fixed_rule(line)}
+    # Between these two counts, it depends on how many of a line's texts are near copies.
+    sure, possible = ({line for line, texts in having.items() if line and len(texts) >= n} for n in (20, 10))
+    assert sure and sure <= learned <= possible
+
+    for doc_id, text, *_ in rows:
+        lines = text.split("\n")
+        removed = {line for line in lines if line.strip() and (line.strip() in learned or breaks_a_fixed_rule(line))}
+        clean = "\n".join(line for line in lines if line not in removed)
+        kept = not base_figures(doc_id, text)[-1] and 1 - len(clean) / len(text) <= 0.3
+        assert (verdicts[doc_id].clean_text, verdicts[doc_id].kept) == (clean, kept)
