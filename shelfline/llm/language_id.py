@@ -6,6 +6,7 @@ bit's loss is weighted by how reliable that bit is for the language (Escalera, P
 """
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import product
@@ -16,15 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import joined_bytes, with_batch_columns
+from shelfline.llm.batches import arrow_schema, joined_bytes, limit_batches, with_batch_columns
 from shelfline.llm.columns import or_empty, unused_name, utf8
 from shelfline.sources.storage import materialized
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 
 _LONGEST_NGRAM, _BUCKET_BITS = 4, 17
-_BUCKETS = 1 << _BUCKET_BITS
+_BUCKETS, _BUCKETS_AT_ONCE = 1 << _BUCKET_BITS, 1 << 10
+# A codeword has at most this many bits for each doubling of the number of languages.
+_BITS_PER_DOUBLING = 20
 # The share of each language's n-gram distribution that is taken from all languages together.
 _SMOOTHING = 0.02
 # Outputs are means over a text's n-grams and so many neutral ones, which holds back very short texts.
@@ -63,14 +65,19 @@ class LanguageModel:
 
 
 def make_codewords(languages: int) -> np.ndarray:
-    """Codewords that differ in over half their bits: every split of up to five languages, else a Hadamard code."""
+    """Every split of up to five languages, and otherwise columns of a Hadamard code: parities of their numbers.
+
+    All columns give codewords that differ in over half their bits. Since they are too many for hundreds of languages,
+    a fixed random choice keeps the length logarithmic, and the codewords still differ in about a third.
+    """
     if languages <= 5:
         splits = [(1, *others) for others in product((1, -1), repeat=max(languages - 1, 0))][1:]
         return np.reshape(splits, (len(splits), languages)).T
-    matrix = np.ones((1, 1))
-    while len(matrix) < languages:
-        matrix = np.block([[matrix, matrix], [matrix, -matrix]])
-    return matrix[:languages, 1:]
+    doublings = (languages - 1).bit_length()
+    masks = np.random.default_rng(0).permutation(np.arange(1, 1 << doublings))
+    # The single bits come first, so no two codewords can be equal.
+    masks = masks[np.argsort(np.bitwise_count(masks) > 1, kind="stable")][: _BITS_PER_DOUBLING * doublings]
+    return 1.0 - 2 * (np.bitwise_count(np.arange(languages)[:, None] & np.sort(masks)) % 2)
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,18 +104,17 @@ def _has_letter(text: Column | str) -> Column:
 
 
 def _language_sizes(rows: DataFrame) -> dict[str, int]:
-    sizes = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
-    return sizes
+    return dict(rows.groupBy("lang").count().collect())
 
 
 def _lowest_draws(labelled: DataFrame, cuts: dict[str, float], examples_per_language: int) -> DataFrame:
     """Each language's distinct texts with the lowest hashes, among those whose hash, from 0 to 1, is below its cut."""
     draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    cut = F.coalesce(*[F.when(F.col("lang") == language, share) for language, share in cuts.items()], F.lit(0.0))
+    listed = pa.table([list(cuts), list(cuts.values())], schema=arrow_schema("lang string, cut double"))
+    # Like the model itself, the list has one entry per language.
+    with_cuts = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(listed)), "lang")
     return materialized(
-        labelled.where((draw < cut) & _has_letter("text"))
+        with_cuts.where((draw < F.col("cut")) & _has_letter("text"))
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text")))
         .where(F.col("place") <= examples_per_language)
@@ -132,45 +138,46 @@ def _training_sample(labelled: DataFrame, examples_per_language: int) -> DataFra
         cuts |= {language: cuts[language] * 2 * examples_per_language / (drawn[language] + 1) for language in short}
 
 
-def _ngram_counts(sample: DataFrame) -> dict[str, np.ndarray]:
-    """The n-gram counts of each language."""
-
-    def count(batches):
-        totals = {}
-        for batch in batches:
-            for row, language in enumerate(batch["lang"].to_pylist()):
-                if language not in totals:
-                    totals[language] = np.zeros(_BUCKETS, np.int64)
-                np.add.at(totals[language], _ngrams(batch["text"][row : row + 1])[0], 1)
-        for language, counts in totals.items():
+def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for language in batch["lang"].unique():
+            texts, counts = batch["text"].filter(pc.equal(batch["lang"], language)), np.zeros(_BUCKETS, np.int64)
+            for at in range(0, len(texts), _TEXTS_AT_ONCE):
+                np.add.at(counts, _ngrams(texts[at : at + _TEXTS_AT_ONCE])[0], 1)
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "bucket": seen, "n": counts[seen]})
 
-    rows = (
-        sample.mapInArrow(count, "lang string, bucket long, n long")
-        .groupBy("lang", "bucket")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("lang")
-        .agg(F.collect_list(F.struct("bucket", "n")).alias("counts"))
-        .toArrow()
-    )
-    return {
-        language.as_py(): np.bincount(*counts.values.flatten(), minlength=_BUCKETS).astype(np.float32)
-        for language, counts in zip(*rows.columns)
-    }
-
-
-def _bit_weights(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
-    """Naive Bayes log-odds for each bit, shifted and scaled so that its two sides average 1 and -1."""
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    floor = _SMOOTHING * shares.mean(axis=0) + 0.5 / counts.sum()
-    weights = np.zeros((codewords.shape[1], _BUCKETS), np.float32)
-    for bit, sides in enumerate(codewords.T):
-        ones, zeros = shares[sides > 0].mean(axis=0), shares[sides < 0].mean(axis=0)
-        odds = np.log((ones + floor) / (zeros + floor))
-        high, low = ones @ odds, zeros @ odds
-        if high > low:
-            weights[bit] = np.where(ones + zeros > 0, (2 * odds - high - low) / (high - low), 0)
+
+def _log_odds(totals: dict[str, int], codewords: np.ndarray, counts: pa.Table) -> pa.Table:
+    """For one range of buckets: each bit's Naive Bayes log-odds, and their sums weighted by either side's n-grams."""
+    buckets, columns = np.unique(counts["bucket"].to_numpy(), return_inverse=True)
+    sizes, rows = np.array(list(totals.values())), pc.index_in(counts["lang"], pa.array(list(totals))).to_numpy()
+    shares = np.zeros((len(sizes), len(buckets)))
+    shares[rows, columns] = counts["n"].to_numpy() / sizes[rows]
+    floor = _SMOOTHING * shares.mean(axis=0) + 0.5 / sizes.sum()
+    ones, zeros = ((side / side.sum(axis=0)).T @ shares for side in (codewords > 0, codewords < 0))
+    odds = np.log((ones + floor) / (zeros + floor))
+    high, low = ((side * odds).sum(axis=1) for side in (ones, zeros))
+    return pa.table({"buckets": [buckets], "odds": [odds.astype(np.float32).ravel()], "high": [high], "low": [low]})
+
+
+def _bit_weights(counts: DataFrame, totals: dict[str, int], codewords: np.ndarray) -> np.ndarray:
+    """The log-odds of each bit, shifted and scaled so that its two sides average 1 and -1.
+
+    Tasks work them out by ranges of buckets, so the driver holds a row per bit and never one per language.
+    """
+
+    def fit(part: pa.Table) -> pa.Table:
+        return _log_odds(totals, codewords, part)
+
+    schema = "buckets array<long>, odds array<float>, high array<double>, low array<double>"
+    ranges = counts.withColumn("range", F.floor(F.col("bucket") / _BUCKETS_AT_ONCE)).groupBy("range")
+    table = ranges.applyInArrow(fit, schema).toArrow()
+    parts = sorted(([cell.values.to_numpy() for cell in row] for row in zip(*table.columns)), key=lambda p: p[0][0])
+    high, low = (sum(part[place] for part in parts)[:, None] for place in (2, 3))
+    weights, gaps = np.zeros((codewords.shape[1], _BUCKETS), np.float32), np.where(high > low, high - low, np.inf)
+    for buckets, odds, *_ in parts:
+        weights[:, buckets] = (2 * odds.reshape(len(weights), -1) - high - low) / gaps
     return weights
 
 
@@ -182,9 +189,9 @@ def _reliability(sample: DataFrame, model: LanguageModel) -> np.ndarray:
         .groupBy("lang", "bit")
         .agg(F.count_if(F.col("output") > 0), F.count_if(F.col("output") < 0))
     )
-    right = np.ones(model.codewords.shape)
+    right, numbers = np.ones(model.codewords.shape), {name: number for number, name in enumerate(model.languages)}
     for language, bit, ones, zeros in tallies.collect():
-        cell = model.languages.index(language), bit
+        cell = numbers[language], bit
         right[cell] += ones if model.codewords[cell] > 0 else zeros
     return right / right.sum(axis=1, keepdims=True)
 
@@ -195,15 +202,19 @@ def train(
     """Fit the classifiers on at most `examples_per_language` whole texts of each language.
 
     Rows without a label or a letter are ignored, and copies count once. The same rows always give the same model.
+    There may be any number of languages, or none.
     """
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
     sample = _training_sample(rows.where(F.col("lang").isNotNull()), examples_per_language)
-    counts = _ngram_counts(sample)
-    languages, codewords = tuple(sorted(counts)), make_codewords(len(counts))
+    limit_batches(sample.sparkSession)
+    counted = sample.mapInArrow(_count_ngrams, "lang string, bucket long, n long")
+    counts = materialized(counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
+    totals = dict(sorted(counts.groupBy("lang").agg(F.sum("n")).collect()))
+    languages, codewords = tuple(totals), make_codewords(len(totals))
     model = LanguageModel(languages, codewords, np.zeros((0, _BUCKETS)), np.ones(codewords.shape))
     if len(languages) < 2:
         return model
-    model = replace(model, weights=_bit_weights(np.stack([counts[name] for name in languages]), codewords))
+    model = replace(model, weights=_bit_weights(counts, totals, codewords))
     return replace(model, reliability=_reliability(sample, model))
 
 

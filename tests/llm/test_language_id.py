@@ -1,4 +1,7 @@
+import random
+import re
 import zlib
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -83,3 +86,41 @@ def test_held_out_documents_are_predicted_well_and_their_labels_are_never_used(s
     assert all(0 <= row.score <= 1 for row in predictions)
     spoiled = [(doc_id, text, "wrong" if doc_id in truth else lang) for doc_id, text, lang, _ in rows]
     assert bag(queries.language_predictions(spark, folder_of(tmp_path, spoiled)).collect()) == bag(predictions)
+
+
+@pytest.mark.parametrize("languages", [129, 512, 513, 3_000])
+def test_codewords_of_many_languages_are_short_and_far_apart(languages):
+    codewords = language_id.make_codewords(languages)
+    bits = codewords.shape[1]
+    differing = (bits - codewords @ codewords.T)[np.triu_indices(languages, 1)] / 2
+    assert bits <= 20 * np.ceil(np.log2(languages)) and differing.min() > bits / 3
+    assert (np.abs(codewords.sum(axis=0)) < languages).all()
+
+
+def test_over_five_hundred_languages_are_learned(spark):
+    def text(language: int, seed: int) -> str:
+        letters = [chr(code) for code in random.Random(language).sample(range(0x4E00, 0x9F00), 4)]
+        return "".join(random.Random(seed).choices(letters, k=300))
+
+    model = language_id.train(frame_of(spark, [(n, text(n, 0), f"lang{n}") for n in range(513)]))
+    unseen = frame_of(spark, [(n, text(n, 1), f"lang{n}") for n in range(513)]).coalesce(1)
+    assert language_id.identify(unseen, model).where("lang_pred = lang").count() == 513
+
+
+def test_decisions_equal_loss_weighted_decoding_done_bit_by_bit(spark, model):
+    def buckets(text: str) -> list[int]:
+        data = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+        ngrams = [data[max(end - length, 0) : end] for end in range(1, len(data) + 1) for length in range(1, 5)]
+        return [int.from_bytes(ngram, "big") * 0x9E3779B1 % 2**32 >> 15 for ngram in ngrams]
+
+    texts = [f"{prose(n, n, one)} {prose(n, 3, other)}" for one, other in combinations(SYLLABLES, 2) for n in (1, 3, 9)]
+    uneven = replace(model, reliability=np.random.default_rng(0).dirichlet(np.ones(7), 4))
+    for row in language_id.identify(frame_of(spark, enumerate(texts)), uneven).collect():
+        found = buckets(row.text)
+        outputs = [sum(float(weights[bucket]) for bucket in found) / (len(found) + 8) for weights in model.weights]
+        (least, best), (next_least, second), *_ = sorted(
+            (sum(trust * max(1 - bit * output, 0) for trust, bit, output in zip(trusts, code, outputs)), language)
+            for language, code, trusts in zip(model.languages, model.codewords, uneven.reliability)
+        )
+        assert (row.lang_pred, row.runner_up, row.ambiguous) == (best, second, least > 0.8 * next_least)
+        assert row.score == pytest.approx(1 - least / next_least, abs=1e-4)
