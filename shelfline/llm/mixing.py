@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,7 +97,10 @@ def plan_mix(
 
     `size` defaults to the words of `text`; a null size is 0, and a row of size 0 is never taken. Null is a source
     like any other. Repeated rows and rows with a null id are queued one by one. Equal finish times go by source. The
-    result depends only on the rows and the recipe, not on their order or partitioning.
+    result depends only on the rows and the recipe, not on their order or partitioning. No rows give none.
+
+    Documents are taken whole, so a source may fall short of its target by up to its longest one, which for a small
+    source can be most of it. The other sources share the words that are left over.
     """
     size = count_matches("text", WORD) if size is None else size
     rows, entries = _schedule(documents, recipe, doc_id, source, size)
@@ -130,3 +134,17 @@ def mix_documents(
     size = count_matches("text", WORD) if size is None else size
     _, entries = _schedule(documents, recipe, doc_id, source, size)
     return with_documents(entries.select("digest", "position"), documents).orderBy("position").select("document.*")
+
+
+def with_mix_order(mixed: DataFrame, name: str = "mix_order") -> DataFrame:
+    """Add a number that rises, with gaps, in the order of a mix from `mix_documents` or of a scan of its Parquet files.
+
+    A scan deals files to tasks by their sizes, so the order has to be read from their numbers and the places in them.
+    """
+    try:
+        file = mixed.metadataColumn("_metadata")
+    except AnalysisException:
+        return mixed.withColumn(name, F.monotonically_increasing_id())
+    numbers = (F.regexp_extract(file["file_name"], pattern, 1) for pattern in (r"^part-(\d+)", r"[-.]c(\d+)\."))
+    task, sequel = (F.coalesce(number.try_cast("long"), F.lit(0)) for number in numbers)
+    return mixed.withColumn(name, task * 2**42 + sequel * 2**30 + file["row_index"])

@@ -1,11 +1,12 @@
+import heapq
 from collections import Counter, defaultdict
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfline.llm.columns import row_digest
-from shelfline.llm.mixing import Recipe, mix_documents, plan_mix, with_documents
+from shelfline.llm.mixing import Recipe, mix_documents, plan_mix, with_documents, with_mix_order
 from tests.llm.corpus import bag, frame_of, prose, with_extras
 
 SOURCES = ["hot"] * 7 + ["Zed", "a", "a", "a", "a", "b", "é", "😀", "\uffff", "", None, None]
@@ -93,3 +94,33 @@ def test_the_copies_of_a_row_that_fills_half_the_mix_are_written_by_many_tasks(s
     rows = joined.select("position", "document.doc_id", F.spark_partition_id().alias("task")).collect()
     assert bag(row[:2] for row in rows) == bag(numbered.collect())
     assert max(Counter(row.task for row in rows).values()) < 4_000 / 4
+
+
+def test_the_order_of_the_mix_is_read_back_from_many_files(spark, documents, tmp_path, as_on_a_cluster):
+    mixed = mix_documents(documents)
+    mixed.write.option("maxRecordsPerFile", 100).parquet(str(tmp_path / "mix"))
+    expected = [row.doc_id for row in with_mix_order(mixed).orderBy("mix_order").collect()]
+    stored = with_mix_order(spark.read.parquet(str(tmp_path / "mix"))).collect()
+    assert [row.doc_id for row in sorted(stored, key=lambda row: row.mix_order)] == expected
+    assert [row.doc_id for row in stored] != expected and len({row.mix_order for row in stored}) == len(stored)
+
+
+def test_uneven_sizes_and_equal_finish_times_are_served_as_by_a_heap(spark):
+    sizes = {"a": [7] * 30, "b": [900, 3, 2], "c": [n * n % 311 + 1 for n in range(60)], "d": [7] * 30, "e": [4_000, 5]}
+    listed = [(size, source) for source in sizes for size in sizes[source]]
+    documents = frame_of(spark, [(n, "w " * size, None, source) for n, (size, source) in enumerate(listed)])
+    targets = reshared_targets({source: sum(sizes[source]) for source in sizes})
+    draws = documents.select(*[F.xxhash64(row_digest(documents), F.lit(turn), F.lit(0)) for turn in (1, 2)]).collect()
+
+    def queue(source: str) -> list[tuple]:
+        own = [n for n, (_, name) in enumerate(listed) if name == source]
+        order = [n for turn in (0, 1) for n in sorted(own, key=lambda n: draws[n][turn])]
+        served = accumulate(listed[n][0] for n in order)
+        return [(words / targets[source], source, n) for words, n in zip(served, order)]
+
+    merged = [n for *_, n in heapq.merge(*map(queue, sizes))]
+    ends = accumulate(listed[n][0] for n in merged)
+    expected = [n for n, end in zip(merged, ends) if end <= sum(targets.values())]
+    assert [row.doc_id for row in mix_documents(documents).collect()] == expected
+    for source, target in targets.items():
+        assert sum(listed[n][0] for n in expected if listed[n][1] == source) >= target - max(sizes[source])
