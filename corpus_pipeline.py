@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfline import build_session
 from shelfline.llm import bpe, language_id, mixing, secret_scan, simhash
+from shelfline.llm.columns import unused_name
 from shelfline.llm.queries import held_out, read_table
 from shelfline.sources.storage import materialized, scratch_space
 
@@ -43,17 +44,24 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by weight. A row is taken up to twice or not at all, and never if it has no word."""
+    """Interleave the sources by weight. A row is taken up to twice or not at all, and never if it has no word.
+
+    Texts are taken whole, so a source may fall short by its longest. The order is kept in that of the stored files.
+    """
     return mixing.mix_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`. `round_trip` says that they decode to it; null is empty."""
-    vocabulary = bpe.Vocabulary.load(spark)
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    """Replace each text by its `token_ids` and `n_tokens`. `round_trip` says that they decode to it; null is empty.
+
+    Sorting by `mix_order` gives the training order. Columns that have one of these four names are replaced.
+    """
+    vocabulary, aside = bpe.Vocabulary.load(spark), unused_name(docs, "_decoded")
+    ordered = mixing.with_mix_order(docs).withColumnRenamed("decoded", aside)
+    decoded = bpe.decode(bpe.encode(ordered, vocabulary), vocabulary)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     counted = decoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": intact})
-    return counted.drop("text", "decoded")
+    return counted.drop("text", "decoded").withColumnRenamed(aside, "decoded")
 
 
 STAGES = [
