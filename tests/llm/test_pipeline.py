@@ -29,7 +29,8 @@ ODD = [
 
 
 def test_each_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark):
-    docs = with_extras(frame_of(spark, [*CLEAN, LEAKY, *ODD]), "score", "fingerprint", "findings", "size", "_digest")
+    clashing = "score", "fingerprint", "findings", "size", "_digest", "n_tokens", "round_trip", "decoded", "_metadata"
+    docs = with_extras(frame_of(spark, [*CLEAN, LEAKY, *ODD]), *clashing)
     docs, results = docs.withColumn("n_chars", F.length("text")), []
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialized(stage(spark, results[-1] if results else docs, "")))
@@ -46,6 +47,16 @@ def test_each_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark):
     assert all(row.n_chars == len(row.text) for row in redacted)
     assert ids(mixed)[900] == max(ids(mixed).values()) == 2
     assert ids(tokenized) == ids(mixed) and all(row.round_trip and row.n_tokens for row in tokenized)
+    assert all((row.n_tokens, row.decoded) == (len(row.token_ids), "decoded") for row in tokenized)
+
+
+def test_the_first_tenth_of_the_result_in_mix_order_has_the_shares_of_the_whole(spark, tmp_path, as_on_a_cluster):
+    rows = [(number, prose(number, 20), "th", f"source{number % 3}") for number in range(600)]
+    result = corpus_pipeline.run(spark, folder_of(tmp_path, rows))
+    sources = [row.source for row in result.orderBy("mix_order").collect()]
+    assert len(result.inputFiles()) > 1
+    assert Counter(sources) == pytest.approx({"source0": 400, "source1": 333, "source2": 167}, abs=1)
+    assert Counter(sources[:90]) == pytest.approx({"source0": 40, "source1": 33, "source2": 17}, abs=1)
 
 
 def test_the_pipeline_runs_on_a_data_folder_and_leaves_only_its_result(spark, sample_dir, tmp_path):
@@ -54,7 +65,7 @@ def test_the_pipeline_runs_on_a_data_folder_and_leaves_only_its_result(spark, sa
     corpus_pipeline.main([sample_dir, str(tmp_path / "tokens")])
     result = spark.read.parquet(str(tmp_path / "tokens"))
     assert matching(spark, shared) == before
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "token_ids", "n_tokens", "round_trip"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "mix_order", "token_ids", "n_tokens", "round_trip"]
     assert result.where("round_trip").count() == result.count() > 200
 
 

@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -83,3 +85,18 @@ def test_redaction_masks_all_but_examples_and_changes_nothing_else(documents, as
         "# secret=# #",
         None,
     ]
+
+
+def test_owners_and_repositories_of_the_sample_equal_brute_force(spark, data_root):
+    rows = stored_rows(data_root / "sf0.01")
+    rows += [(-number, f"key {made_up(number % 7 % 4)}", None, f"owner{number % 5}") for number in range(1, 40)] * 2
+    holders = defaultdict(set)
+    for (doc_id, text, _, source), (pattern, group, least) in product(rows, BASE_RULES.values()):
+        for match in re.finditer(pattern, text):
+            if len(match[group]) >= least:
+                holders[match[group]].add((source, doc_id))
+    scanned = secret_scan.scan_secrets(frame_of(spark, rows)).collect()
+    findings = [(row.text[one.start : one.end], one) for row in scanned for one in row.findings if one.base]
+    assert {(value, one.owners, one.repositories) for value, one in findings} == {
+        (value, len({owner for owner, _ in places}), len(places)) for value, places in holders.items()
+    }

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from shelfline.llm import queries, warc, warc_format
-from tests.llm.corpus import bag, folder_of, frame_of, prose, with_extras
+from tests.llm.corpus import bag, folder_of, frame_of, prose, stored_rows, with_extras
 
 # A made-up payload that looks like the end of one record and the start of another.
 NESTED = "é" * 50 + "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
@@ -104,3 +104,14 @@ def test_a_damaged_archive_is_an_error(spark, tmp_path, damaged, complaint):
     (tmp_path / "damaged.warc.gz").write_bytes(damaged)
     with pytest.raises(PythonException, match=complaint):
         warc.scan_archives(spark, str(tmp_path))
+
+
+def test_the_sample_pages_come_back_as_brute_force_says(spark, data_root):
+    expected, originals = [], {}
+    for page_id, _, markup in sorted(stored_rows(data_root / "sf0.1", "pages")):
+        payload = (markup or "").encode()
+        original = originals.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    found = queries.warc_round_trip(spark, str(data_root / "sf0.1")).collect()
+    assert bag(row[:5] for row in found) == bag(expected) and any(row.record_type == "revisit" for row in found)
