@@ -1,5 +1,6 @@
 """Which positions need stock soon, how much, and how much room their warehouse has for it."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,22 @@ from shelfline.sources.schemas import POSITION
 from shelfline.sources.storage import materialized
 from shelfline.sources.tables import Tables
 
+# What one unit takes up of each of a warehouse's limits.
+_SIZES = {"max_units": "1", "max_value_usd": "unit_cost", "max_weight_kg": "weight_kg"}
+
+
+@dataclass(frozen=True)
+class Margin:
+    """How much worse than forecast things may go before a warehouse is overfull.
+
+    All demand may be lower by the share `slump`, and each position's by a further `deviations` of its forecast error.
+    Open orders may come `days` early or late.
+    """
+
+    slump: float = 0.1
+    deviations: float = 1.0
+    days: int = 3
+
 
 def demand_until(day: Column) -> Column:
     """A position's expected demand in the first `day` days after today."""
@@ -90,24 +107,69 @@ def _with_open_orders(positions: DataFrame, orders: DataFrame, today: date, late
     return positions.join(open_orders, POSITION, "left").withColumn("incoming", F.concat("incoming", F.array(belated)))
 
 
-def _with_ceilings(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """The positions that want stock, with the most each may hold if the warehouse is to keep all its limits.
+def _size(limit: str) -> Column:
+    return F.expr(_SIZES[limit]).cast("double")
+
 
-    A position keeps the room of its supply, and free room is shared in proportion to the units wanted. In a
-    warehouse that is already over a limit there is none to share: orders only replace what has been sold.
+def _with_high_stock(positions: DataFrame, days: int, margin: Margin) -> DataFrame:
+    """Add `high_stock`: for each coming day, the most that a position holds without new orders, within the margin.
+
+    An open order takes up room as if it came early, but serves demand only as if it came late.
     """
-    taken_per_unit = {
-        "max_units": F.lit(1.0),
-        "max_value_usd": F.col("unit_cost").cast("double"),
-        "max_weight_kg": F.col("weight_kg").cast("double"),
-    }
-    loads = positions.groupBy("warehouse_id").agg(
-        *[total(F.col("held") * size).alias(f"{limit}_held") for limit, size in taken_per_unit.items()],
-        *[total(F.col("wanted") * size).alias(f"{limit}_wanted") for limit, size in taken_per_unit.items()],
+
+    def low_demand(day: Column) -> Column:
+        error = F.sqrt(F.col("dispersion") * demand_until(day))
+        return F.greatest((1 - margin.slump) * demand_until(day) - margin.deviations * error, F.lit(0.0))
+
+    def stock(demand: Column, index: Column) -> Column:
+        sold = demand - F.greatest(F.array_max(F.slice("low_gaps", 1, index + 1)), F.lit(0.0))
+        return F.col("held") - F.col("supply") + supply_until(index + 1 + margin.days) - sold
+
+    return (
+        positions.withColumn("low_demand", F.transform(F.sequence(F.lit(1), F.lit(days)), low_demand))
+        .withColumn("low_gaps", F.transform("low_demand", lambda units, at: units - supply_until(at + 1 - margin.days)))
+        .withColumn("high_stock", F.transform("low_demand", stock))
     )
-    free_per_wanted = [ratio(F.col(limit) - F.col(f"{limit}_held"), f"{limit}_wanted") for limit in taken_per_unit]
-    room = loads.join(warehouses, "warehouse_id").select(
-        "warehouse_id", "cost_per_unit_per_month", F.greatest(F.least(*free_per_wanted), F.lit(0.0)).alias("room")
+
+
+def _daily_room(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """For each warehouse, the list `rooms`: the share of the wanted units that fits on each day and on all later ones.
+
+    As the share never falls, the lines that have arrived by any day together fit on that day.
+    """
+    loads = (
+        positions.select("*", F.posexplode("high_stock").alias("day", "units"))
+        .groupBy("warehouse_id", "day")
+        .agg(*_loads("units"))
+        .join(warehouses, "warehouse_id")
+    )
+    lasting = F.min(_free_per_wanted()).over(Window.partitionBy("warehouse_id").orderBy(F.desc("day")))
+    rooms = F.sort_array(F.collect_list("lasting")).alias("rooms")
+    return loads.select("warehouse_id", lasting.alias("lasting")).groupBy("warehouse_id").agg(rooms)
+
+
+def _loads(units: str) -> list[Column]:
+    sums = {"held": F.col(units), "wanted": F.col("wanted")}
+    return [total(amount * _size(limit)).alias(f"{limit}_{name}") for limit in _SIZES for name, amount in sums.items()]
+
+
+def _free_per_wanted() -> Column:
+    shares = [ratio(F.col(limit) - F.col(f"{limit}_held"), f"{limit}_wanted") for limit in _SIZES]
+    return F.greatest(F.least(*shares), F.lit(0.0))
+
+
+def _with_room(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """The positions that want stock, with their `ceiling` and their warehouse's daily `rooms`.
+
+    Free room is shared in proportion to the units wanted. The ceiling is a position's supply and its share of the
+    room that is free with all supply in store, so that none can crowd out the others' next orders.
+    """
+    room = (
+        positions.groupBy("warehouse_id")
+        .agg(*_loads("held"))
+        .join(warehouses, "warehouse_id")
+        .select("warehouse_id", "cost_per_unit_per_month", _free_per_wanted().alias("room"))
+        .join(_daily_room(positions, warehouses), "warehouse_id")
     )
     return (
         salted_join(positions.where(F.col("wanted") > 0), room, ["warehouse_id"], "product_id")
@@ -116,13 +178,16 @@ def _with_ceilings(positions: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
-def replenishment_needs(tables: Tables, today: date, wait_days: int, late_days: int) -> DataFrame:
+def replenishment_needs(
+    tables: Tables, today: date, wait_days: int, late_days: int, margin: Margin = Margin()
+) -> DataFrame:
     """The positions that would run out before `horizon`, the day on which an order placed after `wait_days` arrives.
 
     `stock` is the latest count, carried forward over the `count_age_days` since. Open orders join it on their due
     days, and `supply` is the stock with all of them. `gaps` says for each day how far demand is ahead of supply.
     `wanted` is the forecast demand of the product's supply target, or just what bridges the wait for an open order.
-    `ceiling` is the most the position may hold, and `usual_cost` the catalog cost plus the usual freight.
+    `ceiling` is the most the position may hold, `rooms` the share of `wanted` that its warehouse can take in on each
+    day, and `usual_cost` the catalog cost plus the usual freight.
 
     Only known products in known warehouses are listed, but all stock takes up room.
     """
@@ -159,4 +224,6 @@ def replenishment_needs(tables: Tables, today: date, wait_days: int, late_days:
             F.when(shortage > 0, units).otherwise(0).alias("wanted"),
         )
     )
-    return materialized(_with_ceilings(materialized(positions), tables.warehouses).drop("unit_cost"))
+    # Stored with its steps, no list is worked out again for each day of the next one.
+    positions = materialized(_with_high_stock(positions, forecast_days, margin)).drop("low_demand", "low_gaps")
+    return materialized(_with_room(positions, tables.warehouses).drop("unit_cost", "high_stock"))

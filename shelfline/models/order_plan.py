@@ -5,8 +5,8 @@ weekly ordering day, with the standard quantity or the one that earns the volume
 it spends beyond the usual terms, plus holding, plus the margin still expected to be lost. Each
 position takes its cheapest option, within three constraints that tie positions together:
 
-- Capacity. A warehouse's limits are shared out as ceilings on each position's stock, and an option must fit
-  under its position's ceiling on arrival.
+- Capacity. Each warehouse's load is projected day by day, with a margin for low demand and early deliveries. An
+  option must fit into its position's share of the room that stays free from its arrival day on.
 - Supplier minimums. A line has at least the minimum units, and the lines of one supplier and day ship as one
   order that must reach the minimum value. Positions whose order falls short choose again, among the orders that
   reached it and the lines that reach it alone. Those orders only grow by that, so one repeat is enough.
@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.measures import money_total, total
 from shelfline.models.late_delivery import delivered_before, delivery_records, supplier_late_rate
-from shelfline.models.needs import demand_until, freight_per_unit, replenishment_needs, supply_until, worst_gap_until
+from shelfline.models.needs import (
+    Margin,
+    demand_until,
+    freight_per_unit,
+    replenishment_needs,
+    supply_until,
+    worst_gap_until,
+)
 from shelfline.operators.frames import enrich, spread, stack
 from shelfline.operators.ordering import PRICE_TERMS, landed_cost, net_unit_cost
 from shelfline.sources.schemas import POSITION
@@ -35,6 +42,7 @@ from shelfline.sources.tables import Tables
 LATENESS_PRICES = (0.0, 1e2, 3e2, 1e3, 3e3, 1e4, 1e5, 1e9)
 
 _DAYS_PER_MONTH = 30
+_ROUNDING_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -44,6 +52,7 @@ class PlanSettings:
     weeks: int = 2
     on_time_target: float = 0.92
     late_days: int = 5
+    margin: Margin = Margin()
 
 
 def product_offers(tables: Tables, today: date) -> DataFrame:
@@ -79,7 +88,8 @@ def order_options(needs: DataFrame, offers: DataFrame, today: date, settings: Pl
     lost_before = F.greatest(worst_gap_until(arrival - 1), F.lit(0.0))
     left_on_arrival = lost_before - F.get("gaps", arrival - 2)
     still_to_come = F.col("supply") - supply_until(arrival - 1)
-    fitting = F.floor(F.col("ceiling") - left_on_arrival - still_to_come)
+    own_room = F.col("wanted") * F.get("rooms", arrival - 1)
+    fitting = F.floor(F.least(F.col("ceiling") - left_on_arrival - still_to_come, own_room) + _ROUNDING_SLACK)
     comes_in_time = worst_gap_until(F.greatest("horizon", arrival)) > lost_before
     standard = F.greatest(F.least("wanted", "fitting"), "moq_units", F.lit(1))
     quantities = F.array_distinct(F.array(standard, F.greatest(standard, "volume_discount_threshold_units")))
@@ -165,7 +175,8 @@ def coordinated_order_plan(
     shortage ends with an open order, which may be worth chasing, and `count_age_days` those due for a new count.
     """
     today = today or tables.snapshots.agg(F.max("snapshot_date")).first()[0] or date.today()
-    needs = replenishment_needs(tables, today, 7 * settings.weeks + settings.late_days, settings.late_days)
+    wait_days = 7 * settings.weeks + settings.late_days
+    needs = replenishment_needs(tables, today, wait_days, settings.late_days, settings.margin)
     lines = choose_orders(order_options(needs, product_offers(tables, today), today, settings), settings.on_time_target)
     described = needs.select(
         *POSITION,

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline import Period, Tables
-from shelfline.models.order_plan import coordinated_order_plan
+from shelfline.models.needs import Margin
+from shelfline.models.order_plan import PlanSettings, coordinated_order_plan
 from shelfline.operators.frames import stack
 from shelfline.operators.inventory import latest_snapshots
 from shelfline.operators.ledger import stock_ledger
+from shelfline.operators.plan_trials import plan_breaches, try_plans
 from shelfline.plans import models
 from tests.builders import data_folder, day
 from tests.comparison import duck
@@ -75,6 +77,13 @@ def test_on_later_demand_the_plan_loses_less_and_pays_less_than_the_recorded_ord
     assert plan.agg(F.sum("saving")).first()[0] > 0
 
 
+def test_played_through_later_demand_the_plan_breaks_no_rule(spark, data_root):
+    tables, today = Tables(spark, str(data_root / "sf0.1")), date(2024, 9, 30)
+    trial = try_plans(tables, {"plan": coordinated_order_plan(tables, today)}, Period.after(today, 92))
+    assert trial.lines.count() > 350
+    assert plan_breaches(trial, tables.products, tables.warehouses).collect() == []
+
+
 def planned_line(spark, folder, *, stock: int, rival: dict, warehouse=None, usual=None, **changed_tables):
     """The plan for one position that sells 10 a day at a margin of 40, with a rival supplier that asks 10% less."""
     terms = {"reliability_score": 0.95, "lead_time_days": 5, "shipping_cost_per_kg": 0}
@@ -146,3 +155,24 @@ def test_a_position_that_nothing_fits_stays_in_the_plan_with_its_loss(spark, tmp
     bulk = {"moq_units": 500}
     line = planned_line(spark, tmp_path, stock=30, rival=bulk, usual=bulk, warehouse={"max_units": 120})
     assert (line.is_planned, round(line.expected_lost_units)) == (False, 24 * 10 - 30)
+
+
+@pytest.mark.parametrize(("margin", "units"), [(Margin(0, 0, 0), 50), (Margin(slump=0.5, deviations=0, days=0), 30)])
+def test_a_full_warehouse_takes_in_only_what_low_demand_would_have_freed(spark, tmp_path, margin, units):
+    # Ten units sell a day. The order arrives on day 6, when 50 are forecast to be gone; a slump frees only 30.
+    tables = {
+        "products": [{"unit_price": 100, "unit_cost": 60}],
+        "suppliers": [{"lead_time_days": 5}],
+        "warehouses": [{"max_units": 70}],
+        "daily_sales": [{"sale_date": day(n), "units_sold": 10} for n in range(60)],
+        "inventory_snapshots": [{"snapshot_date": day(59), "units_on_hand": 70}],
+    }
+    settings = PlanSettings(weeks=1, margin=margin)
+    plan = coordinated_order_plan(Tables(spark, data_folder(tmp_path, **tables)), day(59), settings)
+    assert plan.first().units_ordered == pytest.approx(units, abs=1)
+
+
+def test_nothing_is_sent_to_a_warehouse_that_other_stock_keeps_overfull(spark, tmp_path):
+    counts = [{"snapshot_date": day(59), "product_id": name, "units_on_hand": 30} for name in ("P1", "unsold")]
+    line = planned_line(spark, tmp_path, stock=30, rival={}, warehouse={"max_units": 25}, inventory_snapshots=counts)
+    assert not line.is_planned and line.expected_lost_units > 0
