@@ -1,7 +1,7 @@
 """Operators that turn crawled pages and raw documents into training data for language models.
 
 Nothing else in the library depends on this package. Unless an operator says otherwise, its input's other columns
-pass through, and one that is named like a result column is replaced.
+pass through, and one that is named like a result column is replaced. An empty table gives an empty result.
 """
 
 from shelfline.session import send_with_tasks

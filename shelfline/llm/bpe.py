@@ -118,7 +118,8 @@ class _Encoder:
 def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add `token_ids`, the ids of the whole text, without a shuffle. No string is treated as a special token.
 
-    A null or empty text has no ids. Rows are encoded independently, so repeated rows all stay.
+    A null or empty text has no ids. Rows are encoded independently, so repeated rows all stay, and an empty
+    table gives an empty one.
     """
     encoder = _Encoder(vocabulary.ranks, splitter(vocabulary.pattern))
     return with_batch_columns(documents, "token_ids array<int>", encoder, utf8(text))

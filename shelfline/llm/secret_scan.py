@@ -153,6 +153,7 @@ def scan_secrets(
 
     Every row stays, whatever its id. A null or empty text has no findings, and repeats do not widen a value's spread.
     The texts that hold candidates are stored in the shared folder, which must be guarded like the corpus itself.
+    An empty table gives an empty one.
     """
     suspicious = reduce(or_, [detector.occurs_in(or_empty(text)) for detector in detectors])
     row = unused_name(documents, "_row")

@@ -67,7 +67,7 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most `max_distance` bits, and the component is the smallest id that
     links lead to. Texts without a word are linked like any other. Repeated rows all stay. A row with a null id
-    passes links on but names no component, so a component of only such rows is null.
+    passes links on but names no component, so a component of only such rows is null. No rows give none.
     """
     rows, leaders = _leaders(documents, F.col(doc_id), shingle_words, max_distance, text)
     grouped = salted_join(rows, leaders, ["fingerprint"], salt_by="name")
