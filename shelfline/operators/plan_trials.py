@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import Period
-from shelfline.functions.measures import exact, money, money_total, total
+from shelfline.functions.measures import exact, money_total, total
 from shelfline.operators.frames import enrich, stack
 from shelfline.operators.inventory import latest_snapshots, over_capacity
 from shelfline.operators.ledger import stock_under_plans, with_stock_on

@@ -5,7 +5,6 @@ from decimal import Decimal
 from itertools import count
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,7 +90,7 @@ def test_a_failed_write_leaves_the_earlier_output_alone(spark, tmp_path, kind):
     path = str(tmp_path / "result")
     earlier = write(spark.range(3), path)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        write(spark.range(3).selectExpr("1 div id AS id"), path)
+        write(spark.range(3, numPartitions=1).selectExpr("1 div id AS id"), path)
     assert values(earlier, "id") == [0, 1, 2] and [entry.name for entry in tmp_path.iterdir()] == ["result"]
     assert values(write(earlier.selectExpr("id + 5 AS id"), path), "id") == [5, 6, 7]
 
