@@ -106,12 +106,14 @@ def test_a_damaged_archive_is_an_error(spark, tmp_path, damaged, complaint):
         warc.scan_archives(spark, str(tmp_path))
 
 
-def test_the_sample_pages_come_back_as_brute_force_says(spark, data_root):
+def test_the_sample_pages_and_copies_of_them_come_back_as_brute_force_says(spark, data_root, tmp_path):
+    rows = stored_rows(data_root / "sf0.01", "pages")
+    rows += [(page_id + shift, url, markup) for page_id, url, markup in rows[::7] for shift in (-10**6, 10**6)]
     expected, originals = [], {}
-    for page_id, _, markup in sorted(stored_rows(data_root / "sf0.1", "pages")):
+    for page_id, _, markup in sorted(rows):
         payload = (markup or "").encode()
         original = originals.setdefault(payload, page_id) if len(payload) >= 100 else page_id
         record = ("response", None) if original == page_id else ("revisit", original)
         expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
-    found = queries.warc_round_trip(spark, str(data_root / "sf0.1")).collect()
+    found = queries.warc_round_trip(spark, folder_of(tmp_path, rows, "pages")).collect()
     assert bag(row[:5] for row in found) == bag(expected) and any(row.record_type == "revisit" for row in found)
