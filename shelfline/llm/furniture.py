@@ -21,7 +21,7 @@ def varying_prose(page: Node, constant: Container[Node] = ()) -> dict[Node, int]
     own amount, but adds nothing to the nodes around it.
     """
     amounts = {}
-    for node in reversed(list(page.walk())):
+    for node in reversed(page.walk()):
         run, longest = 0, node.prose if node.digest and node not in constant else 0
         for child in node.children:
             if not child.furniture:
@@ -92,7 +92,7 @@ def article_frames(page: Node, constant: Container[Node] = (), on_host: Mapping[
 
 def drop_furniture(page: Node, frames: Container[Node]) -> Node:
     """Remove all furniture from the tree, except that the frames become ordinary blocks."""
-    for node in reversed(list(page.walk(furniture=frames))):
+    for node in reversed(page.walk(furniture=frames)):
         node.furniture = False
         if node.children:
             node.children = [child for child in node.children if not child.furniture and (child.text or child.children)]

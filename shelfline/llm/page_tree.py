@@ -3,13 +3,13 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Container
 
 from xxhash import xxh32_intdigest
 
 # Elements that hold running text, other block elements, those whose content is not shown as text, and empty ones.
 PROSE_TAGS = frozenset("#text blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
-_BLOCK_TAGS = PROSE_TAGS | set(
+BLOCK_TAGS = PROSE_TAGS | set(
     "address article caption center dd details div dt figcaption header li main section summary table td th tr".split()
 )
 _UNSHOWN_TAGS = "iframe noembed noframes noscript script style svg template textarea title".split()
@@ -53,14 +53,16 @@ class Node:
         self.tag, self.links = label.partition(".")[0], 0
         self.children: list[Node] = []
 
-    def walk(self, furniture: Container["Node"] | None = None) -> Iterator["Node"]:
+    def walk(self, furniture: Container["Node"] | None = None) -> list["Node"]:
         """This node and all below it, in page order. If `furniture` is given, any other furniture is passed over."""
-        pending = [self]
+        nodes, pending = [], [self]
         while pending:
             node = pending.pop()
             if furniture is None or not node.furniture or node in furniture or node is self:
-                yield node
-                pending += reversed(node.children)
+                nodes.append(node)
+                if node.children:
+                    pending += node.children[::-1]
+        return nodes
 
     def count_below(self) -> None:
         """Take `prose` and `links` from the children."""
@@ -128,7 +130,7 @@ class _Builder:
             return
         in_article = bool(self.open_tags["article"] or self.open_tags["main"])
         label, furniture = _describe(tag, attribute_text, in_article)
-        if tag in _BLOCK_TAGS:
+        if tag in BLOCK_TAGS:
             self.end_run()
             while self.open[-1].tag in ("p", *_ENDS.get(tag, ())):
                 self.close()
@@ -148,7 +150,7 @@ class _Builder:
             self.end_run()
             while self.close().tag != tag:
                 pass
-        elif tag in _BLOCK_TAGS:
+        elif tag in BLOCK_TAGS:
             self.end_run()
 
     def end_run(self) -> None:

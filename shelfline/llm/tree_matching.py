@@ -47,7 +47,7 @@ def align(one: Node, other: Node) -> tuple[int, Pairs]:
 
 def _kinds(one: Node, other: Node) -> dict[Node, int]:
     """Numbers that are equal for subtrees which differ at most in texts that only one of the two trees has."""
-    ours, theirs = list(one.walk()), list(other.walk())
+    ours, theirs = one.walk(), other.walk()
     shared = {node.digest for node in ours} & {node.digest for node in theirs}
     numbers, kinds = {}, {}
     for node in reversed(ours + theirs):

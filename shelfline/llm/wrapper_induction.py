@@ -20,17 +20,22 @@ from functools import cache, partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh32_intdigest
+from xxhash import xxh3_64_intdigest
 
 from shelfline.llm.batches import with_batch_columns
 from shelfline.llm.columns import or_empty, unused_name, utf8
 from shelfline.llm.furniture import ARTICLE_BONUS, article_frames, drop_furniture, headed_prose, varying_prose
-from shelfline.llm.page_tree import HEADLINE_TAGS, PROSE_TAGS, Node, parse_page
+from shelfline.llm.page_tree import BLOCK_TAGS, HEADLINE_TAGS, PROSE_TAGS, Node, parse_page
 from shelfline.llm.tree_matching import Pairs, align
 from shelfline.sources.storage import materialized
 
 # Pages whose constant headline and prose are so many times longer than anything that varies are one article.
 _VERSION_RATIO = 8
+# The start of a block that is not running text, with its first class name less any serial number.
+_BLOCK_START = (
+    rf"(?i)<(?:{'|'.join(sorted(BLOCK_TAGS - PROSE_TAGS | set(HEADLINE_TAGS)))})\b"
+    r"""(?:[^<>]*?\bclass=["']?(?:[a-z][0-9]{0,2}(?![0-9])|[_-])*+)?"""
+)
 _NUMBER = re.compile(r"[0-9][0-9.,:]*")
 
 
@@ -50,13 +55,14 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(or_empty(url), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def _layout(page: Node) -> int:
-    frames = {f"{node.label}>{child.label}" for node in page.walk() for child in node.children}
-    return xxh32_intdigest(" ".join(sorted(frames)).encode())
+def layout_of(html: Column | str) -> Column:
+    """A digest of which kinds of block start right after which. It tells templates apart without parsing the page."""
+    starts = F.regexp_extract_all(or_empty(html), F.lit(_BLOCK_START), 0)
+    return F.xxhash64(F.sort_array(F.array_distinct(F.zip_with(F.array_prepend(starts, ""), starts, _joined))))
 
 
-def _layouts(markups: pa.Array) -> list[list[int]]:
-    return [[_layout(parse_page(markup.decode())) for markup in markups.to_pylist()]]
+def _joined(one: Column, other: Column) -> Column:
+    return F.concat_ws("", one, other)
 
 
 def _likeness(page: Node) -> int:
@@ -70,7 +76,7 @@ def _likeness(page: Node) -> int:
 
 def _skeletons(markups: pa.Array) -> list[tuple]:
     pages = (parse_page(markup.decode()) for markup in markups.to_pylist())
-    rows = ((_likeness(page), _layout(page), json.dumps(page.skeleton(), separators=(",", ":"))) for page in pages)
+    rows = ((_likeness(page), json.dumps(page.skeleton(), separators=(",", ":"))) for page in pages)
     return list(zip(*rows))
 
 
@@ -99,8 +105,9 @@ def induce_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> D
     A slot has the `node` number in page order, the `pages` that have the node, those with the `same` text, and the
     sum of their `varying` prose there. Pages that differ only in links, counters or dates count once.
     """
-    hosted = pages.select(host_of(url).alias("host"), utf8(html).alias("markup")).where(F.col("host") != "")
-    parsed = with_batch_columns(hosted, "likeness long, layout long, skeleton string", _skeletons, F.col("markup"))
+    rows = pages.select(host_of(url), layout_of(html), utf8(html)).toDF("host", "layout", "markup")
+    hosted = rows.where(F.col("host") != "")
+    parsed = with_batch_columns(hosted, "likeness long, skeleton string", _skeletons, F.col("markup"))
     folded = parsed.groupBy("host", "likeness").agg(F.min(F.struct("layout", "skeleton")).alias("page"))
     skeletons = materialized(folded.select("host", "page.*"))
     layouts = skeletons.groupBy("host", "layout").agg(
@@ -132,7 +139,7 @@ def _tallied(skeletons: DataFrame, groups: DataFrame, keys: list[str]) -> DataFr
 def _holders(page: Node, is_wanted: Callable[[Node], object]) -> set[Node]:
     """The wanted nodes and all that hold one, other than through furniture."""
     found = set()
-    for node in reversed(list(page.walk())):
+    for node in reversed(page.walk()):
         if is_wanted(node) or found and any(child in found and not child.furniture for child in node.children):
             found.add(node)
     return found
@@ -185,9 +192,12 @@ def _make_up(varying: dict[Node, int], box: Node) -> tuple[set[str], str]:
 
 def _is_version(page: Node, constant: Container[Node], same_headline: bool) -> bool:
     """Whether a layout holds versions of one article: all prose is constant, or the headline and all other headings."""
-    shown = page.walk(furniture=article_frames(page, constant))
-    varying = [part for part in shown if part.text and part.prose and part not in constant]
-    return not varying or same_headline and not any(part.tag in HEADLINE_TAGS for part in varying)
+
+    def seems_so(frames: Container[Node]) -> bool:
+        varying = [part for part in page.walk(frames) if part.text and part.prose and part not in constant]
+        return not varying or same_headline and not any(part.tag in HEADLINE_TAGS for part in varying)
+
+    return seems_so(()) and seems_so(article_frames(page, constant))
 
 
 def _is_one_article(page: Node, constant: Counter[Node]) -> bool:
@@ -307,7 +317,7 @@ def extract_main_text(
     host, layout, of_host, of_layout = names
     known = wrappers.select("host", "layout", F.to_json(F.struct("model", "slots"))).toDF(host, layout, of_host)
     joined = (
-        with_batch_columns(pages.withColumn(host, host_of(url)), f"{layout} long", _layouts, utf8(html))
+        pages.withColumns({host: host_of(url), layout: layout_of(html)})
         .join(known.where(F.col(layout).isNull()).drop(layout), host, "left")
         .join(known.withColumnRenamed(of_host, of_layout), [host, layout], "left")
     )
