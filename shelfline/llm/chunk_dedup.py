@@ -82,16 +82,20 @@ def chunk_bounds(text: bytes, window: int) -> np.ndarray:
     return np.concatenate([[0], cuts + 1, [len(text)]])
 
 
-def _digests(text: bytes, bounds: np.ndarray, window: int) -> np.ndarray:
-    chunks = cut_bytes(np.frombuffer(text, np.uint8), bounds).to_numpy(zero_copy_only=False)
-    # Only runs of one byte outgrow the window. They match each other whatever their lengths.
-    for at in np.flatnonzero(np.diff(bounds) > window):
-        chunks[at] = chunks[at][:window]
-    return np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64, len(chunks)).view(np.int64)
+def chunk_digests(text: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The digest of each whole chunk. Those in a run of one byte match each other, whatever the lengths of the runs."""
+    data, starts = np.frombuffer(text, np.uint8), bounds[:-1]
+    chunks = cut_bytes(data, bounds).to_numpy(zero_copy_only=False)
+    digests = np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64, len(chunks))
+    for at in np.flatnonzero((starts >= _HASHED_BYTES) & (data[starts] == data[starts - 1])):
+        stretch = text[starts[at] - _HASHED_BYTES + 1 : bounds[at + 1]]
+        if not stretch.lstrip(stretch[:1]):
+            digests[at] = xxh3_64_intdigest(stretch[:1], seed=1)
+    return digests.view(np.int64)
 
 
 def _distinct_digests(window: int, texts: pa.Array) -> list[list]:
-    return [[np.unique(_digests(text, chunk_bounds(text, window), window)) for text in texts.to_pylist()]]
+    return [[np.unique(chunk_digests(text, chunk_bounds(text, window))) for text in texts.to_pylist()]]
 
 
 def _nearest_edge(text: bytes, at: int, inward: int, reach: int) -> int:
@@ -160,7 +164,7 @@ def _outside(runs: list[tuple[int, int]], starts: np.ndarray, ends: np.ndarray)
 def _suspects(chunking: Chunking, text: bytes, shared: np.ndarray, seen_before: np.ndarray) -> tuple:
     """A text's repeated runs, the digests of its phrases that may be repeats, and those that the runs do not settle."""
     bounds = chunk_bounds(text, chunking.window)
-    digests = _digests(text, bounds, chunking.window)
+    digests = chunk_digests(text, bounds)
     marks = [own | np.isin(digests, others) for own, others in zip(_repeats_within(digests), (shared, seen_before))]
     repeated = _long_runs(text, bounds, marks[0], chunking.min_span)
     starts, ends = _phrase_bounds(text, chunking.min_words)
@@ -257,7 +261,9 @@ def shared_chunks(
 def _repeated_spans(documents: DataFrame, chunking: Chunking, doc_id: str, text: str) -> DataFrame:
     """Each `document` with repeats and their `spans` of bytes, which may overlap. All but first places are `later`."""
     texts = documents.select(_identity(doc_id, text).alias("document"), utf8(text).alias("data"))
-    joined = texts.join(shared_chunks(documents, chunking, doc_id, text), "document", "left")
+    # Each task folds its repeats of a row before the shuffle, which the join then shares. So no key in it is hot.
+    distinct = texts.dropDuplicates(["document"])
+    joined = distinct.join(shared_chunks(documents, chunking, doc_id, text), "document", "left")
     digests = [F.coalesce(name, F.array().cast("array<long>")) for name in ("shared", "seen_before")]
     suspects = materialized(
         with_batch_columns(joined, _SUSPECTS, partial(_suspects_batch, chunking), F.col("data"), *digests)
@@ -286,8 +292,9 @@ def remove_repeated_passages(
     `repeated_chars`, which counts first places too. A passage of `min_words` words or more goes whole. Of one with
     fewer, a few words at either end may stay. Texts are compared byte for byte, through digests of 64 bits.
     A long run of one word or line repeats itself, so even its first place keeps little more than one unit.
+    A run of chunks counts even if they come from different places, so a text stitched from stock lines loses them.
 
-    Every row stays. A null text is empty. Null ids come last, and rows with the same id take nothing from each other.
+    All rows stay, if any. A null text is empty. Null ids come last, and rows with one id take nothing from each other.
     """
     found = unused_name(documents, "_found")
     findings = _repeated_spans(documents, chunking, doc_id, text).select(F.struct("*").alias(found))

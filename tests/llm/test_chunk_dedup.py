@@ -1,11 +1,21 @@
 import random
+import re
 import string
 
 import numpy as np
 import pytest
 
-from shelfline.llm.chunk_dedup import Chunking, chunk_bounds, gear_hashes, remove_repeated_passages, shared_chunks
-from tests.llm.corpus import frame_of, prose, with_extras
+from shelfline.llm import chunk_dedup, queries
+from shelfline.llm.chunk_dedup import (
+    Chunking,
+    chunk_bounds,
+    chunk_digests,
+    gear_hashes,
+    remove_repeated_passages,
+    shared_chunks,
+)
+from shelfline.sources.storage import materialized
+from tests.llm.corpus import EAGER_SKEW_SPLITS, frame_of, most_rows_in_a_task, prose, stored_rows, with_extras
 
 PASSAGES = [prose(("passage", number), 51) for number in range(100)]
 UNSPACED = prose("unspaced", 120, "zh").replace(" ", "")
@@ -139,3 +149,40 @@ def test_passages_of_over_fifty_words_go_whole_however_short_the_words(spark):
     found = remove_repeated_passages(frame_of(spark, rows)).collect()
     assert {row.doc_id: row.clean_text for row in found} == expected
     assert all((row.repeated_chars > 100) == (row.doc_id < 200) for row in found)
+
+
+@pytest.mark.parametrize("length", [40, 64, 65, 500])
+def test_chunks_of_any_length_match_only_if_they_are_equal_or_in_runs_of_one_byte(length):
+    def last_digest(text: bytes) -> int:
+        return chunk_digests(text, np.array([0, 16, len(text)]))[-1]
+
+    run = b"=" * (16 + length)
+    assert last_digest(run) == last_digest(run + b"==") != last_digest(run.replace(b"=", b"-"))
+    assert last_digest(run + b"a") != last_digest(run + b"b")
+
+
+def test_every_repeat_that_a_search_of_all_windows_finds_is_removed(spark, data_root):
+    found = queries.repeated_passages(spark, str(data_root / "sf0.01")).collect()
+    removed, seen, repeats = {row.doc_id: row.removed_spans for row in found}, set(), 0
+    for doc_id, text, *_ in sorted(stored_rows(data_root / "sf0.01")):
+        words = [match.span() for match in re.finditer(r"[^\x20\x09-\x0D]+", text)]
+        for (start, _), (_, end) in zip(words, words[50:]):
+            if text[start:end] in seen:
+                repeats += 1
+                assert any(span.start <= start and end <= span.end for span in removed[doc_id])
+            seen.add(text[start:end])
+    assert repeats > 1_000
+
+
+def test_a_row_that_fills_half_the_table_is_searched_once_and_cleaned_by_many_tasks(spark, configure, monkeypatch):
+    def recording(frame):
+        stored.append(materialized(frame))
+        return stored[-1]
+
+    stored = []
+    configure(EAGER_SKEW_SPLITS)
+    monkeypatch.setattr(chunk_dedup, "materialized", recording)
+    numbered = spark.range(8_000, numPartitions=16).selectExpr("if(id % 2 = 0, 0, id) AS doc_id", "md5(string(id))")
+    documents = numbered.selectExpr("*", "repeat(sha2(string(doc_id), 256), 8) AS text")
+    assert most_rows_in_a_task(remove_repeated_passages(documents)) < 2_000
+    assert [table.count() for table in stored if "runs" in table.columns] == [4_001]
