@@ -1,6 +1,8 @@
 """Parquet folders that are updated in steps, each of which can safely be run again.
 
 A step appends, or rewrites only the partitions that its rows fall into. Each table takes one writer at a time.
+Rows are written once, beside the table, and then renamed into it. Files of earlier runs are never removed: where they
+have to give way, they are kept in `_previous` beside the table.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,11 +15,24 @@ from pyspark.sql.types import StructType
 
 from shelfline.functions.dates import Period
 from shelfline.sources.schemas import BIGINT, INT, empty_frame, schema
-from shelfline.sources.storage import NewFolder, exists, join, matching, persisted, read_marker, write_marker
+from shelfline.sources.storage import (
+    NewFolder,
+    Subfolders,
+    exists,
+    join,
+    matching,
+    move,
+    names_in,
+    persisted,
+    read_marker,
+    replacing,
+    set_aside,
+    write_marker,
+)
 from shelfline.sources.versions import add_version, complete_versions, current_path
 
-# The states of a merge table: its folder is whole, or it still has to take over the staged partitions.
-_WHOLE, _STAGED = "whole", "staged"
+# The states of a merge table: it is whole, new partitions wait in a named folder, or their places are also vacated.
+_WHOLE, _STAGED, _VACATED = "whole", "staged", "vacated"
 # The changes to a version lie inside its folder, under a name that hides them from a scan of it.
 _CHANGES = "_changes"
 
@@ -42,50 +57,54 @@ def _as_stored(rows: DataFrame, columns: StructType, partition: Column) -> DataF
     return rows.select(*typed, partition.alias("part"))
 
 
-def _save(rows: DataFrame, path: str, overwrite: str, folders: Sequence[str] = ("part",)) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy(*folders).parquet(path)
+def _partitions_in(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in names_in(spark, folder) if name.startswith("part=")]
 
 
-@dataclass(frozen=True)
 class MergeTable:
     """A table with one row per key. `partition` is `by_month` or `by_hash` of key columns."""
 
-    spark: SparkSession
-    path: str
-    columns: StructType
-    partition: Column
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, partition: Column):
+        self.spark, self.path, self.columns, self.partition = spark, path, columns, partition
+        self._places = Subfolders(spark, path)
 
     def exists(self) -> bool:
         """Whether a first write has run to its end."""
-        return self._state() in (_WHOLE, _STAGED)
+        return self._state() != ""
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
         return _scan(self.spark, self.path, self.columns).drop("part")
 
     def replace(self, rows: DataFrame) -> None:
-        """Store these rows and no others."""
-        self._set_state("")
-        self._write(rows, self.path)
+        """Store these rows and no others. If they cannot be written, the table stays as it is."""
+        self._take_over_staged()
+        with replacing(self.spark, self.path) as target:
+            self._write(rows, target)
+            self._set_state("")
         self._set_state(_WHOLE)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that the changes touch by `combine(their stored rows, changes)`.
 
         The new partitions are written in full beside the table before any old one is replaced. If the job stops
-        while replacing, the next merge first completes that from the staged copy.
+        while replacing, the next merge first completes that.
         """
         self._take_over_staged()
         if not self.exists():
             self.replace(combine(empty_frame(self.spark, self.columns), changes))
             return
-        with persisted(changes):
+        with persisted(changes), NewFolder.beside(self.spark, self.path) as staged:
             # One value per month or hash bucket. As literals they prune the scan before it starts.
-            touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
+            touched = [row[0] for row in changes.select(self.partition).dropna().distinct().collect()]
             stored = _scan(self.spark, self.path, self.columns).where(F.col("part").isin(touched)).drop("part")
-            self._write(combine(stored, changes), f"{self.path}.staging")
-        self._set_state(_STAGED)
-        self._take_over_staged()
+            self._write(combine(stored, changes), staged.path)
+            # A partition that lost all its rows still needs a folder to take the place of the old one.
+            for emptied in {f"part={part}" for part in touched} - set(_partitions_in(self.spark, staged.path)):
+                write_marker(self.spark, join(staged.path, emptied, "_EMPTY"))
+        self._set_state(f"{_STAGED} {staged.path}")
+        self._take_over_staged(made_here=True)
+        staged.remove()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows, replacing stored ones with the same key."""
@@ -95,12 +114,23 @@ class MergeTable:
         stored = _as_stored(rows, self.columns, self.partition)
         # The hint also splits large partitions, but needs adaptive execution, which a stream with state turns off.
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        _save(stored.hint("rebalance", "part") if adaptive else stored.repartition("part"), path, "static")
+        gathered = stored.hint("rebalance", "part") if adaptive else stored.repartition("part")
+        gathered.write.partitionBy("part").parquet(path)
 
-    def _take_over_staged(self) -> None:
-        if self._state() == _STAGED:
-            _save(_scan(self.spark, f"{self.path}.staging", self.columns), self.path, "dynamic")
-            self._set_state(_WHOLE)
+    def _take_over_staged(self, made_here: bool = False) -> None:
+        """Vacate all places before any is filled, so that a second attempt never takes new files for old ones."""
+        state, _, staged = self._state().partition(" ")
+        if state not in (_STAGED, _VACATED):
+            return
+        waiting = _partitions_in(self.spark, staged)
+        if state == _STAGED:
+            for name in waiting:
+                self._places.vacate(name)
+            self._set_state(f"{_VACATED} {staged}")
+        for name in waiting:
+            self._places.fill(name, join(staged, name), made_here)
+        self._set_state(_WHOLE)
+        self.spark.catalog.refreshByPath(self.path)
 
     def _state(self) -> str:
         return read_marker(self.spark, f"{self.path}.state")
@@ -188,9 +218,15 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch, without a shuffle, and return a scan of them."""
-        stored = _as_stored(rows, self.columns, by_month(self.day)).withColumn("batch", F.lit(batch_id))
-        _save(stored, self.path, "dynamic", ("part", "batch"))
-        return self._read_folders(f"part=*/batch={batch_id}").drop("batch")
+        spark, batch = self.spark, f"batch={batch_id}"
+        with NewFolder.beside(spark, self.path) as staged:
+            _as_stored(rows, self.columns, by_month(self.day)).write.partitionBy("part").parquet(staged.path)
+        for earlier_attempt in matching(spark, join(self.path, "part=*", batch)):
+            set_aside(spark, self.path, *earlier_attempt.split("/")[-2:])
+        for month in _partitions_in(spark, staged.path):
+            move(spark, join(staged.path, month), join(self.path, month, batch))
+        staged.remove()
+        return self._read_folders(f"part=*/{batch}").drop("batch")
 
     def before(self, batch_id: int, on_days_of: DataFrame) -> DataFrame:
         """The rows of earlier batches on the days that occur in another frame. Only their months are listed."""

@@ -70,6 +70,12 @@ class NewFolder:
         self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
         self._file_system, self._location = _locate(spark, self.path)
 
+    @classmethod
+    def beside(cls, spark: SparkSession, path: str) -> "NewFolder":
+        """A hidden folder next to a path, from which a rename can bring files there."""
+        parent, _, name = qualified(spark, path).rpartition("/")
+        return cls(spark, parent, f"_writing-{name}")
+
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         self._file_system.delete(self._location, True)
@@ -89,6 +95,44 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} could not be renamed to {target}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder of files. Object stores do that file by file, so a move that stopped halfway is taken up."""
+    if not exists(spark, target):
+        _rename(spark, source, target)
+        return
+    for name in set(names_in(spark, source)) - set(names_in(spark, target)):
+        _rename(spark, join(source, name), join(target, name))
+
+
+def set_aside(spark: SparkSession, path: str, *inner: str) -> None:
+    """Keep a result, or just an `inner` folder of it, in `_previous` beside the result. That frees its place."""
+    parent, _, name = qualified(spark, path).rpartition("/")
+    _rename(spark, join(path, *inner), join(parent, "_previous", f"{name}-{time.time_ns()}", *inner))
+
+
+class Subfolders:
+    """The places in a table's folder that one run fills again and again, as a stream does."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._made_here: set[str] = set()
+
+    def fill(self, name: str, source: str, made_here: bool) -> None:
+        """Move a folder into a vacated place. `made_here` says that this run wrote it."""
+        move(self._spark, source, join(self._path, name))
+        if made_here:
+            self._made_here.add(name)
+
+    def vacate(self, name: str) -> None:
+        """Free a place. What this run wrote there is removed, and anything else is set aside."""
+        file_system, location = _locate(self._spark, join(self._path, name))
+        if name in self._made_here:
+            file_system.delete(location, True)
+            self._made_here.remove(name)
+        elif file_system.exists(location):
+            set_aside(self._spark, self._path, name)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Where to write what belongs at `path`, such that a failed write leaves an earlier result there alone.
@@ -99,10 +143,9 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     if not exists(spark, path):
         yield path
         return
-    parent, _, name = qualified(spark, path).rpartition("/")
-    with NewFolder(spark, parent, f"_writing-{name}") as fresh:
+    with NewFolder.beside(spark, path) as fresh:
         yield fresh.path
-    _rename(spark, path, join(parent, "_previous", f"{name}-{time.time_ns()}"))
+    set_aside(spark, path)
     _rename(spark, fresh.path, path)
     spark.catalog.refreshByPath(path)
 

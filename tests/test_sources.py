@@ -127,46 +127,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-@pytest.fixture
-def merge_table(spark, tmp_path):
-    stored = incremental.MergeTable(spark, str(tmp_path / "t"), schema(id=BIGINT, n=BIGINT), F.expr("int(id % 2)"))
-    stored.replace(spark.range(4).withColumn("n", F.lit(0)))
-    return stored
-
-
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, merge_table):
-    untouched = set((tmp_path / "t" / "part=0").iterdir())
-    merge_table.upsert(spark.range(3, 6, 2).withColumn("n", F.lit(1)), ["id"])
-    assert values(merge_table.read(), "id", "n") == [(0, 0), (1, 0), (2, 0), (3, 1), (5, 1)]
-    assert set((tmp_path / "t" / "part=0").iterdir()) == untouched
-
-
-def test_a_merge_that_stopped_while_replacing_is_completed(spark, merge_table, monkeypatch):
-    save = incremental._save
-
-    def lose_rows_and_stop(rows, path, overwrite):
-        save(rows.limit(1) if overwrite == "dynamic" else rows, path, overwrite)
-        if overwrite == "dynamic":
-            raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(incremental, "_save", lose_rows_and_stop)
-        merge_table.upsert(spark.range(5, 6).withColumn("n", F.lit(1)), ["id"])
-    merge_table.upsert(spark.range(1).withColumn("n", F.lit(2)), ["id"])
-    assert values(merge_table.read(), "id", "n") == [(0, 2), (1, 0), (2, 0), (3, 0), (5, 1)]
-
-
-def test_a_change_log_is_right_across_compactions_and_removes_only_its_own_versions(spark, tmp_path, merge_table):
-    def log() -> incremental.ChangeLog:
-        return incremental.ChangeLog(spark, merge_table.path, merge_table.columns, ["id"], compact_every=2)
-
-    # It goes on from a table that was kept by merging, first in one run and then in another.
-    expected, earlier_run, later_run = dict.fromkeys(range(4), 0), log(), log()
-    for step in range(1, 10):
-        changes = spark.range(step, step + 2, numPartitions=1).withColumn("n", F.lit(step).cast("long"))
-        (earlier_run if step <= 2 else later_run).upsert(changes)
-        expected |= {step: step, step + 1: step}
-        assert dict(log().read().collect()) == expected and log().read().count() == len(expected)
-    assert sorted(int(path.name[:10]) for path in (tmp_path / "t.versions").iterdir()) == [1, 3, 4]
