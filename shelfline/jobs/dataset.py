@@ -16,6 +16,7 @@ from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.operators import backtest, kpis, quality
 from shelfline.operators.frames import stack
 from shelfline.operators.tallies import Tallies
+from shelfline.sources.files import write_csv
 from shelfline.sources.schemas import MASTER_TABLES
 from shelfline.sources.storage import join, qualified, read_marker, write_marker
 from shelfline.sources.tables import Tables
@@ -31,15 +32,16 @@ def _replenish(workspace: Workspace, period: Period) -> Outputs:
     built = workspace.outputs
     policy = backtest.current_policy(workspace.inputs.positions, built.products, built.suppliers)
     plan = built.sales
-    # Numbering the orders already runs the replay, so each table is put together in its own thread.
+    stored = workspace.store(inventory_snapshots=backtest.backtest_stock(policy, plan, period))
+    stock = stored["inventory_snapshots"]
     published = run_together(
         workspace.spark,
         {
-            "stock": lambda: workspace.publish(inventory_snapshots=backtest.backtest_stock(policy, plan, period)),
-            "orders": lambda: workspace.publish(purchase_orders=backtest.backtest_orders(policy, plan, period)),
+            "copy": lambda: write_csv(stock, workspace.table_path("inventory_snapshots", "csv")),
+            "orders": lambda: workspace.publish(purchase_orders=backtest.orders_in_stock(policy, plan, stock, period)),
         },
     )
-    return published["stock"] | published["orders"]
+    return stored | published["orders"]
 
 
 STAGES: dict[str, Callable[[Workspace, Period], Outputs]] = {

@@ -41,6 +41,8 @@ from shelfline.sources.storage import materialized
 # The days of base demand assumed to be in stock where the opening count is unknown.
 OPENING_COVER_DAYS = 10
 
+_ORDER_TERMS = ["supplier_id", "order_units", "lead_time_days", "unit_cost", "weight_kg", *PRICE_TERMS]
+
 
 @dataclass(frozen=True)
 class Variant:
@@ -137,32 +139,56 @@ def backtest_stock(
     )
 
 
+def _priced(positions: DataFrame) -> DataFrame:
+    """All orders of a position are alike, so it is priced before they are listed."""
+    return positions.withColumns(landed_cost(F.col("order_units")))
+
+
+def _replayed_lines(policy: DataFrame, sales: DataFrame, period: Period, delays: DataFrame | None = None) -> DataFrame:
+    replayed = _replay(policy, sales, period, delays, replay.ORDERS, _ORDER_TERMS)
+    return _priced(replayed).select("*", F.inline("orders")).drop("orders")
+
+
+def _as_purchase_orders(lines: DataFrame, period: Period) -> DataFrame:
+    """Date and number priced lines that have an order_day and a due_day."""
+    lead_time = (F.col("due_day") - F.col("order_day")).cast("int")
+    columns = SCHEMAS["purchase_orders"].names
+    dated = lines.withColumns(
+        {
+            "order_date": period.day_at("order_day"),
+            "units_ordered": F.col("order_units"),
+            "lead_time_expected": F.col("lead_time_days"),
+            "lead_time_actual": lead_time,
+            "arrival_date": period.day_at("due_day"),
+            "on_time": lead_time <= F.greatest("lead_time_days", F.lit(1)),
+        }
+    ).select([name for name in columns if name != "order_id"])
+    # Numbering reads its input twice, first to sample it. The shuffle keeps the lines from being made twice too.
+    return number_orders(dated.repartition(*POSITION)).select(columns)
+
+
 def backtest_orders(
     policy: DataFrame, sales: DataFrame, period: Period = HISTORY, delays: DataFrame | None = None
 ) -> DataFrame:
     """The numbered and priced purchase orders of a `current_policy`, including those due after the period."""
-    terms = ["supplier_id", "order_units", "lead_time_days", "unit_cost", "weight_kg", *PRICE_TERMS]
-    lead_time = (F.col("due_day") - F.col("order_day")).cast("int")
-    columns = SCHEMAS["purchase_orders"].names
+    return _as_purchase_orders(_replayed_lines(policy, sales, period, delays), period)
+
+
+def orders_in_stock(policy: DataFrame, sales: DataFrame, stock: DataFrame, period: Period = HISTORY) -> DataFrame:
+    """The `backtest_orders` of a `current_policy` without delays or halts, read off its stored `backtest_stock`.
+
+    An order for no units leaves no trace there, so positions with that order size, if any, are replayed on the sales.
+    """
+    order_day = period.offset_of("snapshot_date").alias("order_day")
     lines = (
-        _replay(policy, sales, period, delays, replay.ORDERS, terms)
-        # All orders of a position are alike, so it is priced before they are listed.
-        .withColumns(landed_cost(F.col("order_units")))
-        .select("*", F.inline("orders"))
-        .withColumns(
-            {
-                "order_date": period.day_at("order_day"),
-                "units_ordered": F.col("order_units"),
-                "lead_time_expected": F.col("lead_time_days"),
-                "lead_time_actual": lead_time,
-                "arrival_date": period.day_at("due_day"),
-                "on_time": lead_time <= F.greatest("lead_time_days", F.lit(1)),
-            }
-        )
-        .select([name for name in columns if name != "order_id"])
+        _priced(policy.select(*POSITION, *_ORDER_TERMS))
+        .join(stock.where(F.col("units_ordered") != 0).select(*POSITION, order_day), POSITION)
+        .withColumn("due_day", F.col("order_day").cast("long") + F.greatest("lead_time_days", F.lit(1)))
     )
-    # Numbering reads its input twice, first to sample it. The shuffle keeps the replay from running twice too.
-    return number_orders(lines.repartition(*POSITION)).select(columns)
+    traceless = policy.where(F.col("order_units") == 0)
+    if not traceless.isEmpty():
+        lines = lines.unionByName(_replayed_lines(traceless, sales.join(traceless, POSITION, "left_semi"), period))
+    return _as_purchase_orders(lines, period)
 
 
 def backtest_totals(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfline import Period, Tables
 from shelfline.operators import backtest, ledger, replay
+from shelfline.sources.storage import materialized
 from tests.builders import day, values
 
 POLICY_COLUMNS = (
@@ -76,6 +77,17 @@ def test_a_delayed_order_is_not_on_time(spark, table):
     assert order == ("PO-00001", 17, day(17), False)
 
 
+def test_the_orders_read_off_the_stock_are_those_of_a_second_replay(spark, odd_dir):
+    tables, period = Tables(spark, odd_dir), Period(day(0), day(199))
+    size = F.when(F.xxhash64("product_id", "warehouse_id") % 3 == 0, 0).otherwise(F.col("order_units"))
+    policy = backtest.current_policy(tables.positions, tables.products, tables.suppliers)
+    policy = policy.withColumn("order_units", size)
+    stock = materialized(backtest.backtest_stock(policy, tables.sales, period))
+    replayed = backtest.backtest_orders(policy, tables.sales, period).collect()
+    assert {order.units_ordered == 0 for order in replayed} == {True, False}
+    assert Counter(backtest.orders_in_stock(policy, tables.sales, stock, period).collect()) == Counter(replayed)
+
+
 def test_ledgers_of_the_backtest_orders_give_the_backtest_stock(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     policy = backtest.current_policy(tables.positions, tables.products, tables.suppliers)
