@@ -1,6 +1,7 @@
 """What calendar events do to sales and stock.
 
 An event covers start_date to start_date + duration_days, both included. Events may overlap.
+A `daily` series is read twice, first for its range of dates, so it should be a stored table.
 """
 
 from pyspark.sql import Column, DataFrame, Window

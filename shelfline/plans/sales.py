@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.defaults import DISRUPTED_CATEGORY, DISRUPTION
 from shelfline.operators import events, sales, trends
 from shelfline.sources.database import run_sql
+from shelfline.sources.storage import materialized
 from shelfline.sources.tables import Tables
 
 DAILY_REVENUE_SQL = """
@@ -85,7 +86,7 @@ UNION ALL (SELECT 'lowest', * FROM months ORDER BY revenue, sale_month LIMIT 1)
 def event_tagged_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue beside the events running that day."""
     tables = Tables(spark, data_dir)
-    return events.event_tagged_revenue(trends.daily_revenue(tables.sales), tables.events)
+    return events.event_tagged_revenue(materialized(trends.daily_revenue(tables.sales)), tables.events)
 
 
 EVENT_TAGGED_REVENUE_SQL = f"""
@@ -97,7 +98,7 @@ FROM ({DAILY_REVENUE_SQL}) LEFT JOIN external_events ON sale_date BETWEEN start_
 def event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How mean daily revenue during each event compares with the two weeks before it."""
     tables = Tables(spark, data_dir)
-    return events.event_impact(trends.daily_revenue(tables.sales), tables.events)
+    return events.event_impact(materialized(trends.daily_revenue(tables.sales)), tables.events)
 
 
 EVENT_IMPACT_SQL = f"""

@@ -91,6 +91,12 @@ def test_both_cases_are_worked_out_in_one_pass(spark, sample_dir, configure, nam
     assert (plan.count("daily_sales.parquet"), plan.count(f"{step} ")) == (1, 1)
 
 
+@pytest.mark.parametrize("name", ["event_impact", "event_tagged_revenue"])
+def test_events_are_matched_to_the_stored_daily_series_and_not_to_the_sales(spark, sample_dir, configure, name):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    assert "daily_sales.parquet" not in physical_plan(QUERIES[name](spark, sample_dir))
+
+
 def test_the_exploration_ranks_products_from_shared_sums(spark, odd_dir, tmp_path, configure, monkeypatch):
     def recording(write, frame, *path):
         plans.append(physical_plan(frame))
