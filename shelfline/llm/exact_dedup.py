@@ -3,6 +3,7 @@
 Each partition counts the fingerprints of its texts in one filter per shard, a shard being a range of fingerprints.
 The filters of a shard are shuffled to one task and merged. A text whose fingerprint was counted once is unique and
 needs no more work. The others are grouped by their bytes, so a collision of fingerprints never makes a duplicate.
+A sieve of bounded size picks them out, so no text is shuffled twice, and a unique one only if it slips through.
 
 However many copies a text has, it takes one entry in a filter, and a task folds them before they are grouped. The
 other side of every join is a stored table, so Spark broadcasts it while it is small and otherwise splits hot keys.
@@ -21,15 +22,20 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.columns import all_columns, or_empty, row_digest, unused_name
 from shelfline.llm.quotient_filter import QuotientFilter
+from shelfline.llm.sieve import WORDS, Sieve
 from shelfline.sources.storage import materialized
 
 
 @dataclass(frozen=True)
 class Fingerprinting:
-    """Fingerprints have `bits` bits, and a task holds about `rows_at_once` of them. Neither changes the result."""
+    """Fingerprints have `bits` bits, and a task holds about `rows_at_once` of them.
+
+    The repeated ones are broadcast in at most `sieve_words` words of 64 bits. None of the three changes the result.
+    """
 
     bits: int = 63
     rows_at_once: int = 1_000_000
+    sieve_words: int = WORDS
 
     def __post_init__(self) -> None:
         if not 1 <= self.bits <= 63:
@@ -100,18 +106,23 @@ def repeated_fingerprints(
 
 
 def duplicate_groups(
-    documents: DataFrame, fingerprinting: Fingerprinting = Fingerprinting(), doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    repeated: DataFrame,
+    fingerprinting: Fingerprinting = Fingerprinting(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """A stored table of the texts with a repeated `fingerprint`: their bytes as `content`, `keep_id` and `group_size`.
+    """A stored table of the texts that several rows have: the bytes as `content`, `keep_id` and `group_size`.
 
-    A text whose fingerprint only collides with that of another is listed with a size of 1.
+    `repeated` are the documents' `repeated_fingerprints`. Each text also has its `fingerprint`.
     """
-    repeated = repeated_fingerprints(documents, fingerprinting, text)
+    texts = documents.select(F.col(doc_id).alias("doc_id"), _bytes_of(text).alias("content"))
     return materialized(
-        documents.select(F.col(doc_id).alias("doc_id"), _bytes_of(text).alias("content"))
-        .join(repeated, fingerprinting.of("content") == F.col("fingerprint"), "left_semi")
+        Sieve(repeated, F.col("fingerprint"), fingerprinting.sieve_words)
+        .passing(texts, fingerprinting.of("content"))
         .groupBy("content")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .where(F.col("group_size") > 1)
         .withColumn("fingerprint", fingerprinting.of("content"))
     )
 
@@ -125,11 +136,12 @@ def mark_duplicates(
     any length are compared whole. A null id is less than any other. A row is kept if its id is `keep_id`, so repeats
     of that row all count in the size and are all marked. `drop_duplicates` leaves just one of them.
     """
-    groups = duplicate_groups(documents, fingerprinting, doc_id, text)
-    collisions = groups.groupBy("fingerprint").count().where(F.col("count") > 1)
+    repeated = repeated_fingerprints(documents, fingerprinting, text)
+    groups = duplicate_groups(documents, repeated, fingerprinting, doc_id, text)
+    counted = materialized(groups.drop("content").join(repeated, "fingerprint"))
     # A fingerprint that proved to have one text stands for it. Only the few others must be joined by their bytes.
-    contested = materialized(groups.join(collisions, "fingerprint", "left_semi"))
-    settled = materialized(groups.drop("content").join(collisions, "fingerprint", "left_anti"))
+    has_one_text = F.col("group_size") == F.col("rows")
+    settled, collided = counted.where(has_one_text), counted.where(~has_one_text)
 
     names = [unused_name(documents, name) for name in ("_fingerprint", "_key", "_contested", "_settled")]
     fingerprint, key, by_bytes, by_fingerprint = names
@@ -137,9 +149,10 @@ def mark_duplicates(
     alone = F.struct(F.col(doc_id).alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     group = F.coalesce(by_bytes, by_fingerprint, alone)
     # A join with nothing could still shuffle all texts, and would not split the hot ones.
-    if contested.isEmpty():
+    if collided.isEmpty():
         rows = documents.withColumn(by_bytes, F.lit(None))
     else:
+        contested = materialized(groups.join(collided, "fingerprint", "left_semi"))
         by_content = contested.select("content", verdict).toDF(key, by_bytes)
         rows = documents.join(by_content, _bytes_of(text) == F.col(key), "left")
     return (
@@ -155,12 +168,11 @@ def drop_duplicates(
     documents: DataFrame, fingerprinting: Fingerprinting = Fingerprinting(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One unchanged row for each text: that with the largest id, and among such rows always the same."""
-    key = unused_name(documents, "_key")
-    repeated = repeated_fingerprints(documents, fingerprinting, text).select(F.col("fingerprint").alias(key))
-    is_repeated = fingerprinting.of(_bytes_of(text)) == F.col(key)
+    repeated, fingerprint = repeated_fingerprints(documents, fingerprinting, text), fingerprinting.of(_bytes_of(text))
+    sieve = Sieve(repeated, F.col("fingerprint"), fingerprinting.sieve_words)
     survivors = (
-        documents.join(repeated, is_repeated, "left_semi")
+        sieve.passing(documents, fingerprint)
         .groupBy(_bytes_of(text))
         .agg(F.max_by(F.struct(*all_columns(documents)), F.struct(doc_id, row_digest(documents))).alias("row"))
     )
-    return documents.join(repeated, is_repeated, "left_anti").union(survivors.select("row.*"))
+    return sieve.held_back(documents, fingerprint).union(survivors.select("row.*"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfline.llm import queries
 from shelfline.llm.exact_dedup import Fingerprinting, drop_duplicates, mark_duplicates, repeated_fingerprints
 from shelfline.llm.quotient_filter import QuotientFilter
+from shelfline.llm.sieve import WORDS
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import EAGER_SKEW_SPLITS, bag, frame_of, most_rows_in_a_task, prose, with_extras
 
@@ -59,10 +60,14 @@ def test_merged_filters_count_as_a_grouping_does_and_route_no_unique_text(spark)
     assert bag(repeated_fingerprints(documents, small).collect()) == bag(counted.collect())
 
 
-@pytest.mark.parametrize("bits", [63, 7, 1], ids=["no collisions", "some collisions", "nothing but collisions"])
-def test_odd_rows_equal_brute_force_whatever_the_fingerprints(spark, as_on_a_cluster, bits):
+@pytest.mark.parametrize(
+    ("bits", "sieve_words"),
+    [(63, WORDS), (63, 1), (7, WORDS), (1, WORDS)],
+    ids=["no collisions", "a full sieve", "some collisions", "nothing but collisions"],
+)
+def test_odd_rows_equal_brute_force_whatever_the_fingerprints(spark, as_on_a_cluster, bits, sieve_words):
     documents = with_extras(frame_of(spark, ROWS), "fingerprint", "_fingerprint", "_key", "content", "row", "Kept")
-    groups, fingerprinting = groups_of(ROWS), Fingerprinting(bits, rows_at_once=50)
+    groups, fingerprinting = groups_of(ROWS), Fingerprinting(bits, rows_at_once=50, sieve_words=sieve_words)
     marked = mark_duplicates(documents, fingerprinting).select("doc_id", "keep_id", "group_size", "kept", "_key")
     verdicts = [(doc_id, *groups[text or ""]) for doc_id, text in ROWS]
     assert bag(marked.collect()) == bag((*verdict, verdict[0] == verdict[1], "_key") for verdict in verdicts)
