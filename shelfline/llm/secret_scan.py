@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.llm.columns import all_columns, or_empty, unused_name
+from shelfline.llm.sieve import WORDS, Sieve
 from shelfline.operators.frames import salted_join
 from shelfline.sources.storage import materialized
 
@@ -144,6 +145,7 @@ def scan_secrets(
     detectors: Sequence[Detector] = DETECTORS,
     text: str = "text",
     output: str = "findings",
+    sieve_words: int = WORDS,
 ) -> DataFrame:
     """Add the list `findings`, ordered by `start` and then by `detector`, the position in `detectors`.
 
@@ -153,7 +155,7 @@ def scan_secrets(
 
     Every row stays, whatever its id. A null or empty text has no findings, and repeats do not widen a value's spread.
     The texts that hold candidates are stored in the shared folder, which must be guarded like the corpus itself.
-    An empty table gives an empty one.
+    A sieve of them, of at most `sieve_words`, spares the others a second search. An empty table gives an empty one.
     """
     suspicious = reduce(or_, [detector.occurs_in(or_empty(text)) for detector in detectors])
     row = unused_name(documents, "_row")
@@ -163,7 +165,9 @@ def scan_secrets(
     findings = _findings(holdings.toDF("row", "text", "owner", "repository"), detectors, ownership).toDF(row, output)
     nothing = F.array().cast(findings.schema[output].dataType)
     found = suspects.drop(output).join(findings, row, "left").withColumn(output, F.coalesce(output, nothing))
-    return documents.where(~suspicious).withColumn(output, nothing).unionByName(found.drop(row))
+    digest = F.xxhash64(or_empty(text))
+    clean = Sieve(suspects, digest, sieve_words).filter(documents, digest, lambda passes: ~passes | ~suspicious)
+    return clean.withColumn(output, nothing).unionByName(found.drop(row))
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

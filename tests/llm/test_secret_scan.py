@@ -87,6 +87,13 @@ def test_redaction_masks_all_but_examples_and_changes_nothing_else(documents, as
     ]
 
 
+def test_clean_texts_that_pass_a_full_sieve_stay_exactly_once(spark):
+    rows = [(number, made_up(number) if number % 2 else prose(number, 5)) for number in range(600)] + [(600, None)]
+    scanned = secret_scan.scan_secrets(frame_of(spark, rows), sieve_words=1).collect()
+    kinds = sorted((row.doc_id, [one.kind for one in row.findings]) for row in scanned)
+    assert kinds == [(number, ["hex", "encoded"] if number % 2 else []) for number, _ in rows]
+
+
 def test_owners_and_repositories_of_the_sample_equal_brute_force(spark, data_root):
     rows = stored_rows(data_root / "sf0.01")
     rows += [(-number, f"key {made_up(number % 7 % 4)}", None, f"owner{number % 5}") for number in range(1, 40)] * 2
