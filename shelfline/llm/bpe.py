@@ -115,6 +115,25 @@ class _Encoder:
         return ids
 
 
+class _Decoder:
+    """Spells out batches of id lists."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.unknown = max(by_rank) + 1
+        self.tokens = pa.array([by_rank.get(rank, b"") for rank in range(self.unknown + 1)], pa.large_binary())
+        self.known = np.array([rank in by_rank for rank in range(self.unknown + 1)])
+
+    def __call__(self, lists: pa.Array) -> list[pa.Array]:
+        ranks = lists.flatten().fill_null(self.unknown).to_numpy()
+        ranks = np.where((ranks < 0) | (ranks > self.unknown), self.unknown, ranks)
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+        valid = np.array(lists.is_valid())
+        valid[np.searchsorted(ends, np.flatnonzero(~self.known[ranks]), side="right")] = False
+        data, bounds = joined_bytes(self.tokens.take(ranks))
+        return [pc.if_else(valid, cut_bytes(data, bounds[np.append(0, ends)]), None)]
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add `token_ids`, the ids of the whole text, without a shuffle. No string is treated as a special token.
 
@@ -127,18 +146,15 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
     """Add `decoded`, the bytes that the ids stand for. It is null if the list is null or holds a null or unknown id."""
-    by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_rank) + 1
-    tokens = pa.array([by_rank.get(rank, b"") for rank in range(unknown + 1)], pa.large_binary())
-    known = np.array([rank in by_rank for rank in range(unknown + 1)])
-
-    def spell(lists: pa.Array) -> list[pa.Array]:
-        ranks = lists.flatten().fill_null(unknown).to_numpy()
-        ranks = np.where((ranks < 0) | (ranks > unknown), unknown, ranks)
-        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-        valid = np.array(lists.is_valid())
-        valid[np.searchsorted(ends, np.flatnonzero(~known[ranks]), side="right")] = False
-        data, bounds = joined_bytes(tokens.take(ranks))
-        return [pc.if_else(valid, cut_bytes(data, bounds[np.append(0, ends)]), None)]
+    return with_batch_columns(encoded, "decoded binary", _Decoder(vocabulary.ranks), F.col(ids))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add the `token_ids` of `encode` and their `decoded` bytes in one step, for which a task needs only one worker."""
+    encoder, decoder = _Encoder(vocabulary.ranks, splitter(vocabulary.pattern)), _Decoder(vocabulary.ranks)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        [ids] = encoder(texts)
+        return [ids, *decoder(ids)]
 
-    return with_batch_columns(encoded, "decoded binary", spell, F.col(ids))
+    return with_batch_columns(documents, "token_ids array<int>, decoded binary", there_and_back, utf8(text))

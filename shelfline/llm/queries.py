@@ -44,8 +44,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again: its token count, and digests of the ids and the decoded bytes."""
-    vocabulary = bpe.Vocabulary.load(spark)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), bpe.Vocabulary.load(spark)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
