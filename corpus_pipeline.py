@@ -58,7 +58,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     vocabulary, aside = bpe.Vocabulary.load(spark), unused_name(docs, "_decoded")
     ordered = mixing.with_mix_order(docs).withColumnRenamed("decoded", aside)
-    decoded = bpe.decode(bpe.encode(ordered, vocabulary), vocabulary)
+    decoded = bpe.round_trip(ordered, vocabulary)
     intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     counted = decoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": intact})
     return counted.drop("text", "decoded").withColumnRenamed(aside, "decoded")
