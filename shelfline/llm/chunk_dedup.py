@@ -2,10 +2,16 @@
 
 A gear hash rolls over each text, and a chunk ends wherever the hash is the lowest of `window` neighbouring
 positions. Cuts thus depend only on nearby bytes: an insertion changes the chunks around it and no others, and a
-passage is cut the same way wherever it stands. Chunks are then compared across the corpus by their digests.
+passage is cut the same way wherever it stands.
 
-The chunks at a passage's ends reach outside of it, and a passage of short words may have no others. So wherever the
-chunks leave a repeat possible, the phrases of `min_words` words are compared too, which finds it to its last word.
+Short chunks repeat by chance, so their digests are compared across the corpus in *chains*: each chunk with as few of
+the next as make `min_span` bytes. A chain that matches is one passage from one place.
+
+The chunks at a passage's ends reach outside of it. So wherever the chains leave a repeat possible, the *phrases* of
+`min_words` words are compared too, which finds it to its last word. A phrase of words so short that no chain is sure to
+lie in it is *bare*, and is always compared. A text's chains, followed by its bare phrases, are its numbered *pieces*.
+
+Each text is chunked once. After that only the texts with a repeated piece, which a sieve picks out, are shuffled.
 """
 
 from collections.abc import Iterable
@@ -20,16 +26,22 @@ from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from shelfline.llm.batches import cut_bytes, with_batch_columns
 from shelfline.llm.columns import or_empty, unused_name, utf8
+from shelfline.llm.occurrences import shared_occurrences
+from shelfline.llm.sieve import Sieve
 from shelfline.sources.storage import materialized
 
 # The gear hash is h = (h << 2) + gear[byte] in 32 bits, so it depends on the last 16 bytes.
 _GEAR = np.array([xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 _SHIFT, _HASHED_BYTES = 2, 16
+# A chain's digest is a polynomial of its chunks' digests. The base is odd, so that it has an inverse in 64 bits.
+_BASE = xxh3_64_intdigest(b"chain") | 1
+_BASE_AND_INVERSE = np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
 _LAST_ID = 2**63 - 1
+_CHUNKED = "lengths array<int>, digests array<long>, within array<struct<piece: int, later: boolean>>"
 _SUSPECTS = """runs array<struct<start: int, end: int, later: boolean>>, phrases array<long>,
     unsettled array<struct<digest: long, start: int, end: int>>"""
-_RESULT = """clean_text string, removed_spans array<struct<start: long, end: long>>, removed_chars long,
-    repeated_chars long"""
+_SPANS = "array<struct<start: long, end: long>>"
+_RESULT = f"clean_text string, removed_spans {_SPANS}, removed_chars long, repeated_chars long"
 
 
 @dataclass(frozen=True)
@@ -94,8 +106,74 @@ def chunk_digests(text: bytes, bounds: np.ndarray) -> np.ndarray:
     return digests.view(np.int64)
 
 
-def _distinct_digests(window: int, texts: pa.Array) -> list[list]:
-    return [[np.unique(chunk_digests(text, chunk_bounds(text, window))) for text in texts.to_pylist()]]
+def chains(bounds: np.ndarray, min_span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each chain's first chunk and the one after its last. If none reaches the text's end, a longer one is added."""
+    stops = bounds.searchsorted(bounds + min_span)
+    stops = stops[stops < len(bounds)]
+    firsts = np.arange(len(stops))
+    if len(stops) and stops[-1] < len(bounds) - 1:
+        return np.append(firsts, firsts[-1]), np.append(stops, len(bounds) - 1)
+    return firsts, stops
+
+
+def chain_digests(digests: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A digest for each chain that depends on the digests of its chunks and their order, but not on its position."""
+    powers, inverses = _BASE_AND_INVERSE.repeat(len(digests), axis=1).cumprod(axis=1)
+    sums = np.zeros(len(digests) + 1, np.uint64)
+    np.cumsum(digests.view(np.uint64) * powers, out=sums[1:])
+    return ((sums[stops] - sums[firsts]) * inverses[firsts]).view(np.int64)
+
+
+def _phrase_bounds(text: bytes, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each sequence of so many words starts and ends."""
+    data = np.frombuffer(b" " + text + b" ", np.uint8)
+    is_space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    ends = edges[2 * words - 1 :: 2]
+    return edges[: 2 * len(ends) : 2], ends
+
+
+def _phrase_digests(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    phrases = map(text.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxh3_64_intdigest, phrases), np.uint64, len(starts)).view(np.int64)
+
+
+def _core_chains(
+    window: int, bounds: np.ndarray, stops: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The range of the chains in each phrase's core, the part that is cut alike in any surroundings."""
+    first, last = starts + window + _HASHED_BYTES, ends - window - 2
+    # A run of one byte at a phrase's very edge is left out, since the surroundings can move its cut.
+    lows = np.maximum(bounds.searchsorted(first, "right") - 1, bounds.searchsorted(starts + _HASHED_BYTES, "right"))
+    reach = np.minimum(bounds.searchsorted(last, "right"), bounds.searchsorted(ends - 1) - 1)
+    highs = np.where(first <= last, stops.searchsorted(reach, "right"), 0)
+    return np.minimum(lows, highs), highs
+
+
+def _repeats_within(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which digests occur more than once, and which have occurred before."""
+    order = digests.argsort(kind="stable")
+    follows = np.flatnonzero(digests[order[1:]] == digests[order[:-1]])
+    repeated, later = np.zeros((2, len(digests)), bool)
+    repeated[order[follows]] = later[order[follows + 1]] = True
+    return repeated | later, later
+
+
+def _chunk(chunking: Chunking, text: bytes) -> tuple:
+    """The lengths of a text's chunks, the digests of its pieces, and the pieces that it repeats itself."""
+    bounds = chunk_bounds(text, chunking.window)
+    firsts, stops = chains(bounds, chunking.min_span)
+    starts, ends = _phrase_bounds(text, chunking.min_words)
+    bare = np.equal(*_core_chains(chunking.window, bounds, stops, starts, ends))
+    of_chains = chain_digests(chunk_digests(text, bounds), firsts, stops)
+    digests = np.concatenate([of_chains, _phrase_digests(text, starts[bare], ends[bare])])
+    repeated, later = _repeats_within(digests)
+    within = list(zip(np.flatnonzero(repeated).tolist(), later[repeated].tolist()))
+    return np.diff(bounds).astype(np.int32), digests, within
+
+
+def _chunk_batch(chunking: Chunking, texts: pa.Array) -> list[tuple]:
+    return list(zip(*(_chunk(chunking, text) for text in texts.to_pylist())))
 
 
 def _nearest_edge(text: bytes, at: int, inward: int, reach: int) -> int:
@@ -108,15 +186,12 @@ def _nearest_edge(text: bytes, at: int, inward: int, reach: int) -> int:
     return at
 
 
-def _long_runs(text: bytes, bounds: np.ndarray, marked: np.ndarray, min_span: int) -> list[tuple[int, int]]:
-    """The runs of marked chunks that reach `min_span` bytes, as spans of bytes that split no word."""
-    edges = bounds[np.flatnonzero(np.diff(marked, prepend=False, append=False))].reshape(-1, 2)
-    spans = []
-    for start, end in edges[edges[:, 1] - edges[:, 0] >= min_span].tolist():
-        start, end = _nearest_edge(text, start, 1, min_span // 4), _nearest_edge(text, end, -1, min_span // 4)
-        if start < end:
-            spans.append((start, end))
-    return spans
+def _runs(text: bytes, starts: np.ndarray, ends: np.ndarray, reach: int) -> list[tuple[int, int]]:
+    """What ordered chains cover together, as spans of bytes whose ends move in by up to `reach` to split no word."""
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    covered = zip(np.append(starts[:1], starts[gaps + 1]).tolist(), np.append(ends[gaps], ends[-1:]).tolist())
+    spans = ((_nearest_edge(text, start, 1, reach), _nearest_edge(text, end, -1, reach)) for start, end in covered)
+    return [(start, end) for start, end in spans if start < end]
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -130,29 +205,9 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _repeats_within(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which digests occur more than once, and which have occurred before."""
-    _, firsts, kinds, counts = np.unique(digests, return_index=True, return_inverse=True, return_counts=True)
-    return counts[kinds] > 1, firsts[kinds] < np.arange(len(digests))
-
-
-def _phrase_bounds(text: bytes, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each sequence of so many words starts and ends."""
-    data = np.frombuffer(b" " + text + b" ", np.uint8)
-    is_space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
-    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
-    ends = edges[2 * words - 1 :: 2]
-    return edges[: 2 * len(ends) : 2], ends
-
-
-def _may_repeat(
-    window: int, bounds: np.ndarray, marked: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> np.ndarray:
-    """Which phrases have only marked chunks in their core, the part that is cut alike in any surroundings."""
-    first, last = starts + window + _HASHED_BYTES, ends - window - 2
-    unmarked = np.flatnonzero(~marked)
-    ended_before = bounds[unmarked + 1].searchsorted(first, "right")
-    return (first > last) | (bounds[unmarked].searchsorted(last, "right") == ended_before)
+def _may_repeat(marked: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    """Which phrases have chains in their core, and all of them among the sorted numbers `marked`."""
+    return (lows < highs) & (marked.searchsorted(highs) - marked.searchsorted(lows) == highs - lows)
 
 
 def _outside(runs: list[tuple[int, int]], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -161,29 +216,27 @@ def _outside(runs: list[tuple[int, int]], starts: np.ndarray, ends: np.ndarray)
     return ends > run_ends[run_starts.searchsorted(starts, "right") - 1]
 
 
-def _suspects(chunking: Chunking, text: bytes, shared: np.ndarray, seen_before: np.ndarray) -> tuple:
-    """A text's repeated runs, the digests of its phrases that may be repeats, and those that the runs do not settle."""
-    bounds = chunk_bounds(text, chunking.window)
-    digests = chunk_digests(text, bounds)
-    marks = [own | np.isin(digests, others) for own, others in zip(_repeats_within(digests), (shared, seen_before))]
-    repeated = _long_runs(text, bounds, marks[0], chunking.min_span)
+def _suspects(chunking: Chunking, text: bytes, lengths: np.ndarray, shared: np.ndarray, seen: np.ndarray) -> tuple:
+    """A text's repeated runs, and of its phrases that may be repeats, those that the runs settle and the others."""
+    bounds = np.append(0, lengths.cumsum())
+    firsts, stops = chains(bounds, chunking.min_span)
     starts, ends = _phrase_bounds(text, chunking.min_words)
-    possible = _may_repeat(chunking.window, bounds, marks[0], starts, ends)
-    if not repeated and not possible.any():
-        return [], [], []
-    starts, ends = starts[possible], ends[possible]
-    pieces = map(text.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    phrases = np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(starts)).view(np.int64)
+    lows, highs = _core_chains(chunking.window, bounds, stops, starts, ends)
+    bare, possible = np.flatnonzero(lows == highs), np.flatnonzero(_may_repeat(shared, lows, highs))
+    digests = _phrase_digests(text, starts[possible], ends[possible])
     # Like a run, a phrase takes the white space after it along.
-    stops = np.minimum(ends + 1, len(text))
-    removed = _long_runs(text, bounds, marks[1], chunking.min_span)
-    runs, unsettled = [], np.zeros(len(phrases), bool)
-    for later, spans, marked, own in zip((False, True), (repeated, removed), marks, _repeats_within(phrases)):
-        own &= _outside(spans, starts, ends)
-        spans = _merged([*spans, *zip(starts[own].tolist(), stops[own].tolist())])
+    tails = np.minimum(ends + 1, len(text))
+    runs, unsettled = [], np.zeros(len(starts), bool)
+    for later, marked, own in zip((False, True), (shared, seen), _repeats_within(digests)):
+        of_chains, of_phrases = marked[marked < len(stops)], marked[marked >= len(stops)] - len(stops)
+        spans = _runs(text, bounds[firsts[of_chains]], bounds[stops[of_chains]], chunking.min_span // 4)
+        known = np.append(bare[of_phrases], possible[own])
+        known = known[_outside(spans, starts[known], ends[known])]
+        spans = _merged([*spans, *zip(starts[known].tolist(), tails[known].tolist())])
         runs += [(*span, later) for span in spans]
-        unsettled |= _may_repeat(chunking.window, bounds, marked, starts, ends) & _outside(spans, starts, ends)
-    return runs, np.unique(phrases), list(zip(*(values[unsettled].tolist() for values in (phrases, starts, stops))))
+        unsettled |= _may_repeat(marked, lows, highs) & _outside(spans, starts, ends)
+    in_doubt = zip(digests[unsettled[possible]].tolist(), starts[unsettled].tolist(), tails[unsettled].tolist())
+    return runs, np.unique(digests[~unsettled[possible]]), list(in_doubt)
 
 
 def _suspects_batch(chunking: Chunking, *columns: pa.Array) -> list[tuple]:
@@ -222,65 +275,56 @@ def _identity(doc_id: str, text: str) -> Column:
     return F.struct(place.alias("place"), F.xxhash64(or_empty(text)).alias("variant"))
 
 
-def _first_places(digests: DataFrame) -> DataFrame:
-    """The `first_place` of each `digest` that stands in more than one `place`."""
-    return (
-        digests.groupBy("digest")
-        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"))
-        .where(F.col("first_place") < F.col("last_place"))
-        .drop("last_place")
-    )
+def _texts(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return documents.select(_identity(doc_id, text).alias("document"), utf8(text).alias("data"))
 
 
-def shared_chunks(
+def chunk_documents(
     documents: DataFrame, chunking: Chunking = Chunking(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Each `document` with the digests that it has `shared` with other ids, and those `seen_before` at a smaller one.
+    """A stored table of each `document`: its chunks' `lengths`, its pieces' `digests`, and its repeats `within`."""
+    texts = _texts(documents, doc_id, text)
+    chunked = with_batch_columns(texts, _CHUNKED, partial(_chunk_batch, chunking), F.col("data"))
+    return materialized(chunked.drop("data"))
+
 
-    Repeats of a row are folded, so no list outgrows one text.
+def repeated_pieces(chunked: DataFrame) -> DataFrame:
+    """Each `document` that has pieces `shared` with other ids or within itself, and those of them `seen_before`.
+
+    Both are sorted numbers. Repeats of a row are folded, so no list outgrows one text.
     """
-    chunks = with_batch_columns(
-        documents.select(_identity(doc_id, text).alias("document"), utf8(text).alias("data")),
-        "digests array<long>",
-        partial(_distinct_digests, chunking.window),
-        F.col("data"),
-    ).select("document.*", F.explode("digests").alias("digest"))
-
-    # Stored, this is a plain scan of known size, so Spark can split a hot digest in the join.
-    first_places = materialized(_first_places(chunks))
+    across = shared_occurrences(chunked.select("document.*", F.posexplode("digests").alias("piece", "digest")))
     return (
-        chunks.join(first_places, "digest")
-        .groupBy(F.struct("place", "variant").alias("document"))
+        chunked.select("document", F.inline("within"))
+        .union(across.select(F.struct("place", "variant"), "piece", "later"))
+        .groupBy("document")
         .agg(
-            F.collect_set("digest").alias("shared"),
-            F.collect_set(F.when(F.col("first_place") < F.col("place"), F.col("digest"))).alias("seen_before"),
+            F.sort_array(F.collect_set("piece")).alias("shared"),
+            F.sort_array(F.collect_set(F.when(F.col("later"), F.col("piece")))).alias("seen_before"),
         )
     )
 
 
-def _repeated_spans(documents: DataFrame, chunking: Chunking, doc_id: str, text: str) -> DataFrame:
+def _repeated_spans(chunking: Chunking, texts: DataFrame, lengths: DataFrame, pieces: DataFrame) -> DataFrame:
     """Each `document` with repeats and their `spans` of bytes, which may overlap. All but first places are `later`."""
-    texts = documents.select(_identity(doc_id, text).alias("document"), utf8(text).alias("data"))
     # Each task folds its repeats of a row before the shuffle, which the join then shares. So no key in it is hot.
-    distinct = texts.dropDuplicates(["document"])
-    joined = distinct.join(shared_chunks(documents, chunking, doc_id, text), "document", "left")
-    digests = [F.coalesce(name, F.array().cast("array<long>")) for name in ("shared", "seen_before")]
-    suspects = materialized(
-        with_batch_columns(joined, _SUSPECTS, partial(_suspects_batch, chunking), F.col("data"), *digests)
-        .select("document", "runs", "phrases", "unsettled")
-        .where(F.size("runs") + F.size("phrases") > 0)
-    )
-    place = F.col("document.place")
-    unsettled = suspects.select("document", F.inline("unsettled"))
-    # Few phrases are unsettled. Stored, their digests have a known size, so Spark can broadcast them.
-    first_places = materialized(
-        suspects.select(place, F.explode("phrases").alias("digest"))
-        .join(materialized(unsettled.select("digest").distinct()), "digest", "left_semi")
-        .transform(_first_places)
+    # Joined as a struct, the key would be cast to its stored type, and the texts shuffled again.
+    key = ["place", "variant"]
+    texts, lengths, pieces = (rows.select("*", "document.*").drop("document") for rows in (texts, lengths, pieces))
+    joined = texts.dropDuplicates(key).join(lengths.dropDuplicates(key), key).join(pieces, key)
+    inputs = map(F.col, ("data", "lengths", "shared", "seen_before"))
+    searched = with_batch_columns(joined, _SUSPECTS, partial(_suspects_batch, chunking), *inputs)
+    suspects = materialized(searched.select(F.struct(key).alias("document"), "runs", "phrases", "unsettled"))
+    # A settled phrase needs no answer, but may be the first place of one that is unsettled elsewhere.
+    witnesses = suspects.select("document.place", F.explode("phrases").alias("digest"))
+    phrases = suspects.select("document.*", F.inline("unsettled")).unionByName(witnesses, allowMissingColumns=True)
+    found = shared_occurrences(phrases).where(F.col("start").isNotNull())
+    return (
+        suspects.select("document", F.inline("runs"))
+        .union(found.select(F.struct("place", "variant"), "start", "end", "later"))
+        .groupBy("document")
+        .agg(F.collect_set(F.struct("start", "end", "later")).alias("spans"))
     )
-    settled = unsettled.join(first_places, "digest").select("document", "start", "end", F.col("first_place") < place)
-    spans = suspects.select("document", F.inline("runs")).union(settled)
-    return spans.groupBy("document").agg(F.collect_set(F.struct("start", "end", "later")).alias("spans"))
 
 
 def remove_repeated_passages(
@@ -292,11 +336,26 @@ def remove_repeated_passages(
     `repeated_chars`, which counts first places too. A passage of `min_words` words or more goes whole. Of one with
     fewer, a few words at either end may stay. Texts are compared byte for byte, through digests of 64 bits.
     A long run of one word or line repeats itself, so even its first place keeps little more than one unit.
-    A run of chunks counts even if they come from different places, so a text stitched from stock lines loses them.
+    Whatever goes lies in `min_span` bytes or `min_words` words that stand earlier as a whole, but for the length of a
+    run of one byte. So short stock lines stay where they are put together in a new order.
 
     All rows stay, if any. A null text is empty. Null ids come last, and rows with one id take nothing from each other.
     """
-    found = unused_name(documents, "_found")
-    findings = _repeated_spans(documents, chunking, doc_id, text).select(F.struct("*").alias(found))
-    joined = documents.join(findings, _identity(doc_id, text) == F.col(found)["document"], "left")
-    return with_batch_columns(joined, _RESULT, _clean_batch, utf8(text), F.col(found)["spans"]).drop(found)
+    chunked = chunk_documents(documents, chunking, doc_id, text)
+    pieces = materialized(repeated_pieces(chunked))
+    identity, sieve = _identity(doc_id, text), Sieve(pieces, F.xxhash64("document"))
+    touched = sieve.passing(documents, F.xxhash64(identity))
+    lengths = sieve.passing(chunked.select("document", "lengths"), F.xxhash64("document"))
+    # Stored, the spans are a plain scan of known size, so Spark can split a row with very many repeats in the join.
+    spans = materialized(_repeated_spans(chunking, _texts(touched, doc_id, text), lengths, pieces))
+
+    found, nothing = unused_name(documents, "_found"), F.lit(0).cast("long")
+    joined = touched.join(spans.select(F.struct("*").alias(found)), identity == F.col(found)["document"], "left")
+    cleaned = with_batch_columns(joined, _RESULT, _clean_batch, utf8(text), F.col(found)["spans"]).drop(found)
+    unchanged = {
+        "clean_text": utf8(text).cast("string"),
+        "removed_spans": F.array().cast(_SPANS),
+        "removed_chars": nothing,
+        "repeated_chars": nothing,
+    }
+    return cleaned.union(sieve.held_back(documents, F.xxhash64(identity)).withColumns(unchanged))

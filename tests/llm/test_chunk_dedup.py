@@ -8,11 +8,14 @@ import pytest
 from shelfline.llm import chunk_dedup, queries
 from shelfline.llm.chunk_dedup import (
     Chunking,
+    chain_digests,
+    chains,
     chunk_bounds,
     chunk_digests,
+    chunk_documents,
     gear_hashes,
     remove_repeated_passages,
-    shared_chunks,
+    repeated_pieces,
 )
 from shelfline.sources.storage import materialized
 from tests.llm.corpus import EAGER_SKEW_SPLITS, frame_of, most_rows_in_a_task, prose, stored_rows, with_extras
@@ -106,11 +109,58 @@ def test_later_copies_go_whole_and_a_null_id_comes_last(by_id):
     assert (by_id[310].removed_chars, by_id[None].clean_text) == (0, "")
 
 
-def test_the_digests_gathered_for_a_row_do_not_grow_with_its_repeats(spark):
+def test_the_pieces_gathered_for_a_row_do_not_grow_with_its_repeats(spark):
     text = prose("copied")
-    found = shared_chunks(frame_of(spark, [(1, text), *[(2, text), (None, text)] * 200])).orderBy("document").collect()
-    distinct = len(set(chunks(text)))
-    assert [(len(row.shared), len(row.seen_before)) for row in found] == [(distinct, 0), *[(distinct, distinct)] * 2]
+    documents = frame_of(spark, [(1, text), *[(2, text), (None, text)] * 200])
+    found = repeated_pieces(chunk_documents(documents)).orderBy("document").collect()
+    every = list(range(len(chains(chunk_bounds(text.encode(), Chunking.window), Chunking.min_span)[0])))
+    assert [(row.shared, row.seen_before) for row in found] == [(every, []), *[(every, every)] * 2]
+
+
+def test_chains_have_equal_digests_just_if_they_have_the_same_chunks_in_the_same_order():
+    draw = np.random.default_rng(0)
+    digests = draw.choice(draw.integers(-(2**63), 2**63, 3), 5_000)
+    firsts = np.arange(4_990)
+    stops = firsts + draw.integers(1, 10, len(firsts))
+    contents = [tuple(digests[first:stop]) for first, stop in zip(firsts, stops)]
+    found = chain_digests(digests, firsts, stops).tolist()
+    assert len(set(contents)) == len(set(found)) == len(set(zip(contents, found))) < 3_000
+
+
+def test_short_stock_lines_stay_where_they_are_put_together_in_a_new_order(spark):
+    lines = [prose(("stock", number), 30)[:49] + "\n" for number in range(12)]
+    # Each two neighbouring lines stand somewhere earlier, so nearly all single chunks of the last text do too.
+    texts = [f"{prose(at)}{at}{lines[at]}{lines[at + 1]}{at}{prose(-at - 1)}" for at in range(11)] + ["".join(lines)]
+    found = remove_repeated_passages(frame_of(spark, enumerate(texts))).collect()
+    assert [(row.clean_text == row.text, row.repeated_chars) for row in found] == [(True, 0)] * 12
+
+
+def test_on_texts_spliced_at_random_all_long_repeats_go_and_nothing_that_is_new(spark):
+    draw, texts = random.Random(0), []
+    for _ in range(400):
+        letters = draw.randrange(1, 8)
+        words = ["".join(draw.choices("abcdefghijklmnop", k=letters)) + draw.choice("   \n") for _ in range(150)]
+        for source in draw.choices(texts, k=draw.randrange(3)) if texts else ():
+            start = draw.randrange(len(source))
+            words.insert(draw.randrange(151), source[start : start + draw.randrange(60, 700)])
+        texts.append("".join(words))
+    found = remove_repeated_passages(frame_of(spark, enumerate(texts))).orderBy("doc_id").collect()
+    seen, repeats = set(), 0
+    for text, row in zip(texts, found, strict=True):
+        words = [match.span() for match in re.finditer(r"\S+", text)]
+        must, may, removed = np.zeros((3, len(text)), bool)
+        for (start, _), (_, end) in zip(words, words[50:]):
+            if ("phrase", text[start:end]) in seen:
+                must[start:end] = may[start : end + 1] = True
+            seen.add(("phrase", text[start:end]))
+        for start in range(len(text) - 119):
+            may[start : start + 120] |= text[start : start + 120] in seen
+            seen.add(text[start : start + 120])
+        for start, end in row.removed_spans:
+            removed[start:end] = True
+        assert (must <= removed).all() and (removed <= may).all()
+        repeats += must.any()
+    assert repeats > 100
 
 
 @pytest.mark.parametrize("unit", ["spam ", "Click here to read much more\n", "="])
