@@ -28,6 +28,8 @@ DIALECT = {
 # noncharacters, which text for interchange does not contain.
 _PARSING = {**DIALECT, "nullValue": chr(0xFFFF) + chr(0xFFFE), "mode": "FAILFAST"}
 
+_SEPARATORS = ",;\t|"
+
 
 class CsvLayout(NamedTuple):
     """The column `names` of some files, and a function to `read` their rows, naming and typing fields by position."""
@@ -45,11 +47,11 @@ def _filled(lines: DataFrame) -> DataFrame:
     return lines.where(F.btrim("text", F.lit(" \t")) != "")
 
 
-def file_manifest(lines: DataFrame) -> DataFrame:
+def file_manifest(lines: DataFrame, separator: str) -> DataFrame:
     """Each `file` that is not blank: its `header`, that line's `header_serial`, and whether it has `line_breaks`."""
     first = F.min(F.struct("split", "serial", "text"))
     # With a set among its aggregates, Spark finds each first line by hashing instead of sorting all lines.
-    line_breaks = F.array_max(F.collect_set(opens_value(F.col("text"))))
+    line_breaks = F.array_max(F.collect_set(opens_value(F.col("text"), separator)))
     return (
         _filled(lines)
         .groupBy("file")
@@ -62,42 +64,56 @@ def _headers(manifest: DataFrame) -> list[tuple[str, str, bool]]:
     return sorted(manifest.groupBy("header").agg(F.min("file"), F.bool_or("line_breaks")).collect())
 
 
-def _names(header: str, file: str) -> list[str]:
+def separator_of(header: str) -> str:
+    """A comma, unless the header has none outside quotes but has semicolons, tabs or bars: then their commonest."""
+    unquoted = "".join(header.split('"')[::2])
+    return "," if "," in unquoted else max(_SEPARATORS, key=unquoted.count)
+
+
+def _names(header: str, file: str, separator: str) -> list[str]:
     """A column without a name is called after its place, such as `_c0`."""
+    if (own := separator_of(header)) != separator:
+        raise ValueError(f"The fields of {file} are separated by {own!r}, and those of another file by {separator!r}")
     try:
-        names = [name or f"_c{place}" for place, name in enumerate(next(csv.reader([header], strict=True)))]
+        fields = next(csv.reader([header], delimiter=separator, strict=True))
     except csv.Error as error:
         raise ValueError(f"The header of {file} cannot be read: {error}") from error
+    names = [name or f"_c{place}" for place, name in enumerate(fields)]
     if len({name.lower() for name in names}) < len(names):
         raise ValueError(f"The header of {file} names a column twice")
     return names
 
 
-def _parse(records: DataFrame, files: DataFrame, columns: StructType) -> DataFrame:
-    is_row = F.col("serial") != F.col("header_serial")
+def _parse(records: DataFrame, files: DataFrame, separator: str, columns: StructType) -> DataFrame:
+    is_row, options = F.col("serial") != F.col("header_serial"), {**_PARSING, "sep": separator}
     # Without the condition here too, Spark could move a caller's filter below the join, and parse headers for it.
-    row = F.from_csv(F.when(is_row, F.col("text")), columns.toNullable().toDDL(), _PARSING).alias("row")
+    row = F.from_csv(F.when(is_row, F.col("text")), columns.toNullable().toDDL(), options).alias("row")
     return records.join(files.select("file", "header_serial"), "file").where(is_row).select(row).select("row.*")
 
 
 def csv_layouts(spark: SparkSession, path: str, line_breaks: bool | None = None) -> list[CsvLayout]:
     """The layouts of the files at or below a path. Large files are split among tasks unless they are compressed.
 
+    All files must have the same separator, which is found from their headers.
     `line_breaks` saves the first pass if it is known whether any value holds one. If none does, it is also taken to
     mean that all files have one header, and then `read` must be given its names, which Spark checks file by file.
     """
+    first = _filled(read_lines(spark, path)).where(F.col("split") == 0).select("text", "file").first()
+    separator = separator_of(first.text if first else "")
+    read_plain = partial(csv_reader(spark).csv, path, sep=separator)
     if line_breaks is None:
-        headers = _headers(file_manifest(read_lines(spark, path)))
+        headers = _headers(file_manifest(read_lines(spark, path), separator))
         if len(headers) <= 1 and not any(breaks for *_, breaks in headers):
-            return [CsvLayout(_names(*found), partial(csv_reader(spark).csv, path)) for *found, _ in headers]
+            return [CsvLayout(_names(header, file, separator), read_plain) for header, file, _ in headers]
     elif not line_breaks:
-        first = _filled(read_lines(spark, path)).where(F.col("split") == 0).select("text", "file").take(1)
-        return [CsvLayout(_names(*found), partial(csv_reader(spark).csv, path, enforceSchema=False)) for found in first]
+        return [CsvLayout(_names(*first, separator), partial(read_plain, enforceSchema=False))] if first else []
 
-    records = _filled(read_records(spark, path))
+    records = _filled(read_records(spark, path, separator))
     # Stored, the manifest has a known size: Spark broadcasts it if it can, and otherwise splits large files' rows.
-    manifest = materialized(file_manifest(records))
-    return [
-        CsvLayout(_names(header, file), partial(_parse, records, manifest.where(F.col("header") == header)))
-        for header, file, _ in _headers(manifest)
-    ]
+    manifest = materialized(file_manifest(records, separator))
+
+    def layout(header: str, file: str) -> CsvLayout:
+        files = manifest.where(F.col("header") == header)
+        return CsvLayout(_names(header, file, separator), partial(_parse, records, files, separator))
+
+    return [layout(header, file) for header, file, _ in _headers(manifest)]

@@ -16,8 +16,6 @@ ALL_FILES = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
 # A quote opens a value only at the start of a field, so the one in `27" screen` is plain text. The quantifiers are
 # possessive, so matching takes linear time and no stack.
 _OPEN_VALUE = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:{_OPEN_VALUE}"|(?!")[^,]*+)'
-_FIRST_FIELDS = rf"\A(?:{_FIELD},)*+"
 
 _SPLIT = ["file", "split"]
 _LINE = [*_SPLIT, "serial", "text"]
@@ -33,14 +31,23 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     )
 
 
-def opens_value(line: Column) -> Column:
+def _field(separator: str) -> str:
+    return rf'(?:{_OPEN_VALUE}"|(?!")[^{separator}]*+)'
+
+
+def _first_fields(separator: str) -> str:
+    return rf"\A(?:{_field(separator)}[{separator}])*+"
+
+
+def opens_value(line: Column, separator: str) -> Column:
     """Whether a line that starts outside quotes ends inside them."""
-    return line.contains('"') & line.rlike(rf"{_FIRST_FIELDS}{_OPEN_VALUE}\z")
+    return line.contains('"') & line.rlike(rf"{_first_fields(separator)}{_OPEN_VALUE}\z")
 
 
-def _closes_value(line: Column) -> Column:
+def _closes_value(line: Column, separator: str) -> Column:
     """Whether a line that starts inside quotes ends outside them."""
-    return line.contains('"') & F.concat(F.lit('"'), line).rlike(rf"{_FIRST_FIELDS}{_FIELD}\r?\z")
+    whole_record = rf"{_first_fields(separator)}{_field(separator)}\r?\z"
+    return line.contains('"') & F.concat(F.lit('"'), line).rlike(whole_record)
 
 
 def _ends_inside(order: WindowSpec, starts_inside: Column) -> Column:
@@ -101,15 +108,15 @@ def _with_record_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Like `read_lines`, but with the lines of each record joined. Lines end in LF or CRLF, which values keep.
 
     A quote that is never closed is an error.
     """
     text = F.col("text")
+    marks = {"opens": opens_value(text, separator), "closes": _closes_value(text, separator)}
     # Where files are split depends on how many executors are alive. Storing the lines fixes that for all later steps.
-    marked = read_lines(spark, path, "\n").withColumns({"opens": opens_value(text), "closes": _closes_value(text)})
-    lines = materialized(marked)
+    lines = materialized(read_lines(spark, path, "\n").withColumns(marks))
     splits, records = _touched_splits(lines), lines.select(_LINE)
     touched, cut_off = splits.agg(F.count("*"), F.min(F.when(F.col("left_open"), F.col("file")))).first()
     if cut_off:

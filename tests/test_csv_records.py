@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfline.sources.csv_layouts import separator_of
 from shelfline.sources.drift import read_drifted_csv
 from shelfline.sources.files import read_csv, write_csv
 from shelfline.sources.schemas import BIGINT, TEXT, schema
@@ -84,6 +85,33 @@ def test_files_with_different_headers_are_refused(spark, tmp_path, line_breaks):
         read_csv(spark, str(tmp_path), line_breaks=line_breaks).collect()
 
 
+def test_the_separator_is_found_outside_the_quotes_of_a_header_and_a_comma_comes_first():
+    headers = {"a": ",", "a;b;c,d": ",", '"a;b"': ",", '"a,b";c': ";", "a|b\tc\td": "\t", '"a ""x,y"""|b': "|"}
+    assert {header: separator_of(header) for header in headers} == headers
+
+
+@pytest.mark.parametrize(
+    ("separator", "line_break", "line_breaks"), [(";", "", None), ("\t", "", False), ("|", "\n", None)]
+)
+def test_files_with_other_separators_give_the_rows_that_were_written(
+    spark, tmp_path, configure, separator, line_break, line_breaks
+):
+    draw, pieces = random.Random(0), ["a", " ", ',"', '"', ";", "\t", "|", f"b{line_break}"]
+    rows = [(str(n), *("".join(draw.choices(pieces, k=4)) for _ in "ab")) for n in range(300)]
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file, delimiter=separator).writerows([("n", "a", "b"), *rows])
+    configure(small_splits(997))
+    found = read_csv(spark, str(tmp_path), line_breaks=line_breaks)
+    assert found.columns == ["n", "a", "b"] and Counter(map(tuple, found.collect())) == Counter(rows)
+
+
+def test_files_with_different_separators_are_refused(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("product_id,supplier_id\nP1,S1\n")
+    (tmp_path / "two.csv").write_text("product_id;supplier_id\nP2;S2\n")
+    with pytest.raises(ValueError, match="are separated by"):
+        read_drifted_csv(spark, str(tmp_path), "supplier_quotes")
+
+
 def test_no_list_of_files_is_collected_or_put_into_the_plan(spark, tmp_path, configure, monkeypatch):
     def recording(frame):
         collected.append(collect(frame))
