@@ -20,7 +20,7 @@ def made_up(seed: object, length: int = 40) -> str:
 
 def base_figures(doc_id, text, *_) -> tuple:
     spans = sorted(
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, (pattern, group, least)) in enumerate(BASE_RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -45,6 +45,13 @@ def test_base_spans_equal_brute_force(spark, data_root, tmp_path):
     assert bag(row[:5] for row in found) == bag(base_figures(*row) for row in rows)
 
 
+def test_an_assignment_is_listed_from_its_name_and_only_its_value_is_masked(spark, tmp_path):
+    rows = [(1, f'é token = "{"ab" * 16}"')]
+    (found,) = queries.secret_findings(spark, folder_of(tmp_path, rows)).collect()
+    assert found.spans == "assign:2:43,hex:11:43"
+    assert secret_scan.redact_secrets(frame_of(spark, rows), mask="#").first().text == 'é token = "#"'
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     tutorial = f"token = {made_up('manual')} or ghp_{made_up('manual', 24)}"
