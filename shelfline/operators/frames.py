@@ -1,5 +1,6 @@
 """Ways to combine and distribute frames that the other operators share."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_LANE = 50_000
+# Sorting or hashing this many fact rows takes a few hundred MB.
+ROWS_PER_TASK = 2_000_000
 
 _MAX_HOT_KEYS = 10_000
 
@@ -63,10 +66,16 @@ def salted_join(
     return salted.join(copied, [*keys, "_lane"], "left").drop("_lane", "_lanes")
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def task_count(frame: DataFrame, rows: int = 0) -> int:
+    """The session's number of shuffle partitions, or more if a task's share of so many rows would be too large."""
+    return max(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_TASK))
+
+
+def spread(frame: DataFrame, *keys: str, rows: int = 0) -> DataFrame:
     """Distribute rows by key over all shuffle partitions, ahead of a step that multiplies their work.
 
     Adaptive execution sizes partitions by the bytes that go into a stage. Left to it, a small frame that is
-    about to become hundreds of rows per key would be handed to a few tasks.
+    about to become hundreds of rows per key would be handed to a few tasks. Given the `rows` that the step works on,
+    the number of partitions grows with them.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return frame.repartition(task_count(frame, rows), *keys)

@@ -13,6 +13,9 @@ from shelfline.sources.incremental import BatchLog, MergeTable
 from shelfline.sources.schemas import BIGINT, schema
 from shelfline.sources.storage import join
 
+# A task that logs rows of up to so many months keeps a file open for each, instead of sorting all its rows by month.
+_OPEN_FILES_PER_TASK = 64
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,8 +38,14 @@ def run_stream(
     output_mode: str = "append",
 ) -> None:
     """Hand each batch of the stream to `on_batch`, going on from the checkpoint of any earlier run."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A stream has its own copy of the session, so the caller's settings stay as they are.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
+        on_batch(batch, batch_id)
+
     writer = (
-        stream.writeStream.foreachBatch(on_batch)
+        stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", join(workspace.output_dir, "checkpoints", name))
     )

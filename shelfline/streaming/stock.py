@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.concurrency import run_together
 from shelfline.functions.measures import money_total
 from shelfline.jobs.workspace import Outputs, Workspace
-from shelfline.operators.frames import salted_join, stack
+from shelfline.operators.frames import salted_join, spread, stack
 from shelfline.operators.inventory import SNAPSHOT_KEY, is_stockout, latest_snapshots, shortage_units
 from shelfline.operators.sales import SALES_KEY
 from shelfline.sources.files import table_path
@@ -60,16 +60,22 @@ def track_current_stock(workspace: Workspace, pace: Pace = Pace(), compact_every
     return {"current_stock": stock.read()}
 
 
-def demand_at_risk(sales: DataFrame, stockouts: DataFrame) -> DataFrame:
-    """The sales rows, units and revenue of each position on the sale_dates on which it has a stockout."""
+def demand_at_risk(sales: DataFrame, stockouts: DataFrame, rows: int = 0) -> DataFrame:
+    """The sales rows, units and revenue of each position on the sale_dates on which it has a stockout.
+
+    A task holds only its stockouts and their sums, while the sales stream past them. `rows`, the size of both frames
+    together, bounds its share.
+    """
+    days_out = spread(stockouts.select(SALES_KEY), *SALES_KEY, rows=rows).distinct().hint("shuffle_hash")
     return (
-        sales.groupBy(*SALES_KEY)
+        spread(sales, *SALES_KEY, rows=rows)
+        .join(days_out, SALES_KEY, "left_semi")
+        .groupBy(*SALES_KEY)
         .agg(
             F.count("*").alias("sales_rows"),
             F.sum("units_sold").alias("units_at_risk"),
             money_total("revenue").alias("revenue_at_risk"),
         )
-        .join(stockouts, SALES_KEY, "left_semi")
     )
 
 
@@ -94,13 +100,12 @@ def track_demand_at_risk(workspace: Workspace, pace: Pace = Pace()) -> Outputs:
         }
         new = run_together(batch.sparkSession, appends)
         touched = stack(new.values())
-        earlier_sales, earlier_stockouts = (
-            log.before(batch_id, on_days_of=touched).join(touched.select(SALES_KEY).distinct(), SALES_KEY, "left_semi")
-            for log in (sales_log, stockout_log)
-        )
-        all_sales = stack([new["sales"], earlier_sales])
-        all_stockouts = stack([new["stockouts"], earlier_stockouts]).distinct()
-        matches.upsert(demand_at_risk(all_sales, all_stockouts), SALES_KEY)
+        earlier_sales, earlier_stockouts = (log.before(batch_id, touched) for log in (sales_log, stockout_log))
+        rows = stack([touched, earlier_sales, earlier_stockouts]).count()
+        sold = spread(new["sales"].select(SALES_KEY), *SALES_KEY, rows=rows).distinct().hint("shuffle_hash")
+        reopened = spread(earlier_stockouts, *SALES_KEY, rows=rows).join(sold, SALES_KEY, "left_semi")
+        settled = demand_at_risk(stack([new["sales"], earlier_sales]), stack([new["stockouts"], reopened]), rows)
+        matches.upsert(settled, SALES_KEY)
 
     run_stream(workspace, "demand_at_risk", stack([sales, stockouts]), settle, pace)
     return {"demand_at_risk": matches.read()}

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfline.jobs.workspace import Workspace
+from shelfline.operators import frames
 from shelfline.plans import streams
+from shelfline.sources.incremental import MergeTable
 from shelfline.streaming import orders, sales, stock
-from shelfline.streaming.runner import Pace
+from shelfline.streaming.runner import Pace, run_stream
 from tests.builders import add_file, arrow_table, data_folder, day, values
 from tests.comparison import assert_matches_sql
 
@@ -100,6 +102,29 @@ def test_a_batch_writes_its_own_positions_and_leaves_all_stock_files_alone(spark
     assert values(current.groupBy("snapshot_date").count(), "count") == [300, 49_700]
 
 
+def test_a_larger_batch_is_matched_by_more_tasks_and_without_a_sort(spark, tmp_path, monkeypatch):
+    def recording(table, rows, key):
+        settled.append((rows.rdd.getNumPartitions(), "Sort" in rows._jdf.queryExecution().executedPlan().toString()))
+        upsert(table, rows, key)
+
+    sold = [{"sale_date": day(n)} for n in range(150)]
+    outages = [{"snapshot_date": day(n), "units_on_hand": 0, "stockout": 1} for n in range(25)] * 2
+    source = data_folder(tmp_path / "in", daily_sales=sold, inventory_snapshots=outages)
+    settled, upsert = [], MergeTable.upsert
+    monkeypatch.setattr(MergeTable, "upsert", recording)
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 10)
+    matches = stock.track_demand_at_risk(Workspace(spark, source, str(tmp_path / "out")))["demand_at_risk"]
+    assert values(matches, "sale_date", "sales_rows") == [(day(n), 1) for n in range(25)]
+    assert settled == [(20, False)]
+
+
+def test_batches_write_their_months_side_by_side_and_the_callers_session_is_unchanged(spark, tmp_path):
+    workspace = Workspace(spark, data_folder(tmp_path / "in", daily_sales=[{}]), str(tmp_path / "out"))
+    setting, seen, rows = "spark.sql.maxConcurrentOutputFileWriters", [], workspace.inputs.stream("daily_sales")
+    run_stream(workspace, "probe", rows, lambda batch, _: seen.append(batch.sparkSession.conf.get(setting)), Pace())
+    assert (seen, spark.conf.get(setting)) == (["64"], "0")
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     workspace = Workspace(spark, data_folder(tmp_path / "in", purchase_orders=[{}]), str(tmp_path / "out"))
 
