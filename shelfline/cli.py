@@ -113,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         doc = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[common], help=doc.splitlines()[0], description=doc)
         command.add_argument("--output", required=True, help="the folder to write to")
+        command.add_argument("--plain-csv", action="store_true", help="do not gzip CSV copies of daily sales and stock")
         for option in list(inspect.signature(job).parameters)[1:]:
             command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **OPTIONS[option])
 
@@ -139,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, args: argparse.Namespace) -> Outputs:
     options = {name: value for name, value in vars(args).items() if name in OPTIONS}
     if args.command in JOBS:
-        return JOBS[args.command](Workspace(spark, args.input, args.output), **options)
+        return JOBS[args.command](Workspace(spark, args.input, args.output, args.plain_csv), **options)
     if args.command == "query":
         result = named_queries()[args.name](spark, args.input, **options)
     else:

@@ -16,7 +16,6 @@ from shelfline.jobs.workspace import Outputs, Workspace
 from shelfline.operators import backtest, kpis, quality
 from shelfline.operators.frames import stack
 from shelfline.operators.tallies import Tallies
-from shelfline.sources.files import write_csv
 from shelfline.sources.schemas import MASTER_TABLES
 from shelfline.sources.storage import join, qualified, read_marker, write_marker
 from shelfline.sources.tables import Tables
@@ -37,7 +36,7 @@ def _replenish(workspace: Workspace, period: Period) -> Outputs:
     published = run_together(
         workspace.spark,
         {
-            "copy": lambda: write_csv(stock, workspace.table_path("inventory_snapshots", "csv")),
+            "copy": lambda: workspace.copy_to_csv("inventory_snapshots", stock),
             "orders": lambda: workspace.publish(purchase_orders=backtest.orders_in_stock(policy, plan, stock, period)),
         },
     )

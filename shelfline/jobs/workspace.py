@@ -14,6 +14,9 @@ from shelfline.sources.tables import Tables
 
 Outputs = dict[str, DataFrame]
 
+# With a row per position and day, these tables as plain text take several times the room of all other files together.
+_DAILY_TABLES = ("daily_sales", "inventory_snapshots")
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -21,12 +24,13 @@ class Workspace:
 
     Tables go to `<output_dir>/<name>.parquet` and `.csv`, so one job's output folder can be another's input.
     Reports go to `<output_dir>/reports/<name>.json`. The methods that write take frames by name, write them side
-    by side, and return scans of the files.
+    by side, and return scans of the files. The CSV files of daily sales and stock are gzipped, unless `plain_csv`.
     """
 
     spark: SparkSession
     input_dir: str
     output_dir: str
+    plain_csv: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession, input_dir: str) -> Workspace:
@@ -58,12 +62,16 @@ class Workspace:
         writes = {name: partial(write_parquet, rows, self.table_path(name)) for name, rows in tables.items()}
         return run_together(self.spark, writes)
 
+    def copy_to_csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table's CSV copy."""
+        return write_csv(rows, self.table_path(name, "csv"), compressed=name in _DAILY_TABLES and not self.plain_csv)
+
     def publish(self, **tables: DataFrame) -> Outputs:
         """Write tables as Parquet and copy each to CSV."""
 
         def write(name: str) -> DataFrame:
             stored = write_parquet(tables[name], self.table_path(name))
-            write_csv(stored, self.table_path(name, "csv"))
+            self.copy_to_csv(name, stored)
             return stored
 
         return run_together(self.spark, {name: partial(write, name) for name in tables})
@@ -74,8 +82,10 @@ class Workspace:
         A scan does not keep the order of files, so neither copy can be made from the other. Instead the sorted
         partitions are cached, and one sort feeds both.
         """
-        writers = {"parquet": write_parquet, "csv": write_csv}
-        writes = {kind: partial(write, rows, self.table_path(name, kind)) for kind, write in writers.items()}
+        writes = {
+            "parquet": partial(write_parquet, rows, self.table_path(name)),
+            "csv": partial(self.copy_to_csv, name, rows),
+        }
         with persisted(rows):
             return run_together(self.spark, writes)
 

@@ -14,6 +14,7 @@ from shelfline.sources.versions import add_version, current_path
 
 # Many readers cannot split a CSV file whose values may hold line breaks, so written files are kept moderate.
 _CSV_ROWS_PER_FILE = 2_000_000
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
@@ -62,10 +63,11 @@ def read_csv(
     return stack(layout.read(schema) for layout in layouts) if layouts else empty_frame(spark, schema)
 
 
-def write_csv(frame: DataFrame, path: str) -> DataFrame:
-    """Write CSV with a header and return a scan of what was written, which equals the frame."""
+def write_csv(frame: DataFrame, path: str, compressed: bool = False) -> DataFrame:
+    """Write CSV with a header, as .csv.gz files if `compressed`, and return a scan of it, which equals the frame."""
+    options = DIALECT | (_FAST_GZIP if compressed else {})
     with replacing(frame.sparkSession, path) as target:
-        frame.write.options(**DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(target)
+        frame.write.options(**options, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(target)
     # These files are of bounded size, so each can go to one task, and the scan costs nothing until it is used.
     return csv_reader(frame.sparkSession).csv(path, frame.schema, multiLine=True)
 

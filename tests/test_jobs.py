@@ -129,6 +129,23 @@ def test_the_opportunity_report_has_the_worst_cases_and_duration_of_the_callers_
     assert document(workspace, "opportunity_report")["scenarios"][1]["duration_days"] == 3
 
 
+def test_a_build_gzips_the_csv_copies_of_its_daily_tables(spark, tmp_path):
+    source = data_folder(tmp_path / "in", products=[{}], suppliers=[{}], stock_positions=[{}])
+    workspace = Workspace(spark, source, str(tmp_path / "out"))
+    for stage in dataset.STAGES:
+        dataset.run_stage(workspace, stage, Period(day(0), day(30)))
+    for name, suffix in {"daily_sales": ".gz", "inventory_snapshots": ".gz", "products": ".csv"}.items():
+        parts = list(Path(workspace.table_path(name, "csv")).glob("part-*"))
+        assert {part.suffix for part in parts} == {suffix}
+        assert sum(pyarrow.csv.read_csv(part).num_rows for part in parts) == workspace.outputs.read(name).count() > 0
+
+
+def test_plain_csv_can_be_asked_for(spark, table, tmp_path):
+    workspace = Workspace(spark, str(tmp_path / "in"), str(tmp_path / "out"), plain_csv=True)
+    workspace.publish(daily_sales=table("daily_sales", {}))
+    assert {part.suffix for part in tmp_path.glob("out/daily_sales.csv/part-*")} == {".csv"}
+
+
 def test_a_stage_needs_the_ones_before_it(workspace):
     with pytest.raises(RuntimeError, match="master_data, demand_plan"):
         dataset.run_stage(workspace, "replenishment")
