@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfline.sources.csv_layouts import separator_of
+from shelfline.sources.csv_layouts import csv_reader, separator_of
 from shelfline.sources.drift import read_drifted_csv
 from shelfline.sources.files import read_csv, write_csv
 from shelfline.sources.schemas import BIGINT, TEXT, schema
@@ -129,3 +130,42 @@ def test_no_list_of_files_is_collected_or_put_into_the_plan(spark, tmp_path, con
     assert max(str(result).count("/delivery") for result in collected) == 2
     assert "/delivery" not in rows._jdf.queryExecution().toString()
     assert dict(values(rows, "product_id", "supplier_id")) == {f"P{n}": f"S\n{n}" for n in range(30)}
+
+
+USUAL_SPELLINGS = {
+    "d date": ["2024-02-29", "2023-12-31", "1999-04-30", ""],
+    "t string": [" a ", "軽量😀", "#\\", "null", ""],
+    "n bigint": ["-0", "007", "9" * 18, ""],
+    "i int": ["-999999999", ""],
+    "m decimal(18,2)": ["-0.5", "12", "9" * 16 + ".99", ""],
+    "x double": ["0.1", "-12.000000000000000000001", ""],
+    "b boolean": ["true", "false"],
+}
+
+
+@pytest.mark.parametrize("separator", [",", "\t", "|"])
+def test_plain_lines_give_the_rows_of_the_parser_without_it(spark, tmp_path, configure, separator):
+    draw, columns = random.Random(0), StructType.fromDDL(", ".join(USUAL_SPELLINGS))
+    for name in ("one", "two"):
+        rows = [columns.names, *([draw.choice(usual) for usual in USUAL_SPELLINGS.values()] for _ in range(200))]
+        (tmp_path / f"{name}.csv").write_text("\n" + "\r\n".join(map(separator.join, rows)))
+    configure(small_splits(2_000))
+    found, parsed = read_csv(spark, str(tmp_path), columns), csv_reader(spark).csv(str(tmp_path), columns, separator)
+    assert "FileScan csv" not in found._jdf.queryExecution().toString()
+    assert found.schema == parsed.schema and Counter(found.collect()) == Counter(parsed.collect())
+
+
+@pytest.mark.parametrize("line", ["yesterday,1", "2023-01-01,three", f"2023-01-01,{'9' * 19}", "1"])
+def test_a_bad_value_is_found_before_any_row_is_used(spark, tmp_path, line):
+    (tmp_path / "good.csv").write_text("d,n\n" + "2023-01-01,1\n" * 100)
+    (tmp_path / "bad [1] 5%.csv").write_text(f"d,n\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL("d date, n bigint"))
+
+
+@pytest.mark.parametrize("line", ["2023-02-29,1,1", "2023-01-01,-,1", "2023-01-01,1,.", "2023-01-01,1,100"])
+def test_a_bad_value_that_looks_plain_is_an_error_even_in_a_lenient_session(spark, tmp_path, configure, line):
+    configure({"spark.sql.ansi.enabled": "false"})
+    (tmp_path / "t.csv").write_text(f"d,n,m\n{line}\n")
+    with pytest.raises(Exception, match=r"(?s)/t\.csv.*MALFORMED"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL("d date, n bigint, m decimal(4,2)")).collect()
