@@ -138,7 +138,7 @@ def export_sales(workspace: Workspace) -> Outputs:
     sales = workspace.inputs.sales
     # A row's place in its file tells even exact repeats apart, so no flood of them lands in a single task.
     place_in_file = sales.metadataColumn("_metadata").getField("row_index")
-    copies = workspace.publish_in_order("daily_sales", chronological_sales(sales, [place_in_file]))
+    copies = workspace.publish_in_order("daily_sales", chronological_sales(sales, [place_in_file], sales.count()))
     totals = (
         stack(rows.withColumn("file_format", F.lit(file_format)) for file_format, rows in copies.items())
         .groupBy("file_format", month_of("sale_date").alias("sale_month"))

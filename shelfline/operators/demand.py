@@ -88,7 +88,8 @@ def _whole_units(demand: Column) -> Column:
 def _demand_on_every_day(
     products: DataFrame, events: DataFrame, period: Period, adjustment: Column | None = None
 ) -> DataFrame:
-    days = spread(products, "product_id").withColumn("plan_date", period.each_day())
+    catalog = spread(products, "product_id", rows=products.count() * period.days)
+    days = catalog.withColumn("plan_date", period.each_day())
     demand = (
         F.col("base_demand_daily")
         * F.col("seasonal_factor")
@@ -124,13 +125,13 @@ def stock_everywhere(products: DataFrame, weights: Mapping[str, int]) -> DataFra
     return positions.select(SCHEMAS["stock_positions"].names)
 
 
-def allocate_demand(demand: DataFrame, positions: DataFrame) -> DataFrame:
+def allocate_demand(demand: DataFrame, positions: DataFrame, rows: int = 0) -> DataFrame:
     """Split each product's daily units over its warehouses by demand_weight, keeping the total.
 
     Each warehouse gets the whole part of its quota, and the units left over go to the largest remainders, ties
     to the smaller warehouse_id. A split depends on the number of units and not on the date, so it is worked
     out once for all days on which a product has the same level of demand. Other columns of the positions are
-    carried into the result.
+    carried into the result. A bound on the result's `rows` keeps each task's share of them moderate.
     """
     weights = positions.where(F.col("demand_weight") > 0)
     carried = weights.drop("demand_weight").columns
@@ -159,14 +160,15 @@ def allocate_demand(demand: DataFrame, positions: DataFrame) -> DataFrame:
         .withColumn("units", F.col("whole") + gets_one_more.cast("int"))
         .where(F.col("units") > 0)
     )
-    return spread(shares, *POSITION).select(F.explode("dates").alias("plan_date"), *carried, "units")
+    return spread(shares, *POSITION, rows=rows).select(F.explode("dates").alias("plan_date"), *carried, "units")
 
 
 def planned_sales(products: DataFrame, events: DataFrame, positions: DataFrame, period: Period = HISTORY) -> DataFrame:
     """The demand plan per position as sales rows in date order, at catalog prices and with customer cohorts."""
     priced = annotate(positions.select(*POSITION, "demand_weight"), products, "product_id", "unit_price", "unit_cost")
-    plan = allocate_demand(expected_demand(products, events, period), priced)
-    sales = chronological_sales(plan.withColumnsRenamed({"plan_date": "sale_date", "units": "units_sold"}))
+    rows = positions.count() * period.days
+    plan = allocate_demand(expected_demand(products, events, period), priced, rows)
+    sales = chronological_sales(plan.withColumnsRenamed({"plan_date": "sale_date", "units": "units_sold"}), rows=rows)
     segmented = weighted_segments(sales_financials(sales), SALES_KEY, name="customer_type")
     return segmented.select(SCHEMAS["daily_sales"].names)
 

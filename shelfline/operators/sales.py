@@ -13,7 +13,7 @@ from shelfline.functions.choice import weighted_choice
 from shelfline.functions.dates import Period, month_of
 from shelfline.functions.measures import from_hundredths, hundredths, mean, money, money_total, trend_slope
 from shelfline.operators.day_blocks import per_day
-from shelfline.operators.frames import enrich
+from shelfline.operators.frames import enrich, task_count
 from shelfline.operators.ranking import number_rows, top_k
 from shelfline.sources.schemas import POSITION
 
@@ -64,9 +64,17 @@ def sales_period_extract(
     )
 
 
-def chronological_sales(sales: DataFrame, tie_breakers: Sequence[Column | str] = tuple(POSITION)) -> DataFrame:
-    """Sales in date order across partitions. The tie-breakers let a busy day span several of them."""
-    return sales.orderBy("sale_date", *tie_breakers)
+def chronological_sales(
+    sales: DataFrame, tie_breakers: Sequence[Column | str] = tuple(POSITION), rows: int = 0
+) -> DataFrame:
+    """Sales in date order across partitions. The tie-breakers let a busy day span several of them.
+
+    Given the number of `rows`, or a bound on it, there are enough partitions to sort each in memory.
+    """
+    order, tasks = ["sale_date", *tie_breakers], task_count(sales, rows)
+    if tasks == task_count(sales):
+        return sales.orderBy(*order)
+    return sales.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def warehouse_sales(sales: DataFrame) -> DataFrame:

@@ -54,6 +54,20 @@ def test_sales_are_published_in_date_order_across_files(workspace, as_on_a_clust
     assert_copies_agree(workspace, "daily_sales")
 
 
+@pytest.mark.parametrize("job", [transfer.export_sales, planning.publish_demand_plan])
+def test_more_sales_are_sorted_by_more_tasks(spark, tmp_path, monkeypatch, job):
+    sold = [{"sale_date": day(n * 7 % 731)} for n in range(731)]
+    source = data_folder(tmp_path / "in", products=[{"base_demand_daily": 50}], stock_positions=[{}], daily_sales=sold)
+    workspace = Workspace(spark, source, str(tmp_path / "out"))
+    monkeypatch.setattr("shelfline.operators.frames.ROWS_PER_TASK", 40)
+    job(workspace)
+    parts = [pq.read_table(part) for part in sorted(tmp_path.glob("out/daily_sales.parquet/part-*"))]
+    assert max(part.num_rows for part in parts) <= 50
+    assert parts[0].column_names == workspace.inputs.sales.columns
+    assert [when for part in parts for when in part["sale_date"].to_pylist()] == [day(n) for n in range(731)]
+    assert_copies_agree(workspace, "daily_sales")
+
+
 def test_an_export_replaces_the_earlier_one(spark, workspace, sample_dir):
     transfer.export_sales(Workspace(spark, sample_dir, workspace.output_dir))
     transfer.export_sales(workspace)
