@@ -4,7 +4,19 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, DecimalType, IntegralType, NumericType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StructField,
+)
+
+from shelfline.functions.measures import total
+from shelfline.operators.frames import stack
 
 _KINDS = {IntegralType: "integer", NumericType: "number", BooleanType: "boolean", DateType: "date", ArrayType: "list"}
 
@@ -43,10 +55,32 @@ def _per_column(rows: DataFrame, measure: Callable[[Column, str], Column]) -> Da
 
 
 def column_report(rows: DataFrame, statuses: dict[str, str]) -> DataFrame:
-    """For each column: its status, the kind of its type, and exact counts of rows, values and distinct values."""
-    status = F.element_at(F.lit([statuses[name] for name in rows.columns]), F.col("ordinal")).alias("status")
-    counted = _per_column(rows, lambda value, _: F.count_distinct(value).alias("distinct_values"))
-    return counted.select("column_name", status, "kind", "row_count", "filled_rows", "distinct_values")
+    """For each column: its status, the kind of its type, and exact counts of rows, values and distinct values.
+
+    The columns of one type are tallied together, cell by cell. Distinct counts of all columns in one aggregate would
+    copy each row at its full width once per column.
+    """
+    numbered = rows.toDF(*map(str, range(len(rows.columns))))
+
+    def entry(position: int, field: StructField) -> Column:
+        own = F.col("pos") == position
+        filled = own & F.col("col").isNotNull()
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(statuses[field.name]).alias("status"),
+            F.lit(kind_of(field.dataType)).alias("kind"),
+            total(F.when(own, F.col("count"))).alias("row_count"),
+            total(F.when(filled, F.col("count"))).alias("filled_rows"),
+            F.count_if(filled).alias("distinct_values"),
+        )
+
+    def counted(data_type: DataType) -> DataFrame:
+        fields = {str(place): field for place, field in enumerate(rows.schema) if field.dataType == data_type}
+        tallies = numbered.select(F.posexplode(F.array(*fields))).groupBy("pos", "col").count()
+        entries = [entry(position, field) for position, field in enumerate(fields.values())]
+        return tallies.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+    return stack(map(counted, dict.fromkeys(field.dataType for field in rows.schema)))
 
 
 def column_totals(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs.transfer import load_drifted_files
 from shelfline.jobs.workspace import Workspace
+from shelfline.sources.column_reports import column_report
 from shelfline.sources.drift import read_drifted_csv
 from tests.builders import values
 
@@ -47,3 +48,26 @@ def test_a_header_that_names_a_column_twice_is_refused(spark, tmp_path):
     (tmp_path / "twice.csv").write_text("product_id,PRODUCT_ID\nP1,P2\n")
     with pytest.raises(ValueError, match="names a column twice"):
         read_drifted_csv(spark, str(tmp_path), "supplier_quotes")
+
+
+def test_files_with_several_headers_are_read_where_they_lie(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('product_id,alt_unit_cost\r\nP1,1.5\r\n"P,2",+2\r\n"",\r\n')
+    (tmp_path / "two.csv").write_text("alt_unit_cost,supplier_id,product_id\n3,,P3 \n")
+    rows = read_drifted_csv(spark, str(tmp_path), "supplier_quotes").rows
+    assert {"one.csv", "two.csv"} <= {file.rpartition("/")[2] for file in rows.inputFiles()}
+    assert values(rows, "product_id", "alt_unit_cost") == [("", None), ("P,2", 2), ("P1", 1.5), ("P3 ", 3)]
+    assert values(rows.where("alt_unit_cost > 1.5"), "product_id") == ["P,2", "P3 "]
+
+
+def test_a_row_that_reads_like_its_header_is_kept(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("product_id\nproduct_id\n")
+    (tmp_path / "two.csv").write_text("supplier_id,product_id\nS1,P1\n")
+    assert values(read_drifted_csv(spark, str(tmp_path), "supplier_quotes").rows, "product_id") == ["P1", "product_id"]
+
+
+def test_distinct_values_are_counted_without_copying_rows_for_each_column(spark):
+    rows = spark.createDataFrame([("x", "x", 1), ("x", "", None), (None, "y", 1)], "a string, b string, n int")
+    report = column_report(rows, dict.fromkeys(rows.columns, "present"))
+    assert "Expand" not in report._jdf.queryExecution().toString()
+    counts = values(report, "column_name", "row_count", "filled_rows", "distinct_values")
+    assert counts == [("a", 3, 2, 1), ("b", 3, 3, 3), ("n", 3, 2, 1)]
