drifted_table_load: stop rescanning files per header and type

Symptom: A load read all CSV files once per distinct header, both to find types and to store rows, then scanned the stored table once per column type.
Evidence: At ten times sf0.1 the profiler counted 90,852,898 rows read, 49 exchanges and 22 MB shuffled; its event log shows 58 scans and 89 stages.
Fix: One scan parses each line by its own file's header, and days, flags, integers and amounts are tallied together as bigint keys of the same width.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1634 -> 1495 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 35.44 -> 24.52 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8195 -> 7330 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 214.24 -> 148.22 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1634 -> 1488 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 35.52 -> 24.59 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -20,6 +20,8 @@ from shelfline.operators.frames import stack
 
 _KINDS = {IntegralType: "integer", NumericType: "number", BooleanType: "boolean", DateType: "date", ArrayType: "list"}
 
+_BIGINT_DIGITS = 18
+
 # What a value of each kind adds to its column's control total.
 _AMOUNTS = {
     "integer": lambda value: value.cast("decimal(38,0)"),
@@ -54,13 +56,23 @@ def _per_column(rows: DataFrame, measure: Callable[[Column, str], Column]) -> Da
     return numbered.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
+def _whole_number(value: Column, data_type: DataType) -> Column:
+    """The value as a bigint if its type has one for each of its values, and otherwise as it is."""
+    if isinstance(data_type, DateType):
+        return F.unix_date(value).cast("bigint")
+    if isinstance(data_type, DecimalType) and data_type.precision <= _BIGINT_DIGITS:
+        return (value * 10**data_type.scale).cast("bigint")
+    return value.cast("bigint") if isinstance(data_type, (BooleanType, IntegralType)) else value
+
+
 def column_report(rows: DataFrame, statuses: dict[str, str]) -> DataFrame:
     """For each column: its status, the kind of its type, and exact counts of rows, values and distinct values.
 
-    The columns of one type are tallied together, cell by cell. Distinct counts of all columns in one aggregate would
-    copy each row at its full width once per column.
+    The columns of one type are tallied together, cell by cell, and days, flags, integers and amounts count as one type.
+    Distinct counts of all columns in one aggregate would copy each row at its full width once per column.
     """
     numbered = rows.toDF(*map(str, range(len(rows.columns))))
+    keys = numbered.select([_whole_number(F.col(own.name), own.dataType).alias(own.name) for own in numbered.schema])
 
     def entry(position: int, field: StructField) -> Column:
         own = F.col("pos") == position
@@ -75,12 +87,12 @@ def column_report(rows: DataFrame, statuses: dict[str, str]) -> DataFrame:
         )
 
     def counted(data_type: DataType) -> DataFrame:
-        fields = {str(place): field for place, field in enumerate(rows.schema) if field.dataType == data_type}
-        tallies = numbered.select(F.posexplode(F.array(*fields))).groupBy("pos", "col").count()
+        fields = {key.name: field for key, field in zip(keys.schema, rows.schema) if key.dataType == data_type}
+        tallies = keys.select(F.posexplode(F.array(*fields))).groupBy("pos", "col").count()
         entries = [entry(position, field) for position, field in enumerate(fields.values())]
         return tallies.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
-    return stack(map(counted, dict.fromkeys(field.dataType for field in rows.schema)))
+    return stack(map(counted, dict.fromkeys(key.dataType for key in keys.schema)))
 
 
 def column_totals(rows: DataFrame) -> DataFrame:

@@ -37,11 +37,15 @@ _PARSING = {**DIALECT, "nullValue": chr(0xFFFF) + chr(0xFFFE), "mode": "FAILFAST
 _SEPARATORS = ",;\t|"
 
 
-class CsvLayout(NamedTuple):
-    """The column `names` of some files, and a function to `read` their rows, naming and typing fields by position."""
+class CsvLayouts(NamedTuple):
+    """The column `names` in each distinct header of some files, and a function to `read` their rows in one scan.
 
-    names: list[str]
-    read: Callable[[StructType], DataFrame]
+    That takes a schema for each header whose files are wanted, which names and types their fields by position. A column
+    that only some of the schemas have is null in the other files' rows.
+    """
+
+    names: dict[str, list[str]]
+    read: Callable[[dict[str, StructType]], DataFrame]
 
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
@@ -101,25 +105,43 @@ def _names(header: str, file: str, separator: str) -> list[str]:
     return names
 
 
-def _parse(records: DataFrame, files: DataFrame, is_row: Column, separator: str, columns: StructType) -> DataFrame:
-    text, fields, options = F.col("text"), F.col("fields"), {**_PARSING, "sep": separator}
-    parsed = F.from_csv(F.when(fields.isNull(), text), columns.toNullable().toDDL(), options)
+def _parse(
+    records: DataFrame, manifest: DataFrame, is_row: Column, separator: str, schemas: dict[str, StructType]
+) -> DataFrame:
+    text, fields, layout, options = F.col("text"), F.col("fields"), F.col("layout"), {**_PARSING, "sep": separator}
+    layouts = dict(enumerate(schemas.values()))
+    columns = StructType(list({field.name: field for own in layouts.values() for field in own}.values()))
+    files = manifest.withColumn("layout", F.array_position(F.lit(list(schemas)), F.col("header")).cast("int") - 1)
+    plain = F.coalesce(*[F.when(layout == number, is_plain(text, separator, own)) for number, own in layouts.items()])
+    parsed = {
+        f"parsed_{number}": F.from_csv(
+            F.when(fields.isNull() & (layout == number), text), own.toNullable().toDDL(), options
+        )
+        for number, own in layouts.items()
+    }
+
+    def place(name: str) -> Column:
+        return F.get(F.lit([own.names.index(name) if name in own.names else None for own in layouts.values()]), layout)
+
+    def parsed_values(name: str) -> list[Column]:
+        return [F.col(column)[name] for column, own in zip(parsed, layouts.values()) if name in own.names]
+
     values = [
-        F.coalesce(value, F.col("parsed")[name]).alias(name)
-        for name, value in zip(columns.names, plain_values(fields, columns))
+        F.coalesce(value, *parsed_values(name)).alias(name)
+        for name, value in zip(columns.names, plain_values(fields, columns, list(map(place, columns.names))))
     ]
     return (
-        records.join(files, "file")
+        records.join(files.where(layout >= 0), "file")
         .where(is_row)
         # Without the condition here too, Spark could move a caller's filter below the join, and parse headers for it.
-        .select(F.when(is_row, text).alias("text"))
-        .withColumn("fields", F.when(is_plain(text, separator, columns), split_plain(text, separator)))
-        .withColumn("parsed", parsed)
+        .select(layout, F.when(is_row, text).alias("text"))
+        .withColumn("fields", F.when(plain, split_plain(text, separator)))
+        .withColumns(parsed)
         .select(values)
     )
 
 
-def csv_layouts(spark: SparkSession, path: str, line_breaks: bool | None = None) -> list[CsvLayout]:
+def csv_layouts(spark: SparkSession, path: str, line_breaks: bool | None = None) -> CsvLayouts:
     """The layouts of the files at or below a path. Large files are split among tasks unless they are compressed.
 
     All files must have the same separator, which is found from their headers.
@@ -128,11 +150,13 @@ def csv_layouts(spark: SparkSession, path: str, line_breaks: bool | None = None)
     """
     first = _first_line(spark, path)
     separator = separator_of(first.text if first else "")
-    read_plain = partial(csv_reader(spark).csv, path, sep=separator)
 
-    def layout(records: DataFrame, manifest: DataFrame, is_row: Column, header: str, file: str) -> CsvLayout:
-        files = manifest.where(F.col("header") == header)
-        return CsvLayout(_names(header, file, separator), partial(_parse, records, files, is_row, separator))
+    def names(headers: list[tuple]) -> dict[str, list[str]]:
+        return {header: _names(header, file, separator) for header, file, *_ in headers}
+
+    def read_plain(schemas: dict[str, StructType], **options: bool) -> DataFrame:
+        (columns,) = schemas.values()
+        return csv_reader(spark).csv(path, columns, sep=separator, **options)
 
     if line_breaks is None:
         lines, text = _filled(read_lines(spark, path)), F.col("text")
@@ -141,16 +165,17 @@ def csv_layouts(spark: SparkSession, path: str, line_breaks: bool | None = None)
         headers = _headers(manifest)
         if not any(breaks for *_, breaks in headers):
             if len(headers) <= 1:
-                return [CsvLayout(_names(header, file, separator), read_plain) for header, file, _ in headers]
+                return CsvLayouts(names(headers), read_plain)
             records = _filled(read_lines(spark, path, "\n").withColumn("text", without_return(text)))
             if _headers_stand_once(records, manifest, [header for header, *_ in headers]):
-                return [layout(records, manifest, text != F.col("header"), *found[:2]) for found in headers]
+                is_row = text != F.col("header")
+                return CsvLayouts(names(headers), partial(_parse, records, manifest, is_row, separator))
     elif not line_breaks:
-        return [CsvLayout(_names(*first, separator), partial(read_plain, enforceSchema=False))] if first else []
+        return CsvLayouts(names([first] if first else []), partial(read_plain, enforceSchema=False))
 
     records = _filled(read_records(spark, path, separator))
     manifest, is_row = materialized(file_manifest(records, separator)), F.col("serial") != F.col("header_serial")
-    return [layout(records, manifest, is_row, header, file) for header, file, _ in _headers(manifest)]
+    return CsvLayouts(names(_headers(manifest)), partial(_parse, records, manifest, is_row, separator))
 
 
 def _inspect(lines: DataFrame, header: str, separator: str, columns: StructType) -> Row:

@@ -35,21 +35,23 @@ def read_drifted_csv(spark: SparkSession, path: str, table: str) -> DriftedTable
     # Delivered names may hold any character, so the columns go by their place until the end.
     names, places = list(declared.names), {name: str(place) for place, name in enumerate(declared.names)}
     types = {places[field.name]: field.dataType for field in declared}
-    deliveries = []
-    for layout in csv_layouts(spark, path):
-        for name in layout.names:
+    layouts, schemas = csv_layouts(spark, path), {}
+    for header, delivered in layouts.names.items():
+        for name in delivered:
             if name.lower() not in places:
                 places[name.lower()] = str(len(names))
                 names.append(name)
-        fields = {place: types.get(place, TEXT) for place in (places[name.lower()] for name in layout.names)}
-        deliveries.append(layout.read(schema(**fields)))
+        fields = {place: types.get(place, TEXT) for place in (places[name.lower()] for name in delivered)}
+        schemas[header] = schema(**fields)
 
     def status(place: str) -> str:
-        found = [place in delivery.columns for delivery in deliveries]
+        found = [place in columns.names for columns in schemas.values()]
         if place not in types:
             return "extra"
         return "missing" if not any(found) else "present" if all(found) else "partial"
 
+    deliveries = [layouts.read(schemas)] if schemas else []
     rows = stack([empty_frame(spark, schema(**types)), *deliveries]).select(*places.values())
-    rows = with_inferred_types(rows, rows.columns[len(declared) :])
+    if with_extra := {header: columns for header, columns in schemas.items() if set(columns.names) - set(types)}:
+        rows = with_inferred_types(rows, rows.columns[len(declared) :], filled=layouts.read(with_extra))
     return DriftedTable(rows.toDF(*names), dict(zip(names, map(status, places.values()))))

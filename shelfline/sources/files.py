@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelfline.operators.frames import stack
 from shelfline.sources.csv_layouts import DIALECT, csv_layouts, csv_reader, read_uniform
 from shelfline.sources.schemas import TEXT, empty_frame
 from shelfline.sources.storage import join, replacing
@@ -68,9 +67,9 @@ def read_csv(
         if rows is not None:
             return rows
     layouts = csv_layouts(spark, path, line_breaks)
-    columns = schema_of(layouts[0].names if layouts else [])
-    scans = [layout.read(fitting(layout.names, columns)) for layout in layouts]
-    return stack(scans) if scans else empty_frame(spark, columns)
+    columns = schema_of(next(iter(layouts.names.values()), []))
+    schemas = {header: fitting(names, columns) for header, names in layouts.names.items()}
+    return layouts.read(schemas) if schemas else empty_frame(spark, columns)
 
 
 def write_csv(frame: DataFrame, path: str, compressed: bool = False) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading deliveries whose headers differ from the declared schema and from each other."""
 
+from collections import Counter
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -9,6 +11,7 @@ from shelfline.jobs.transfer import load_drifted_files
 from shelfline.jobs.workspace import Workspace
 from shelfline.sources.column_reports import column_report
 from shelfline.sources.drift import read_drifted_csv
+from shelfline.sources.files import write_parquet
 from tests.builders import values
 
 
@@ -71,3 +74,40 @@ def test_distinct_values_are_counted_without_copying_rows_for_each_column(spark)
     assert "Expand" not in report._jdf.queryExecution().toString()
     counts = values(report, "column_name", "row_count", "filled_rows", "distinct_values")
     assert counts == [("a", 3, 2, 1), ("b", 3, 3, 3), ("n", 3, 2, 1)]
+
+
+def scans(rows, file_format: str) -> int:
+    return rows._jdf.queryExecution().sparkPlan().toString().count(f"FileScan {file_format}")
+
+
+def test_files_are_scanned_once_however_many_headers_they_have(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('product_id,alt_unit_cost\nP1,1.5\nP1,1.5\n,\n"",+2\n')
+    (tmp_path / "two.csv").write_text('packs,supplier_id,product_id\n3,,P2\n"",S1,"P,3"\n')
+    (tmp_path / "three.csv").write_text('alt_unit_cost,packs\n4,"5"\n')
+    (tmp_path / "four.csv").write_text("supplier_id,note\n")
+    rows = read_drifted_csv(spark, str(tmp_path), "supplier_quotes").rows
+    assert scans(rows, "text") == 1
+    assert rows.dtypes[3:] == [("packs", "bigint"), ("note", "string")]
+    assert Counter(map(tuple, rows.collect())) == {
+        ("P1", None, Decimal("1.5"), None, None): 2,
+        (None, None, None, None, None): 1,
+        ("", None, 2, None, None): 1,
+        ("P2", None, None, 3, None): 1,
+        ("P,3", "S1", None, None, None): 1,
+        (None, None, 4, 5, None): 1,
+    }
+
+
+def test_days_flags_integers_and_amounts_are_counted_in_one_scan(spark, tmp_path):
+    columns = "t string, d date, n bigint, i int, b boolean, m decimal(18,2), r decimal(18,18), w decimal(38,0)"
+    amount, rate = Decimal("9" * 16 + ".98"), Decimal("0." + "9" * 17 + "8")
+    usual = ("a", date(1970, 1, 2), 2**53, 1, True, amount, rate, Decimal(2**64))
+    other = ("", date(1969, 12, 31), 2**53 + 1, 1, False, amount + Decimal("0.01"), rate + Decimal("1e-18"), Decimal(0))
+    rows = write_parquet(spark.createDataFrame([usual, usual, other, (None,) * 8], columns), str(tmp_path / "t"))
+    statuses = dict.fromkeys(rows.columns, "present")
+    report = column_report(rows, statuses)
+    # The other two are for the text, and for the numbers that are too long for a bigint.
+    assert scans(report, "parquet") == 3
+    expected = {name: (4, 3, 1 if name == "i" else 2) for name in rows.columns}
+    assert {row[0]: row[3:] for row in report.collect()} == expected
+    assert [row[3:] for row in column_report(rows.limit(0), statuses).collect()] == [(0, 0, 0)] * 8
