@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfline.concurrency import run_together
@@ -34,12 +34,10 @@ _DRIFT_WARNINGS = {
 }
 
 
-def table_size(rows: DataFrame) -> DataFrame:
-    """One row: the number of rows, and of null values over all columns."""
+def table_size(rows: DataFrame) -> list[Column]:
+    """Aggregates: the number of rows, and of null values over all columns."""
     filled_cells = sum((F.count(quoted(name)) for name in rows.columns), F.lit(0))
-    return rows.agg(
-        F.count("*").alias("row_count"), (F.count("*") * len(rows.columns) - filled_cells).alias("null_cells")
-    )
+    return [F.count("*").alias("row_count"), (F.count("*") * len(rows.columns) - filled_cells).alias("null_cells")]
 
 
 def load_landing_folder(
@@ -57,13 +55,17 @@ def load_landing_folder(
     spark = workspace.spark
 
     def load(name: str) -> DataFrame:
-        label = F.lit(name).alias("table_name")
+        listing = spark.range(1, numPartitions=1).select(F.lit(name).alias("table_name"))
         delivery = read_delivery(spark, workspace.input_dir, name, line_breaks, keep_extra=True)
         if delivery is None:
             log.warning("No Parquet or CSV files for %s in %s; skipping it", name, workspace.input_dir)
-            return spark.range(1, numPartitions=1).select(label, F.lit("missing").alias("source_format"))
-        stored = save_table(delivery.rows, f"{database}.{name}", workspace.table_path(name))
-        return table_size(stored).select(label, F.lit(delivery.file_format).alias("source_format"), "*")
+            return listing.withColumn("source_format", F.lit("missing"))
+        # The tasks that write the rows also count them. Spark takes each one's counts once, even if it is retried.
+        size = Observation()
+        rows = delivery.rows.observe(size, *table_size(delivery.rows))
+        save_table(rows, f"{database}.{name}", workspace.table_path(name))
+        found = {"source_format": delivery.file_format, **size.get}
+        return listing.withColumns({column: F.lit(value) for column, value in found.items()})
 
     open_database(spark, database, workspace.output_dir)
     listings = run_together(spark, {name: partial(load, name) for name in tables})

@@ -170,3 +170,29 @@ def test_parquet_is_preferred_and_names_that_would_collide_are_refused(spark, tm
     (tmp_path / "A-B.csv").write_text("x")
     with pytest.raises(ValueError, match="would become the table a_b"):
         delivered_tables(spark, str(tmp_path))
+
+
+def test_a_load_lists_its_tables_without_reading_them_back(spark, deliver, monkeypatch):
+    def recording(frame, path):
+        scanned.extend(frame.inputFiles())
+        return files.write_report(frame, path)
+
+    scanned, sales = [], arrow_table("daily_sales", [{"customer_type": None}] * 2)
+    monkeypatch.setattr("shelfline.jobs.workspace.write_report", recording)
+    delivery = deliver(
+        supplier_quotes=QUOTES.replace("\n", ",pack.size\n") + 'P1,S1,1,\nP1,S1,1,\n,"",,4\n,,,\n',
+        daily_sales=sales,
+        products=arrow_table("products", []),
+    )
+    names = ["supplier_quotes", "daily_sales", "products", "warehouses"]
+    listing = load_landing_folder(delivery, "listed", names)["loaded_tables"]
+    assert not scanned
+    assert listing.dtypes[2:] == [("row_count", "bigint"), ("null_cells", "bigint")]
+    assert values(listing, *listing.columns) == [
+        ("daily_sales", "parquet", 2, sum(column.null_count for column in sales.columns)),
+        ("products", "parquet", 0, 0),
+        ("supplier_quotes", "csv", 4, 8),
+        ("warehouses", "missing", None, None),
+    ]
+    stored = spark.table("listed.supplier_quotes").collect()
+    assert (len(stored), sum(row.count(None) for row in map(tuple, stored))) == (4, 8)
