csv_schema_inference: find types while inspecting the files

Symptom: Profiling read every CSV file twice, once to check headers and line breaks and once to classify the values.
Evidence: At sf0.1 the profiler () counted 5,646,208 rows read and 12 exchanges; its event log shows 13 scans, 23 stages and 221 MB read.
Fix: The inspecting pass also tallies each column's kinds and counts. Line breaks in values, differing headers or more than 18 columns still get a full pass of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1496 -> 1580 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.06 -> 12.27 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 10076 -> 9595 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 139.10 -> 73.97 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 101 -> 67 MB; with hot keys, at 1 GB of input CPU 2118 -> 1654 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 23.08 -> 12.28 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -15,11 +15,12 @@ from shelfline.operators import intake
 from shelfline.operators.frames import stack
 from shelfline.operators.sales import chronological_sales
 from shelfline.sources.column_reports import column_report
+from shelfline.sources.csv_layouts import Tally
 from shelfline.sources.database import open_database, save_table
 from shelfline.sources.drift import read_drifted_csv
 from shelfline.sources.files import read_csv, table_path
 from shelfline.sources.incremental import MergeTable, by_month
-from shelfline.sources.inference import column_kinds
+from shelfline.sources.inference import column_kinds, kind_measures
 from shelfline.sources.landing import read_delivery
 from shelfline.sources.schemas import BIGINT, DATASET_TABLES, SCHEMAS, TEXT, empty_frame, quoted, schema
 from shelfline.sources.storage import exists, persisted
@@ -104,10 +105,12 @@ def profile_csv_files(
     """Report the columns of the files `<table>.csv` in the input folder, with the kind of values found in each."""
 
     def profile(name: str) -> DataFrame:
-        text_table = read_csv(workspace.spark, table_path(workspace.input_dir, name, "csv"), line_breaks=line_breaks)
-        return column_kinds(text_table).select(F.lit(name).alias("table_name"), "*")
+        path, tally = table_path(workspace.input_dir, name, "csv"), Tally(kind_measures)
+        text_table = read_csv(workspace.spark, path, line_breaks=line_breaks, tally=tally)
+        return column_kinds(text_table, tally).select(F.lit(name).alias("table_name"), "*")
 
-    return workspace.report(csv_columns=stack(map(profile, tables)))
+    profiles = run_together(workspace.spark, {name: partial(profile, name) for name in tables})
+    return workspace.report(csv_columns=stack(profiles[name] for name in tables))
 
 
 def ingest_sales(workspace: Workspace) -> Outputs:

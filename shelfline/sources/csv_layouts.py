@@ -10,6 +10,7 @@ stored first only if a value holds a line break, or a row reads like a header.
 import csv
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.sources.csv_plain import is_plain, plain_values, split_plain
 from shelfline.sources.csv_records import ALL_FILES, opens_value, read_lines, read_records, without_return
+from shelfline.sources.schemas import TEXT, schema
 from shelfline.sources.storage import materialized
 
 # RFC 4180 quoting, with white space kept. A null is an empty field and an empty string is "".
@@ -36,6 +38,25 @@ _PARSING = {**DIALECT, "nullValue": chr(0xFFFF) + chr(0xFFFE), "mode": "FAILFAST
 
 _SEPARATORS = ",;\t|"
 
+# Each column lengthens the generated code, and the JVM compiles no method of over 8,000 bytes. That is reached at
+# about 20 columns, so wider tables are cheaper to measure in a pass of their own.
+_WIDEST_TALLY = 18
+
+# An aggregate, and the function that merges its results for parts of the rows.
+Measure = tuple[Column, Callable[[str], Column]]
+
+
+@dataclass
+class Tally:
+    """Named `measures` of a column's values, to be taken for every column by the pass that inspects a delivery.
+
+    Afterwards `totals` holds them, column by column. It stays None for a wide table, or if that pass alone could not
+    read all rows.
+    """
+
+    measures: Callable[[Column], dict[str, Measure]]
+    totals: list[dict] | None = None
+
 
 class CsvLayouts(NamedTuple):
     """The column `names` in each distinct header of some files, and a function to `read` their rows in one scan.
@@ -178,8 +199,30 @@ def csv_layouts(spark: SparkSession, path: str, line_breaks: bool | None = None)
     return CsvLayouts(names(_headers(manifest)), partial(_parse, records, manifest, is_row, separator))
 
 
-def _inspect(lines: DataFrame, header: str, separator: str, columns: StructType) -> Row:
-    """Whether each file is this header and then a record per line, and the shortest file that is not all plain."""
+def _with_values(lines: DataFrame, plain: Column, irregular: Column, separator: str, columns: StructType) -> DataFrame:
+    """Add the values of plain and irregular lines, each named by its place, and whether a line stays `unread`."""
+    text, fields, parsed = F.col("text"), F.col("fields"), F.col("parsed")
+    by_place = {str(place): field.dataType for place, field in enumerate(columns)}
+    # The line may be a piece of a record, or have another header, so one that does not fit is no error yet.
+    options = {**_PARSING, "sep": separator, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+    # Spark's file reader skips a line of nothing but control characters, and `from_csv` ends a line at U+FFFF.
+    parsable = irregular & text.rlike(r"[^\x00-\x20]") & ~text.contains(chr(0xFFFF))
+    parts = {
+        "fields": F.when(plain, split_plain(text, separator)),
+        "parsed": F.from_csv(F.when(parsable, text), schema(**by_place, malformed=TEXT).toDDL(), options),
+    }
+    values = {place: F.coalesce(own, parsed[place]) for place, own in zip(by_place, plain_values(fields, columns))}
+    unread = irregular & (parsed.isNull() | parsed["malformed"].isNotNull())
+    return lines.withColumns(parts).withColumns({**values, "unread": unread})
+
+
+def _inspect(
+    lines: DataFrame, header: str, separator: str, columns: StructType, tally: Tally | None
+) -> tuple[bool, str | None]:
+    """Whether each file is this header and then a record per line, and the shortest file that is not all plain.
+
+    If so, and all lines can be read, the same pass fills the tally, and no file is left in doubt.
+    """
     text, kind = F.col("text"), F.col("kind")
     heading, plain, irregular, unfinished = range(4)
     kinds = (
@@ -189,37 +232,52 @@ def _inspect(lines: DataFrame, header: str, separator: str, columns: StructType)
         .otherwise(irregular)
     )
     one_header = (F.min_by(kind, F.struct("split", "serial")) == heading) & (F.sum("headers") == 1)
-    return (
-        lines.withColumn("kind", kinds)
+    lines, wanted, measures = lines.withColumn("kind", kinds), [], {}
+    if tally and len(columns) <= _WIDEST_TALLY:
+        lines = _with_values(lines, kind == plain, kind == irregular, separator, columns)
+        wanted = [tally.measures(F.col(str(place))) for place in range(len(columns))]
+        measures = {f"{name}_{place}": own[name] for place, own in enumerate(wanted) for name in own}
+        measures["unread"] = F.bool_or("unread"), F.bool_or
+    taken = [aggregate for aggregate, _ in measures.values()]
+    merged = [merge(name).alias(name) for name, (_, merge) in measures.items()]
+    shortest = F.min_by("doubtful", F.when(F.col("doubtful").isNotNull(), F.col("lines")))
+    found = (
         # Grouping every line by a long path would cost more than reading it.
-        .groupBy(F.xxhash64("file"), "split", F.when(kind == irregular, F.col("file")))
-        .agg(F.min_by(kind, "serial"), F.min("serial"), F.max(kind), F.count_if(kind == heading), F.count("*"))
-        .toDF("file", "split", "doubtful", "kind", "serial", "worst", "headers", "lines")
+        lines.groupBy(F.xxhash64("file"), "split", F.when(kind == irregular, F.col("file")))
+        .agg(F.min_by(kind, "serial"), F.min("serial"), F.max(kind), F.count_if(kind == heading), F.count("*"), *taken)
+        .toDF("file", "split", "doubtful", "kind", "serial", "worst", "headers", "lines", *measures)
         .groupBy("file")
-        .agg(one_header & (F.max("worst") < unfinished), F.max("doubtful"), F.sum("lines"))
-        .toDF("file", "uniform", "doubtful", "lines")
-        .agg(F.bool_and("uniform"), F.min_by("doubtful", F.when(F.col("doubtful").isNotNull(), F.col("lines"))))
+        .agg(one_header & (F.max("worst") < unfinished), F.max("doubtful"), F.sum("lines"), *merged)
+        .toDF("file", "uniform", "doubtful", "lines", *measures)
+        .agg(F.bool_and("uniform").alias("uniform"), shortest.alias("doubtful"), *merged)
         .first()
     )
+    if wanted and found.uniform and not found.unread:
+        tally.totals = [{name: found[f"{name}_{place}"] for name in own} for place, own in enumerate(wanted)]
+    return found.uniform, found.doubtful
 
 
-def read_uniform(spark: SparkSession, path: str, schema_of: Callable[[list[str]], StructType]) -> DataFrame | None:
+def read_uniform(
+    spark: SparkSession, path: str, schema_of: Callable[[list[str]], StructType], tally: Tally | None = None
+) -> DataFrame | None:
     """The rows of files that all have one header and then a record on each line; None for any other delivery.
 
     The pass that finds this out also checks the spelling of all values. If they are all plain, no parser is needed.
-    Otherwise the shortest doubtful file is parsed at once, so that a fault in it shows before any row is stored.
+    Otherwise the shortest doubtful file is parsed at once, so that a fault in it shows before any row is stored,
+    unless a tally has had all lines parsed already.
     """
     first = _first_line(spark, path)
     if not first or first.text.count('"') % 2:
         return None
     separator, text = separator_of(first.text), F.col("text")
     columns, lines = schema_of(_names(*first, separator)), _filled(read_lines(spark, path))
-    uniform, doubtful = _inspect(lines, first.text, separator, columns)
+    uniform, doubtful = _inspect(lines, first.text, separator, columns, tally)
     if not uniform:
         return None
     if doubtful:
-        without_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(doubtful))
-        csv_reader(spark).csv(without_wildcards, columns, sep=separator).write.save(format="noop", mode="append")
+        if not (tally and tally.totals):
+            without_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(doubtful))
+            csv_reader(spark).csv(without_wildcards, columns, sep=separator).write.save(format="noop", mode="append")
         return csv_reader(spark).csv(path, columns, sep=separator)
     fields = lines.where(text != first.text).select(split_plain(text, separator).alias("fields"))
     return fields.select(plain_values(F.col("fields"), columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shelfline.sources.csv_layouts import DIALECT, csv_layouts, csv_reader, read_uniform
+from shelfline.sources.csv_layouts import DIALECT, Tally, csv_layouts, csv_reader, read_uniform
 from shelfline.sources.schemas import TEXT, empty_frame
 from shelfline.sources.storage import join, replacing
 from shelfline.sources.versions import add_version, current_path
@@ -47,11 +47,13 @@ def read_csv(
     path: str,
     schema: StructType | Callable[[list[str]], StructType] | None = None,
     line_breaks: bool | None = None,
+    tally: Tally | None = None,
 ) -> DataFrame:
     """Scan a CSV file with a header, or all files below a folder, split among tasks even if values hold line breaks.
 
     The schema may be a function of the header's names, and without one every column is text. A row or header that does
-    not fit it stops the read instead of turning into nulls. See `csv_layouts` for `line_breaks`.
+    not fit it stops the read instead of turning into nulls. See `csv_layouts` for `line_breaks`. A `tally` is filled
+    by the first pass if it can be, which spares a caller who only needs totals the scan.
     """
 
     def schema_of(names: list[str]) -> StructType:
@@ -63,7 +65,7 @@ def read_csv(
         return columns
 
     if line_breaks is None:
-        rows = read_uniform(spark, path, lambda names: fitting(names, schema_of(names)))
+        rows = read_uniform(spark, path, lambda names: fitting(names, schema_of(names)), tally)
         if rows is not None:
             return rows
     layouts = csv_layouts(spark, path, line_breaks)

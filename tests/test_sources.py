@@ -1,6 +1,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from string import ascii_lowercase
 from types import SimpleNamespace
 
 import pandas as pd
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfline import Tables
 from shelfline.sources import files, incremental, storage
 from shelfline.sources.database import run_sql
-from shelfline.sources.inference import column_kinds, read_csv_inferred
+from shelfline.sources.csv_layouts import Tally
+from shelfline.sources.inference import column_kinds, kind_measures, read_csv_inferred
 from shelfline.sources.landing import read_delivery
 from shelfline.sources.schemas import BIGINT, SCHEMAS, schema
 from tests.builders import values
@@ -85,6 +87,53 @@ def test_every_value_bears_on_the_inferred_type(spark, tmp_path):
     assert values(typed.where("NOT flag"), "amount") == [Decimal("2.125")]
 
 
+def tallied_kinds(spark, folder):
+    tally = Tally(kind_measures)
+    return column_kinds(files.read_csv(spark, str(folder), tally=tally), tally)
+
+
+def test_the_pass_that_inspects_the_files_also_finds_the_kinds(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1k"})
+    header = "whole,amount,flag,day,text,blank\n"
+    (tmp_path / "plain.csv").write_text(header + "-1,2,true,2024-02-29,7,\n" * 500 + "\n,,,,,\n")
+    (tmp_path / "quoted.csv").write_text(header + '"3",2.5,"False",,"a, ""b""",""\r\n,,,,27" screen\t,\r\n')
+    (tmp_path / "no rows.csv").write_text(header)
+    kinds, scanned = tallied_kinds(spark, tmp_path), column_kinds(files.read_csv(spark, str(tmp_path)))
+    assert not kinds.inputFiles()
+    assert kinds.dtypes == scanned.dtypes and sorted(kinds.collect()) == sorted(scanned.collect())
+    assert {row.column_name: row[2:] for row in kinds.collect()} == {
+        "whole": ("integer", 501),
+        "amount": ("number", 501),
+        "flag": ("boolean", 501),
+        "day": ("date", 500),
+        "text": ("text", 502),
+        "blank": ("text", 0),
+    }
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("a,b\n", [("text", 0), ("text", 0)]),
+        ("a,b\n1,2\na,b\n", [("text", 2), ("text", 2)]),
+        ('a,b\n1,"x\n2,y"\n', [("integer", 1), ("text", 1)]),
+        ("a\n1\n\x1a\n", [("integer", 1)]),
+        (",".join(ascii_lowercase) + "\n" + ",".join("1" * 26), [("integer", 1)] * 26),
+    ],
+    ids=["no rows", "a row like the header", "a line break", "an end-of-file mark", "many columns"],
+)
+def test_a_tally_does_not_change_the_kinds_of_made_up_odd_files(spark, tmp_path, text, expected):
+    (tmp_path / "t.csv").write_text(text)
+    assert [row[2:] for row in sorted(tallied_kinds(spark, tmp_path).collect())] == expected
+
+
+@pytest.mark.parametrize("line", ["1", '"1",2,3'])
+def test_a_tally_does_not_hide_a_row_of_the_wrong_length(spark, tmp_path, line):
+    (tmp_path / "t.csv").write_text(f"a,b\n1,2\n{line}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        tallied_kinds(spark, tmp_path).collect()
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_files_from_pandas_with_short_names_conform_to_the_schema(spark, tmp_path, as_on_a_cluster, file_format):
     row = {"customer_type": "Shop", "date": pd.Timestamp("2023-03-01").as_unit("ns"), "product_id": "007"}
